@@ -1,0 +1,41 @@
+"""A recovery drill: prove, on real data and real storage, that a build stopped midway can be finished."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import replace
+
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sendworth.models.marts import CORRIDOR_SUMMARY, MARTS, Mart, ModelInputs
+from sendworth.plans.build import store_marts
+from sendworth.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+STOP_MESSAGE = "stopped by the recovery drill"
+
+
+def stop_build_midway(warehouse: Warehouse, staged: DataFrame, during: Mart = CORRIDOR_SUMMARY) -> None:
+    """Start a build in which one task fails while the mart `during` is being written."""
+
+    def with_failing_task(inputs: ModelInputs) -> DataFrame:
+        rows = during.compute(inputs)
+        failure = (F.raise_error(STOP_MESSAGE).cast(field.dataType) for field in rows.schema)
+        return rows.union(warehouse.spark.range(0, 1, numPartitions=1).select(*failure))
+
+    marts = [replace(mart, compute=with_failing_task) if mart is during else mart for mart in MARTS.values()]
+    try:
+        store_marts(warehouse, staged, marts)
+    except PySparkException as error:
+        if STOP_MESSAGE not in str(error):
+            raise
+        log.info("the first run stopped while writing %s", during.table)
+
+
+def rehearse_restart(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Stop a build midway, then finish it in a second run that knows only what is in storage."""
+    stop_build_midway(warehouse, staged)
+    store_marts(Warehouse(warehouse.spark, warehouse.root), staged, list(MARTS.values()), resume=True)
