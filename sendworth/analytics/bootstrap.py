@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from sendworth.functions.draws import SEED
 from sendworth.functions.money import percent
 from sendworth.models.concentration import top_tenth_share
-from sendworth.operators.distribution import magnitude_band, value_distribution
+from sendworth.operators.bands import magnitude_band
+from sendworth.operators.distribution import value_distribution
 from sendworth.operators.joins import with_summary
 from sendworth.sources.scratch import materialize
 

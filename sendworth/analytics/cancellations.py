@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.enrichment.cleaning import customer_text, is_cancellation, keep_valid_lines, valid_cancellations
-from sendworth.functions.money import pennies, pounds
+from sendworth.enrichment.cleaning import customer_text, invoice_subtotals, is_cancellation, keep_valid_lines
+from sendworth.functions.money import pennies, pounds, wide
 from sendworth.functions.times import read_invoice_time, seconds_between
 from sendworth.models.rfm import DECILES
 from sendworth.operators.asof import asof_join
@@ -29,7 +29,7 @@ def match_to_sales(lines: DataFrame) -> DataFrame:
     )
     same_item = ["customer_id", "stock_code", "price"]
     matched = asof_join(cancellations, keep_valid_lines(lines), same_item, "invoice_ts", ["row_no", "quantity"])
-    undoes_all = F.coalesce(F.abs("quantity") >= F.col("match.quantity"), F.lit(False))
+    undoes_all = F.coalesce(F.abs(wide("quantity")) >= F.col("match.quantity"), F.lit(False))
     return matched.select(
         "row_no",
         "invoice",
@@ -41,13 +41,15 @@ def match_to_sales(lines: DataFrame) -> DataFrame:
 
 def net_value(lines: DataFrame) -> DataFrame:
     """Each customer's value before and after cancellations, and whether either puts them in the top decile."""
-    amount = pennies("line_amount_gbp")
-    sales = keep_valid_lines(lines).select("customer_id", amount.alias("gross"))
-    undone = valid_cancellations(lines).select("customer_id", amount.alias("cancelled"))
+    quantity, amount = F.col("quantity").cast("double"), pennies("amount_gbp")
+    unsigned = lines.withColumn("quantity", F.when(is_cancellation(), F.abs(quantity)).otherwise(quantity))
     customers = materialize(
-        sales.unionByName(undone, allowMissingColumns=True)
+        invoice_subtotals(unsigned)
         .groupBy("customer_id")
-        .agg(F.sum("gross").alias("gross"), F.coalesce(F.sum("cancelled"), F.lit(0)).alias("cancelled"))
+        .agg(
+            F.sum(F.when(~is_cancellation(), amount)).alias("gross"),
+            F.sum(F.when(is_cancellation(), amount).otherwise(0)).alias("cancelled"),
+        )
         .where(F.col("gross").isNotNull())
         .withColumn("net", F.col("gross") - F.col("cancelled"))
     )

@@ -42,9 +42,8 @@ def sender_dependence(staged: DataFrame) -> DataFrame:
             F.max(F.when(reaches_half, needed)).alias("senders_for_half"),
         )
     )
-    return figures.join(leaders, "corridor").select(
-        "corridor", "n_senders", "total_volume_gbp", "top_customer_id", "top_sender_share_pct", "hhi", "senders_for_half"
-    )
+    totals, top_sender = ["corridor", "n_senders", "total_volume_gbp"], ["top_customer_id", "top_sender_share_pct"]
+    return figures.join(leaders, "corridor").select(*totals, *top_sender, "hhi", "senders_for_half")
 
 
 def monthly_revenue(staged: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import pennies, pounds
+from sendworth.functions.money import pounds
 from sendworth.functions.times import day_of_month
+from sendworth.models.seasonality import daily_totals
 from sendworth.models.staging import dated
 from sendworth.operators.calendars import fill_quiet_days
 from sendworth.sources.scratch import materialize
@@ -41,11 +42,7 @@ def funding_need(staged: DataFrame) -> DataFrame:
 
 def per_calendar_day(staged: DataFrame) -> DataFrame:
     """Demand per day of the month, divided by how often that day occurs, so that short months do not distort it."""
-    daily = materialize(
-        dated(staged)
-        .groupBy("transfer_date")
-        .agg(F.count("*").alias("n"), F.sum(pennies("send_amount_gbp")).alias("volume"))
-    )
+    daily = materialize(daily_totals(dated(staged)))
     days = (
         fill_quiet_days(daily, "transfer_date", ["n", "volume"])
         .groupBy(day_of_month("transfer_date").alias("day_of_month"))

@@ -1,6 +1,6 @@
 """What the exact reports return, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from sendworth.enrichment.duckdb_sql import CLEAN_LINES, clean_lines, judged_lines
+from sendworth.enrichment.duckdb_sql import CLEAN_LINES, clean_lines, judged_lines, rounded
 from sendworth.models.duckdb_sql import (
     AMOUNT,
     CUSTOMER_METRICS,
@@ -48,6 +48,54 @@ select customer_id, row_number() over (order by monetary_gbp desc, customer_id)
 from ({CUSTOMER_RFM}) qualify volume_rank <= ceil(count(*) over () / 10)
 """
 
+SINGLE_TRANSFER_OUTLIERS = f"""
+select customer_id, transfer_id, monetary_gbp, count(*) as n_rows, min(transfer_ts)::date as transfer_date,
+    min(corridor) as corridor
+from transfers join ({CUSTOMER_RFM}) using (customer_id) where is_high_value_top_decile and frequency = 1 group by all
+"""
+
+SPLIT_SCORE_TIES = f"""
+with customers as ({CUSTOMER_RFM}), graded as (
+    select 'recency_days' as measure, recency_days::double as tied_value, r_score as score from customers
+    union all select 'frequency', frequency, f_score from customers
+    union all select 'monetary_gbp', monetary_gbp, m_score from customers
+)
+select measure, tied_value, score, count(*) as n_customers, (sum(count(*)) over tie)::bigint as tie_size
+from graded group by measure, tied_value, score
+window tie as (partition by measure, tied_value) qualify count(*) over tie > 1
+"""
+
+_WITH_CURRENT_FEES = f"""
+select t.*, fee_pct, min_fee_gbp, {rounded("fee_pct * send_amount_gbp", 2)}::decimal(38, 2) as share,
+    {rounded("greatest(min_fee_gbp, fee_pct * send_amount_gbp)", 2)}::decimal(38, 2) as current_fee
+from transfers t join corridors using (corridor)
+"""
+
+REPRICING_BY_SEGMENT = f"""
+with senders as (
+    select customer_id, sum(fee_gbp::decimal(38, 2)) as charged, sum(current_fee) as repriced
+    from ({_WITH_CURRENT_FEES}) where fee_gbp is not null group by customer_id
+)
+select rfm_segment, count(*) as n_senders, count(*) filter (repriced > charged) as n_paying_more,
+    sum(charged)::double as charged_gbp, sum(repriced)::double as repriced_gbp,
+    {percent("sum(repriced - charged)", "sum(charged)")} as change_pct
+from senders join ({CUSTOMER_RFM}) using (customer_id) group by rfm_segment
+"""
+
+LEAST_FEE_EFFECT = f"""
+select corridor, min_fee_gbp / nullif(fee_pct, 0) as break_even_gbp, count(*) as n_transfers,
+    count(*) filter (small) as n_at_least_fee, sum(current_fee - share)::double as uplift_gbp,
+    {percent("sum(current_fee) filter (small)", f"{VOLUME} filter (small)")} as small_fee_pct
+from (select *, current_fee > share as small from ({_WITH_CURRENT_FEES})) where send_amount_gbp > 0 group by all
+"""
+
+TRANSFERS_PER_SENDER = f"""
+select frequency, n as n_senders, volume::double as total_volume_gbp,
+    {percent("sum(n) over (order by frequency)", "sum(n) over ()")} as cumulative_sender_pct,
+    {percent("sum(volume) over (order by frequency)", "sum(volume) over ()")} as cumulative_volume_pct
+from (select frequency, count(*) as n, {_MONETARY} as volume from ({CUSTOMER_METRICS}) group by frequency)
+"""
+
 SEGMENT_CURRENCY_CUBE = f"""
 select grouping(rfm_segment, dest_currency, month_start) as rolled_up, rfm_segment, dest_currency, month_start, {DEMAND}
 from (select *, {MONTH} as month_start from transfers) join ({CUSTOMER_RFM}) using (customer_id)
@@ -245,7 +293,7 @@ from customers
 
 LINKED_SENDER_GROUPS = f"""
 with recursive mentions as (
-    select distinct invoice, customer_id::bigint as node from invoice_lines where not isnan(customer_id)
+    select distinct invoice, try_cast(customer_id as bigint) as node from invoice_lines where node is not null
 ), links as (
     select distinct a.node, b.node as neighbour from mentions a join mentions b using (invoice)
 ), reach(origin, node) as (

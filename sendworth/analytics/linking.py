@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.enrichment.cleaning import KEPT, has_customer, label_outcomes, line_amount
+from sendworth.enrichment.cleaning import has_customer
+from sendworth.enrichment.regrain import partial_transfers
 from sendworth.functions.money import pennies, pounds
 from sendworth.operators.components import connected_components
 from sendworth.operators.joins import lookup
+from sendworth.session import concurrently
 from sendworth.sources.scratch import materialize
 
 
@@ -17,22 +19,16 @@ def linked_groups(lines: DataFrame) -> DataFrame:
 
     The customers of an invoice are each linked to its smallest one, never pair by pair.
     """
-    counted = F.when(F.col("outcome") == KEPT, pennies(line_amount())).otherwise(0)
-    mentions = materialize(
-        label_outcomes(lines.where(has_customer()))
-        .groupBy("invoice", F.col("customer_id").cast("bigint").alias("node"))
-        .agg(F.sum(counted).alias("volume"))
-    )
-    shared = (
-        mentions.groupBy("invoice")
-        .agg(F.min("node").alias("smallest"), F.count("*").alias("customers"))
-        .where(F.col("customers") > 1)
-    )
-    links = lookup(mentions.select("invoice", "node"), shared, ["invoice"], "inner").select("node", "smallest")
-    accounts = mentions.groupBy("node").agg(F.sum("volume").alias("volume"))
-    members = materialize(
-        accounts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    node = F.col("customer_id").cast("bigint").alias("node")
+    mentions = materialize(lines.where(has_customer()).select("invoice", node).distinct())
+    sent = partial_transfers(lines).select(node, pennies("send_amount_gbp").alias("volume"))
+    volumes = mentions.select("node", F.lit(0).alias("volume")).union(sent)
+    accounts, roots = concurrently(
+        lines.sparkSession,
+        lambda: materialize(volumes.groupBy("node").agg(F.sum("volume").alias("volume"))),
+        lambda: connected_components(_links(mentions)),
     )
+    members = materialize(accounts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     groups = members.groupBy("root").agg(
         F.count("*").alias("group_size"), pounds(F.sum("volume")).alias("group_volume_gbp")
     )
@@ -42,3 +38,12 @@ def linked_groups(lines: DataFrame) -> DataFrame:
         "group_size",
         "group_volume_gbp",
     )
+
+
+def _links(mentions: DataFrame) -> DataFrame:
+    shared = (
+        mentions.groupBy("invoice")
+        .agg(F.min("node").alias("smallest"), F.count("*").alias("customers"))
+        .where(F.col("customers") > 1)
+    )
+    return lookup(mentions, shared, ["invoice"], "inner").select("node", "smallest")

@@ -17,38 +17,60 @@ from sendworth.analytics import (
     segments,
     senders,
     snapshots,
+    tariff_effects,
     value,
 )
 from sendworth.functions.times import month_start
 from sendworth.models.concentration import volume_concentration
-from sendworth.models.customers import customer_volumes, stored_activity, stored_customer_metrics
+from sendworth.models.customers import customer_activity, customer_volumes, stored_measures, with_recency
 from sendworth.models.rfm import customer_rfm, with_scores
 from sendworth.models.staging import dated, read_staged
+from sendworth.sources.scratch import materialize
 from sendworth.sources.tables import read_table
 from sendworth.sources.warehouse import Warehouse
 
-REPORTED_QUARTERS = tuple(snapshots.quarter_ends(2023, 2024))
-
 
 def segment_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount against volume for each customer segment."""
-    return segments.segment_summary(with_scores(stored_activity(read_staged(spark, data_dir))))
+    return segments.segment_summary(with_scores(stored_measures(read_staged(spark, data_dir))))
 
 
 def high_value_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top tenth of senders by volume, flagging those who got there with a single transfer."""
-    return segments.high_value_senders(customer_rfm(stored_customer_metrics(read_staged(spark, data_dir))))
+    return segments.high_value_senders(customer_rfm(materialize(customer_activity(read_staged(spark, data_dir)))))
+
+
+def single_transfer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that alone put their sender in the top decile, to be checked for keying errors."""
+    staged = read_staged(spark, data_dir)
+    return segments.single_transfer_outliers(staged, stored_measures(staged))
+
+
+def split_score_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ties that a quintile boundary cuts through, and how many customers fall on each side."""
+    return segments.split_ties(with_scores(with_recency(stored_measures(read_staged(spark, data_dir)))))
+
+
+def repricing_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment paid in fees, beside what the same transfers would cost at the current tariffs."""
+    staged, tariffs = read_staged(spark, data_dir), read_table(spark, data_dir, "corridors")
+    return tariff_effects.repricing_by_segment(staged, tariffs, with_scores(stored_measures(staged)))
+
+
+def least_fee_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corridor, the transfers small enough to pay the least fee, and what that earns and costs."""
+    return tariff_effects.least_fee_effect(read_staged(spark, data_dir), read_table(spark, data_dir, "corridors"))
 
 
 def segment_currency_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers, senders and volume by segment, currency and month, with every subtotal."""
     staged = read_staged(spark, data_dir)
-    return segments.segment_cube(staged, with_scores(stored_activity(staged)))
+    return segments.segment_cube(staged, with_scores(stored_measures(staged)))
 
 
 def rfm_tie_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores under which equal behaviour always scores alike, as positional quintiles do not."""
-    return segments.tie_safe_scores(stored_activity(read_staged(spark, data_dir)))
+    return segments.tie_safe_scores(stored_measures(read_staged(spark, data_dir)))
 
 
 def rfm_by_source_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +79,10 @@ def rfm_by_source_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_snapshots(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = REPORTED_QUARTERS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    days: Sequence[date] = snapshots.REPORTED_QUARTERS,
 ) -> DataFrame:
     """Store the segments as they stood on each of the days, by default quarter ends, as `rfm_snapshots`."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -92,6 +117,11 @@ def concentration_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.top_share_interval(customer_volumes(read_staged(spark, data_dir)))
 
 
+def transfers_per_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders and volume by number of transfers, which shows whether frequency is worth scoring."""
+    return senders.repeat_distribution(read_staged(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and volume of each monthly intake of senders."""
     return senders.cohort_retention(read_staged(spark, data_dir))
@@ -149,7 +179,7 @@ def linked_sender_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments from approximate quintile boundaries."""
-    return estimates.approximate_scores(stored_activity(read_staged(spark, data_dir)))
+    return estimates.approximate_scores(stored_measures(read_staged(spark, data_dir)))
 
 
 def approx_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

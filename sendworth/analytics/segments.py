@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sendworth.functions.money import pennies, percent, pounds, whole_quotient
 from sendworth.functions.times import month_start
 from sendworth.models.customers import activity_measures
-from sendworth.models.rfm import QUINTILES, SCORES, segment, with_scores
+from sendworth.models.rfm import DECILES, QUINTILES, SCORES, segment, with_scores
 from sendworth.operators.distribution import value_distribution
 from sendworth.operators.joins import lookup, with_summary
-from sendworth.operators.ranking import with_position
+from sendworth.operators.ranking import Tiling, with_buckets, with_position
 from sendworth.sources.scratch import materialize
 
 _BEFORE_ALL_DAYS = -(2**31)
@@ -51,6 +51,45 @@ def high_value_senders(customers: DataFrame) -> DataFrame:
     )
 
 
+def single_transfer_outliers(staged: DataFrame, activity: DataFrame) -> DataFrame:
+    """The transfers that alone put their sender in the top decile: the first to be checked for keying errors.
+
+    `n_rows` above 1 shows that the transfer got there by being landed more than once.
+    """
+    decile = Tiling(pennies("monetary_gbp"), DECILES, descending=True)
+    ranked = with_buckets(activity, {"decile": decile}, "customer_id")
+    one_offs = ranked.where((F.col("decile") == 1) & (F.col("frequency") == 1)).select("customer_id", "monetary_gbp")
+    return (
+        lookup(staged, one_offs, ["customer_id"], "inner")
+        .groupBy("customer_id", "transfer_id", "monetary_gbp")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("transfer_date").alias("transfer_date"),
+            F.min("corridor").alias("corridor"),
+        )
+    )
+
+
+def split_ties(customers: DataFrame) -> DataFrame:
+    """Where positional quintiles give equal customers different scores: one row per measure, tied value and score.
+
+    `tied_value` is in days since the last transfer, in transfers or in pounds.
+    """
+    measures = dict(zip(("recency_days", "frequency", "monetary_gbp"), SCORES))
+    graded = (
+        F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("tied_value"), F.col(of).alias("score"))
+        for name, of in measures.items()
+    )
+    tie_size = F.sum("n_customers").over(Window.partitionBy("measure", "tied_value"))
+    return (
+        customers.select(F.inline(F.array(*graded)))
+        .groupBy("measure", "tied_value", "score")
+        .agg(F.count("*").alias("n_customers"))
+        .withColumn("tie_size", tie_size)
+        .where(F.col("n_customers") < F.col("tie_size"))
+    )
+
+
 def segment_cube(staged: DataFrame, customers: DataFrame) -> DataFrame:
     """Demand by segment, currency and month with every subtotal, and exact sender counts in all of them.
 

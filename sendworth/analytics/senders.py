@@ -1,19 +1,20 @@
-"""Sender habits over time: retention, rhythm and paydays.
+"""Sender habits: repeat business, retention, rhythm and paydays.
 
-Each report first reduces a sender to one row per day or month. Whatever is then done per sender is bounded
+Each report first reduces a sender to at most one row per day. Whatever is then done per sender is bounded
 by the calendar, however many transfers the sender has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, percent, pounds
 from sendworth.functions.times import day_of_month, days_between, month_number, month_start
-from sendworth.models.customers import customer_volumes, with_recency
+from sendworth.models.customers import activity_measures, customer_volumes, with_recency
 from sendworth.models.rfm import DECILES
 from sendworth.models.staging import dated
+from sendworth.operators.bands import magnitude_band, running_totals
 from sendworth.operators.joins import lookup
 from sendworth.operators.ranking import Tiling, with_buckets
 from sendworth.sources.scratch import materialize
@@ -27,6 +28,28 @@ PAYDAY_WINDOW = 3
 LONGEST_MONTH = 31
 
 
+def repeat_distribution(staged: DataFrame) -> DataFrame:
+    """For each number of transfers: the senders who made that many, their volume, and the shares up to there."""
+    frequencies = (
+        staged.groupBy("customer_id")
+        .agg(*activity_measures())
+        .groupBy("frequency")
+        .agg(F.count("*").alias("n_senders"), F.sum(pennies("monetary_gbp")).alias("volume"))
+    )
+
+    def share_so_far(name: str) -> Column:
+        return percent(F.col(f"{name}_before") + F.col(name), f"{name}_total")
+
+    order = F.col("frequency")
+    return running_totals(frequencies, ["n_senders", "volume"], order=order, band=magnitude_band(order)).select(
+        "frequency",
+        "n_senders",
+        pounds("volume").alias("total_volume_gbp"),
+        share_so_far("n_senders").alias("cumulative_sender_pct"),
+        share_so_far("volume").alias("cumulative_volume_pct"),
+    )
+
+
 def cohort_retention(staged: DataFrame) -> DataFrame:
     """For each monthly intake of senders, how many were active and what they sent in each month since."""
     months = customer_volumes(dated(staged).withColumn("month", month_start("transfer_date")), by=["month"])
@@ -53,17 +76,21 @@ def overdue_senders(staged: DataFrame, min_days: int = OVERDUE_MIN_DAYS, gaps: f
             F.sum(pennies("send_amount_gbp")).alias("volume"), F.max("transfer_date").alias("last_transfer_date")
         )
     )
-    deciles = with_buckets(with_recency(customers), {"decile": Tiling("volume", DECILES, descending=True)}, "customer_id")
-    top = materialize(deciles.where(F.col("decile") == 1).select("customer_id", "volume", "recency_days"))
+    decile = Tiling("volume", DECILES, descending=True)
+    top = (
+        with_buckets(with_recency(customers), {"decile": decile}, "customer_id")
+        .where(F.col("decile") == 1)
+        .select("customer_id", pounds("volume").alias("monetary_gbp"), "recency_days")
+    )
     sends = lookup(dated(staged).select("customer_id", "transfer_date"), top, ["customer_id"], "inner")
     previous_day = F.lag("transfer_date").over(Window.partitionBy("customer_id").orderBy("transfer_date"))
     return (
         sends.distinct()
         .withColumn("gap", days_between(previous_day, "transfer_date"))
-        .groupBy("customer_id", "volume", "recency_days")
+        .groupBy("customer_id", "monetary_gbp", "recency_days")
         .agg(F.count("*").alias("n_active_days"), F.median("gap").alias("median_gap_days"))
         .where((F.col("n_active_days") >= min_days) & (F.col("recency_days") > F.col("median_gap_days") * gaps))
-        .select("customer_id", pounds("volume").alias("monetary_gbp"), "n_active_days", "median_gap_days", "recency_days")
+        .select("customer_id", "monetary_gbp", "n_active_days", "median_gap_days", "recency_days")
     )
 
 

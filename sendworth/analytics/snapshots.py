@@ -12,7 +12,6 @@ from sendworth.functions.money import pennies, percent, pounds
 from sendworth.models.customers import with_recency
 from sendworth.models.rfm import SCORES, with_scores
 from sendworth.sources.scratch import materialize, scratch_scope
-from sendworth.sources.tables import literal_rows
 from sendworth.sources.warehouse import Warehouse
 
 SNAPSHOTS_TABLE = "rfm_snapshots"
@@ -25,6 +24,9 @@ def quarter_ends(first_year: int, last_year: int) -> list[date]:
     return [date(year, month, day) for year in range(first_year, last_year + 1) for month, day in ends]
 
 
+REPORTED_QUARTERS = tuple(quarter_ends(2023, 2024))
+
+
 def rfm_snapshots(staged: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each day `as_of`, the customers scored on the transfers dated up to it.
 
@@ -58,10 +60,8 @@ def rfm_snapshots(staged: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def store_snapshots(warehouse: Warehouse, staged: DataFrame, days: Sequence[date]) -> None:
     """Store the snapshots of the days, partitioned by `as_of`. Snapshots of other days stay as they are."""
-    replaced = literal_rows(warehouse.spark, [(day,) for day in days], "as_of date")
     with scratch_scope(warehouse.spark):
-        snapshots = rfm_snapshots(staged, days)
-        warehouse.upsert(SNAPSHOTS_TABLE, snapshots, ["as_of"], withdrawn=replaced, partition_by=["as_of"])
+        warehouse.replace_partitions(SNAPSHOTS_TABLE, rfm_snapshots(staged, days), "as_of", days)
 
 
 def segment_migration(staged: DataFrame, start: date, end: date) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import is_finite, percent, round_scaled
+from sendworth.functions.money import is_finite, percent, round_scaled, total_pounds
 from sendworth.functions.times import read_invoice_time
 
 # The text that stands for a missing invoice number or country wherever one becomes part of a key.
@@ -47,14 +47,27 @@ def line_amount() -> Column:
 def keep_valid_lines(lines: DataFrame) -> DataFrame:
     """The lines that are sends: by a known customer, not cancelled, for a positive amount, at a readable time.
 
-    Repeated lines all stay. Works on streams too.
+    Repeated lines all stay. Each gets its `line_amount_gbp`, and `invoice_ts` in place of the time's text.
     """
-    return _priced_lines(lines.where(~is_cancellation()))
+    sends = lines.where(has_customer() & ~is_cancellation() & has_positive_amount())
+    return _with_readable_heading(sends).withColumn("line_amount_gbp", line_amount())
 
 
-def valid_cancellations(lines: DataFrame) -> DataFrame:
-    """The cancellations that pass the other rules once the sign of the quantity is dropped."""
-    return _priced_lines(lines.where(is_cancellation()).withColumn("quantity", F.abs("quantity")))
+def invoice_subtotals(lines: DataFrame) -> DataFrame:
+    """The first `row_no`, `n_lines` and `amount_gbp` of the lines that share an invoice, customer, country and time.
+
+    All cleaning rules apply except the one on cancellations. An invoice repeats these four on each of its lines,
+    so summing first leaves a small fraction of the rows to shuffle and of the times to parse.
+    """
+    return _with_readable_heading(
+        lines.where(has_customer() & has_positive_amount())
+        .groupBy("invoice", "customer_id", "country", "invoice_date")
+        .agg(
+            F.min("row_no").alias("row_no"),
+            F.count("*").alias("n_lines"),
+            total_pounds(line_amount()).alias("amount_gbp"),
+        )
+    )
 
 
 def label_outcomes(lines: DataFrame) -> DataFrame:
@@ -84,22 +97,13 @@ def count_outcomes(dropped: DataFrame, n_read: int) -> DataFrame:
     )
 
 
-def _priced_lines(lines: DataFrame) -> DataFrame:
-    # Behind a generator the time is parsed once; as a plain column it would be parsed again for the filter.
+def _with_readable_heading(rows: DataFrame) -> DataFrame:
+    # Behind a generator the time is parsed once. As a plain column it would be parsed again for the filter,
+    # which would also be pushed below any aggregation.
     invoice_ts = F.explode(F.array(read_invoice_time("invoice_date")))
     return (
-        lines.where(has_customer() & has_positive_amount())
-        .withColumn("invoice_ts", invoice_ts)
+        rows.withColumn("invoice_ts", invoice_ts)
         .where(F.col("invoice_ts").isNotNull())
-        .select(
-            "row_no",
-            F.coalesce("invoice", F.lit(MISSING_TEXT)).alias("invoice"),
-            customer_text().alias("customer_id"),
-            "invoice_ts",
-            "country",
-            "stock_code",
-            "quantity",
-            "price",
-            line_amount().alias("line_amount_gbp"),
-        )
+        .withColumns({"invoice": F.coalesce("invoice", F.lit(MISSING_TEXT)), "customer_id": customer_text()})
+        .drop("invoice_date")
     )

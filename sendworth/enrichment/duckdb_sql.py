@@ -35,7 +35,7 @@ def judged_lines(lines: str) -> str:
              when regexp_full_match(invoice_date, '{_YEAR_FIRST}') then try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S')
              when regexp_full_match(invoice_date, '{_MONTH_FIRST}') then try_strptime(invoice_date, '%m/%d/%Y %H:%M')
         end as invoice_ts,
-        case when not isnan(customer_id) then trunc(customer_id)::bigint::varchar end as customer,
+        try_cast(trunc(customer_id) as bigint)::varchar as customer,
         case when customer is null then 'no_customer'
              when left(invoice, 1) in ('C', 'c') then 'cancellation'
              when (quantity > 0 and price > 0 and isfinite(quantity) and isfinite(price)) is not true then 'not_positive'

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.enrichment.tariffs import TARIFF_BANDS
@@ -13,6 +13,12 @@ SEND_CURRENCY = "GBP"
 PRICE_COLUMNS = ("customer_rate", "fee_gbp", "total_cost_gbp", "recipient_amount", "fx_margin_gbp")
 
 
+def fee() -> Column:
+    """The fee for a row's amount at its tariff: a share of the amount, but no less than the least fee."""
+    share = F.col("fee_pct") * F.col("send_amount_gbp")
+    return F.when(share.isNotNull(), round_scaled(F.greatest("min_fee_gbp", share), 2))
+
+
 def price(transfers: DataFrame, corridors: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Price each row at its corridor's tariff and its currency's mid rate, in place of any prices it had.
 
@@ -23,15 +29,10 @@ def price(transfers: DataFrame, corridors: DataFrame, fx_rates: DataFrame) -> Da
     unpriced = transfers.drop("fx_mid_rate", *TARIFF_BANDS, *PRICE_COLUMNS)
     with_tariff = lookup(unpriced, corridors.select("corridor", *TARIFF_BANDS), ["corridor"])
     amount = F.col("send_amount_gbp")
-    share = F.col("fee_pct") * amount
     return (
         lookup(with_tariff, rates, ["dest_currency"])
-        .withColumns(
-            {
-                "customer_rate": round_scaled(F.col("fx_mid_rate") * (1 - F.col("fx_spread")), 6),
-                "fee_gbp": F.when(share.isNotNull(), round_scaled(F.greatest("min_fee_gbp", share), 2)),
-            }
-        )
+        .withColumn("customer_rate", round_scaled(F.col("fx_mid_rate") * (1 - F.col("fx_spread")), 6))
+        .withColumn("fee_gbp", fee())
         .withColumns(
             {
                 "total_cost_gbp": round_scaled(amount + F.col("fee_gbp"), 2),

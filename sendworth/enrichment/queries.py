@@ -20,13 +20,13 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_files.check_headers(read_table(spark, data_dir, "invoice_files"))
 
 
-def clean_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the invoice lines that are valid sends as `clean_lines`, and log how many were dropped."""
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines that are valid sends; logs how many were read, kept and dropped."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    kept = Warehouse(spark, warehouse_dir).replace("clean_lines", cleaning.keep_valid_lines(lines))
-    n_read, n_kept = lines.count(), kept.count()
+    n_read, n_kept = lines.count(), regrain.count_lines(regrain.partial_transfers(lines))
     log.info("lines read: %d, kept: %d, dropped: %d", n_read, n_kept, n_read - n_kept)
-    return kept
+    heading = ["row_no", "invoice", "customer_id", "invoice_ts", "country"]
+    return cleaning.keep_valid_lines(lines).select(*heading, "stock_code", "quantity", "price", "line_amount_gbp")
 
 
 def clean_accounting(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def price_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regrain.roll_up_invoices(cleaning.keep_valid_lines(read_table(spark, data_dir, "invoice_lines")))
+    return regrain.roll_up_invoices(read_table(spark, data_dir, "invoice_lines"))
 
 
 def _destinations(transfers: DataFrame, data_dir: str) -> DataFrame:

@@ -1,28 +1,56 @@
-"""Roll cleaned lines up to one transfer per invoice."""
+"""Roll invoice lines up to one transfer per invoice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sendworth.enrichment.cleaning import invoice_subtotals, is_cancellation
 from sendworth.functions.money import total_pounds
 
+# Where a partial transfer first names its customer and its country.
+ORDER_COLUMNS = ("customer_row_no", "country_row_no")
 
-def roll_up_invoices(valid_lines: DataFrame) -> DataFrame:
-    """One transfer per invoice, timed by its earliest line and worth the sum of its lines.
 
-    Where lines disagree, the customer and the country are the first ones named in export order. Every measure
-    combines in any order, so a huge invoice is reduced before the shuffle and late lines can join on a stream.
+def roll_up_invoices(lines: DataFrame) -> DataFrame:
+    """One transfer per invoice with valid lines, timed by the earliest of them and worth their sum.
+
+    Where lines disagree, the customer and the country are the first ones named in export order.
     """
-    return valid_lines.groupBy(F.col("invoice").alias("transfer_id")).agg(
-        F.min_by("customer_id", "row_no").alias("customer_id"),
-        F.min("invoice_ts").alias("transfer_ts"),
-        F.min_by("country", F.when(F.col("country").isNotNull(), F.col("row_no"))).alias("source_country"),
-        total_pounds("line_amount_gbp").alias("send_amount_gbp"),
-        F.count("*").alias("n_line_items"),
+    return combine_transfers(partial_transfers(lines)).drop(*ORDER_COLUMNS)
+
+
+def partial_transfers(lines: DataFrame) -> DataFrame:
+    """The valid sends among raw lines as pieces of transfers, usually one piece for each invoice."""
+    return invoice_subtotals(lines.where(~is_cancellation())).select(
+        F.col("invoice").alias("transfer_id"),
+        "customer_id",
+        F.col("invoice_ts").alias("transfer_ts"),
+        F.col("country").alias("source_country"),
+        F.col("amount_gbp").alias("send_amount_gbp"),
+        F.col("n_lines").alias("n_line_items"),
+        F.col("row_no").alias("customer_row_no"),
+        F.when(F.col("country").isNotNull(), F.col("row_no")).alias("country_row_no"),
+    )
+
+
+def combine_transfers(pieces: DataFrame) -> DataFrame:
+    """Merge the pieces of each transfer. The result is a piece again, so lines that come late can still join it."""
+    return pieces.groupBy("transfer_id").agg(
+        F.min_by("customer_id", "customer_row_no").alias("customer_id"),
+        F.min("transfer_ts").alias("transfer_ts"),
+        F.min_by("source_country", "country_row_no").alias("source_country"),
+        total_pounds("send_amount_gbp").alias("send_amount_gbp"),
+        F.sum("n_line_items").alias("n_line_items"),
+        *(F.min(name).alias(name) for name in ORDER_COLUMNS),
     )
 
 
+def count_lines(transfers: DataFrame) -> int:
+    """The number of lines that went into whole or partial transfers."""
+    return transfers.agg(F.sum("n_line_items")).first()[0] or 0
+
+
 def count_transfers(transfers: DataFrame) -> dict[str, int]:
     """The numbers of lines kept, transfers and distinct senders in rolled-up transfers."""
     counts = transfers.agg(

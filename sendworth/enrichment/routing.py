@@ -32,7 +32,7 @@ def draw_destinations(transfers: DataFrame, dest_weights: DataFrame, country_cur
     drawn = lookup(senders, _ladders(dest_weights), ["weight_set"]).select(
         "customer_id", "anchor_country", chosen.alias("dest_country")
     )
-    currencies = country_currency.select(F.col("country").alias("dest_country"), F.col("currency").alias("dest_currency"))
+    currencies = country_currency.select("country", "currency").toDF("dest_country", "dest_currency")
     return lookup(drawn, currencies, ["dest_country"])
 
 

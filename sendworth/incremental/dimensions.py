@@ -28,28 +28,30 @@ def merge_corridors(warehouse: Warehouse, corridors: DataFrame, *usage: DataFram
     warehouse.append(CORRIDORS_TABLE, corridor_dimension(unlisted).withColumn("is_new", F.lit(True)))
 
 
+def history_covers(warehouse: Warehouse, as_of: date) -> bool:
+    """Whether the segment history has taken in a day, or a later one."""
+    return warehouse.holds_batch(HISTORY_TABLE, as_of.toordinal())
+
+
 def merge_segments(warehouse: Warehouse, segments: DataFrame, as_of: date) -> None:
     """Merge one day's (customer_id, rfm_segment) into the history: close the periods that end, open the new ones.
 
-    Only customers whose segment changed are written. Days are merged in order; the history skips a day that is
-    not after the last one it took in, so a repeat changes nothing.
+    The table is partitioned by `valid_to`, so a merge reads and replaces only the open periods and never
+    touches closed ones. Days are merged in order; one that the history already covers changes nothing.
     """
-    opened = _period(F.lit(as_of), F.lit(None), F.col("rfm_segment"))
-    schema = segments.select("customer_id", F.inline(F.array(opened))).schema
-    current = (
-        warehouse.read(HISTORY_TABLE, or_empty=schema)
-        .where("is_current")
-        .select("customer_id", F.col("valid_from").alias("since"), F.col("rfm_segment").alias("was"))
-    )
-    closed = _period(F.col("since"), F.lit(as_of), F.col("was"))
-    periods = (
-        segments.select("customer_id", "rfm_segment")
-        .join(current, "customer_id", "left")
-        .where(~F.col("rfm_segment").eqNullSafe(F.col("was")))
-        .select("customer_id", F.inline(F.array(closed, opened)))
-        .where(F.col("valid_from").isNotNull())
-    )
-    warehouse.upsert(HISTORY_TABLE, periods, ["customer_id", "valid_from"], batch=as_of.toordinal())
+    today, still_open = F.lit(as_of), F.lit(None)
+    if warehouse.exists(HISTORY_TABLE):
+        current = warehouse.read(HISTORY_TABLE).where(F.col("valid_to").isNull())
+        current = current.select("customer_id", F.col("valid_from").alias("since"), F.col("rfm_segment").alias("was"))
+        since, was, now = F.col("since"), F.col("was"), F.col("rfm_segment")
+        changed = F.array(_period(since, today, was), _period(today, still_open, now))
+        unchanged_or_new = F.array(_period(F.coalesce(since, today), still_open, F.coalesce(was, now)))
+        periods = segments.join(current, "customer_id", "full").select(
+            "customer_id", F.inline(F.when(was != now, changed).otherwise(unchanged_or_new))
+        )
+    else:
+        periods = segments.select("customer_id", F.inline(F.array(_period(today, still_open, F.col("rfm_segment")))))
+    warehouse.replace_partitions(HISTORY_TABLE, periods, "valid_to", [None], batch=as_of.toordinal())
 
 
 def _period(valid_from: Column, valid_to: Column, segment: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The stored staging table, and the merge of new and corrected transfers from the feed into it.
+"""The stored staging table, and what new and corrected transfers from the feed change in it.
 
 Every row remembers the delivery it came from, and only a higher feed_id replaces it. Redeliveries, the order
 of batches and their boundaries therefore never change the outcome.
@@ -6,89 +6,69 @@ of batches and their boundaries therefore never change the outcome.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.incremental.merging import append_new_deliveries, touched_by
 from sendworth.models.staging import stage
 from sendworth.operators.joins import lookup
-from sendworth.quality.feed import invalid_deliveries, is_valid, latest_versions
-from sendworth.sources.scratch import materialize, scratch_scope
+from sendworth.quality.feed import is_valid, latest_versions
+from sendworth.sources.scratch import materialize
 from sendworth.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "transfer_ledger"
-INVALID_TABLE = "ledger_invalid_deliveries"
+CHANGE_TABLE = "ledger_change"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+ADDED, REMOVED = 1, -1
 
 
 @dataclass(frozen=True)
 class Change:
-    """What a batch does to the ledger: the rows it brings and the rows they displace."""
+    """What one batch does to the ledger: the rows it adds and those they displace, told apart by `sign`."""
 
-    before: DataFrame
-    added: DataFrame
-    removed: DataFrame
+    number: int
+    rows: DataFrame
 
-    def touched(self, name: str) -> DataFrame:
-        """The distinct non-null values of a column among the added and the removed rows."""
-        return self.added.select(name).union(self.removed.select(name)).dropna().distinct()
+    @classmethod
+    def last(cls, warehouse: Warehouse) -> Change | None:
+        """The change that was recorded last, if there is any."""
+        number = warehouse.version(CHANGE_TABLE)
+        return cls(number, warehouse.read(CHANGE_TABLE, number)) if number else None
 
-    def rows_after(self, keys: DataFrame) -> DataFrame:
-        """The rows that the ledger will hold for some values of one column once the change is in."""
-        stored = touched_by(self.before, keys, keys.columns)
-        staying = lookup(stored, self.removed.select("transfer_id").distinct(), ["transfer_id"], "left_anti")
-        return staying.unionByName(touched_by(self.added, keys, keys.columns))
+    def side(self, sign: int) -> DataFrame:
+        """The added or the removed rows."""
+        return self.rows.where(F.col("sign") == sign).drop("sign")
 
 
-Dependent = Callable[[Warehouse, Change], None]
-
-
-def load_ledger(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
-    """Create or replace the ledger from landed transfers, repeats included."""
+def open_ledger(warehouse: Warehouse, transfers: DataFrame) -> None:
+    """Start the ledger from landed transfers, repeats included, unless the warehouse has one."""
     rows = stage(transfers).withColumns({"feed_id": F.lit(None).cast("bigint"), "outcome": F.lit(KEPT)})
-    return warehouse.replace(LEDGER_TABLE, rows)
-
-
-def merge_feed(warehouse: Warehouse, feed: DataFrame, dependents: Iterable[Dependent] = ()) -> None:
-    """Merge a batch of deliveries into the ledger, and let the dependent tables follow it.
-
-    The ledger changes last. A batch that was stopped earlier thus yields the same change when it is repeated,
-    and one that went through yields none. Repeat a stopped batch before starting the next.
-    """
-    with scratch_scope(warehouse.spark):
-        append_new_deliveries(warehouse, INVALID_TABLE, invalid_deliveries(feed))
-        change = _pending_change(warehouse.read(LEDGER_TABLE), feed)
-        if change.added.isEmpty():
-            return
-        for refresh in dependents:
-            refresh(warehouse, change)
-        warehouse.upsert(LEDGER_TABLE, change.added, ["transfer_id"])
+    warehouse.append(LEDGER_TABLE, rows, batch=0)
 
 
-def split_feed(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a backlog of deliveries into consecutive ranges of feed_id that together hold all of it."""
-    lowest, highest = feed.agg(F.min("feed_id"), F.max("feed_id")).first()
-    if lowest is None:
-        return []
-    width = (highest - lowest) // batches + 1
-    starts = range(lowest, highest + 1, width)
-    return [feed.where(F.col("feed_id").between(start, min(start + width - 1, highest))) for start in starts]
-
-
-def _pending_change(ledger: DataFrame, feed: DataFrame) -> Change:
+def record_change(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Work out what the valid deliveries of a batch change in the ledger, and store that as the next change."""
     key = ["transfer_id"]
     offered = materialize(latest_versions(stage(feed.where(is_valid()), "feed_id")))
-    stored = materialize(touched_by(ledger, offered, key))
+    stored = materialize(warehouse.read_matching(LEDGER_TABLE, offered.select(*key)))
     known = stored.groupBy(*key).agg(
         F.max("feed_id").alias("stored_feed_id"), F.max(F.col("outcome") != INSERTED).alias("was_landed")
     )
-    added = materialize(
+    added = (
         offered.join(known, key, "left")
-        .where(F.col("stored_feed_id").isNull() | (F.col("feed_id") > F.col("stored_feed_id")))
+        .where(F.col("stored_feed_id").isNull() | (F.col("stored_feed_id") < F.col("feed_id")))
         .withColumn("outcome", F.when(F.col("was_landed"), UPDATED).otherwise(INSERTED))
-        .select(*ledger.columns)
     )
-    return Change(ledger, added, touched_by(stored, added, key))
+    removed = lookup(stored, offered.select(*key, F.col("feed_id").alias("offered_feed_id")), key).where(
+        F.col("feed_id").isNull() | (F.col("feed_id") < F.col("offered_feed_id"))
+    )
+    added, removed = added.withColumn("sign", F.lit(ADDED)), removed.withColumn("sign", F.lit(REMOVED))
+    columns = [*stored.columns, "sign"]
+    warehouse.replace(CHANGE_TABLE, added.select(*columns).union(removed.select(*columns)))
+
+
+def apply_change(warehouse: Warehouse, change: Change) -> None:
+    """Make a recorded change to the ledger, unless it has been made."""
+    replaced = change.side(REMOVED).select("transfer_id").distinct()
+    warehouse.upsert(LEDGER_TABLE, change.side(ADDED), replaced, batch=change.number)

@@ -1,34 +1,50 @@
-"""Find the part of a large stored table that a small batch concerns, without shuffling the rest of it."""
+"""Merge a batch into a large stored table, working only on the rows that the batch concerns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sendworth.operators.joins import lookup
+from sendworth.sources.scratch import materialize
 from sendworth.sources.warehouse import Warehouse
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    return lookup(stored, batch.select(*key).distinct(), key, "left_semi")
-
+def stored_for(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in `rows`, in the columns of `rows`; none if there is no table yet."""
+    if not warehouse.exists(table):
+        return rows.limit(0)
+    keys = materialize(rows.select(*key).distinct())
+    return materialize(warehouse.read_matching(table, keys).select(*rows.columns))
+
+
+def fold_in(
+    warehouse: Warehouse,
+    table: str,
+    pieces: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    batch: int,
+) -> None:
+    """Merge a batch's partial results into a table with one row per key, once however often the batch is replayed.
+
+    `combine` reduces pieces and stored rows, which have the same columns, to at most one row per key.
+    """
+    if warehouse.holds_batch(table, batch):
+        return
+    if warehouse.exists(table):
+        pieces = materialize(pieces)
+    stored = stored_for(warehouse, table, pieces, key)
+    warehouse.upsert(table, combine(pieces.unionByName(stored)), stored.select(*key), batch=batch)
 
-def unseen(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key the table does not hold yet.
 
-    The first key column should be an id that tends to rise over time: the batch's range of it is pushed into
-    the scan, which then skips the files of older batches.
-    """
-    if not warehouse.exists(table):
-        return batch
-    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
-    stored = warehouse.read(table).select(*key).where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
-    return lookup(batch, touched_by(stored, batch, key), key, "left_anti")
+def new_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame) -> DataFrame:
+    """One copy of each delivery whose feed_id the table does not hold, however often and late it is redelivered."""
+    known = stored_for(warehouse, table, deliveries.select("feed_id"), ["feed_id"])
+    return lookup(deliveries.distinct(), known, ["feed_id"], "left_anti")
 
 
 def append_new_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, batch: int | None = None) -> None:
-    """Add deliveries to a table that holds each feed_id once, however often and late it is redelivered."""
-    warehouse.append(table, unseen(warehouse, table, deliveries, ["feed_id"]).distinct(), batch=batch)
+    """Add deliveries to a table that holds each feed_id once."""
+    warehouse.append(table, new_deliveries(warehouse, table, deliveries), batch=batch)

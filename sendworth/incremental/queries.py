@@ -1,4 +1,7 @@
-"""The merges, run on the tables of a data folder."""
+"""The merges, run on the tables of a data folder.
+
+Run one again with the same `warehouse_dir` and it keeps what is stored and takes in only what is new.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendworth.analytics.queries import REPORTED_QUARTERS
-from sendworth.analytics.snapshots import SNAPSHOTS_TABLE, store_snapshots
-from sendworth.incremental import dimensions, ledger, summaries
+from sendworth.analytics.snapshots import REPORTED_QUARTERS, SNAPSHOTS_TABLE, store_snapshots
+from sendworth.incremental import dimensions, ledger, summaries, upkeep
 from sendworth.models.staging import read_staged
 from sendworth.sources.tables import read_table
 from sendworth.sources.warehouse import Warehouse
@@ -19,7 +21,7 @@ from sendworth.sources.warehouse import Warehouse
 def upsert_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the staged transfers as `transfer_ledger` and merge the feed's new and corrected ones into it."""
     warehouse = _with_ledger(spark, data_dir, warehouse_dir)
-    ledger.merge_feed(warehouse, read_table(spark, data_dir, "transfer_feed"))
+    upkeep.merge_feed(warehouse, read_table(spark, data_dir, "transfer_feed"))
     return warehouse.read(ledger.LEDGER_TABLE).drop("feed_id")
 
 
@@ -28,17 +30,17 @@ def incremental_customer_metrics(
 ) -> DataFrame:
     """Store the customer metrics of the landed transfers, then keep them current batch by batch from the feed."""
     warehouse = _with_ledger(spark, data_dir, warehouse_dir)
-    summaries.store_customer_metrics(warehouse)
-    for batch in ledger.split_feed(read_table(spark, data_dir, "transfer_feed"), batches):
-        ledger.merge_feed(warehouse, batch, [summaries.refresh_customer_metrics])
+    summaries.open_customer_metrics(warehouse)
+    for batch in upkeep.split_feed(read_table(spark, data_dir, "transfer_feed"), batches):
+        upkeep.merge_feed(warehouse, batch)
     return summaries.current_customer_metrics(warehouse)
 
 
 def refresh_daily_corridor_volume(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store demand per day and corridor, then rewrite just the days that late and corrected transfers touch."""
     warehouse = _with_ledger(spark, data_dir, warehouse_dir)
-    summaries.store_daily_volume(warehouse)
-    ledger.merge_feed(warehouse, read_table(spark, data_dir, "transfer_feed"), [summaries.refresh_daily_volume])
+    summaries.open_daily_volume(warehouse)
+    upkeep.merge_feed(warehouse, read_table(spark, data_dir, "transfer_feed"))
     return warehouse.read(summaries.DAILY_TABLE)
 
 
@@ -55,14 +57,15 @@ def segment_history(
 ) -> DataFrame:
     """Merge the segments of each quarter end in turn into `segment_history`, a table of validity periods."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_snapshots(warehouse, read_staged(spark, data_dir), days)
-    snapshots = warehouse.read(SNAPSHOTS_TABLE)
-    for day in sorted(days):
-        dimensions.merge_segments(warehouse, snapshots.where(F.col("as_of") == day), day)
+    if pending := sorted(day for day in days if not dimensions.history_covers(warehouse, day)):
+        store_snapshots(warehouse, read_staged(spark, data_dir), pending)
+        snapshots = warehouse.read(SNAPSHOTS_TABLE)
+        for day in pending:
+            dimensions.merge_segments(warehouse, snapshots.where(F.col("as_of") == day), day)
     return warehouse.read(dimensions.HISTORY_TABLE)
 
 
 def _with_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
-    ledger.load_ledger(warehouse, read_table(spark, data_dir, "transfers"))
+    ledger.open_ledger(warehouse, read_table(spark, data_dir, "transfers"))
     return warehouse

@@ -1,48 +1,84 @@
-"""Summaries of the ledger that follow its changes by recomputing only the customers or days concerned."""
+"""Summaries of the ledger that follow its changes, at a cost set by the change and not by the ledger's size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.incremental.ledger import LEDGER_TABLE, Change
-from sendworth.models.customers import customer_activity, with_recency
+from sendworth.incremental.ledger import ADDED, LEDGER_TABLE, REMOVED, Change
+from sendworth.incremental.merging import stored_for
+from sendworth.models.customers import EXTREMES, combined_activity, customer_activity, metrics_of
 from sendworth.models.demand import demand_measures
 from sendworth.models.staging import dated
 from sendworth.session import shuffle_partitions
+from sendworth.sources.scratch import materialize
 from sendworth.sources.warehouse import Warehouse
 
-CUSTOMERS_TABLE = "ledger_customer_metrics"
+CUSTOMERS_TABLE = "ledger_customer_activity"
 DAILY_TABLE = "ledger_daily_corridor_volume"
 
 
-def store_customer_metrics(warehouse: Warehouse) -> None:
-    """Create or replace the metrics of all customers in the ledger."""
-    warehouse.replace(CUSTOMERS_TABLE, customer_activity(warehouse.read(LEDGER_TABLE)))
+def open_customer_metrics(warehouse: Warehouse) -> None:
+    """Store the activity of all customers in the ledger, unless the warehouse keeps it already."""
+    if not warehouse.exists(CUSTOMERS_TABLE):
+        activity = customer_activity(warehouse.read(LEDGER_TABLE))
+        warehouse.append(CUSTOMERS_TABLE, activity, batch=warehouse.last_batch(LEDGER_TABLE))
 
 
 def refresh_customer_metrics(warehouse: Warehouse, change: Change) -> None:
-    """Recompute the customers who gain or lose a transfer, and remove those left without any."""
-    customers = change.touched("customer_id")
-    warehouse.upsert(CUSTOMERS_TABLE, customer_activity(change.rows_after(customers)), ["customer_id"], withdrawn=customers)
+    """Add what customers gain to their stored activity, subtract what they lose, and remove those left with nothing.
+
+    A first day, last day or greatest currency cannot be subtracted. Only the few customers who lose the row
+    that held one are counted afresh from the ledger, so the busiest sender is not recounted for every batch.
+    """
+    key = ["customer_id"]
+    moves = materialize(customer_activity(change.rows, by=["sign"]))
+    stored = stored_for(warehouse, CUSTOMERS_TABLE, moves.drop("sign"), key)
+    merged = materialize(
+        moves.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*combined_activity(F.coalesce("sign", F.lit(ADDED))), _lost_an_extreme().alias("in_doubt"))
+        .where(F.col("frequency") > 0)
+    )
+    settled, in_doubt = merged.where(~F.col("in_doubt")).drop("in_doubt"), merged.where("in_doubt").select(*key)
+    if not in_doubt.isEmpty():
+        settled = settled.unionByName(customer_activity(materialize(warehouse.read_matching(LEDGER_TABLE, in_doubt))))
+    warehouse.upsert(CUSTOMERS_TABLE, settled, stored.select(*key), batch=change.number)
 
 
 def current_customer_metrics(warehouse: Warehouse) -> DataFrame:
-    """The stored metrics. Recency moves for everyone with each new day, so it is added on reading."""
-    return with_recency(warehouse.read(CUSTOMERS_TABLE))
+    """The customer metrics as of the last merged batch."""
+    return metrics_of(warehouse.read(CUSTOMERS_TABLE))
 
 
-def store_daily_volume(warehouse: Warehouse) -> None:
-    """Create or replace the demand per day and corridor, partitioned by date."""
-    figures = _daily_figures(warehouse.read(LEDGER_TABLE), rewritten=False)
-    warehouse.replace(DAILY_TABLE, figures, partition_by=["transfer_date"])
+def open_daily_volume(warehouse: Warehouse) -> None:
+    """Store the ledger's demand per day and corridor, partitioned by date, unless the warehouse keeps it already."""
+    if not warehouse.exists(DAILY_TABLE):
+        figures = _daily_figures(warehouse.read(LEDGER_TABLE), rewritten=False)
+        batch = warehouse.last_batch(LEDGER_TABLE)
+        warehouse.replace_partitions(DAILY_TABLE, figures, "transfer_date", [], batch=batch)
 
 
 def refresh_daily_volume(warehouse: Warehouse, change: Change) -> None:
-    """Rewrite the days that gain or lose a transfer. Figures whose transfers have all moved away disappear."""
-    days = change.touched("transfer_date")
-    figures = _daily_figures(change.rows_after(days), rewritten=True)
-    warehouse.upsert(DAILY_TABLE, figures, ["transfer_date"], withdrawn=days)
+    """Rewrite the days that gain or lose a transfer. Figures whose transfers have all moved away disappear.
+
+    The days, which the calendar keeps few, become a filter on the scan of the ledger.
+    """
+    days = sorted(day for (day,) in dated(change.rows).select("transfer_date").distinct().collect())
+    figures = _daily_figures(warehouse.read(LEDGER_TABLE).where(F.col("transfer_date").isin(days)), rewritten=True)
+    warehouse.replace_partitions(DAILY_TABLE, figures, "transfer_date", days, batch=change.number)
+
+
+REFRESHES = {CUSTOMERS_TABLE: refresh_customer_metrics, DAILY_TABLE: refresh_daily_volume}
+
+
+def _lost_an_extreme() -> Column:
+    """Aggregate: whether the removed rows reach one of the customer's extremes and the added rows do not."""
+    lost = []
+    for name, pick in EXTREMES.items():
+        removed, added = (pick(F.when(F.col("sign") == sign, F.col(name))) for sign in (REMOVED, ADDED))
+        lost.append((removed == pick(name)) & ~added.eqNullSafe(pick(name)))
+    return F.greatest(F.lit(False), *lost)
 
 
 def _daily_figures(rows: DataFrame, rewritten: bool) -> DataFrame:

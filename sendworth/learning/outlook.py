@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sendworth.functions.money import pennies, pounds, total_pounds
 from sendworth.functions.times import days_between
 from sendworth.models.rfm import DECILES
-from sendworth.operators.distribution import magnitude_band, running_totals
+from sendworth.operators.bands import magnitude_band, running_totals
 from sendworth.operators.joins import with_summary
 from sendworth.operators.ranking import Tiling, with_buckets
 from sendworth.sources.tables import literal_rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sendworth.learning import anomalies, forecast, outlook, seasons
 from sendworth.learning.clusters import MEASURES, Clustering
-from sendworth.models.customers import stored_activity, with_recency
+from sendworth.models.customers import stored_measures, with_recency
 from sendworth.models.staging import read_staged
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.tables import read_table
@@ -30,7 +30,7 @@ def seasonal_factors(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def rfm_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sort the customers into five learned groups; the scaling and centres are stored as `rfm_cluster_model`."""
-    metrics = with_recency(stored_activity(read_staged(spark, data_dir)))
+    metrics = with_recency(stored_measures(read_staged(spark, data_dir)))
     customers = materialize(metrics.where(F.col("last_transfer_date").isNotNull()).select("customer_id", *MEASURES))
     model = Clustering.fit(customers)
     Warehouse(spark, warehouse_dir).replace("rfm_cluster_model", model.as_table(spark))

@@ -24,11 +24,12 @@ def volume_concentration(customers: DataFrame, volume: ColumnOrName = "volume",
         rounded_percent(F.sum(F.when(percent_rank() < top / 100, F.col("sum"))), "sum_total").alias(name)
         for top, name in zip(TOP_PERCENTS, SHARE_COLUMNS)
     )
+    totals = (F.col("n_total").alias("n_customers"), pounds("sum_total").alias("total_volume_gbp"))
     return (
         value_distribution(customers, volume, by=by, descending=True)
         .groupBy(*by, "n_total", "sum_total")
         .agg(*shares)
-        .select(*by, F.col("n_total").alias("n_customers"), pounds("sum_total").alias("total_volume_gbp"), *SHARE_COLUMNS)
+        .select(*by, *totals, *SHARE_COLUMNS)
     )
 
 

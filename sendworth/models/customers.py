@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, total_pounds
 from sendworth.functions.times import days_between
+from sendworth.operators.codes import greatest_code
 from sendworth.operators.joins import with_summary
 from sendworth.sources.scratch import materialize
 
 METRICS_VIEW = "int_customer_metrics"
 
+# The columns of customer activity that hold an extreme value, and how two such values combine.
+EXTREMES = {"first_transfer_date": F.min, "last_transfer_date": F.max, "dest_currency": F.max}
+
 
 def activity_measures() -> list[Column]:
     """Aggregates over staged transfers: the three things that customers are scored on.
@@ -28,42 +32,68 @@ def activity_measures() -> list[Column]:
     ]
 
 
-def customer_activity(staged: DataFrame) -> DataFrame:
-    """All that can be said of each customer from their own rows alone."""
-    return staged.groupBy("customer_id").agg(
+def stored_measures(staged: DataFrame) -> DataFrame:
+    """Just the three scored measures per customer, computed now for jobs that read them several times."""
+    return materialize(staged.groupBy("customer_id").agg(*activity_measures()))
+
+
+def customer_activity(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All that can be said of each customer from their own rows alone, in a form that more rows can be added to."""
+    return staged.groupBy("customer_id", *by).agg(
         F.min("transfer_date").alias("first_transfer_date"),
         *activity_measures(),
-        F.try_divide(total_pounds("send_amount_gbp"), F.count("send_amount_gbp")).alias("avg_send_gbp"),
-        F.max("dest_currency").alias("dest_currency"),
+        F.count("send_amount_gbp").alias("n_amounts"),
+        greatest_code(staged, "dest_currency").alias("dest_currency"),
     )
 
 
-def stored_activity(staged: DataFrame) -> DataFrame:
-    """Just the three scored measures per customer, computed now for jobs that read them several times."""
-    return materialize(staged.groupBy("customer_id").agg(*activity_measures()))
+def combined_activity(sign: Column | int = 1) -> list[Column]:
+    """Aggregates that merge rows of `customer_activity`. A `sign` of -1 takes a row out of the sums."""
+    return [
+        *(pick(name).alias(name) for name, pick in EXTREMES.items()),
+        F.sum(F.col("frequency") * sign).alias("frequency"),
+        total_pounds(F.col("monetary_gbp") * sign).alias("monetary_gbp"),
+        F.sum(F.col("n_amounts") * sign).alias("n_amounts"),
+    ]
 
 
-def with_recency(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `recency_days` to stored activity: from the customer's last day to the latest day of any customer."""
-    latest = activity.groupBy(*by).agg(F.max("last_transfer_date").alias("_latest"))
-    return _count_days_to(latest, activity, by)
+def customer_metrics(staged: DataFrame) -> DataFrame:
+    """The metrics of every customer as a plan over the staged transfers, fit to be a view."""
+    return _as_metrics(_count_days_to(staged.agg(F.max("transfer_date").alias("_latest")), customer_activity(staged)))
 
 
-def customer_metrics(staged: DataFrame) -> DataFrame:
-    """Activity and recency per customer as one lazy plan, fit to be a view."""
-    return _count_days_to(staged.agg(F.max("transfer_date").alias("_latest")), customer_activity(staged))
+def metrics_of(activity: DataFrame) -> DataFrame:
+    """The metrics that follow from stored `customer_activity`.
+
+    Recency moves for everyone with each new day, so it is added on reading and never stored.
+    """
+    return _as_metrics(with_recency(activity))
 
 
-def stored_customer_metrics(staged: DataFrame) -> DataFrame:
-    """The rows of `customer_metrics`, computed now and in one scan, for jobs that read them several times."""
-    return with_recency(materialize(customer_activity(staged)))
+def with_recency(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add `recency_days` to stored activity: from the customer's last day to the latest day of any customer."""
+    latest = activity.groupBy(*by).agg(F.max("last_transfer_date").alias("_latest"))
+    return _count_days_to(latest, activity, by)
 
 
 def customer_volumes(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each customer's `volume` in pennies, within the groups of `by`."""
-    return staged.groupBy(*by, "customer_id").agg(F.sum(pennies("send_amount_gbp")).alias("volume"))
+    return staged.groupBy("customer_id", *by).agg(F.sum(pennies("send_amount_gbp")).alias("volume"))
 
 
 def _count_days_to(latest: DataFrame, activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     recency = days_between("last_transfer_date", "_latest")
     return with_summary(activity, latest, by).withColumn("recency_days", recency).drop("_latest")
+
+
+def _as_metrics(activity: DataFrame) -> DataFrame:
+    return activity.select(
+        "customer_id",
+        "first_transfer_date",
+        "last_transfer_date",
+        "frequency",
+        "monetary_gbp",
+        F.try_divide("monetary_gbp", "n_amounts").alias("avg_send_gbp"),
+        "dest_currency",
+        "recency_days",
+    )

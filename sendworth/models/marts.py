@@ -2,39 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies
 from sendworth.models.concentration import volume_concentration
-from sendworth.models.customers import stored_customer_metrics
+from sendworth.models.customers import customer_activity
 from sendworth.models.demand import corridor_summary
 from sendworth.models.rfm import customer_rfm
-from sendworth.models.seasonality import by_day_of_month, by_weekday
+from sendworth.models.seasonality import by_day_of_month, by_weekday, daily_totals
+from sendworth.session import concurrently
+from sendworth.sources.scratch import materialize
 
-
-class ModelInputs:
-    """What marts are made from. The customer metrics are computed once, when a mart first asks for them."""
-
-    def __init__(self, staged: DataFrame) -> None:
-        self.staged = staged
-
-    @cached_property
-    def metrics(self) -> DataFrame:
-        """The stored customer metrics."""
-        return stored_customer_metrics(self.staged)
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored model."""
+    """A stored model. `compute` takes the stored result of `summary`, or without one the staged transfers."""
 
     table: str
-    compute: Callable[[ModelInputs], DataFrame]
+    summary: Step | None
+    compute: Step
     shown_by: str
     falling: bool = False
     volume_column: str = "total_volume_gbp"
@@ -44,24 +37,37 @@ class Mart:
         return rows.orderBy(F.desc_nulls_last(self.shown_by) if self.falling else F.asc_nulls_last(self.shown_by))
 
 
+def _concentration(activity: DataFrame) -> DataFrame:
+    return volume_concentration(activity, pennies("monetary_gbp"))
+
+
 CUSTOMER_RFM = Mart(
-    "dim_customer_rfm",
-    lambda inputs: customer_rfm(inputs.metrics),
-    shown_by="monetary_gbp",
-    falling=True,
-    volume_column="monetary_gbp",
-)
-VOLUME_CONCENTRATION = Mart(
-    "fct_volume_concentration",
-    lambda inputs: volume_concentration(inputs.metrics, pennies("monetary_gbp")),
-    shown_by="n_customers",
-)
-CORRIDOR_SUMMARY = Mart(
-    "fct_corridor_summary", lambda inputs: corridor_summary(inputs.staged), shown_by="total_volume_gbp", falling=True
+    "dim_customer_rfm", customer_activity, customer_rfm, "monetary_gbp", falling=True, volume_column="monetary_gbp"
 )
-DAY_OF_MONTH = Mart(
-    "fct_seasonality_day_of_month", lambda inputs: by_day_of_month(inputs.staged), shown_by="day_of_month"
-)
-WEEKDAY = Mart("fct_seasonality_weekday", lambda inputs: by_weekday(inputs.staged), shown_by="iso_dow")
+VOLUME_CONCENTRATION = Mart("fct_volume_concentration", customer_activity, _concentration, "n_customers")
+CORRIDOR_SUMMARY = Mart("fct_corridor_summary", None, corridor_summary, "total_volume_gbp", falling=True)
+DAY_OF_MONTH = Mart("fct_seasonality_day_of_month", daily_totals, by_day_of_month, "day_of_month")
+WEEKDAY = Mart("fct_seasonality_weekday", daily_totals, by_weekday, "iso_dow")
 
 MARTS = {mart.table: mart for mart in (CUSTOMER_RFM, VOLUME_CONCENTRATION, CORRIDOR_SUMMARY, DAY_OF_MONTH, WEEKDAY)}
+
+
+def compute_marts(
+    staged: DataFrame, marts: Sequence[Mart], store: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Compute marts side by side, hand each with its table name to `store`, and return what that made of them.
+
+    A summary is computed once for all marts that use it, so the five marts take three passes over the transfers.
+    """
+    spark = staged.sparkSession
+
+    def finish(mart: Mart, base: DataFrame) -> tuple[str, DataFrame]:
+        return mart.table, store(mart.table, mart.compute(base))
+
+    def all_from(summary: Step | None) -> list[tuple[str, DataFrame]]:
+        base = materialize(summary(staged)) if summary else staged
+        return concurrently(spark, *(partial(finish, mart, base) for mart in marts if mart.summary is summary))
+
+    summaries = dict.fromkeys(mart.summary for mart in marts)
+    families = concurrently(spark, *(partial(all_from, summary) for summary in summaries))
+    return dict(stored for family in families for stored in family)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendworth.models import concentration, customers, demand, marts
+from sendworth.models import concentration, customers, demand, marts, rfm, seasonality
 from sendworth.models.staging import STAGING_VIEW, read_staged
-from sendworth.sources.scratch import scratch_scope
+from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,9 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every customer's scores, segment and top-decile flag as `dim_customer_rfm`."""
-    return _store(marts.CUSTOMER_RFM, spark, data_dir, warehouse_dir)
+    with scratch_scope(spark):
+        activity = materialize(customers.customer_activity(read_staged(spark, data_dir)))
+        return Warehouse(spark, warehouse_dir).replace(marts.CUSTOMER_RFM.table, rfm.customer_rfm(activity))
 
 
 def volume_concentration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -37,17 +39,19 @@ def volume_concentration(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def corridor_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store transfers, senders and volume per corridor as `fct_corridor_summary`; shown by falling volume."""
-    return marts.CORRIDOR_SUMMARY.present(_store(marts.CORRIDOR_SUMMARY, spark, data_dir, warehouse_dir))
+    return _store_and_show(marts.CORRIDOR_SUMMARY, demand.corridor_summary(read_staged(spark, data_dir)), warehouse_dir)
 
 
 def seasonality_day_of_month(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store demand by day of the month as `fct_seasonality_day_of_month`; shown in order of day."""
-    return marts.DAY_OF_MONTH.present(_store(marts.DAY_OF_MONTH, spark, data_dir, warehouse_dir))
+    daily = seasonality.daily_totals(read_staged(spark, data_dir))
+    return _store_and_show(marts.DAY_OF_MONTH, seasonality.by_day_of_month(daily), warehouse_dir)
 
 
 def seasonality_weekday(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store demand by weekday as `fct_seasonality_weekday`; shown from Monday to Sunday."""
-    return marts.WEEKDAY.present(_store(marts.WEEKDAY, spark, data_dir, warehouse_dir))
+    daily = seasonality.daily_totals(read_staged(spark, data_dir))
+    return _store_and_show(marts.WEEKDAY, seasonality.by_weekday(daily), warehouse_dir)
 
 
 def top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,5 @@ def currency_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.currency_demand(read_staged(spark, data_dir))
 
 
-def _store(mart: marts.Mart, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    with scratch_scope(spark):
-        rows = mart.compute(marts.ModelInputs(read_staged(spark, data_dir)))
-        return Warehouse(spark, warehouse_dir).replace(mart.table, rows)
+def _store_and_show(mart: marts.Mart, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
+    return mart.present(Warehouse(rows.sparkSession, warehouse_dir).replace(mart.table, rows))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies
+from sendworth.models.customers import metrics_of
 from sendworth.operators.ranking import Tiling, with_buckets
 
 QUINTILES = 5
@@ -47,9 +48,9 @@ def with_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def customer_rfm(metrics: DataFrame) -> DataFrame:
-    """The customer mart, from stored customer metrics."""
-    return with_scores(metrics).select(
+def customer_rfm(activity: DataFrame) -> DataFrame:
+    """The customer mart, from stored `customer_activity`."""
+    return with_scores(metrics_of(activity)).select(
         "customer_id",
         "first_transfer_date",
         "last_transfer_date",

@@ -5,32 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import pennies, pounds, rounded_quotient, total_pounds
+from sendworth.functions.money import pennies, pounds, rounded_quotient
 from sendworth.functions.times import day_of_month, iso_weekday
 
 SATURDAY = 6
 
 
-def by_day_of_month(staged: DataFrame) -> DataFrame:
-    """Transfers, volume and mean amount per day of the month, over all months."""
-    volume = F.sum(pennies("send_amount_gbp"))
-    return staged.groupBy(day_of_month("transfer_date").alias("day_of_month")).agg(
-        F.count("*").alias("n_transfers"),
-        pounds(volume).alias("total_volume_gbp"),
-        pounds(rounded_quotient(volume, F.count("send_amount_gbp"))).alias("avg_transfer_gbp"),
+def daily_totals(staged: DataFrame) -> DataFrame:
+    """Transfers `n` and `volume` in pennies per date: all that the calendar reports need of the transfers."""
+    return staged.groupBy("transfer_date").agg(
+        F.count("*").alias("n"),
+        F.count("send_amount_gbp").alias("n_amounts"),
+        F.sum(pennies("send_amount_gbp")).alias("volume"),
     )
 
 
-def by_weekday(staged: DataFrame) -> DataFrame:
-    """Transfers and volume per weekday. The name starts with the day's number, so that charts sort it right."""
+def by_day_of_month(daily: DataFrame) -> DataFrame:
+    """From `daily_totals` to transfers, volume and mean amount per day of the month, over all months."""
+    return daily.groupBy(day_of_month("transfer_date").alias("day_of_month")).agg(
+        F.sum("n").alias("n_transfers"),
+        pounds(F.sum("volume")).alias("total_volume_gbp"),
+        pounds(rounded_quotient(F.sum("volume"), F.sum("n_amounts"))).alias("avg_transfer_gbp"),
+    )
+
+
+def by_weekday(daily: DataFrame) -> DataFrame:
+    """From `daily_totals` to transfers and volume per weekday. A name starts with its number, so that charts sort."""
     number = F.col("iso_dow")
     return (
-        staged.withColumn("iso_dow", iso_weekday("transfer_date"))
+        daily.withColumn("iso_dow", iso_weekday("transfer_date"))
         .groupBy("iso_dow")
         .agg(
             F.concat(number.cast("string"), F.date_format(F.min("transfer_date"), "-EEEE")).alias("day_name"),
             (number >= SATURDAY).alias("is_weekend"),
-            F.count("*").alias("n_transfers"),
-            total_pounds("send_amount_gbp").alias("total_volume_gbp"),
+            F.sum("n").alias("n_transfers"),
+            pounds(F.sum("volume")).alias("total_volume_gbp"),
         )
     )

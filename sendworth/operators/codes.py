@@ -1,0 +1,25 @@
+"""Aggregate a text column of a few codes, such as currencies, at the speed of a number."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sendworth.operators.joins import is_small
+
+MAX_CODES = 256
+
+
+def greatest_code(rows: DataFrame, name: str) -> Column:
+    """Aggregate over `rows`: the same as `max` of the text column `name`.
+
+    A single maximum of text makes Spark sort all rows at every step of an aggregation, which doubles its cost.
+    For a large table the codes are therefore listed first and stand in by their rank, unless there are too many.
+    """
+    if is_small(rows):
+        return F.max(name)
+    codes = [code for (code,) in rows.select(name).dropna().distinct().orderBy(name).take(MAX_CODES + 1)]
+    if len(codes) > MAX_CODES:
+        return F.max(name)
+    in_order = F.lit(codes).cast("array<string>")
+    return F.get(in_order, F.max(F.array_position(in_order, F.col(name))).cast("int") - 1)

@@ -1,53 +1,14 @@
-"""Running totals, tie-aware ranks and exact quantiles without sorting a whole group in one task."""
+"""Tie-aware ranks, top shares and exact quantiles without sorting a whole group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions import ColumnOrName, column
-
-BANDS_PER_E_FOLD = 128
-
-
-def running_totals(
-    rows: DataFrame, measures: Sequence[str], *, order: Column, band: Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """For each measure add `<measure>_before`, its sum over the group's earlier rows, and `<measure>_total`.
-
-    `order` must be unique within a group, and `band` must cut it into consecutive stretches: it never falls
-    along the order. A task sums one band of one group, and a second window over one row per band carries the
-    totals across them.
-    """
-    banded = rows.withColumn("_band", F.struct(*by, band.alias("_number")))
-    group = Window.partitionBy(*(f"_band.{name}" for name in by))
-    carried = (
-        banded.groupBy("_band")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            "_band",
-            *((F.sum(name).over(group.orderBy("_band._number")) - F.col(name)).alias(f"_{name}") for name in measures),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
-        )
-    )
-    so_far = Window.partitionBy("_band").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return banded.join(carried, "_band").select(
-        *rows.columns,
-        *((F.col(f"_{name}") + F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in measures),
-        *(f"{name}_total" for name in measures),
-    )
-
-
-def magnitude_band(value: ColumnOrName, per_e_fold: int = BANDS_PER_E_FOLD) -> Column:
-    """A band number on a logarithmic scale, which never falls as the value rises.
-
-    It needs no look at the data. By default a band is under one percent wide, which bounds the distinct whole
-    numbers in it, and all 64-bit numbers together fill about 13,000 bands.
-    """
-    value = column(value).cast("double")
-    return (F.signum(value) * F.floor(F.log1p(F.abs(value) * 1024) * per_e_fold)).cast("bigint")
+from sendworth.operators.bands import magnitude_band, running_totals
 
 
 def value_distribution(

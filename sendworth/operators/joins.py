@@ -11,20 +11,22 @@ from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.sendworth.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
 HOT_KEY_SAMPLE = 0.01
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
     """Join `rows` to a `table` with one row per key, as a left, inner, semi or anti join.
 
     The table is broadcast only if its size is within `spark.sendworth.broadcastBytes`. If the planner cannot
     show that, it is written out and measured. If it really is large, the join is a shuffle in which every hot
     key of `rows` is spread over several tasks. With `null_safe`, null is a key like any other.
     """
-    if not fits_broadcast(table):
+    if not is_small(table):
         table = materialize(table)
-        if not fits_broadcast(table):
+        if not is_small(table):
             return _salted_join(rows, table, on, how, null_safe)
     return _join(rows, F.broadcast(table), on, how, null_safe)
 
@@ -37,29 +39,32 @@ def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the files behind a DataFrame are small enough for every executor to hold it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows, and the number of tasks (`_ways`) each needs.
+    """The keys with more than half a task's share of the rows, and the number of tasks (`_ways`) to give each.
 
-    By that definition there are fewer such keys than shuffle partitions. The sample only steers where rows
-    go; a key that it misjudges is still joined in full.
+    By that definition there are fewer than two such keys per shuffle partition. The sample only steers where
+    rows go; a key that it misjudges is still joined in full.
     """
-    counts = materialize(rows.select(*on).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*on).agg(F.count("*").alias("_n")))
+    counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*on).agg(F.count("*").alias("_n"))
     share = F.col("_n") / counts.agg(F.sum("_n")).scalar()
-    ways = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
+    ways = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession)).cast("int")
     return materialize(counts.select(*on, ways.alias("_ways")).where(F.col("_ways") > 1))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     hot = F.broadcast(hot_keys(rows, on))
+    if hot.isEmpty():
+        return _join(rows, table, on, how, null_safe)
     ways = F.coalesce("_ways", F.lit(1))
     # The input partition is the salt: it separates even identical rows, and a retried task salts alike.
-    spread = _join(rows, hot, on, "left", True).withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+    spread = _join(rows.withColumn("_salt", F.spark_partition_id()), hot, on, "left", True)
+    spread = spread.withColumn("_salt", F.pmod("_salt", ways))
     copies = _join(table, hot, on, "left", True).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(spread.drop("_ways"), copies.drop("_ways"), [*on, "_salt"], how, null_safe).drop("_salt")
 

@@ -1,8 +1,7 @@
-"""Row numbers and NTILE buckets over an order that no single task could sort.
+"""Exact row numbers and NTILE buckets over an order that no single task could sort.
 
-A window without a partition, or with one dominant partition, sends all its rows to one task. Here the rows
-are sorted by range across the cluster instead, and each learns its place from the sizes of the ranges
-before its own. Because the order ends in a unique column, even a huge tie is cut into even ranges.
+Rows are sorted by range across the cluster, and each learns its place from the sizes of the ranges before its
+own. Because the order ends in a unique column, even a tie that holds most rows is cut into even ranges.
 """
 
 from __future__ import annotations
@@ -15,9 +14,13 @@ from pyspark.sql import functions as F
 
 from sendworth.functions import ColumnOrName, column
 from sendworth.functions.money import whole_quotient
+from sendworth.operators.bands import magnitude_band
 from sendworth.operators.joins import lookup, with_summary
 from sendworth.sources.scratch import materialize
 
+# Bands a tenth of a percent wide: few rows share one with a bucket boundary unless they tie with it.
+BOUNDARY_BANDS_PER_E_FOLD = 1024
+
 _AFTER_ALL_VALUES = 2**63 - 1
 
 
@@ -73,33 +76,57 @@ def bucket_at(position: ColumnOrName, group_size: ColumnOrName, buckets: Column
 def with_buckets(rows: DataFrame, tilings: Mapping[str, Tiling], tie_break: str, by: Sequence[str] = ()) -> DataFrame:
     """Add one NTILE column per tiling, within the groups of `by`; ties go by the unique column `tie_break`.
 
-    All tilings share one sort of narrow keys, from which only the keys that open a bucket are kept. Rows are
-    then scored by comparing them with those few keys, so `rows` itself is never shuffled. It is read three
-    times and should be a stored result.
+    A row's bucket follows from comparing it with the few keys that open a bucket, so `rows` itself is never
+    sorted. It is read several times and should be a stored result.
     """
-    keys = [
-        F.struct(
-            F.lit(number).alias("_tiling"), tiling.sort_value().alias("_value"), F.col(tie_break).alias("_tie_break")
-        )
-        for number, tiling in enumerate(tilings.values())
-    ]
-    placed = with_position(
-        rows.select(*by, F.inline(F.array(*keys))), [F.col("_value"), F.col("_tie_break")], [*by, "_tiling"]
-    )
-    buckets = F.get(F.lit([tiling.buckets for tiling in tilings.values()]), F.col("_tiling"))
-    position = F.col("position")
-    opens_bucket = bucket_at(position, "group_size", buckets) > bucket_at(position - 1, "group_size", buckets)
-    key = F.struct("_tiling", "_value", "_tie_break")
+    keys = {
+        name: F.struct(tiling.sort_value().alias("_value"), F.col(tie_break).alias("_tie_break"))
+        for name, tiling in tilings.items()
+    }
+    key = F.struct("_value", "_tie_break")
     openers = (
-        placed.where((position > 1) & opens_bucket)
+        _bucket_openers(rows, list(tilings.values()), tie_break, by)
         .groupBy(*by)
-        .agg(*(F.collect_list(F.when(F.col("_tiling") == n, key)).alias(f"_openers_{n}") for n in range(len(keys))))
+        .agg(*(F.collect_list(F.when(F.col("_tiling") == n, key)).alias(f"_{name}") for n, name in enumerate(tilings)))
     )
-    scores = {
-        name: _count_reached(keys[number], F.col(f"_openers_{number}"), tiling.buckets - 1) + 1
-        for number, (name, tiling) in enumerate(tilings.items())
-    }
-    return with_summary(rows, openers, by).withColumns(scores).select(*rows.columns, *tilings)
+    buckets = (
+        (_count_reached(keys[name], F.col(f"_{name}"), tiling.buckets - 1) + 1).alias(name)
+        for name, tiling in tilings.items()
+    )
+    return with_summary(rows, openers, by).select(*rows.columns, *buckets)
+
+
+def _bucket_openers(rows: DataFrame, tilings: Sequence[Tiling], tie_break: str, by: Sequence[str]) -> DataFrame:
+    """The key of the first row of every bucket but the first, per group and `_tiling`.
+
+    A count of the keys per band tells which bands hold a boundary. Only the keys in those are sorted, all
+    tilings in one go.
+    """
+    entries = (
+        F.struct(F.lit(number).alias("_tiling"), tiling.sort_value().alias("_value"))
+        for number, tiling in enumerate(tilings)
+    )
+    keys = rows.select(*by, F.col(tie_break).alias("_tie_break"), F.inline(F.array(*entries))).withColumn(
+        "_band", magnitude_band("_value", BOUNDARY_BANDS_PER_E_FOLD)
+    )
+    buckets = F.get(F.lit([tiling.buckets for tiling in tilings]), F.col("_tiling"))
+
+    def opens_bucket(after: Column, up_to: Column) -> Column:
+        return bucket_at(up_to, "_total", buckets) > bucket_at(F.greatest(after, F.lit(1)), "_total", buckets)
+
+    band, order = ["_band", "_tiling", *by], Window.partitionBy("_tiling", *by)
+    earlier, size = F.col("_earlier"), F.col("count")
+    boundaries = (
+        keys.groupBy(*band)
+        .count()
+        .withColumns({"_earlier": F.sum(size).over(order.orderBy("_band")) - size, "_total": F.sum(size).over(order)})
+        .where(opens_bucket(earlier, earlier + size))
+        .drop("count")
+    )
+    nearby = lookup(keys, boundaries, band, "inner", null_safe=True)
+    position = earlier + F.col("position")
+    placed = with_position(nearby, [F.col("_value"), F.col("_tie_break")], band)
+    return placed.where(opens_bucket(position - 1, position))
 
 
 def _count_reached(key: Column, openers: Column, at_most: int) -> Column:

@@ -6,25 +6,27 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import total_pounds
 from sendworth.models.customers import METRICS_VIEW, customer_metrics
-from sendworth.models.marts import CUSTOMER_RFM, MARTS, Mart, ModelInputs
+from sendworth.models.marts import CUSTOMER_RFM, MARTS, Mart, compute_marts
 from sendworth.models.staging import STAGING_VIEW, stage
 from sendworth.plans.landing import Landed
-from sendworth.quality.checks import CheckReport, run_checks
-from sendworth.quality.reconciliation import reconcile, report_reconciliation
-from sendworth.quality.suites import MART_TESTS, SOURCE_TESTS
+from sendworth.quality.checks import CheckReport
+from sendworth.quality.reconciliation import reconcile_customer_mart
+from sendworth.quality.suites import MART_RESULTS_TABLE, check_marts, check_sources
+from sendworth.session import concurrently
 from sendworth.sources.files import Journal, fingerprint
 from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+VIEWS = (STAGING_VIEW, METRICS_VIEW)
 PREVIEW_ROWS = 5
 
 
@@ -56,39 +58,35 @@ def build(
     are reported and the marts stay. `upstream` names further amount columns that must reconcile with staging.
     """
     marts = select_marts(models)
-    source_tests = CheckReport.of(warehouse.replace("source_test_results", run_checks(landed.tables(), SOURCE_TESTS)))
+    source_tests = check_sources(warehouse, landed.tables())
     source_tests.require("transfers")
 
-    staged = offer_views(landed)
-    store_marts(warehouse, staged, marts, resume=resume)
+    staged = stage(landed.transfers)
+    concurrently(
+        warehouse.spark, partial(store_marts, warehouse, staged, marts, resume=resume), partial(offer_views, staged)
+    )
 
     stored = {mart.table: warehouse.read(mart.table) for mart in marts}
-    mart_tests = CheckReport.of(warehouse.replace("mart_test_results", run_checks(stored, MART_TESTS)))
-    reconciled = None
-    if CUSTOMER_RFM.table in stored:
-        layers = {
-            **(upstream or {}),
-            "staging_v": staged.select("send_amount_gbp"),
-            "mart_v": stored[CUSTOMER_RFM.table].select(CUSTOMER_RFM.volume_column),
-        }
-        reconciled = report_reconciliation(warehouse.replace("reconciliation", reconcile(layers)))
+    mart_tests, reconciled = concurrently(
+        warehouse.spark,
+        lambda: check_marts(warehouse, stored),
+        lambda: reconcile_customer_mart(warehouse, staged, upstream) if CUSTOMER_RFM in marts else None,
+    )
     return Build(source_tests, mart_tests, reconciled)
 
 
-def select_marts(models: Iterable[str] | None) -> list[Mart]:
-    """The named marts in build order; all of them if none is named."""
+def select_marts(models: Iterable[str] | None = None) -> list[Mart]:
+    """The named marts; all of them if none is named."""
     chosen = set(models or MARTS)
     if unknown := sorted(chosen - set(MARTS)):
         raise ValueError(f"no such mart: {', '.join(unknown)}; choose from {', '.join(MARTS)}")
     return [mart for name, mart in MARTS.items() if name in chosen]
 
 
-def offer_views(landed: Landed) -> DataFrame:
-    """Register the staged transfers and the customer metrics as views, and return the former."""
-    staged = stage(landed.transfers)
+def offer_views(staged: DataFrame) -> None:
+    """Register the staged transfers and the customer metrics as views of the session."""
     staged.createOrReplaceTempView(STAGING_VIEW)
     customer_metrics(staged).createOrReplaceTempView(METRICS_VIEW)
-    return staged
 
 
 def store_marts(warehouse: Warehouse, staged: DataFrame, marts: Sequence[Mart], *, resume: bool = False) -> None:
@@ -106,14 +104,10 @@ def store_marts(warehouse: Warehouse, staged: DataFrame, marts: Sequence[Mart],
         this_run = {"build": uuid.uuid4().hex, "run": 1}
     journal.add({**this_run, "source": source}, last)
 
-    inputs = ModelInputs(staged)
+    unfinished = [mart for mart in marts if warehouse.note(mart.table).get("build") != this_run["build"]]
     with scratch_scope(warehouse.spark):
-        for mart in marts:
-            if warehouse.note(mart.table).get("build") == this_run["build"]:
-                log.info("%s is already stored", mart.table)
-            else:
-                warehouse.replace(mart.table, mart.compute(inputs), note=this_run)
-                log.info("stored %s", mart.table)
+        stored = compute_marts(staged, unfinished, partial(warehouse.replace, note=this_run))
+    log.info("run %d of the build stored: %s", this_run["run"], ", ".join(stored) or "nothing")
 
 
 def mart_inventory(warehouse: Warehouse) -> DataFrame:
@@ -134,7 +128,7 @@ def mart_inventory(warehouse: Warehouse) -> DataFrame:
 def build_summary(warehouse: Warehouse) -> DataFrame:
     """Per mart of the last build: its rows, its total volume and the number of its tests that failed."""
     failures = (
-        warehouse.read("mart_test_results")
+        warehouse.read(MART_RESULTS_TABLE)
         .groupBy(F.col("table_name").alias("mart"))
         .agg(F.count_if(~F.col("passed")).alias("n_failed_tests"))
     )
@@ -143,7 +137,7 @@ def build_summary(warehouse: Warehouse) -> DataFrame:
 
 def preview(warehouse: Warehouse, model: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of a mart in its reading order, of a view made by `offer_views`, or of any stored table."""
-    if model in (STAGING_VIEW, METRICS_VIEW):
+    if model in VIEWS:
         return warehouse.spark.table(model).limit(rows)
     table = warehouse.read(model)
     return (MARTS[model].present(table) if model in MARTS else table).limit(rows)

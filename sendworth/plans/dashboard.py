@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.analytics.segments import high_value_senders, segment_summary
-from sendworth.models.marts import CUSTOMER_RFM, VOLUME_CONCENTRATION, ModelInputs
+from sendworth.models.marts import CUSTOMER_RFM, VOLUME_CONCENTRATION, compute_marts
 from sendworth.models.rfm import CHAMPIONS
 from sendworth.operators.joins import with_summary
+from sendworth.session import concurrently
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.warehouse import Warehouse
 
@@ -22,23 +21,32 @@ SENDERS_TABLE = "dashboard_high_value_senders"
 def refresh_dashboard(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Replace the segment chart, the top-decile list and the headline row, and return the headline.
 
-    All three come from a single scan of the transfers and so describe the same state. They carry the same
-    `refresh` note, and the headline is published last.
+    All three come from one summary of the transfers. The headline is published last and notes the versions
+    of the other two that belong to it.
     """
-    note = {"refresh": uuid.uuid4().hex}
     with scratch_scope(warehouse.spark):
-        inputs = ModelInputs(staged)
-        customers = materialize(CUSTOMER_RFM.compute(inputs))
-        segments = warehouse.replace(SEGMENTS_TABLE, segment_summary(customers), note=note)
-        senders = warehouse.replace(SENDERS_TABLE, high_value_senders(customers), note=note)
-        headline = _headline(VOLUME_CONCENTRATION.compute(inputs), segments, senders)
-        return warehouse.replace(HEADLINE_TABLE, headline, note=note)
-
-
-def _headline(concentration: DataFrame, segments: DataFrame, senders: DataFrame) -> DataFrame:
-    top_decile = senders.agg(
-        F.count("*").alias("n_high_value"),
-        F.count_if("is_single_transfer_outlier").alias("n_single_transfer_outliers"),
+        marts = compute_marts(staged, [CUSTOMER_RFM, VOLUME_CONCENTRATION], lambda _, rows: materialize(rows))
+        customers = marts[CUSTOMER_RFM.table]
+        segments, _ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace(SEGMENTS_TABLE, segment_summary(customers)),
+            lambda: warehouse.replace(SENDERS_TABLE, high_value_senders(customers)),
+        )
+        versions = {table: warehouse.version(table) for table in (SEGMENTS_TABLE, SENDERS_TABLE)}
+        headline = _headline(marts[VOLUME_CONCENTRATION.table], customers, segments)
+        return warehouse.replace(HEADLINE_TABLE, headline, note=versions)
+
+
+def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three tables of the last complete refresh, even while another is under way or after one has stopped."""
+    version = warehouse.version(HEADLINE_TABLE)
+    versions = {HEADLINE_TABLE: version, **warehouse.note(HEADLINE_TABLE, version)}
+    return {table: warehouse.read(table, number) for table, number in versions.items()}
+
+
+def _headline(concentration: DataFrame, customers: DataFrame, segments: DataFrame) -> DataFrame:
+    top_decile = customers.where("is_high_value_top_decile").agg(
+        F.count("*").alias("n_high_value"), F.count_if(F.col("frequency") == 1).alias("n_single_transfer_outliers")
     )
     is_champions = (F.col("rfm_segment") == CHAMPIONS).cast("int")
     champions = segments.agg(

@@ -7,7 +7,7 @@ from sendworth.sources.tables import column_names
 
 
 def _enriched(lines: str) -> str:
-    with_tariffs = f"select *, {TARIFFS} from ({routed(lines)})"
+    with_tariffs = f"select *, 'GBP' as send_currency, {TARIFFS} from ({routed(lines)})"
     return f"select {', '.join(column_names('transfers'))} from ({priced(with_tariffs)})"
 
 

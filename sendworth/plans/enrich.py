@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.enrichment.cleaning import keep_valid_lines
 from sendworth.enrichment.lookups import Lookups
 from sendworth.enrichment.pricing import SEND_CURRENCY, price
 from sendworth.enrichment.regrain import count_transfers, roll_up_invoices
@@ -16,6 +15,7 @@ from sendworth.enrichment.routing import draw_destinations, route
 from sendworth.enrichment.tariffs import corridor_dimension
 from sendworth.plans.landing import STORED_NAMES, Landed
 from sendworth.quality.profile import store_profile
+from sendworth.session import concurrently
 from sendworth.sources import invoice_files
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.tables import column_names, require_columns
@@ -52,42 +52,63 @@ class Enrichment:
 
 def ingest_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the records of all acceptable files as one table and return it; list the others in `rejected_files`."""
-    rejected = warehouse.replace(REJECTED_FILES_TABLE, invoice_files.rejected_files(files))
+    lines, rejected = concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(RAW_LINES_TABLE, invoice_files.parse_lines(files)),
+        lambda: warehouse.replace(REJECTED_FILES_TABLE, invoice_files.rejected_files(files)),
+    )
     for file in rejected.drop("file_bytes").take(REJECTIONS_LOGGED):
         log.warning("rejected %s, which lacks: %s (see %s)", file.file_name, file.missing_columns, REJECTED_FILES_TABLE)
-    return warehouse.replace(RAW_LINES_TABLE, invoice_files.parse_lines(files))
+    return lines
 
 
 def enrich_lines(warehouse: Warehouse, lines: DataFrame, lookups: Lookups) -> Enrichment:
     """Turn raw lines into `fct_transfers`, `dim_corridor` and `dim_fx`.
 
-    The lines are scanned and shuffled once; all later steps work on transfers. Every step is a function of
+    The lines are summed where they are read; all later steps work on transfers. Every step is a function of
     the input alone, so a rerun after a stop stores the same tables.
     """
-    require_columns(lines, ["row_no", *invoice_files.REQUIRED_COLUMNS], "the table of invoice lines")
+    require_columns(lines.columns, ["row_no", *invoice_files.REQUIRED_COLUMNS], "the table of invoice lines")
     with scratch_scope(warehouse.spark):
-        transfers = materialize(roll_up_invoices(keep_valid_lines(lines)))
+        transfers, fx_rates, lines_read = concurrently(
+            warehouse.spark,
+            lambda: materialize(roll_up_invoices(lines)),
+            lambda: warehouse.replace(STORED_NAMES["fx_rates"], lookups.fx_rates),
+            lines.count,
+        )
         destinations = materialize(draw_destinations(transfers, lookups.dest_weights, lookups.country_currency))
-        origins = transfers.select("customer_id", "source_country").distinct()
-        corridors = warehouse.replace(STORED_NAMES["corridors"], corridor_dimension(route(origins, destinations)))
-        fx_rates = warehouse.replace(STORED_NAMES["fx_rates"], lookups.fx_rates)
-        priced = price(route(transfers, destinations), corridors, fx_rates)
-        facts = priced.withColumn("send_currency", F.lit(SEND_CURRENCY)).select(*column_names("transfers"))
-        facts = warehouse.replace(STORED_NAMES["transfers"], facts)
-    result = Enrichment(Landed(facts, corridors, fx_rates), lines.count(), **count_transfers(facts))
+        routed = route(transfers, destinations)
+        corridors = warehouse.replace(STORED_NAMES["corridors"], corridor_dimension(routed))
+        priced = price(routed, corridors, fx_rates).withColumn("send_currency", F.lit(SEND_CURRENCY))
+        facts, counts = concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace(STORED_NAMES["transfers"], priced.select(*column_names("transfers"))),
+            lambda: count_transfers(transfers),
+        )
+    result = Enrichment(Landed(facts, corridors, fx_rates), lines_read, **counts)
     log.info("%s", result)
     return result
 
 
-def enrich_files(files: DataFrame, lookups: Lookups, output_dir: str, warehouse: Warehouse | None = None) -> Enrichment:
-    """Parse, enrich and profile invoice files, and deliver the result to `output_dir` as delimited files.
+def enrich_and_deliver(
+    lines: DataFrame, lookups: Lookups, output_dir: str, warehouse: Warehouse | None = None
+) -> Enrichment:
+    """Enrich and profile raw lines, and deliver the three tables to `output_dir` as delimited files.
 
-    With a `warehouse` the same tables are created or replaced there, beside the raw lines, the rejected files
-    and the validation profile.
+    With a `warehouse` the same tables are created or replaced there, beside the validation profile.
     """
-    warehouse = warehouse or Warehouse(files.sparkSession)
-    result = enrich_lines(warehouse, invoice_files.in_export_order(ingest_files(warehouse, files)), lookups)
-    profile = store_profile(warehouse, result.landed.transfers, result.landed.corridors)
-    log.info("profile: %s", profile.first().asDict())
-    result.landed.export(output_dir)
+    warehouse = warehouse or Warehouse(lines.sparkSession)
+    result = enrich_lines(warehouse, lines, lookups)
+    concurrently(
+        warehouse.spark,
+        lambda: store_profile(warehouse, result.landed.transfers, result.landed.corridors),
+        lambda: result.landed.export(output_dir),
+    )
     return result
+
+
+def enrich_files(files: DataFrame, lookups: Lookups, output_dir: str, warehouse: Warehouse | None = None) -> Enrichment:
+    """`enrich_and_deliver` for the records of invoice files. A file that lacks a required column is set aside."""
+    warehouse = warehouse or Warehouse(files.sparkSession)
+    lines = invoice_files.in_export_order(ingest_files(warehouse, files))
+    return enrich_and_deliver(lines, lookups, output_dir, warehouse)

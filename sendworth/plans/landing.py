@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sendworth.session import concurrently
 from sendworth.sources.delimited import deliver, read_delimited
 from sendworth.sources.tables import SCHEMAS, column_names, read_table
 from sendworth.sources.warehouse import Warehouse
@@ -38,7 +40,7 @@ class Landed:
     @classmethod
     def from_delivery(cls, spark: SparkSession, folder: str) -> Landed:
         """The delimited files of one delivery, read with the declared schemas."""
-        paths = {name: f"{folder}/{stored}" for name, stored in STORED_NAMES.items()}
+        paths = {name: f"{folder}/{stored}.csv" for name, stored in STORED_NAMES.items()}
         return cls(**{name: read_delimited(spark, path, SCHEMAS[name]) for name, path in paths.items()})
 
     def tables(self) -> dict[str, DataFrame]:
@@ -47,14 +49,20 @@ class Landed:
 
     def export(self, output_dir: str) -> str:
         """Write the tables as the next delivery of delimited files, and return its folder."""
-        tables = {STORED_NAMES[name]: rows for name, rows in self.tables().items()}
-        folder = deliver(self.transfers.sparkSession, output_dir, tables)
-        log.info("delivered %s to %s", ", ".join(tables), folder)
+        folder = deliver(self.transfers.sparkSession, output_dir, self._as_stored())
+        log.info("delivered %s to %s", ", ".join(STORED_NAMES.values()), folder)
         return folder
 
     def load(self, warehouse: Warehouse) -> dict[str, int]:
         """Create or replace the three warehouse tables, and return the row count of each."""
-        tables = {STORED_NAMES[name]: rows for name, rows in self.tables().items()}
-        counts = {name: warehouse.replace(name, rows).count() for name, rows in tables.items()}
+
+        def load_table(name: str, rows: DataFrame) -> tuple[str, int]:
+            return name, warehouse.replace(name, rows).count()
+
+        loads = (partial(load_table, name, rows) for name, rows in self._as_stored().items())
+        counts = dict(concurrently(warehouse.spark, *loads))
         log.info("rows loaded: %s", counts)
         return counts
+
+    def _as_stored(self) -> dict[str, DataFrame]:
+        return {STORED_NAMES[name]: rows for name, rows in self.tables().items()}

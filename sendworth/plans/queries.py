@@ -7,15 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendworth.enrichment.cleaning import keep_valid_lines
 from sendworth.enrichment.lookups import Lookups
+from sendworth.enrichment.regrain import partial_transfers
+from sendworth.models.marts import CUSTOMER_RFM
 from sendworth.models.staging import read_staged
 from sendworth.operators.joins import lookup
-from sendworth.plans.build import build, build_summary, mart_inventory
+from sendworth.plans.build import build, build_summary, mart_inventory, select_marts, store_marts
 from sendworth.plans.dashboard import refresh_dashboard
 from sendworth.plans.enrich import enrich_files, enrich_lines, ingest_files
 from sendworth.plans.landing import Landed
-from sendworth.plans.recovery import rehearse_restart
 from sendworth.sources.invoice_files import REQUIRED_COLUMNS
 from sendworth.sources.tables import read_table
 from sendworth.sources.warehouse import Warehouse
@@ -61,10 +61,10 @@ def build_marts(
     return build_summary(warehouse)
 
 
-def build_marts_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stop a model build midway, finish it, and list which run stored each mart."""
+def finish_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the marts that a stopped build left unfinished, and list which run stored each mart."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rehearse_restart(warehouse, read_staged(spark, data_dir))
+    store_marts(warehouse, read_staged(spark, data_dir), select_marts(), resume=True)
     return mart_inventory(warehouse)
 
 
@@ -72,8 +72,8 @@ def segment_customers_end_to_end(spark: SparkSession, data_dir: str, warehouse_d
     """Run enrichment and the model build in one go, from invoice lines to stored customer segments."""
     warehouse, lines = Warehouse(spark, warehouse_dir), _checked_lines(spark, data_dir)
     landed = enrich_lines(warehouse, lines, Lookups.read(spark, data_dir)).landed
-    build(warehouse, landed, upstream={"lines_v": keep_valid_lines(lines).select("line_amount_gbp")})
-    return warehouse.read("dim_customer_rfm")
+    build(warehouse, landed, upstream={"lines_v": partial_transfers(lines).select("send_amount_gbp")})
+    return warehouse.read(CUSTOMER_RFM.table)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

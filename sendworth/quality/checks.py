@@ -88,6 +88,7 @@ class CheckReport:
         report = cls(sorted(results.collect()))
         for result in report.results:
             log.log(logging.INFO if result.passed else logging.WARNING, _describe(result))
+        log.info("%d of %d tests passed", sum(result.passed for result in report.results), len(report.results))
         return report
 
     @property
@@ -95,9 +96,9 @@ class CheckReport:
         """Whether every test passed."""
         return all(result.passed for result in self.results)
 
-    def require(self, table: str) -> None:
-        """Stop the job if a test on `table` failed."""
-        failed = [_describe(result) for result in self.results if result.table_name == table and not result.passed]
+    def require(self, *tables: str) -> None:
+        """Stop the job if a test on one of the tables failed."""
+        failed = [_describe(result) for result in self.results if result.table_name in tables and not result.passed]
         if failed:
             raise FailedTestsError("; ".join(failed))
 

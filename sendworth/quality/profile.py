@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,12 @@ from sendworth.models.concentration import top_tenth_share
 from sendworth.models.demand import busiest_corridors
 from sendworth.operators.distribution import quantile, value_distribution
 from sendworth.operators.joins import lookup, with_summary
+from sendworth.session import concurrently
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SUMMARY_TABLE = "profile_summary"
 CORRIDORS_TABLE = "profile_top_corridors"
 
@@ -36,10 +40,17 @@ def profile_summary(transfers: DataFrame, corridors: DataFrame) -> DataFrame:
 
 
 def store_profile(warehouse: Warehouse, transfers: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Store the whole report, the summary row and the busiest corridors, and return the summary."""
+    """Store and log the whole report, the summary row and the eight busiest corridors, and return the summary."""
     with scratch_scope(warehouse.spark):
-        warehouse.replace(CORRIDORS_TABLE, busiest_corridors(transfers))
-        return warehouse.replace(SUMMARY_TABLE, profile_summary(transfers, corridors))
+        summary, busiest = concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace(SUMMARY_TABLE, profile_summary(transfers, corridors)),
+            lambda: warehouse.replace(CORRIDORS_TABLE, busiest_corridors(transfers)),
+        )
+    if log.isEnabledFor(logging.INFO):
+        for row in (summary.first(), *sorted(busiest.collect())):
+            log.info("profile: %s", row.asDict())
+    return summary
 
 
 def _repeat_behaviour(senders: DataFrame) -> DataFrame:

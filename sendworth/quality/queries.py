@@ -2,52 +2,53 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sendworth.models.marts import MARTS, ModelInputs
+from sendworth.models.marts import MARTS, compute_marts
 from sendworth.models.queries import customer_rfm
 from sendworth.models.staging import read_staged
-from sendworth.quality import assignment, feed, line_audits, profile, transfer_audits
-from sendworth.quality.checks import CheckReport, run_checks
-from sendworth.quality.reconciliation import reconcile, report_reconciliation
-from sendworth.quality.suites import MART_TESTS, SOURCE_TESTS
+from sendworth.quality import assignment, feed, line_audits, profile, reconciliation, suites, transfer_audits
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.tables import read_table
 from sendworth.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
+def source_tests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, must_pass: bool = False
+) -> DataFrame:
+    """Run the not-null and uniqueness tests on the landed tables and the feed; stored as `source_test_results`.
+
+    With `must_pass`, any failure raises `FailedTestsError`.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    report = suites.check_sources(warehouse, {name: read_table(spark, data_dir, name) for name in suites.SOURCE_TESTS})
+    if must_pass:
+        report.require(*suites.SOURCE_TESTS)
+    return warehouse.read(suites.SOURCE_RESULTS_TABLE)
 
-def source_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the not-null and uniqueness tests on the landed tables and the feed; stored as `source_test_results`."""
-    tables = {name: read_table(spark, data_dir, name) for name in SOURCE_TESTS}
-    results = Warehouse(spark, warehouse_dir).replace("source_test_results", run_checks(tables, SOURCE_TESTS))
-    log.info("source tests passed: %s", CheckReport.of(results).passed)
-    return results
 
+def mart_tests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, must_pass: bool = False
+) -> DataFrame:
+    """Compute the five marts without publishing them and run their tests; stored as `mart_test_results`.
 
-def mart_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Compute the five marts without publishing them and run their tests; stored as `mart_test_results`."""
+    With `must_pass`, any failure raises `FailedTestsError`.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
     with scratch_scope(spark):
-        inputs = ModelInputs(read_staged(spark, data_dir))
-        marts = {name: materialize(mart.compute(inputs)) for name, mart in MARTS.items()}
-        results = Warehouse(spark, warehouse_dir).replace("mart_test_results", run_checks(marts, MART_TESTS))
-    log.info("mart tests passed: %s", CheckReport.of(results).passed)
-    return results.withColumnRenamed("table_name", "mart").drop("n_rows")
+        marts = compute_marts(read_staged(spark, data_dir), list(MARTS.values()), lambda _, rows: materialize(rows))
+        report = suites.check_marts(warehouse, marts)
+    if must_pass:
+        report.require(*MARTS)
+    return warehouse.read(suites.MART_RESULTS_TABLE).withColumnRenamed("table_name", "mart").drop("n_rows")
 
 
 def reconcile_volume(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the customer mart and check that it holds the volume of staging; stored as `reconciliation`."""
     warehouse = Warehouse(spark, warehouse_dir)
-    layers = {
-        "staging_v": read_staged(spark, data_dir).select("send_amount_gbp"),
-        "mart_v": customer_rfm(spark, data_dir, warehouse.root).select("monetary_gbp"),
-    }
-    result = warehouse.replace("reconciliation", reconcile(layers))
-    report_reconciliation(result)
-    return result
+    customer_rfm(spark, data_dir, warehouse.root)
+    reconciliation.reconcile_customer_mart(warehouse, read_staged(spark, data_dir))
+    return warehouse.read(reconciliation.RECONCILIATION_TABLE)
 
 
 def profile_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, pounds
+from sendworth.models.marts import CUSTOMER_RFM
+from sendworth.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RECONCILIATION_TABLE = "reconciliation"
+
 TOLERANCE_PENNIES = 1
+# Stored totals are doubles, which stop holding single pennies at tens of trillions of pounds.
+RELATIVE_TOLERANCE = 2**-51
 
 
 def reconcile(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,19 +27,28 @@ def reconcile(layers: Mapping[str, DataFrame]) -> DataFrame:
 
     Each layer is a DataFrame of one amount column. An empty layer has a null total, and counts as no money.
     """
-    amounts = reduce(
-        DataFrame.union,
-        (rows.select(F.lit(name).alias("layer"), pennies(rows.columns[0]).alias("amount")) for name, rows in layers.items()),
-    )
+    labelled = (rows.select(F.lit(name), pennies(rows.columns[0])) for name, rows in layers.items())
+    amounts = reduce(DataFrame.union, labelled).toDF("layer", "amount")
     totals = amounts.agg(*(F.sum(F.when(F.col("layer") == name, F.col("amount"))).alias(name) for name in layers))
     money = [F.coalesce(name, F.lit(0)) for name in layers]
-    passed = F.greatest(*money) - F.least(*money) <= TOLERANCE_PENNIES
+    tolerance = F.greatest(F.lit(TOLERANCE_PENNIES), F.abs(money[0]) * RELATIVE_TOLERANCE)
+    passed = F.greatest(*money) - F.least(*money) <= tolerance
     return totals.select(*(pounds(name).alias(name) for name in layers), passed.alias("passed"))
 
 
-def report_reconciliation(result: DataFrame) -> bool:
-    """Whether a stored reconciliation passed. If it did not, every total is logged."""
-    totals = result.first().asDict()
+def reconcile_customer_mart(
+    warehouse: Warehouse, staged: DataFrame, upstream: Mapping[str, DataFrame] | None = None
+) -> bool:
+    """Whether the stored customer mart holds the volume of staging and of any `upstream` layers.
+
+    The totals are stored as `reconciliation`, and logged if they differ.
+    """
+    layers = {
+        **(upstream or {}),
+        "staging_v": staged.select("send_amount_gbp"),
+        "mart_v": warehouse.read(CUSTOMER_RFM.table).select(CUSTOMER_RFM.volume_column),
+    }
+    totals = warehouse.replace(RECONCILIATION_TABLE, reconcile(layers)).first().asDict()
     passed = totals.pop("passed")
     if passed:
         log.info("volumes reconcile")

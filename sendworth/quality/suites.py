@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 from sendworth.models import marts
 from sendworth.models.concentration import SHARE_COLUMNS
 from sendworth.models.rfm import QUINTILES, SCORES, SEGMENTS
-from sendworth.quality.checks import AcceptedRange, AcceptedValues, NotNull, Unique
+from sendworth.quality.checks import AcceptedRange, AcceptedValues, CheckReport, NotNull, Unique, run_checks
+from sendworth.sources.warehouse import Warehouse
+
+SOURCE_RESULTS_TABLE = "source_test_results"
+MART_RESULTS_TABLE = "mart_test_results"
 
 # The columns without which a transfer cannot be counted.
 REQUIRED_IN_TRANSFER = ("corridor", "customer_id", "send_amount_gbp", "transfer_id")
@@ -39,3 +47,13 @@ MART_TESTS = {
     marts.DAY_OF_MONTH.table: [NotNull("day_of_month"), AcceptedRange("day_of_month", 1, 31)],
     marts.WEEKDAY.table: [NotNull("iso_dow"), AcceptedRange("iso_dow", 1, 7), NotNull("day_name")],
 }
+
+
+def check_sources(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> CheckReport:
+    """Test input tables, given under their names, and store the results as `source_test_results`."""
+    return CheckReport.of(warehouse.replace(SOURCE_RESULTS_TABLE, run_checks(tables, SOURCE_TESTS)))
+
+
+def check_marts(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> CheckReport:
+    """Test marts, given under their names, and store the results as `mart_test_results`."""
+    return CheckReport.of(warehouse.replace(MART_RESULTS_TABLE, run_checks(tables, MART_TESTS)))

@@ -1,7 +1,7 @@
 """Hand tables over as comma-separated files, and take them back without changing a value.
 
-Each hand-over is a new numbered folder, `delivery-00000001` and so on, with one subfolder of files per
-table. The journal beside them names the latest complete one, so a reader always gets tables of one run.
+Each hand-over is a new numbered folder, `delivery-00000001` and so on, with a subfolder of files, `<table>.csv`,
+per table. The journal beside them names the latest complete one, so a reader always gets tables of one run.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sendworth.session import concurrently
 from sendworth.sources.files import Journal, exists
 
 # A file with line breaks inside quotes is read by one task, so the writer keeps the files small.
@@ -25,7 +27,7 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -47,18 +49,16 @@ def deliver(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame
     previous = journal.latest()
     names = (f"delivery-{number:08d}" for number in itertools.count(previous["number"] + 1 if previous else 1))
     name = next(name for name in names if not exists(spark, f"{output_dir}/{name}"))
-    for table, rows in tables.items():
-        write_delimited(rows, f"{output_dir}/{name}/{table}")
+    writes = (partial(write_delimited, rows, f"{output_dir}/{name}/{table}.csv") for table, rows in tables.items())
+    concurrently(spark, *writes)
     journal.add({"folder": name, "tables": list(tables)}, previous)
     return f"{output_dir}/{name}"
 
 
 def latest_delivery(spark: SparkSession, output_dir: str) -> str:
-    """The folder of the newest delivery that was written to its end."""
+    """The folder of the newest complete delivery. A folder without a journal is taken to be a delivery itself."""
     record = _journal(spark, output_dir).latest()
-    if record is None:
-        raise LookupError(f"there is no complete delivery in {output_dir}")
-    return f"{output_dir}/{record['folder']}"
+    return f"{output_dir}/{record['folder']}" if record else output_dir
 
 
 def _journal(spark: SparkSession, output_dir: str) -> Journal:

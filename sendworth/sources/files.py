@@ -29,6 +29,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder; none if it is not there."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small text file."""
     file_system, location = locate(spark, path)
@@ -79,7 +87,11 @@ class Journal:
                 present = middle
             else:
                 absent = middle
-        return json.loads(read_text(self._spark, self._path(present))) if present else None
+        return self.get(present) if present else None
+
+    def get(self, number: int) -> dict[str, Any]:
+        """The record with a given number."""
+        return json.loads(read_text(self._spark, self._path(number)))
 
     def add(self, record: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
         """Add the record that follows `after`. Fails if another writer has moved the journal on since."""

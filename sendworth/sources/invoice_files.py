@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendworth.functions.money import wide
 from sendworth.operators.joins import lookup
 from sendworth.operators.ranking import with_position
 
@@ -36,8 +37,12 @@ HEADER_NAMES = {
     "customer_id": ("CustomerID", "Customer ID"),
     "country": ("Country",),
 }
+OWN_NAMES = {name: own for own, others in HEADER_NAMES.items() for name in (own, *others)}
 REQUIRED_COLUMNS = ("country", "customer_id", "invoice", "invoice_date", "price", "quantity")
 
+# More than fit into the largest binary value.
+_RECORDS_PER_FILE = 2**31
+
 # All repeats are possessive: they never backtrack, so a field of any length needs no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _FIRST_LINE = r"\A(?:[^\r\n]++|\r(?!\n))*+"
@@ -45,12 +50,17 @@ _RECORD_AFTER_LINE_BREAK = rf"\n({_FIELD}(?:,{_FIELD})*+)"
 _PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
+def number_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` of each file at a path, folder or glob, with a `file_id` that rises with its name."""
+    paths = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return with_position(paths, [F.col("file_path")]).select("file_path", F.col("position").alias("file_id"))
+
+
 def read_invoice_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path, folder or glob as (file_id, file_name, file_bytes), numbered in order of name."""
-    files = spark.read.format("binaryFile").load(path)
-    numbers = with_position(files.select("path"), [F.col("path")]).select("path", "position")
-    return lookup(files.select("path", "content"), numbers, ["path"]).select(
-        F.col("position").alias("file_id"), F.col("path").alias("file_name"), F.col("content").alias("file_bytes")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "path", "content")
+    return lookup(files, number_files(spark, path), ["file_path"]).select(
+        "file_id", F.col("path").alias("file_name"), F.col("content").alias("file_bytes")
     )
 
 
@@ -85,19 +95,23 @@ def parse_lines(files: DataFrame) -> DataFrame:
             (F.col("index") + 1).cast("bigint").alias("record_no"),
             *(_unquote(F.get("fields", F.col(f"{name}_at") - 1)).alias(name) for name in LINE_TYPES),
         )
-        .withColumns({name: _typed(F.col(name), kind) for name, kind in LINE_TYPES.items()})
+        .withColumns({name: typed_field(F.col(name), kind) for name, kind in LINE_TYPES.items()})
     )
 
 
 def in_export_order(lines: DataFrame) -> DataFrame:
-    """Give parsed lines the `row_no` that cleaning expects: the files in order of receipt form one export."""
-    return lines.withColumn("row_no", F.struct("file_id", "record_no"))
+    """Give parsed lines the `row_no` that the roll-up expects: the files in order of receipt form one export."""
+    return lines.withColumn("row_no", wide("file_id") * _RECORDS_PER_FILE + F.col("record_no"))
+
+
+def typed_field(text: Column, kind: str) -> Column:
+    """A field as a string or a double. Empty text is null, and so is a number that is not a plain decimal."""
+    return F.when(text != "", text) if kind == "string" else F.when(text.rlike(_PLAIN_NUMBER), text.cast(kind))
 
 
 def _header() -> Column:
     """A file's columns under their own names, with null for those that are unknown."""
-    pairs = [F.lit(text) for own, others in HEADER_NAMES.items() for name in (own, *others) for text in (name, own)]
-    own_names = F.create_map(*pairs)
+    own_names = F.map_from_arrays(F.lit(list(OWN_NAMES)), F.lit(list(OWN_NAMES.values())))
     first_line = F.regexp_extract(F.decode("file_bytes", ENCODING), _FIRST_LINE, 0)
     return F.transform(_split(first_line), lambda name: F.try_element_at(own_names, _unquote(name)))
 
@@ -114,7 +128,3 @@ def _split(record: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _typed(text: Column, kind: str) -> Column:
-    return F.when(text != "", text) if kind == "string" else F.when(text.rlike(_PLAIN_NUMBER), text.cast(kind))

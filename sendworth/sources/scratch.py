@@ -34,13 +34,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sendworth-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and continue from the written copy, read in `spark` or in their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and continue from the written copy.
 
     The copy is Parquet rather than a checkpoint, so later steps read only the columns they need and the
     planner knows its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "step")
     written = _written_in_scope.get()
     if written is not None:

@@ -41,9 +41,9 @@ def column_names(table: str) -> list[str]:
     return [field.split()[0] for field in SCHEMAS[table].split(",")]
 
 
-def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
-    """Fail before any work is done, naming every required column that `rows` lacks."""
-    missing = sorted(set(required) - set(rows.columns))
+def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
+    """Fail before any work is done, naming every required column that is not present."""
+    missing = sorted(set(required) - set(present))
     if missing:
         raise MissingColumnsError(f"{what} lacks the columns: {', '.join(missing)}")
 
@@ -60,7 +60,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, required: Iterabl
     """
     path = table_path(data_dir, table)
     if required:
-        require_columns(spark.read.parquet(path), required, path)
+        require_columns(spark.read.parquet(path).columns, required, path)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 

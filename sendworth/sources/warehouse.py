@@ -4,12 +4,16 @@ Spark's overwrite mode deletes a table before it writes the new one, so a stoppe
 nothing. Here every write goes to a fresh folder, and the last step adds a record to the table's journal
 that lists the folders now in force. A stopped write is thus never seen, a table can be computed from its
 own earlier contents, and nothing that an earlier run wrote is ever deleted.
+
+A record lists the table's `parts`, oldest first. Each names its folder of `rows` and, where they apply, a
+folder of keys that it `removes` from earlier parts and the partitions that it has `lost` to later ones.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -17,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendworth.sources.files import Journal
+from sendworth.operators.joins import lookup
+from sendworth.sources.files import Journal, list_names
 from sendworth.sources.scratch import new_folder
-from sendworth.sources.tables import literal_rows
 
-MAX_UPSERT_FOLDERS = 16
+PARTS_PER_FOLD = 10
 
 Record = dict[str, Any]
 
@@ -29,8 +33,8 @@ Record = dict[str, Any]
 class Warehouse:
     """The stored tables under `root`. Each table has one writer at a time; a second one fails cleanly.
 
-    `append` and `upsert` take the number of a streaming micro-batch as `batch`. A table skips a batch that
-    it already holds, which makes a replay after a stop harmless.
+    Changes take the rising number of a batch as `batch`. A table skips a change from a batch that it already
+    holds, which makes a replay after a stop harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -38,148 +42,217 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
 
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return [name for name in list_names(self.spark, self.root) if "parts" in self._latest(name)]
+
     def exists(self, table: str) -> bool:
         """Whether a write to the table has ever been completed."""
-        return self._journal(table).latest() is not None
+        return self.version(table) > 0
+
+    def version(self, table: str) -> int:
+        """The number of completed writes to the table."""
+        return self._latest(table).get("number", 0)
+
+    def note(self, table: str, version: int | None = None) -> dict[str, Any]:
+        """What the job that replaced the table noted about it."""
+        return (self._journal(table).get(version) if version else self._latest(table)).get("note", {})
 
-    def note(self, table: str) -> dict[str, Any]:
-        """What the job that last replaced the table noted about it."""
-        record = self._journal(table).latest()
-        return record["note"] if record else {}
+    def last_batch(self, table: str) -> int | None:
+        """The number of the last batch that the table took in."""
+        return self._latest(table).get("batch")
 
-    def read(self, table: str, or_empty: StructType | None = None) -> DataFrame:
-        """The table as it is now; later writes do not affect the result.
+    def holds_batch(self, table: str, batch: int) -> bool:
+        """Whether the table has already taken in a batch, or a later one."""
+        return _holds(self._latest(table), batch)
+
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at an earlier version. Later writes do not affect the result."""
+        return self._rows(table, self._journal(table).get(version) if version else self._required(table))
 
-        A table that was never written is an error, unless `or_empty` gives its schema.
+    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys`, a stored result of distinct values for some of the columns.
+
+        The range of the first column is pushed into the scan, so an id that rises over time skips the files
+        of older batches. The other rows are left out before replaced ones are, and so before any shuffle.
         """
-        record = self._journal(table).latest()
-        if record:
-            return self._rows(table, record)
-        if or_empty is None:
-            raise LookupError(f"there is no table {table} in {self.root}")
-        return literal_rows(self.spark, [], or_empty)
-
-    def replace(
-        self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), note: dict[str, Any] | None = None
-    ) -> DataFrame:
+        first, kind = F.col(keys.columns[0]), keys.schema[0].dataType
+        bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
+        in_range = first.between(*(F.lit(bound).cast(kind) for bound in bounds)) | first.isNull()
+
+        def matching(rows: DataFrame) -> DataFrame:
+            if not set(keys.columns) <= set(rows.columns):
+                return rows
+            return lookup(rows.where(in_range), keys, keys.columns, "left_semi", null_safe=True)
+
+        return self._rows(table, self._required(table), matching)
+
+    def replace(self, table: str, rows: DataFrame, *, note: dict[str, Any] | None = None) -> DataFrame:
         """Create or replace a table, and return it as stored."""
-        journal = self._journal(table)
-        previous = journal.latest()
-        record = {**_new_record(rows, partition_by), "note": note or {}}
-        record["parts"] = [{"rows": self._write(table, rows, partition_by)}]
-        return self._rows(table, journal.add(record, previous))
+        previous = self._latest(table)
+        record = {**_new_record(rows), "parts": [self._write_part(table, rows)], "note": note or {}}
+        return self._rows(table, self._journal(table).add(record, previous))
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, by: str, days: Iterable[date | None], *, batch: int | None = None
+    ) -> None:
+        """Replace some days of a table that is partitioned `by` a date, creating it if need be.
+
+        A listed day for which `rows` has nothing is left empty. The files of all other days stay as they are.
+        """
+        previous = self._latest(table)
+        if _holds(previous, batch):
+            return
+        record = previous or {**_new_record(rows), "partition_by": by}
+        if record.get("partition_by") != by:
+            raise ValueError(f"{table} is not partitioned by {by}")
+        lost = [day.isoformat() if day else None for day in days]
+        parts = [{**part, "lost": list(dict.fromkeys([*part.get("lost", []), *lost]))} for part in record["parts"]]
+        self._extend(table, {**record, "parts": parts}, previous, rows, batch)
 
     def append(self, table: str, rows: DataFrame, *, batch: int | None = None) -> None:
         """Add rows to a table, creating it if need be."""
-        self._add(table, rows, None, None, (), batch)
+        previous = self._latest(table)
+        if not _holds(previous, batch):
+            self._extend(table, previous or _new_record(rows), previous, rows, batch)
 
     def upsert(
         self,
         table: str,
         rows: DataFrame,
-        key: Sequence[str],
+        replacing: DataFrame,
         *,
-        withdrawn: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         batch: int | None = None,
     ) -> None:
-        """Let `rows` take the place of all stored rows with the same key, creating the table if need be.
+        """In one step, remove the stored rows with a key that `replacing` lists, and add `rows`.
 
-        Keys listed in `withdrawn` lose their stored rows even if `rows` has none for them. Only the new rows
-        and their keys are written, so the cost follows the change and not the size of the table.
+        Only these rows and keys are written, so the cost follows the change and not the size of the table.
         """
-        self._add(table, rows, list(key), withdrawn, partition_by, batch)
-
-    def holds_batch(self, table: str, batch: int) -> bool:
-        """Whether the table has already taken in a micro-batch."""
-        return _holds(self._journal(table).latest(), batch)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many appends or upserts have scattered as one folder."""
-        journal = self._journal(table)
-        record = journal.latest()
-        part = {"rows": self._write(table, self.read(table), record["partition_by"] if record else ())}
-        journal.add({**record, "parts": [part]}, record)
-
-    def _add(
+        previous = self._latest(table)
+        if _holds(previous, batch):
+            return
+        record = {"key": replacing.columns, **(previous or {**_new_record(rows), "partition_by": partition_by})}
+        if record["key"] != replacing.columns:
+            raise ValueError(f"{table} is keyed by {record['key']}, not by {replacing.columns}")
+        self._extend(table, record, previous, rows, batch, replacing if previous else None)
+
+    def compact(self, table: str) -> str:
+        """Make sure that a table lies in one plain Parquet folder, which any tool can read, and return its path."""
+        record = self._required(table)
+        if len(record["parts"]) > 1:
+            record = self._journal(table).add(self._fold(table, record, len(record["parts"])), record)
+        return self._path(table, record["parts"][0]["rows"])
+
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of earlier versions and stopped writes. They may be deleted once no job uses the table."""
+        in_force = {part.get(kind) for part in self._required(table)["parts"] for kind in ("rows", "removes")}
+        names = list_names(self.spark, f"{self.root}/{table}")
+        return [self._path(table, name) for name in names if name.startswith("data-") and name not in in_force]
+
+    def _extend(
         self,
         table: str,
+        record: Record,
+        previous: Record,
         rows: DataFrame,
-        key: list[str] | None,
-        withdrawn: DataFrame | None,
-        partition_by: Sequence[str],
         batch: int | None,
+        removes: DataFrame | None = None,
     ) -> None:
-        journal = self._journal(table)
-        previous = journal.latest()
-        if _holds(previous, batch):
-            return
-        record = dict(previous or _new_record(rows, partition_by))
-        if key and record.setdefault("key", key) != key:
-            raise ValueError(f"{table} is keyed by {record['key']}, not by {key}")
-        part = {"rows": self._write(table, rows.to(_schema(record)), record["partition_by"])}
-        if key and previous:
-            keys = self._scan(table, _schema(record), part["rows"]).select(*key)
-            if withdrawn is not None:
-                keys = keys.union(withdrawn.select(*key))
-            part["keys"] = self._write(table, keys.distinct())
-        record["parts"] = [*record["parts"], part]
-        if key and len(record["parts"]) > MAX_UPSERT_FOLDERS:
-            record["parts"] = self._fold_upserts(table, record)
-        if batch is not None:
-            record["batch"] = batch
-        journal.add(record, previous)
-
-    def _fold_upserts(self, table: str, record: Record) -> list[dict[str, str]]:
-        """Gather everything after the table's first folder into one, so that reading stays a short plan."""
-        first, *later = record["parts"]
-        later_only = {**record, "parts": later}
-        rows = self._write(table, self._rows(table, later_only), record["partition_by"])
-        keys = self._write(table, self._numbered(table, later_only, "keys").drop("_part").distinct())
-        return [first, {"rows": rows, "keys": keys}]
-
-    def _rows(self, table: str, record: Record) -> DataFrame:
-        """The rows of all folders, less those whose key a later folder lists."""
-        parts = record["parts"]
-        if not any("keys" in part for part in parts):
-            if record["partition_by"]:
-                return self._numbered(table, record, "rows").drop("_part")
-            return self._scan(table, _schema(record), *(part["rows"] for part in parts))
-        rows, keys = self._numbered(table, record, "rows"), self._numbered(table, record, "keys")
-        superseded = [rows[name].eqNullSafe(keys[name]) for name in record["key"]] + [rows["_part"] < keys["_part"]]
-        return rows.join(keys, superseded, "left_anti").drop("_part")
-
-    def _numbered(self, table: str, record: Record, kind: str) -> DataFrame:
-        schema = _schema(record)
-        if kind == "keys":
-            schema = StructType([schema[name] for name in record["key"]])
-        scans = (
-            self._scan(table, schema, part[kind]).withColumn("_part", F.lit(number))
+        part = self._write_part(table, rows.to(_schema(record)), record.get("partition_by"), removes)
+        record = {**record, "parts": [*record["parts"], part], "batch": record["batch"] if batch is None else batch}
+        # Parts of equal age are gathered, so that reading stays a short plan and a row is rewritten only rarely.
+        while len(parts := record["parts"]) > PARTS_PER_FOLD and parts[-PARTS_PER_FOLD]["folds"] == parts[-1]["folds"]:
+            record = self._fold(table, record, PARTS_PER_FOLD)
+        self._journal(table).add(record, previous)
+
+    def _fold(self, table: str, record: Record, count: int) -> Record:
+        """The record with its newest `count` parts rewritten as one."""
+        older, newest = record["parts"][:-count], {**record, "parts": record["parts"][-count:]}
+        removed = self._removed_keys(table, newest) if older else None
+        removes = None if removed is None else removed.drop("_part").distinct()
+        part = self._write_part(table, self._rows(table, newest), record.get("partition_by"), removes)
+        return {**record, "parts": [*older, {**part, "folds": newest["parts"][0]["folds"] + 1}]}
+
+    def _rows(
+        self, table: str, record: Record, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        parts = (
+            self._part_rows(table, record, part).withColumn("_part", F.lit(number))
             for number, part in enumerate(record["parts"])
-            if kind in part
         )
-        return reduce(DataFrame.union, scans)
+        rows, removed = narrow(reduce(DataFrame.union, parts)), self._removed_keys(table, record)
+        if removed is not None:
+            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in record["key"]]
+            later = F.col("old._part") < F.col("gone._part")
+            rows = rows.alias("old").join(narrow(removed).alias("gone"), [*same_key, later], "left_anti")
+        return rows.drop("_part")
+
+    def _part_rows(self, table: str, record: Record, part: Record) -> DataFrame:
+        rows = self._scan(table, part["rows"], _schema(record))
+        if lost := part.get("lost"):
+            day = F.col(record["partition_by"])
+            kept = ~day.isin([date.fromisoformat(text) for text in lost if text])
+            return rows.where(day.isNotNull() & kept if None in lost else day.isNull() | kept)
+        return rows
+
+    def _removed_keys(self, table: str, record: Record) -> DataFrame | None:
+        schema = StructType([_schema(record)[name] for name in record.get("key", ())])
+        keys = [
+            self._scan(table, part["removes"], schema).withColumn("_part", F.lit(number))
+            for number, part in enumerate(record["parts"])
+            if "removes" in part
+        ]
+        return reduce(DataFrame.union, keys) if keys else None
+
+    def _scan(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table, folder)).select(*schema.names)
+
+    def _write_part(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, removes: DataFrame | None = None
+    ) -> Record:
+        part = {"rows": f"data-{uuid.uuid4().hex}", "folds": 0}
+        rows.write.parquet(self._path(table, part["rows"]), partitionBy=partition_by)
+        if removes is not None:
+            part["removes"] = f"{part['rows']}-removes"
+            removes.write.parquet(self._path(table, part["removes"]))
+        return part
+
+    def _latest(self, table: str) -> Record:
+        return self._journal(table).latest() or {}
+
+    def _required(self, table: str) -> Record:
+        if record := self._latest(table):
+            return record
+        raise LookupError(f"there is no table {table} in {self.root}")
+
+    def _journal(self, table: str) -> Journal:
+        return Journal(self.spark, self._path(table, "_journal"))
 
-    def _scan(self, table: str, schema: StructType, *folders: str) -> DataFrame:
-        paths = [f"{self.root}/{table}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    def _path(self, table: str, name: str) -> str:
+        return f"{self.root}/{table}/{name}"
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=list(partition_by) or None)
-        return folder
 
-    def _journal(self, table: str) -> Journal:
-        return Journal(self.spark, f"{self.root}/{table}/_journal")
+def publish_views(warehouse: Warehouse, database: str, tables: Sequence[str]) -> None:
+    """Point a view in the session's catalog at the current version of each table, for SQL and dashboard tools."""
+    spark = warehouse.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for table in tables:
+        view, folder = f"{_quoted(database)}.{_quoted(table)}", _quoted(warehouse.compact(table))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
-def _new_record(rows: DataFrame, partition_by: Sequence[str]) -> Record:
-    return {"schema": rows.schema.toNullable().jsonValue(), "partition_by": list(partition_by), "parts": [], "note": {}}
+def _new_record(rows: DataFrame) -> Record:
+    return {"schema": rows.schema.toNullable().jsonValue(), "parts": [], "batch": None}
 
 
 def _schema(record: Record) -> StructType:
     return StructType.fromJson(record["schema"])
 
 
-def _holds(record: Record | None, batch: int | None) -> bool:
-    return record is not None and batch is not None and record.get("batch", -1) >= batch
+def _holds(record: Record, batch: int | None) -> bool:
+    return batch is not None and record.get("batch") is not None and record["batch"] >= batch

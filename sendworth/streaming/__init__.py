@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rows may arrive months late and must still count, so no job uses a watermark: results depend on the rows
-alone, never on their order or on batch boundaries. Every job resumes after a stop without losing or doubling
-a row.
+alone, never on their order or on batch boundaries. State that may never expire is kept in the stored tables
+themselves rather than on the executors. Every job resumes after a stop without losing or doubling a row.
 """

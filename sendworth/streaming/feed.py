@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendworth.enrichment.pricing import PRICE_COLUMNS, price
 from sendworth.functions.money import total_pounds
 from sendworth.functions.times import hour_start
-from sendworth.incremental.merging import append_new_deliveries, touched_by, unseen
+from sendworth.incremental.merging import append_new_deliveries, fold_in, new_deliveries, stored_for
+from sendworth.models.staging import stage
 from sendworth.operators.joins import lookup
 from sendworth.quality.feed import invalid_deliveries, is_late, is_valid, latest_versions
+from sendworth.session import concurrently
 from sendworth.sources.scratch import materialize
 from sendworth.sources.warehouse import Warehouse
 from sendworth.streaming.runner import start
@@ -26,19 +28,28 @@ UNCOUNTED_TABLE = "live_uncounted_deliveries"
 QUALITY_TABLE = "live_feed_quality"
 MONITORED_TABLE = "live_monitored_deliveries"
 
+# Gives the corridors and the rates. It is called for every batch, so a running stream follows their changes.
+Dimensions = Callable[[], tuple[DataFrame, DataFrame]]
+
+_DAY_KEY = ["transfer_date", "corridor"]
+
 
 def start_pricing(
-    feed: DataFrame, corridors: DataFrame, fx_rates: DataFrame, warehouse: Warehouse, every: str | None = None
+    feed: DataFrame, dimensions: Dimensions, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Price each valid delivery once, when it first arrives, and set the invalid ones aside."""
+    shown = ["feed_id", "transfer_id", "corridor", "send_amount_gbp"]
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        priced = price(batch.where(is_valid()), corridors, fx_rates)
-        shown = priced.select("feed_id", "transfer_id", "corridor", "send_amount_gbp", *PRICE_COLUMNS)
-        append_new_deliveries(warehouse, PRICED_TABLE, shown, number)
-        append_new_deliveries(warehouse, UNPRICED_TABLE, invalid_deliveries(batch), number)
+        unpriced = new_deliveries(warehouse, PRICED_TABLE, batch.where(is_valid()).select(*shown, "dest_currency"))
+        priced = price(unpriced, *dimensions()).select(*shown, *PRICE_COLUMNS)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.append(PRICED_TABLE, priced, batch=number),
+            lambda: append_new_deliveries(warehouse, UNPRICED_TABLE, invalid_deliveries(batch), number),
+        )
 
-    return start("pricing", feed, warehouse, apply_batch, every=every)
+    return start("pricing", feed, warehouse, apply_batch, every)
 
 
 def start_daily_volume(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -47,72 +58,81 @@ def start_daily_volume(feed: DataFrame, warehouse: Warehouse, every: str | None
     A correction takes the version it replaces out of that version's day. Late and invalid deliveries are set
     aside with their reason.
     """
-    key = ["transfer_date", "corridor"]
     reason = F.when(~is_valid() | F.col("transfer_ts").isNull(), "invalid").when(is_late(), "late")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         set_aside = batch.where(reason.isNotNull()).withColumn("reason", reason)
-        append_new_deliveries(warehouse, UNCOUNTED_TABLE, set_aside, number)
-
-        usable = batch.where(reason.isNull()).select(
-            "transfer_id", "feed_id", F.col("transfer_ts").cast("date").alias("transfer_date"), "corridor", "send_amount_gbp"
+        concurrently(
+            warehouse.spark,
+            lambda: _count_versions(warehouse, batch.where(reason.isNull()), number),
+            lambda: append_new_deliveries(warehouse, UNCOUNTED_TABLE, set_aside, number),
         )
-        counted = materialize(touched_by(warehouse.read(COUNTED_TABLE, usable.schema), usable, ["transfer_id"]))
-        newest = materialize(latest_versions(usable.unionByName(counted)))
-        moves = _signed(newest, key, 1).union(_signed(counted, key, -1))
-        days = _with_stored(warehouse, DAILY_TABLE, moves, key).agg(
-            F.sum("n_transfers").alias("n_transfers"), total_pounds("total_volume_gbp").alias("total_volume_gbp")
-        )
-        # The days go first: their change is worked out from the versions that the next line replaces.
-        warehouse.upsert(DAILY_TABLE, days.where(F.col("n_transfers") > 0), key, withdrawn=counted, batch=number)
-        warehouse.upsert(COUNTED_TABLE, newest, ["transfer_id"], batch=number)
 
-    return start("daily_volume", feed, warehouse, apply_batch, every=every)
+    return start("daily_volume", feed, warehouse, apply_batch, every)
 
 
 def start_quality_monitor(
-    feed: DataFrame, corridors: DataFrame, fx_rates: DataFrame, warehouse: Warehouse, every: str | None = None
+    feed: DataFrame, dimensions: Dimensions, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count, by hour of arrival, the feed's rows, its distinct deliveries and those with each kind of fault."""
-    listed = corridors.select("corridor", F.lit(True).alias("is_listed"))
-    rated = fx_rates.select(F.col("currency").alias("dest_currency"), F.lit(True).alias("is_rated"))
-    counters = {
-        "n_deliveries": F.lit(True),
-        "n_null_required": ~is_valid(),
-        "n_non_positive": F.col("send_amount_gbp") <= 0,
-        "n_unknown_corridor": F.col("corridor").isNotNull() & F.col("is_listed").isNull(),
-        "n_no_rate": F.col("is_rated").isNull(),
-        "n_late": is_late(),
-    }
-    hour = hour_start("arrived_at").alias("arrival_hour")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        new = materialize(unseen(warehouse, MONITORED_TABLE, batch, ["feed_id"]).distinct())
-        faults = lookup(lookup(new, listed, ["corridor"]), rated, ["dest_currency"]).select(
-            hour, *(_one_if(applies).alias(name) for name, applies in counters.items())
-        )
-        rows = batch.select(hour, _one_if(F.lit(True)).alias("n_rows"))
-        counts = rows.unionByName(faults, allowMissingColumns=True).fillna(0)
-        hours = _with_stored(warehouse, QUALITY_TABLE, counts, ["arrival_hour"]).agg(
-            *(F.sum(name).alias(name) for name in ("n_rows", *counters))
+        known = stored_for(warehouse, MONITORED_TABLE, batch.select("feed_id"), ["feed_id"])
+        deliveries = lookup(_inspect(batch, *dimensions()), known.withColumn("known", F.lit(True)), ["feed_id"])
+        deliveries, is_new = materialize(deliveries), F.col("known").isNull()
+        faults = deliveries.schema["faults"].dataType.names
+        hours = deliveries.groupBy("arrival_hour").agg(
+            F.sum("count").alias("n_rows"),
+            F.count_if(is_new).alias("n_deliveries"),
+            *(F.count_if(is_new & F.col("faults")[fault]).alias(f"n_{fault}") for fault in faults),
         )
         # The hours go first: once the ids are stored, a replay would no longer see them as new.
-        warehouse.upsert(QUALITY_TABLE, hours, ["arrival_hour"], batch=number)
-        warehouse.append(MONITORED_TABLE, new.select("feed_id"), batch=number)
+        fold_in(warehouse, QUALITY_TABLE, hours, ["arrival_hour"], _combine_hours, number)
+        warehouse.append(MONITORED_TABLE, deliveries.where(is_new).select("feed_id"), batch=number)
 
-    return start("quality_monitor", feed, warehouse, apply_batch, every=every)
+    return start("quality_monitor", feed, warehouse, apply_batch, every)
 
 
-def _with_stored(warehouse: Warehouse, table: str, changes: DataFrame, key: Sequence[str]) -> GroupedData:
-    """The changes together with the stored totals that they add to, grouped by key."""
-    return changes.unionByName(touched_by(warehouse.read(table, changes.schema), changes, key)).groupBy(*key)
+def _count_versions(warehouse: Warehouse, usable: DataFrame, number: int) -> None:
+    offered = stage(usable, "feed_id").select("transfer_id", "feed_id", *_DAY_KEY, "send_amount_gbp")
+    counted = stored_for(warehouse, COUNTED_TABLE, offered, ["transfer_id"])
+    newest = materialize(latest_versions(offered.unionByName(counted)))
+    # The days go first: their change is worked out from the versions that the next line replaces.
+    fold_in(warehouse, DAILY_TABLE, _signed(newest, 1).union(_signed(counted, -1)), _DAY_KEY, _combine_days, number)
+    warehouse.upsert(COUNTED_TABLE, newest, counted.select("transfer_id"), batch=number)
 
 
-def _signed(versions: DataFrame, key: Sequence[str], sign: int) -> DataFrame:
-    return versions.select(
-        *key, F.lit(sign).cast("bigint").alias("n_transfers"), (F.col("send_amount_gbp") * sign).alias("total_volume_gbp")
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    volume = F.col("send_amount_gbp") * sign
+    return versions.select(*_DAY_KEY, F.lit(sign).alias("n_transfers"), volume.alias("total_volume_gbp"))
+
+
+def _combine_days(pieces: DataFrame) -> DataFrame:
+    return (
+        pieces.groupBy(*_DAY_KEY)
+        .agg(F.sum("n_transfers").alias("n_transfers"), total_pounds("total_volume_gbp").alias("total_volume_gbp"))
+        .where(F.col("n_transfers") > 0)
+    )
+
+
+def _inspect(feed: DataFrame, corridors: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """One row per delivery with its hour of arrival, its `faults` and the `count` of its copies."""
+    listed = corridors.select("corridor", F.lit(True).alias("is_listed"))
+    rated = fx_rates.select(F.col("currency").alias("dest_currency"), F.lit(True).alias("is_rated"))
+    faults = F.struct(
+        (~is_valid()).alias("null_required"),
+        (F.col("send_amount_gbp") <= 0).alias("non_positive"),
+        (F.col("corridor").isNotNull() & F.col("is_listed").isNull()).alias("unknown_corridor"),
+        F.col("is_rated").isNull().alias("no_rate"),
+        is_late().alias("late"),
+    )
+    return (
+        lookup(lookup(feed, listed, ["corridor"]), rated, ["dest_currency"])
+        .groupBy("feed_id", hour_start("arrived_at").alias("arrival_hour"), faults.alias("faults"))
+        .count()
     )
 
 
-def _one_if(condition: Column) -> Column:
-    return condition.cast("bigint")
+def _combine_hours(pieces: DataFrame) -> DataFrame:
+    counters = pieces.drop("arrival_hour").columns
+    return pieces.groupBy("arrival_hour").agg(*(F.sum(name).alias(name) for name in counters))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendworth.enrichment.cleaning import keep_valid_lines
-from sendworth.enrichment.regrain import roll_up_invoices
+from sendworth.enrichment.regrain import ORDER_COLUMNS, combine_transfers, partial_transfers
 from sendworth.functions.money import total_pounds
+from sendworth.incremental.merging import fold_in
+from sendworth.session import concurrently
 from sendworth.sources import invoice_files
 from sendworth.sources.scratch import materialize
 from sendworth.sources.warehouse import Warehouse
@@ -25,25 +27,30 @@ def start_ingest(files: DataFrame, warehouse: Warehouse, every: str | None = Non
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         records = materialize(invoice_files.parse_lines(batch).drop("description"))
-        kept = keep_valid_lines(invoice_files.in_export_order(records)).select("row_no.*", "*").drop("row_no")
-        warehouse.append(LINES_TABLE, kept, batch=number)
-        warehouse.append(REJECTED_TABLE, invoice_files.rejected_files(batch), batch=number)
+        kept = keep_valid_lines(records)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.append(LINES_TABLE, kept, batch=number),
+            lambda: warehouse.append(REJECTED_TABLE, invoice_files.rejected_files(batch), batch=number),
+        )
+        # The ledger goes last, so that a file listed in it is always there in full.
         warehouse.append(FILE_LEDGER_TABLE, _ledger_entries(batch, records, kept), batch=number)
 
-    return start("ingest", files, warehouse, apply_batch, every=every)
+    return start("ingest", files, warehouse, apply_batch, every)
 
 
 def start_regrain(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep one stored transfer per invoice current while its lines come in.
+    """Keep one stored transfer per invoice current. A batch rewrites only the invoices that it has lines for."""
 
-    The roll-up is a streaming aggregate, so a batch reads and writes only the invoices that it has lines for.
-    """
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        fold_in(warehouse, TRANSFERS_TABLE, partial_transfers(batch), ["transfer_id"], combine_transfers, number)
+
+    return start("regrain", lines.drop("stock_code", "description"), warehouse, apply_batch, every)
 
-    def apply_batch(changed: DataFrame, number: int) -> None:
-        warehouse.upsert(TRANSFERS_TABLE, changed, ["transfer_id"], batch=number)
 
-    transfers = roll_up_invoices(keep_valid_lines(lines))
-    return start("regrain", transfers, warehouse, apply_batch, every=every, output_mode="update")
+def current_transfers(warehouse: Warehouse) -> DataFrame:
+    """The transfers of all lines streamed so far."""
+    return warehouse.read(TRANSFERS_TABLE).drop(*ORDER_COLUMNS)
 
 
 def _ledger_entries(files: DataFrame, records: DataFrame, kept: DataFrame) -> DataFrame:

@@ -24,13 +24,13 @@ def stream_regrain_transfers(spark: SparkSession, data_dir: str, warehouse_dir:
     """Keep one stored transfer per invoice up to date while its lines stream in."""
     warehouse = Warehouse(spark, warehouse_dir)
     invoices.start_regrain(_watch(spark, data_dir, "invoice_lines"), warehouse).awaitTermination()
-    return warehouse.read(invoices.TRANSFERS_TABLE)
+    return invoices.current_transfers(warehouse)
 
 
 def stream_price_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Price each delivery of the feed once, at the current tariffs and rates."""
     warehouse, deliveries = Warehouse(spark, warehouse_dir), _watch(spark, data_dir, "transfer_feed")
-    feed.start_pricing(deliveries, *_dimensions(spark, data_dir), warehouse).awaitTermination()
+    feed.start_pricing(deliveries, _dimensions(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(feed.PRICED_TABLE)
 
 
@@ -44,7 +44,7 @@ def stream_corridor_daily_volume(spark: SparkSession, data_dir: str, warehouse_d
 def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The source tests and integrity counters of the feed, by hour of arrival."""
     warehouse, deliveries = Warehouse(spark, warehouse_dir), _watch(spark, data_dir, "transfer_feed")
-    feed.start_quality_monitor(deliveries, *_dimensions(spark, data_dir), warehouse).awaitTermination()
+    feed.start_quality_monitor(deliveries, _dimensions(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(feed.QUALITY_TABLE)
 
 
@@ -59,7 +59,7 @@ def stream_sender_bursts(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Runs of transfers in quick succession, which raise a sender's frequency without showing loyalty."""
     warehouse = Warehouse(spark, warehouse_dir)
     senders.start_bursts(_watch(spark, data_dir, "transfers"), warehouse).awaitTermination()
-    return warehouse.read(senders.BURSTS_TABLE)
+    return senders.current_bursts(warehouse)
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -73,5 +73,5 @@ def _watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return watch_table(spark, table_path(data_dir, table), table)
 
 
-def _dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "corridors"), read_table(spark, data_dir, "fx_rates")
+def _dimensions(spark: SparkSession, data_dir: str) -> feed.Dimensions:
+    return lambda: (read_table(spark, data_dir, "corridors"), read_table(spark, data_dir, "fx_rates"))

@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sendworth.sources.files import is_file
-from sendworth.sources.scratch import materialize, scratch_scope
+from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.tables import SCHEMAS
 from sendworth.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
 
-# State that never expires belongs on disk, not on the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -49,48 +40,26 @@ def watch_invoice_folder(spark: SparkSession, path: str, files_per_batch: int |
 
 
 def start(
-    name: str,
-    stream: DataFrame,
-    warehouse: Warehouse,
-    apply_batch: Callable[[DataFrame, int], None],
-    *,
-    every: str | None = None,
-    output_mode: str = "append",
+    name: str, stream: DataFrame, warehouse: Warehouse, apply_batch: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Hand each micro-batch with its number to `apply_batch`, at the interval `every` or until none is left.
 
     The stream's checkpoint lies in the warehouse, so its batch numbers and those that the tables remember
-    belong together. A batch is written out once and read back in the warehouse's session, where it can be
-    used many times and adaptive execution applies.
+    belong together. Intermediate results are removed at the end of each batch.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            apply_batch(materialize(batch, warehouse.spark), number)
+            apply_batch(batch, number)
 
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    return (
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
+        .start()
     )
-    with _unless_set(stream.sparkSession, STATE_ON_DISK):
-        return writer.start()
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     return spark.readStream.schema(schema).options(**limit)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment the settings that the session leaves open. A stream copies them when it starts."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendworth.functions.money import pennies, pounds, total_pounds
 from sendworth.functions.times import minute_number
-from sendworth.incremental.merging import touched_by, unseen
-from sendworth.models.customers import with_recency
+from sendworth.incremental.merging import fold_in, stored_for
+from sendworth.models.customers import combined_activity, customer_activity, metrics_of
 from sendworth.models.staging import stage
-from sendworth.operators.distribution import running_totals
+from sendworth.operators.bands import running_totals
 from sendworth.operators.joins import lookup
 from sendworth.sources.scratch import materialize
 from sendworth.sources.warehouse import Warehouse
 from sendworth.streaming.runner import start
 
-METRICS_TABLE = "live_customer_metrics"
+ACTIVITY_TABLE = "live_customer_activity"
 SEEN_TRANSFERS_TABLE = "live_customer_transfers"
 RUNS_TABLE = "live_sender_runs"
-BURSTS_TABLE = "live_sender_bursts"
 TIMELINE_TABLE = "live_sender_timeline"
 ALERTS_TABLE = "live_high_value_alerts"
 
@@ -30,38 +29,34 @@ BURST_GAP_MINUTES = 30
 BURST_MIN_TRANSFERS = 3
 ALERT_VOLUME_GBP = 10_000
 
+_SENDER = ["customer_id"]
+
 
 def start_customer_metrics(transfers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Fold each batch into the stored metrics of the customers it names.
+    """Fold each batch into the stored activity of the customers it names.
 
-    A table of the transfer ids seen per customer keeps `frequency` exact when an id returns later.
+    A table of the transfer ids seen per customer keeps `frequency` exact when an id returns in a later batch.
     """
     ids = ["transfer_id", "customer_id"]
 
+    def combine(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy(*_SENDER).agg(*combined_activity())
+
     def apply_batch(batch: DataFrame, number: int) -> None:
-        new_ids = materialize(unseen(warehouse, SEEN_TRANSFERS_TABLE, batch.select(*ids), ids).distinct())
-        sends = batch.select(
-            "customer_id",
-            F.col("transfer_date").alias("first_transfer_date"),
-            F.col("transfer_date").alias("last_transfer_date"),
-            F.col("send_amount_gbp").alias("monetary_gbp"),
-            "dest_currency",
-            F.lit(1).alias("n_rows"),
-        )
-        news = sends.unionByName(new_ids.select("customer_id", F.lit(1).alias("frequency")), allowMissingColumns=True)
-        stored = touched_by(warehouse.read(METRICS_TABLE, _combine_metrics(news).schema), batch, ["customer_id"])
-        metrics = _combine_metrics(news.unionByName(stored.drop("avg_send_gbp")))
-        # The metrics go first: once the ids are stored, a replay would no longer see them as new.
-        warehouse.upsert(METRICS_TABLE, metrics, ["customer_id"], batch=number)
-        warehouse.append(SEEN_TRANSFERS_TABLE, new_ids, batch=number)
+        returned = stored_for(warehouse, SEEN_TRANSFERS_TABLE, batch.select(*ids), ids)
+        counted_twice = returned.groupBy(*_SENDER).agg((-F.count_distinct("transfer_id")).alias("frequency"))
+        pieces = customer_activity(batch).unionByName(counted_twice, allowMissingColumns=True)
+        # The activity goes first: once the ids are stored, a replay would take them all for returned ones.
+        fold_in(warehouse, ACTIVITY_TABLE, pieces, _SENDER, combine, number)
+        warehouse.append(SEEN_TRANSFERS_TABLE, batch.select(*ids), batch=number)
 
     staged = stage(transfers).select(*ids, "transfer_date", "send_amount_gbp", "dest_currency")
-    return start("customer_metrics", staged, warehouse, apply_batch, every=every)
+    return start("customer_metrics", staged, warehouse, apply_batch, every)
 
 
 def current_metrics(warehouse: Warehouse) -> DataFrame:
-    """The streamed metrics. Recency moves for everyone with each new day, so it is added on reading."""
-    return with_recency(warehouse.read(METRICS_TABLE).drop("n_rows"))
+    """The customer metrics of all transfers streamed so far."""
+    return metrics_of(warehouse.read(ACTIVITY_TABLE))
 
 
 def start_bursts(
@@ -71,42 +66,41 @@ def start_bursts(
     gap_minutes: int = BURST_GAP_MINUTES,
     min_transfers: int = BURST_MIN_TRANSFERS,
 ) -> StreamingQuery:
-    """Keep each sender's runs of transfers at most `gap_minutes` apart, and list the long ones as bursts.
+    """Keep each sender's runs of transfers at most `gap_minutes` apart, with the long ones set apart as bursts.
 
     A late transfer can lengthen a run or join two. Transfers are first reduced to one piece per sender and
     stretch of `gap_minutes`, so a task never holds more of a sender than the calendar has such stretches.
     """
-    key = ["customer_id", "burst_start"]
-    gap = F.lit(timedelta(minutes=gap_minutes))
+    gap = timedelta(minutes=gap_minutes)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        sends = batch.select(
-            "customer_id",
-            F.floor(minute_number("transfer_ts") / gap_minutes).alias("run"),
-            F.col("transfer_ts").alias("burst_start"),
-            F.col("transfer_ts").alias("burst_end"),
-            F.lit(1).alias("n_transfers"),
-            F.col("send_amount_gbp").alias("total_volume_gbp"),
-        )
-        pieces = _combine_runs(sends)
-        reach = batch.groupBy("customer_id").agg(
-            (F.min("transfer_ts") - gap).alias("earliest"), (F.max("transfer_ts") + gap).alias("latest")
+        pieces = _combine_runs(
+            batch.select(
+                "customer_id",
+                F.floor(minute_number("transfer_ts") / gap_minutes).alias("run"),
+                F.col("transfer_ts").alias("burst_start"),
+                F.col("transfer_ts").alias("burst_end"),
+                F.lit(1).alias("n_transfers"),
+                F.col("send_amount_gbp").alias("total_volume_gbp"),
+            )
         )
-        nearby = materialize(
-            lookup(warehouse.read(RUNS_TABLE, pieces.schema), reach, ["customer_id"], "inner")
-            .where((F.col("burst_end") >= F.col("earliest")) & (F.col("burst_start") <= F.col("latest")))
-            .select(*pieces.columns)
-        )
-        in_order = Window.partitionBy("customer_id").orderBy("burst_start", "burst_end")
+        nearby = _runs_within_reach(warehouse, batch, gap) if warehouse.exists(RUNS_TABLE) else pieces.limit(0)
+        in_order = Window.partitionBy(*_SENDER).orderBy("burst_start", "burst_end")
         reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens_run = pieces.union(nearby).withColumn("opens_run", F.col("burst_start") > reached + gap)
-        runs = materialize(_combine_runs(opens_run.withColumn("run", F.count_if("opens_run").over(in_order))))
-        # The bursts go first: they are worked out from the runs that the next line replaces.
-        bursts = runs.where(F.col("n_transfers") >= min_transfers)
-        warehouse.upsert(BURSTS_TABLE, bursts, key, withdrawn=nearby, batch=number)
-        warehouse.upsert(RUNS_TABLE, runs, key, withdrawn=nearby, batch=number)
+        runs = _combine_runs(
+            pieces.unionByName(nearby)
+            .withColumn("opens_run", F.col("burst_start") > reached + F.lit(gap))
+            .withColumn("run", F.count_if("opens_run").over(in_order))
+        ).withColumn("is_burst", F.col("n_transfers") >= min_transfers)
+        replaced = nearby.select("customer_id", "burst_start")
+        warehouse.upsert(RUNS_TABLE, runs, replaced, partition_by="is_burst", batch=number)
+
+    return start("bursts", _timed_amounts(transfers), warehouse, apply_batch, every)
+
 
-    return start("bursts", _timed_amounts(transfers), warehouse, apply_batch, every=every)
+def current_bursts(warehouse: Warehouse) -> DataFrame:
+    """The bursts among all transfers streamed so far, open ones included."""
+    return warehouse.read(RUNS_TABLE).where("is_burst").drop("is_burst")
 
 
 def start_alerts(
@@ -117,43 +111,55 @@ def start_alerts(
     A late row with an earlier time can move or withdraw an alert. Senders whose alert lies before all their
     new rows are settled and not looked at again, which soon takes the heaviest senders out of the work.
     """
-    key = ["customer_id"]
-    threshold = pennies(F.lit(volume_gbp).cast("double"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         warehouse.append(TIMELINE_TABLE, batch, batch=number)
-        senders = batch.groupBy(*key).agg(F.min("transfer_ts").alias("earliest"))
-        if warehouse.exists(ALERTS_TABLE):
-            alerts = touched_by(warehouse.read(ALERTS_TABLE), batch, key)
-            settled = F.coalesce(F.col("reached_at") < F.col("earliest"), F.lit(False))
-            senders = senders.join(alerts, key, "left").where(~settled)
-        senders = materialize(senders.select(*key))
-        timelines = touched_by(warehouse.read(TIMELINE_TABLE), senders, key)
-        warehouse.upsert(ALERTS_TABLE, first_crossings(timelines, threshold), key, withdrawn=senders, batch=number)
-
-    return start("alerts", _timed_amounts(transfers), warehouse, apply_batch, every=every)
-
-
-def first_crossings(sends: DataFrame, threshold: Column) -> DataFrame:
-    """Per sender, the earliest time at which their running volume is at least `threshold` pennies."""
-    key = ["customer_id"]
-    amount = pennies("send_amount_gbp")
-    could_reach = sends.groupBy(*key).agg(F.sum(F.greatest(amount, F.lit(0))).alias("most")).where(F.col("most") >= threshold)
-    moments = (
-        lookup(sends, could_reach.select(*key), key, "left_semi")
-        .groupBy(*key, "transfer_ts")
-        .agg(F.count("*").alias("n"), F.sum(amount).alias("volume"))
+        if not warehouse.exists(ALERTS_TABLE):
+            warehouse.append(ALERTS_TABLE, first_crossings(warehouse.read(TIMELINE_TABLE), volume_gbp), batch=number)
+            return
+        senders = materialize(batch.groupBy(*_SENDER).agg(F.min("transfer_ts").alias("earliest")))
+        unsettled = materialize(
+            senders.join(warehouse.read_matching(ALERTS_TABLE, senders.select(*_SENDER)), _SENDER, "left")
+            .where(F.col("reached_at").isNull() | (F.col("reached_at") >= F.col("earliest")))
+            .select(*_SENDER, "reached_at")
+        )
+        alerts = first_crossings(warehouse.read_matching(TIMELINE_TABLE, unsettled.select(*_SENDER)), volume_gbp)
+        warehouse.upsert(ALERTS_TABLE, alerts, unsettled.dropna(subset="reached_at").select(*_SENDER), batch=number)
+
+    return start("alerts", _timed_amounts(transfers), warehouse, apply_batch, every)
+
+
+def first_crossings(sends: DataFrame, volume_gbp: int) -> DataFrame:
+    """Per sender, the earliest time at which their running volume is at least `volume_gbp`.
+
+    Daily totals show on which days that can have happened, usually just one. Only the transfers of those days
+    are put in order.
+    """
+    threshold, amount, time = volume_gbp * 100, pennies("send_amount_gbp"), F.col("transfer_ts")
+    sends, day = sends.withColumn("day", time.cast("date")), [*_SENDER, "day"]
+    up_to_day = Window.partitionBy(*_SENDER).orderBy("day")
+    days = (
+        sends.groupBy(*day)
+        .agg(F.count("*").alias("n"), F.sum(amount).alias("net"), F.sum(F.greatest(amount, F.lit(0))).alias("gain"))
+        .withColumns({f"{name}_at_dawn": F.sum(name).over(up_to_day) - F.col(name) for name in ("n", "net")})
+        .withColumn("still_below", F.max("net_at_dawn").over(up_to_day) < threshold)
+        .where(F.col("still_below") & (F.col("net_at_dawn") + F.col("gain") >= threshold))
+        .select(*day, "n_at_dawn", "net_at_dawn")
+    )
+    moments = materialize(
+        lookup(sends, days, day, "inner")
+        .groupBy(*days.columns, time)
+        .agg(F.count("*").alias("n"), F.sum(amount).alias("net"))
     )
-    time = F.col("transfer_ts")
-    volume = F.col("volume_before") + F.col("volume")
+    n, volume = (F.col(f"{name}_at_dawn") + F.col(f"{name}_before") + F.col(name) for name in ("n", "net"))
     return (
-        running_totals(moments, ["n", "volume"], order=time, band=minute_number(time), by=key)
+        running_totals(moments, ["n", "net"], order=time, band=minute_number(time), by=day)
         .where(volume >= threshold)
-        .groupBy(*key)
+        .groupBy(*_SENDER)
         .agg(
             F.min(time).alias("reached_at"),
             pounds(F.min_by(volume, time)).alias("volume_gbp"),
-            F.min(F.col("n_before") + F.col("n")).alias("n_transfers"),
+            F.min(n).alias("n_transfers"),
         )
     )
 
@@ -162,21 +168,20 @@ def _timed_amounts(transfers: DataFrame) -> DataFrame:
     return transfers.where(F.col("transfer_ts").isNotNull()).select("customer_id", "transfer_ts", "send_amount_gbp")
 
 
-def _combine_metrics(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("customer_id").agg(
-        F.min("first_transfer_date").alias("first_transfer_date"),
-        F.max("last_transfer_date").alias("last_transfer_date"),
-        F.sum("frequency").alias("frequency"),
-        total_pounds("monetary_gbp").alias("monetary_gbp"),
-        (total_pounds("monetary_gbp") / F.sum("n_rows")).alias("avg_send_gbp"),
-        F.max("dest_currency").alias("dest_currency"),
-        F.sum("n_rows").alias("n_rows"),
+def _runs_within_reach(warehouse: Warehouse, sends: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored runs that overlap the span of a sender's new transfers, widened by the gap."""
+    earliest, latest = F.min("transfer_ts") - F.lit(gap), F.max("transfer_ts") + F.lit(gap)
+    reach = materialize(sends.groupBy(*_SENDER).agg(earliest.alias("earliest"), latest.alias("latest")))
+    return materialize(
+        lookup(warehouse.read_matching(RUNS_TABLE, reach.select(*_SENDER)), reach, _SENDER, null_safe=True)
+        .where((F.col("burst_end") >= F.col("earliest")) & (F.col("burst_start") <= F.col("latest")))
+        .drop("earliest", "latest", "is_burst")
     )
 
 
-def _combine_runs(parts: DataFrame) -> DataFrame:
+def _combine_runs(pieces: DataFrame) -> DataFrame:
     return (
-        parts.groupBy("customer_id", "run")
+        pieces.groupBy("customer_id", "run")
         .agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),

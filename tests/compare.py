@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import math
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sendworth.jobs import JOBS
 from sendworth.sources.tables import SCHEMAS, table_path
 
 # Unrounded quotients may differ in their last bits between two engines. Every other double must be equal.
@@ -18,24 +21,25 @@ UNROUNDED = (
 )
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the tables of a data folder as views."""
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(table_path(data_dir, table))
-        if path.exists():
-            connection.execute(f"create view {table} as select * from '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+def sql_of(job: str) -> str | None:
+    """The statement that the job's package has for it, if any."""
+    module = JOBS[job].__module__.replace("queries", "duckdb_sql")
+    return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with connect(data_dir) as connection:
+    """Run a statement in DuckDB, with the tables of a data folder as views."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in SCHEMAS:
+            if Path(path := table_path(data_dir, table)).exists():
+                connection.execute(f"create view {table} as select * from '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The two have the same columns, types and rows, in any order of rows."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     loose = [name for name in actual.column_names if any(part in name for part in UNROUNDED)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=loose.__contains__)]

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from sendworth.operators.joins import BROADCAST_BYTES_SETTING
 from sendworth.session import build_session
 from sendworth.sources.warehouse import Warehouse
+from tests import odd_tables
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -14,29 +19,55 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tests run thousands of tiny stages, on which the optimising compiler's work is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session in which no table counts as small, so that jobs take the paths that they take on large data."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
+@pytest.fixture(scope="session")
+def pool():
+    """Jobs on small tables spend their time planning, so the tests start several at once."""
+    with ThreadPoolExecutor(6) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd_dir(tmp_path_factory) -> str:
+    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    tables = {name: rows if name in odd_tables.LOOKUPS else [] for name, rows in odd_tables.TABLES.items()}
+    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture
