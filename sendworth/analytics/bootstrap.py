@@ -21,6 +21,7 @@ from sendworth.models.concentration import top_tenth_share
 from sendworth.operators.bands import magnitude_band
 from sendworth.operators.distribution import value_distribution
 from sendworth.operators.joins import with_summary
+from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import materialize
 
 RESAMPLES = 500
@@ -39,8 +40,10 @@ def top_share_interval(volumes: DataFrame, resamples: int = RESAMPLES, confidenc
     )
     band_sizes = dict(counts.groupBy("band").agg(F.sum("customers")).collect())
     tail = (1 - confidence) / 2
+    # The work per row is heavy, so the number of tasks is fixed rather than left to follow the rows' bytes.
     interval = (
-        counts.groupBy("band")
+        counts.repartition(shuffle_partitions(counts.sparkSession), "band")
+        .groupBy("band")
         .applyInPandas(_band_resampler(band_sizes, resamples), "resample bigint, top bigint, total bigint")
         .groupBy("resample")
         .agg(percent(F.sum("top"), F.sum("total")).alias("share"))

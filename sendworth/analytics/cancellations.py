@@ -8,27 +8,21 @@ from pyspark.sql import functions as F
 from sendworth.enrichment.cleaning import customer_text, invoice_subtotals, is_cancellation, keep_valid_lines
 from sendworth.functions.money import pennies, pounds, wide
 from sendworth.functions.times import read_invoice_time, seconds_between
-from sendworth.models.rfm import DECILES
+from sendworth.models.rfm import top_decile
 from sendworth.operators.asof import asof_join
-from sendworth.operators.ranking import Tiling, with_buckets
+from sendworth.operators.joins import lookup
+from sendworth.operators.ranking import with_buckets
 from sendworth.sources.scratch import materialize
 
 
 def match_to_sales(lines: DataFrame) -> DataFrame:
     """Tie each cancellation to the customer's latest sale of the same product at the same price up to its time."""
-    cancellations = materialize(
-        lines.where(is_cancellation()).select(
-            "row_no",
-            "invoice",
-            customer_text().alias("customer_id"),
-            "stock_code",
-            "price",
-            "quantity",
-            read_invoice_time("invoice_date").alias("invoice_ts"),
-        )
-    )
-    same_item = ["customer_id", "stock_code", "price"]
-    matched = asof_join(cancellations, keep_valid_lines(lines), same_item, "invoice_ts", ["row_no", "quantity"])
+    item, time = ["customer_id", "stock_code", "price"], read_invoice_time("invoice_date").alias("invoice_ts")
+    cancellations = materialize(lines.where(is_cancellation()).select("row_no", "invoice", "quantity", *item, time))
+    # Few items are ever cancelled, so the other sales are left out before they are cleaned or put in order.
+    sales = keep_valid_lines(lookup(lines, cancellations.select(*item).distinct(), item, "left_semi"))
+    cancellations = cancellations.withColumn("customer_id", customer_text())
+    matched = asof_join(cancellations, sales, item, "invoice_ts", ["row_no", "quantity"])
     undoes_all = F.coalesce(F.abs(wide("quantity")) >= F.col("match.quantity"), F.lit(False))
     return matched.select(
         "row_no",
@@ -53,7 +47,7 @@ def net_value(lines: DataFrame) -> DataFrame:
         .where(F.col("gross").isNotNull())
         .withColumn("net", F.col("gross") - F.col("cancelled"))
     )
-    deciles = {f"{name}_decile": Tiling(name, DECILES, descending=True) for name in ("gross", "net")}
+    deciles = {f"{name}_decile": top_decile(name) for name in ("gross", "net")}
     return with_buckets(customers, deciles, "customer_id").select(
         "customer_id",
         *(pounds(name).alias(f"{name}_gbp") for name in ("gross", "cancelled", "net")),

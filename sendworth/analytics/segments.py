@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from sendworth.functions.money import pennies, percent, pounds, whole_quotient
 from sendworth.functions.times import month_start
 from sendworth.models.customers import activity_measures
-from sendworth.models.rfm import DECILES, QUINTILES, SCORES, segment, with_scores
+from sendworth.models.rfm import QUINTILES, SCORES, segment, top_decile, with_scores
 from sendworth.operators.distribution import value_distribution
 from sendworth.operators.joins import lookup, with_summary
-from sendworth.operators.ranking import Tiling, with_buckets, with_position
+from sendworth.operators.ranking import with_buckets, with_position
 from sendworth.sources.scratch import materialize
 
 _BEFORE_ALL_DAYS = -(2**31)
-_SEGMENT_ROLLED_UP = 4
 
 
 def segment_summary(customers: DataFrame) -> DataFrame:
@@ -56,8 +55,7 @@ def single_transfer_outliers(staged: DataFrame, activity: DataFrame) -> DataFram
 
     `n_rows` above 1 shows that the transfer got there by being landed more than once.
     """
-    decile = Tiling(pennies("monetary_gbp"), DECILES, descending=True)
-    ranked = with_buckets(activity, {"decile": decile}, "customer_id")
+    ranked = with_buckets(activity, {"decile": top_decile(pennies("monetary_gbp"))}, "customer_id")
     one_offs = ranked.where((F.col("decile") == 1) & (F.col("frequency") == 1)).select("customer_id", "monetary_gbp")
     return (
         lookup(staged, one_offs, ["customer_id"], "inner")
@@ -93,38 +91,45 @@ def split_ties(customers: DataFrame) -> DataFrame:
 def segment_cube(staged: DataFrame, customers: DataFrame) -> DataFrame:
     """Demand by segment, currency and month with every subtotal, and exact sender counts in all of them.
 
-    `rolled_up` adds 4, 2 and 1 for a segment, currency and month that is left out. A sender has one segment, so
-    segments add up and only the other two dimensions need distinct counts of their own.
+    `rolled_up` adds 4, 2 and 1 for a segment, currency and month that is left out. Each sender is reduced to one
+    cell per currency and month, and their first cell overall, in each currency and in each month is marked.
+    Counts of these marks add up, so the subtotals need no distinct counts of their own.
     """
-    dimensions = ["rfm_segment", "dest_currency", "month_start"]
-    cells = materialize(
-        staged.groupBy("customer_id", "dest_currency", month_start("transfer_date").alias("month_start")).agg(
-            F.count("*").alias("n"), F.sum(pennies("send_amount_gbp")).alias("volume")
-        )
+    cells = staged.groupBy("customer_id", "dest_currency", month_start("transfer_date").alias("month_start")).agg(
+        F.count("*").alias("n"), F.sum(pennies("send_amount_gbp")).alias("volume")
     )
-    sets = [["rfm_segment", *others] for others in (dimensions[1:], ["dest_currency"], ["month_start"], [])]
-    per_segment = (
-        lookup(cells, customers.select("customer_id", "rfm_segment"), ["customer_id"])
-        .groupingSets(sets, *dimensions)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            F.sum("n").alias("n"),
-            F.count_distinct("customer_id").alias("senders"),
-            F.sum("volume").alias("volume"),
-        )
+
+    def is_first_of(dimension: str) -> Column:
+        sender = Window.partitionBy("customer_id").orderBy(dimension)
+        return F.row_number().over(sender) == F.rank().over(sender)
+
+    marks = {
+        "overall": F.row_number().over(Window.partitionBy("customer_id").orderBy("dest_currency")) == 1,
+        "in_currency": is_first_of("dest_currency"),
+        "in_month": is_first_of("month_start"),
+        "in_both": F.lit(True),
+    }
+    dimensions = ["rfm_segment", "dest_currency", "month_start"]
+    by_currency, by_month = F.grouping("dest_currency") == 0, F.grouping("month_start") == 0
+    senders = (
+        F.when(by_currency & by_month, F.sum("in_both"))
+        .when(by_currency, F.sum("in_currency"))
+        .when(by_month, F.sum("in_month"))
+        .otherwise(F.sum("overall"))
     )
     return (
-        per_segment.withColumn("level", F.explode(F.lit([0, _SEGMENT_ROLLED_UP])))
-        .groupBy(
-            (F.col("rolled_up") + F.col("level")).alias("rolled_up"),
-            F.when(F.col("level") == 0, F.col("rfm_segment")).alias("rfm_segment"),
-            *dimensions[1:],
-        )
+        cells.withColumns(marks)
+        .join(customers.select("customer_id", "rfm_segment"), "customer_id")
+        .groupBy(*dimensions)
+        .agg(F.sum("n").alias("n"), F.sum("volume").alias("volume"), *(F.count_if(name).alias(name) for name in marks))
+        .cube(*dimensions)
         .agg(
+            F.grouping_id().alias("rolled_up"),
             F.sum("n").alias("n_transfers"),
-            F.sum("senders").alias("n_senders"),
+            senders.alias("n_senders"),
             pounds(F.sum("volume")).alias("total_volume_gbp"),
         )
+        .select("rolled_up", *dimensions, "n_transfers", "n_senders", "total_volume_gbp")
     )
 
 

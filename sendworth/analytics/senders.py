@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from sendworth.functions.money import pennies, percent, pounds
 from sendworth.functions.times import day_of_month, days_between, month_number, month_start
 from sendworth.models.customers import activity_measures, customer_volumes, with_recency
-from sendworth.models.rfm import DECILES
+from sendworth.models.rfm import top_decile
 from sendworth.models.staging import dated
 from sendworth.operators.bands import magnitude_band, running_totals
 from sendworth.operators.joins import lookup
-from sendworth.operators.ranking import Tiling, with_buckets
+from sendworth.operators.ranking import with_buckets
 from sendworth.sources.scratch import materialize
 
 OVERDUE_MIN_DAYS = 4
@@ -76,9 +76,8 @@ def overdue_senders(staged: DataFrame, min_days: int = OVERDUE_MIN_DAYS, gaps: f
             F.sum(pennies("send_amount_gbp")).alias("volume"), F.max("transfer_date").alias("last_transfer_date")
         )
     )
-    decile = Tiling("volume", DECILES, descending=True)
     top = (
-        with_buckets(with_recency(customers), {"decile": decile}, "customer_id")
+        with_buckets(with_recency(customers), {"decile": top_decile("volume")}, "customer_id")
         .where(F.col("decile") == 1)
         .select("customer_id", pounds("volume").alias("monetary_gbp"), "recency_days")
     )

@@ -45,8 +45,9 @@ def rfm_snapshots(staged: DataFrame, days: Sequence[date]) -> DataFrame:
         .agg(F.max("transfer_date").alias("last"), F.count("transfer_id").alias("ids"), F.sum("volume").alias("volume"))
     )
     activity = materialize(
-        increments.withColumn("as_of", F.explode(F.slice(F.lit(days), F.col("period") + 1, len(days))))
-        .groupBy("as_of", "customer_id")
+        increments.repartition("customer_id")
+        .withColumn("as_of", F.explode(F.slice(F.lit(days), F.col("period") + 1, len(days))))
+        .groupBy("customer_id", "as_of")
         .agg(
             F.max("last").alias("last_transfer_date"),
             F.sum("ids").alias("frequency"),

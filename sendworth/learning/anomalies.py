@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendworth.functions.money import round_scaled
 from sendworth.functions.times import iso_weekday
 from sendworth.models.seasonality import SATURDAY
 from sendworth.operators.joins import lookup, with_summary
+from sendworth.sources.scratch import materialize
 
 # Transfers' worth of belief that the wider population lends to a sender, and all senders to a corridor.
 SENDER_PRIOR = 3
@@ -31,95 +33,97 @@ REASONS = ("amount", "timing", "route")
 
 def learn_habits(transfers: DataFrame) -> DataFrame:
     """Per sender and corridor: transfers, the sums of log amounts and their squares, and transfers per time slot."""
-    size = _log_amount()
-    return transfers.groupBy("customer_id", "corridor").agg(
-        F.count("*").alias("n"),
-        F.sum(F.rint(size * FIXED_POINT).cast("bigint")).alias("sum"),
-        F.sum(F.rint(size * size * FIXED_POINT).cast("bigint")).alias("squares"),
-        F.array(*(F.count_if(_slot() == slot) for slot in range(SLOTS))).alias("slots"),
+    size = F.col("size")
+    return (
+        _with_size_and_slot(transfers)
+        .groupBy("customer_id", "corridor")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(F.rint(size * FIXED_POINT).cast("bigint")).alias("sum"),
+            F.sum(F.rint(size * size * FIXED_POINT).cast("bigint")).alias("squares"),
+            F.array(*(F.count_if(F.col("slot") == slot) for slot in range(SLOTS))).alias("slots"),
+        )
     )
 
 
 def score_transfers(transfers: DataFrame, habits: DataFrame) -> DataFrame:
     """Score the transfers from which the stored `habits` were learned. 0 is wholly usual; above 10 is rare."""
-    corridors = habits.groupBy("corridor").agg(_pooled().alias("in_corridor"))
-    everyone = corridors.select("in_corridor.*").agg(_pooled().alias("overall"))
-    senders = habits.groupBy("customer_id").agg(_pooled().alias("of_sender"))
-    routes = lookup(habits.select("customer_id", "corridor", F.col("n").alias("n_on_route")), senders, ["customer_id"])
-
     shown = ["transfer_id", "customer_id", "corridor", "transfer_ts", "send_amount_gbp"]
-    known = lookup(transfers.select(*shown), routes, ["customer_id", "corridor"])
-    known = with_summary(lookup(known, corridors, ["corridor"]), everyone)
-    scores = {"amount": _amount_score(), "timing": _timing_score(), "route": _route_score()}
-    scored = _with_expected_size(known).select(
-        *shown,
-        F.round(F.sinh("expected_size"), 2).alias("expected_amount_gbp"),
-        *(scores[reason].alias(f"{reason}_score") for reason in REASONS),
+    known = lookup(transfers.select(*shown), _expectations(habits), ["customer_id", "corridor"])
+    size = F.col("size")
+    without_itself = (F.col("n") - 1, F.col("sum") - size, F.col("squares") - size * size)
+    distance = F.pow(size - F.col("mean"), 2) / F.col("variance")
+    in_slot = F.get("slots", "slot") - 1 + F.get("slot_prior", "slot")
+    scored = (
+        _with_size_and_slot(known)
+        .withColumns(_refined(*without_itself, SENDER_PRIOR))
+        .select(
+            *shown,
+            round_scaled(F.sinh("mean"), 2).alias("expected_amount_gbp"),
+            (F.log1p(distance / DEGREES_OF_FREEDOM) * (DEGREES_OF_FREEDOM + 1) / 2).alias("amount_score"),
+            F.greatest(F.log(F.col("in_best_slot") / in_slot), F.lit(0.0)).alias("timing_score"),
+            "route_score",
+        )
     )
     parts = [F.col(f"{reason}_score") for reason in REASONS]
-    strongest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
-    return scored.withColumns({"anomaly_score": sum(parts), "main_reason": F.element_at(F.lit(list(REASONS)), strongest)})
-
-
-def _log_amount() -> Column:
-    """A logarithm that also takes zero and negative amounts, and sets them far from all usual ones."""
-    return F.signum("send_amount_gbp") * F.asinh(F.abs("send_amount_gbp"))
+    main_reason = F.coalesce(*(F.when(part == F.greatest(*parts), reason) for part, reason in zip(parts, REASONS)))
+    return scored.withColumns({"anomaly_score": sum(parts), "main_reason": main_reason})
+
+
+def _expectations(habits: DataFrame) -> DataFrame:
+    """Per sender and corridor, all that is the same for each of their transfers."""
+    corridors = materialize(habits.groupBy("corridor").agg(*_pooled()))
+    n, total, squares = F.col("n"), F.col("sum") / FIXED_POINT, F.col("squares") / FIXED_POINT
+    overall = corridors.agg(*_pooled()).select(
+        (total / n).alias("mean"),
+        F.greatest(squares / n - F.pow(total / n, 2), F.lit(1 / FIXED_POINT)).alias("variance"),
+        F.transform("slots", lambda count: (count + 1) * SLOTS / (n + SLOTS)).alias("slot_prior"),
+        (F.col("n_busiest") / n).alias("busiest_share"),
+        n.alias("n_overall"),
+    )
+    usual = (
+        with_summary(corridors, overall)
+        .withColumns({**_refined(n, total, squares, CORRIDOR_PRIOR), "share": n / F.col("n_overall")})
+        .select("corridor", "mean", "variance", "slot_prior", "share", "busiest_share")
+    )
+    routes = habits.select("customer_id", "corridor", n.alias("n_on_route"))
+    routes = lookup(lookup(routes, habits.groupBy("customer_id").agg(*_pooled()), ["customer_id"]), usual, ["corridor"])
+    by_slot = F.zip_with("slots", "slot_prior", lambda count, prior: F.greatest(count - 1, F.lit(0)) + prior)
+    on_best_route = F.col("n_busiest") - 1 + F.col("busiest_share")
+    return routes.withColumns({"sum": total, "squares": squares}).select(
+        *habits.columns,
+        "mean",
+        "variance",
+        "slot_prior",
+        F.array_max(by_slot).alias("in_best_slot"),
+        F.log(on_best_route / (F.col("n_on_route") - 1 + F.col("share"))).alias("route_score"),
+    )
 
 
-def _slot() -> Column:
+def _with_size_and_slot(transfers: DataFrame) -> DataFrame:
+    """`size` is a logarithm that also takes zero and negative amounts, and sets them far from all usual ones."""
     weekend = (iso_weekday("transfer_ts") >= SATURDAY).cast("int")
-    return ((weekend * 24 + F.hour("transfer_ts")) / HOURS_PER_SLOT).cast("int")
+    return transfers.withColumns(
+        {
+            "size": F.signum("send_amount_gbp") * F.asinh(F.abs("send_amount_gbp")),
+            "slot": ((weekend * 24 + F.hour("transfer_ts")) / HOURS_PER_SLOT).cast("int"),
+        }
+    )
 
 
-def _pooled() -> Column:
-    """Aggregate: habits merged into one, with the transfers of the busiest among them as `n_busiest`."""
-    return F.struct(
+def _pooled() -> list[Column]:
+    """Aggregates: habits merged into one, with the transfers of the busiest among them as `n_busiest`."""
+    return [
         *(F.sum(name).alias(name) for name in ("n", "sum", "squares")),
         F.array(*(F.sum(F.col("slots")[slot]) for slot in range(SLOTS))).alias("slots"),
         F.max("n").alias("n_busiest"),
-    )
-
-
-def _with_expected_size(known: DataFrame) -> DataFrame:
-    """Add the mean and variance of the log amount, refined from all senders to the corridor to the sender."""
-    size = F.col("size")
-    mean = F.col("overall.sum") / FIXED_POINT / F.col("overall.n")
-    variance = F.col("overall.squares") / FIXED_POINT / F.col("overall.n") - mean * mean
-    rows = known.withColumns(
-        {"size": _log_amount(), "expected_size": mean, "variance": F.greatest(variance, F.lit(1 / FIXED_POINT))}
-    )
-    for level, prior in (("in_corridor", CORRIDOR_PRIOR), ("of_sender", SENDER_PRIOR)):
-        others = F.col(f"{level}.n") - 1
-        total = F.col(f"{level}.sum") / FIXED_POINT - size
-        squares = F.col(f"{level}.squares") / FIXED_POINT - size * size
-        scatter = F.greatest(squares - F.try_divide(total * total, others), F.lit(0.0))
-        rows = rows.withColumns(
-            {
-                "expected_size": (total + F.col("expected_size") * prior) / (others + prior),
-                "variance": (scatter + F.col("variance") * prior) / (F.greatest(others - 1, F.lit(0)) + prior),
-            }
-        )
-    return rows
-
-
-def _amount_score() -> Column:
-    distance = F.pow(F.col("size") - F.col("expected_size"), 2) / F.col("variance")
-    return F.log1p(distance / DEGREES_OF_FREEDOM) * (DEGREES_OF_FREEDOM + 1) / 2
-
-
-def _timing_score() -> Column:
-    """0 for a transfer without a time."""
-
-    def weight(slot: Column) -> Column:
-        common = (F.get("overall.slots", slot) + 1) / (F.col("overall.n") + SLOTS)
-        return F.get("of_sender.slots", slot) - (slot == _slot()).cast("int") + common * SLOTS
-
-    best = F.greatest(*(weight(F.lit(slot)) for slot in range(SLOTS)))
-    return F.coalesce(F.log(best / weight(_slot())), F.lit(0.0))
-
+    ]
 
-def _route_score() -> Column:
-    def weight(own: str, common: str) -> Column:
-        return F.col(own) - 1 + F.col(common) / F.col("overall.n")
 
-    return F.log(weight("of_sender.n_busiest", "overall.n_busiest") / weight("n_on_route", "in_corridor.n"))
+def _refined(n: Column, total: Column, squares: Column, prior: int) -> dict[str, Column]:
+    """A row's `mean` and `variance` of sizes, worth `prior` transfers, updated by the sums of `n` more."""
+    scatter = F.greatest(squares - F.try_divide(total * total, n), F.lit(0.0))
+    return {
+        "mean": (total + F.col("mean") * prior) / (n + prior),
+        "variance": (scatter + F.col("variance") * prior) / (F.greatest(n - 1, F.lit(0)) + prior),
+    }

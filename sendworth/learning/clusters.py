@@ -20,8 +20,8 @@ MODEL_SCHEMA = "cluster_id bigint, measure string, log_mean double, log_deviatio
 
 MAX_ITERATIONS = 100
 SETTLED_DISTANCE = 0.002
-CUSTOMERS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 8
+CELLS_PER_DEVIATION = 20
+CELL_PARTITIONS = 4
 # The order of a floating-point sum moves its last digits; rounding keeps reruns identical.
 DECIMALS = 8
 
@@ -42,7 +42,7 @@ class Clustering:
         if size == 0:
             return cls((0.0,) * len(MEASURES), (0.0,) * len(MEASURES))
         model = cls(_rounded(means), _rounded(deviations))
-        model = replace(model, centres=model._find_centres(customers, size, clusters))
+        model = replace(model, centres=model._find_centres(customers, clusters))
         worth = customers.groupBy(model.cluster_id()).agg(total_pounds("monetary_gbp") / F.count("*")).collect()
         by_worth = sorted(worth, key=lambda cluster: (-cluster[1], model.centres[cluster[0] - 1]))
         return replace(model, centres=tuple(model.centres[number - 1] for number, _ in by_worth))
@@ -68,19 +68,23 @@ class Clustering:
         ]
         return literal_rows(spark, rows, MODEL_SCHEMA)
 
-    def _find_centres(self, customers: DataFrame, size: int, clusters: int) -> tuple[tuple[float, ...], ...]:
-        # The seeding samples partition by partition, so the layout is made a function of the customers alone.
-        points = (
-            customers.repartition(max(MIN_PARTITIONS, size // CUSTOMERS_PER_PARTITION), "customer_id")
-            .sortWithinPartitions("customer_id")
-            .select(array_to_vector(F.array(*self.coordinates())).alias("features"))
+    def _find_centres(self, customers: DataFrame, clusters: int) -> tuple[tuple[float, ...], ...]:
+        """Weighted k-means on the mean points of a fine grid, whose size does not grow with the customers."""
+        cell = F.struct(*(F.floor(x * CELLS_PER_DEVIATION) for x in self.coordinates())).alias("cell")
+        mean_point = F.array(*(F.round(F.avg(x), DECIMALS) for x in self.coordinates()))
+        # The seeding samples partition by partition, so the layout is made a function of the cells alone.
+        cells = (
+            customers.groupBy(cell)
+            .agg(array_to_vector(mean_point).alias("features"), F.count("*").alias("customers"))
+            .repartition(CELL_PARTITIONS, "cell")
+            .sortWithinPartitions("cell")
         )
-        points.persist()
+        search = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE, weightCol="customers")
+        cells.persist()
         try:
-            fitted = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE).fit(points)
+            return tuple(_rounded(centre) for centre in search.fit(cells).clusterCenters())
         finally:
-            points.unpersist()
-        return tuple(_rounded(centre) for centre in fitted.clusterCenters())
+            cells.unpersist()
 
 
 def _logarithms() -> list[Column]:

@@ -58,7 +58,8 @@ def forecast_demand(daily: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
 def forecast_errors(forecast: DataFrame, daily: DataFrame) -> DataFrame:
     """One row: the summed absolute errors of forecast and baseline against what was really sent, and their ratio."""
     actual = daily.select("dest_currency", F.col("day").alias("forecast_date"), pounds("volume").alias("actual_gbp"))
-    forecast_error, baseline_error = (F.sum(F.abs(F.col(name) - F.col("actual_gbp"))) for name in ("forecast_gbp", "baseline_gbp"))
+    forecast_error = F.sum(F.abs(F.col("forecast_gbp") - F.col("actual_gbp")))
+    baseline_error = F.sum(F.abs(F.col("baseline_gbp") - F.col("actual_gbp")))
     return (
         forecast.join(actual, ["dest_currency", "forecast_date"], "left")
         .fillna({"actual_gbp": 0.0})

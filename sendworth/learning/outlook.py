@@ -1,4 +1,4 @@
-"""Predict each sender's next quarter: whether they will lapse, and how much they will send.
+"""What the two models of a sender's next quarter share: their examples, their features and their form.
 
 Both models learn from the four quarters before the cut-off. At the start of each, a sender is described by
 what was known then and labelled with what they did next. Nothing from the cut-off on reaches a feature or a
@@ -15,55 +15,70 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import pennies, pounds, total_pounds
+from sendworth.functions.money import pennies
 from sendworth.functions.times import days_between
-from sendworth.models.rfm import DECILES
-from sendworth.operators.bands import magnitude_band, running_totals
-from sendworth.operators.joins import with_summary
-from sendworth.operators.ranking import Tiling, with_buckets
+from sendworth.sources.scratch import materialize
 from sendworth.sources.tables import literal_rows
 
 TRAINING_QUARTERS = 4
-QUARTER_DAYS = 92
-# A sender's own pace and spend are each tempered by this much imagined, ordinary history.
+# A sender's pace is tempered by this many imagined days without a transfer.
 PRIOR_TENURE_DAYS = 30
-PRIOR_ACTIVE_DAYS = 1
 RIDGE = 1e-4
 # Partitioning moves a fitted coefficient in its last digits; rounding keeps reruns identical.
 COEFFICIENT_DECIMALS = 6
 INTERCEPT = "intercept"
 
+HISTORY_COLUMNS = (
+    "quarters_back", "days_silent", "tenure", "active_days", "active_last_quarter", "active_last_half_year"
+)
+
 
 def sender_quarters(staged: DataFrame, cutoff: date) -> DataFrame:
     """Per sender and start of a quarter, their history up to it and their activity in that quarter.
 
-    `quarters_back` is 0 for the quarter that starts at `cutoff` and counts up into the past.
+    `quarters_back` is 0 for the quarter that starts at `cutoff` and counts up into the past. Each sender is first
+    reduced to one row per day, and then to totals up to each start, of which all the rest are differences.
     """
-    days = (
-        staged.where(F.col("transfer_date") < F.add_months(F.lit(cutoff), 3))
-        .groupBy("customer_id", "transfer_date")
-        .agg(F.sum(pennies("send_amount_gbp")).alias("volume"))
-        .withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
+    day = F.col("transfer_date")
+    starts = {back: F.add_months(F.lit(cutoff), -3 * back) for back in range(-1, TRAINING_QUARTERS + 3)}
+    active = {back: F.count_if(day < start) for back, start in starts.items()}
+    volume = {back: F.sum(F.when(day < start, F.col("volume"))) for back, start in starts.items()}
+    quarters = (
+        F.struct(
+            F.lit(back).alias("quarters_back"),
+            days_between(F.max(F.when(day < starts[back], day)), starts[back]).alias("days_silent"),
+            days_between(F.min(day), starts[back]).alias("tenure"),
+            active[back].alias("active_days"),
+            (active[back] - active[back + 1]).alias("active_last_quarter"),
+            (active[back] - active[back + 2]).alias("active_last_half_year"),
+            volume[back].alias("past_volume"),
+            (active[back - 1] - active[back]).alias("next_active_days"),
+            (volume[back - 1] - volume[back]).alias("next_volume"),
+        )
+        for back in range(TRAINING_QUARTERS + 1)
     )
-    start, end = (F.add_months(F.lit(cutoff), (offset - F.col("quarters_back")) * 3) for offset in (0, 1))
-    age = days_between("transfer_date", start)
     return (
-        days.where(F.col("transfer_date") < end)
-        .groupBy("customer_id", "quarters_back")
-        .agg(
-            F.min(F.when(age > 0, age)).alias("days_silent"),
-            F.max(age).alias("tenure"),
-            F.count_if(age > 0).alias("active_days"),
-            F.count_if(age.between(1, QUARTER_DAYS)).alias("active_last_quarter"),
-            F.count_if(age.between(1, 2 * QUARTER_DAYS)).alias("active_last_half_year"),
-            F.sum(F.when(age > 0, F.col("volume"))).alias("past_volume"),
-            F.count_if(age <= 0).alias("next_active_days"),
-            F.sum(F.when(age <= 0, F.col("volume")).otherwise(0)).alias("next_volume"),
-        )
+        staged.where(day < starts[-1])
+        .groupBy("customer_id", day)
+        .agg(F.sum(pennies("send_amount_gbp")).alias("volume"))
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.array(*quarters).alias("quarters"))
+        .select("customer_id", F.inline_outer("quarters"))
         .where(F.col("active_days") > 0)
     )
 
 
+def finished(quarters: DataFrame) -> DataFrame:
+    """The quarters whose outcome was known at the cut-off."""
+    return quarters.where(F.col("quarters_back") > 0)
+
+
+def upcoming(quarters: DataFrame) -> DataFrame:
+    """The senders as they stood at the cut-off."""
+    return quarters.where(F.col("quarters_back") == 0)
+
+
 def features() -> dict[str, Column]:
     """What the models know of a row of `sender_quarters`."""
     pace = F.col("active_days") / (F.col("tenure") + PRIOR_TENURE_DAYS)
@@ -88,14 +103,18 @@ class LinearModel:
 
     @classmethod
     def fit(cls, quarters: DataFrame, label: Column, family: str) -> LinearModel:
-        """Fit on the quarters that ended by the cut-off. Without any, every coefficient is 0."""
-        known = quarters.where(F.col("quarters_back") > 0)
+        """Fit on the quarters that ended by the cut-off. Without any, every coefficient is 0.
+
+        Histories are counted in whole days, so the calendar bounds how many different ones there are. Equal
+        examples are merged into one with a weight, and the fit's many passes read only those.
+        """
+        known = materialize(finished(quarters).groupBy(*HISTORY_COLUMNS, label.cast("double").alias("label")).count())
         if known.isEmpty():
             return cls(dict.fromkeys([INTERCEPT, *features()], 0.0))
-        examples = known.select(array_to_vector(F.array(*features().values())).alias("features"), label.cast("double").alias("label"))
+        examples = known.select(array_to_vector(F.array(*features().values())).alias("features"), "label", "count")
         examples.persist()
         try:
-            fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(examples)
+            fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="count").fit(examples)
         finally:
             examples.unpersist()
         values = zip([INTERCEPT, *features()], [fitted.intercept, *fitted.coefficients])
@@ -114,66 +133,3 @@ class LinearModel:
         """The prediction on the scale of the link function."""
         terms = (value * self.coefficients[name] for name, value in features().items())
         return sum(terms, F.lit(self.coefficients[INTERCEPT]))
-
-
-def fit_lapse(quarters: DataFrame) -> LinearModel:
-    """A logistic regression for making no transfer in a quarter."""
-    return LinearModel.fit(quarters, F.col("next_active_days") == 0, "binomial")
-
-
-def predict_lapse(quarters: DataFrame, model: LinearModel) -> DataFrame:
-    """The senders at the cut-off, with `lapse_probability`."""
-    return quarters.where(F.col("quarters_back") == 0).withColumn("lapse_probability", 1 / (1 + F.exp(-model.predictor())))
-
-
-def lapse_quality(predictions: DataFrame) -> DataFrame:
-    """One row: the model's ROC area beside that of silence alone, and its squared error beside a constant guess."""
-    judged = predictions.select(
-        (F.col("next_active_days") == 0).cast("int").alias("lapsed"),
-        F.round("lapse_probability", 6).alias("model"),
-        F.col("days_silent").cast("double").alias("silence"),
-    )
-    scores = (
-        judged.unpivot("lapsed", ["model", "silence"], "predictor", "score")
-        .groupBy("predictor", "score")
-        .agg(F.sum("lapsed").alias("lapsed"), F.sum(1 - F.col("lapsed")).alias("stayed"))
-    )
-    ranked = running_totals(scores, ["lapsed", "stayed"], order=F.col("score"), band=magnitude_band("score"), by=["predictor"])
-    outranked = F.try_divide(F.col("stayed_before") + F.col("stayed") / 2, "stayed_total")
-    area = F.try_divide("lapsed", "lapsed_total") * outranked
-    areas = ranked.agg(*(F.sum(F.when(F.col("predictor") == name, area)).alias(f"{name}_auc") for name in ("model", "silence")))
-    errors = judged.agg(
-        F.avg(F.pow(F.col("model") - F.col("lapsed"), 2)).alias("model_squared_error"),
-        F.var_pop("lapsed").alias("constant_squared_error"),
-    )
-    return with_summary(areas, errors)
-
-
-def fit_activity(quarters: DataFrame) -> LinearModel:
-    """A Poisson regression for the number of days in a quarter on which a sender is active.
-
-    Days are modelled instead of money because they are bounded: no giant sender or amount can dominate the fit.
-    """
-    return LinearModel.fit(quarters, F.col("next_active_days"), "poisson")
-
-
-def predict_value(quarters: DataFrame, model: LinearModel) -> DataFrame:
-    """The senders at the cut-off, with `predicted_volume_gbp`: expected active days times their spend on such a day."""
-    senders = quarters.where(F.col("quarters_back") == 0)
-    spent = F.greatest("past_volume", F.lit(0))
-    usual = senders.agg((F.sum(F.floor(spent / F.col("active_days"))) / F.count("*")).alias("usual_spend"))
-    spend = (spent + F.col("usual_spend") * PRIOR_ACTIVE_DAYS) / (F.col("active_days") + PRIOR_ACTIVE_DAYS)
-    active_days = F.least(F.exp(model.predictor()), F.lit(QUARTER_DAYS))
-    return with_summary(senders, usual).withColumns(
-        {"past_volume_gbp": pounds("past_volume"), "predicted_volume_gbp": pounds(F.rint(active_days * spend))}
-    )
-
-
-def value_quality(predictions: DataFrame) -> DataFrame:
-    """One row: predicted and real totals, and what the top decile by prediction and by past volume really sent."""
-    deciles = {name: Tiling(pennies(f"{name}_volume_gbp"), DECILES, descending=True) for name in ("predicted", "past")}
-    return with_buckets(predictions, deciles, "customer_id").agg(
-        total_pounds("predicted_volume_gbp").alias("predicted_total_gbp"),
-        pounds(F.sum("next_volume")).alias("real_total_gbp"),
-        *(pounds(F.sum(F.when(F.col(name) == 1, F.col("next_volume")))).alias(f"top_by_{name}_sent_gbp") for name in deciles),
-    )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendworth.learning import anomalies, forecast, outlook, seasons
+from sendworth.learning import anomalies, forecast, lapse, outlook, seasons, spend
 from sendworth.learning.clusters import MEASURES, Clustering
 from sendworth.models.customers import stored_measures, with_recency
 from sendworth.models.staging import read_staged
@@ -30,8 +30,8 @@ def seasonal_factors(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def rfm_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sort the customers into five learned groups; the scaling and centres are stored as `rfm_cluster_model`."""
-    metrics = with_recency(stored_measures(read_staged(spark, data_dir)))
-    customers = materialize(metrics.where(F.col("last_transfer_date").isNotNull()).select("customer_id", *MEASURES))
+    timed = stored_measures(read_staged(spark, data_dir)).where(F.col("last_transfer_date").isNotNull())
+    customers = with_recency(timed).select("customer_id", *MEASURES)
     model = Clustering.fit(customers)
     Warehouse(spark, warehouse_dir).replace("rfm_cluster_model", model.as_table(spark))
     return customers.withColumn("cluster_id", model.cluster_id())
@@ -43,10 +43,10 @@ def lapse_scores(
     """Each sender's chance of making no transfer in the quarter from `cutoff`; stores `lapse_model` and its quality."""
     warehouse = Warehouse(spark, warehouse_dir)
     quarters = materialize(outlook.sender_quarters(read_staged(spark, data_dir), cutoff))
-    model = outlook.fit_lapse(quarters)
+    model = lapse.fit_lapse(quarters)
     warehouse.replace("lapse_model", model.as_table(spark))
-    predictions = outlook.predict_lapse(quarters, model)
-    _report(warehouse, "lapse_model_quality", outlook.lapse_quality(predictions))
+    predictions = lapse.predict_lapse(quarters, model)
+    _report(warehouse, "lapse_model_quality", lapse.lapse_quality(predictions))
     return predictions.select("customer_id", "days_silent", "lapse_probability")
 
 
@@ -56,11 +56,11 @@ def future_value(
     """Each sender's expected volume in the quarter from `cutoff`; stores `value_model` and its quality."""
     warehouse = Warehouse(spark, warehouse_dir)
     quarters = materialize(outlook.sender_quarters(read_staged(spark, data_dir), cutoff))
-    model = outlook.fit_activity(quarters)
+    model = spend.ValueModel.fit(quarters)
     warehouse.replace("value_model", model.as_table(spark))
     shown = ["customer_id", "past_volume_gbp", "predicted_volume_gbp"]
-    predictions = materialize(outlook.predict_value(quarters, model).select(*shown, "next_volume"))
-    _report(warehouse, "value_model_quality", outlook.value_quality(predictions))
+    predictions = materialize(spend.predict_value(quarters, model).select(*shown, "next_volume"))
+    _report(warehouse, "value_model_quality", spend.value_quality(predictions))
     return predictions.select(*shown)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, percent, pounds, total_pounds
-from sendworth.operators.distribution import quantile, value_distribution
+from sendworth.operators.quantiles import exact_quantiles
 
 BUSIEST_CORRIDORS = 8
 
@@ -45,9 +45,8 @@ def busiest_corridors(staged: DataFrame, count: int = BUSIEST_CORRIDORS) -> Data
     """The corridors with the most transfers, ranked, each with its exact median amount."""
     by_count = [F.desc("n_transfers"), F.asc("corridor")]
     return (
-        value_distribution(staged, pennies("send_amount_gbp"), by=["corridor"])
-        .groupBy("corridor")
-        .agg(F.max("n_total").alias("n_transfers"), pounds(quantile(0.5)).alias("median_send_gbp"))
+        exact_quantiles(staged, pennies("send_amount_gbp"), {"median": 0.5}, by=["corridor"])
+        .select("corridor", F.col("n").alias("n_transfers"), pounds("median").alias("median_send_gbp"))
         .orderBy(*by_count)
         .limit(count)
         .select(F.row_number().over(Window.orderBy(*by_count)).cast("bigint").alias("count_rank"), "*")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendworth.functions import ColumnOrName
 from sendworth.functions.money import pennies
 from sendworth.models.customers import metrics_of
 from sendworth.operators.ranking import Tiling, with_buckets
@@ -28,6 +29,11 @@ def segment() -> Column:
     return F.when(worth >= 4, valuable).when(F.col("r_score") <= 2, lapsed).otherwise(REGULAR)
 
 
+def top_decile(measure: ColumnOrName) -> Tiling:
+    """The tiling whose bucket 1 is the tenth of the customers, rounded up, with the greatest measure."""
+    return Tiling(measure, DECILES, descending=True, first_only=True)
+
+
 def with_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the three quintile scores, the top-decile flag and the segment to stored customer metrics.
 
@@ -36,10 +42,10 @@ def with_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     money = pennies("monetary_gbp")
     tilings = {
-        "r_score": Tiling(F.unix_date("last_transfer_date"), QUINTILES),
-        "f_score": Tiling("frequency", QUINTILES),
+        "r_score": Tiling(F.unix_date("last_transfer_date"), QUINTILES, few_values=True),
+        "f_score": Tiling("frequency", QUINTILES, few_values=True),
         "m_score": Tiling(money, QUINTILES),
-        "_decile": Tiling(money, DECILES, descending=True),
+        "_decile": top_decile(money),
     }
     return (
         with_buckets(metrics, tilings, "customer_id", by)

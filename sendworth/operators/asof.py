@@ -20,8 +20,7 @@ def asof_join(events: DataFrame, history: DataFrame, on: Sequence[str], time: st
     `events` is read more than once and should be a stored result.
     """
     asked = events.select(*on, time).dropna()
-    candidates = lookup(history.select(*on, time, *values), asked.select(*on).distinct(), on, "left_semi")
-    offered = candidates.where(F.col(time).isNotNull()).select(*on, time, F.struct(time, *values).alias("match"))
+    offered = history.where(F.col(time).isNotNull()).select(*on, time, F.struct(time, *values).alias("match"))
     timeline = materialize(
         asked.withColumn("_asked", F.lit(True))
         .unionByName(offered, allowMissingColumns=True)

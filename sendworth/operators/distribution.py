@@ -1,4 +1,4 @@
-"""Tie-aware ranks, top shares and exact quantiles without sorting a whole group in one task."""
+"""Tie-aware ranks and top shares without sorting a whole group in one task."""
 
 from __future__ import annotations
 
@@ -39,13 +39,3 @@ def sum_of_first(count: Column) -> Column:
     """Aggregate over a `value_distribution`: the sum of its first `count` rows, cutting through a tie."""
     taken = F.greatest(F.lit(0), F.least(F.col("n"), count - F.col("n_before")))
     return F.sum(taken * F.col("value"))
-
-
-def quantile(fraction: float) -> Column:
-    """Aggregate over an ascending `value_distribution`: the exact quantile, interpolated linearly."""
-    place = (F.col("n_total") - 1) * fraction
-    lower, upper = (
-        F.max(F.when(F.col("n_before") <= nearest(place), F.col("value"))).cast("double")
-        for nearest in (F.floor, F.ceil)
-    )
-    return lower + (upper - lower) * F.max(place - F.floor(place))

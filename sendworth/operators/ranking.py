@@ -14,29 +14,43 @@ from pyspark.sql import functions as F
 
 from sendworth.functions import ColumnOrName, column
 from sendworth.functions.money import whole_quotient
-from sendworth.operators.bands import magnitude_band
+from sendworth.operators.bands import count_bands, magnitude_band
 from sendworth.operators.joins import lookup, with_summary
 from sendworth.sources.scratch import materialize
 
-# Bands a tenth of a percent wide: few rows share one with a bucket boundary unless they tie with it.
-BOUNDARY_BANDS_PER_E_FOLD = 1024
+BANDS_PER_E_FOLD = 1024
 
 _AFTER_ALL_VALUES = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """`buckets` equal buckets by a whole-number `measure`. Nulls come last in either direction."""
+    """`buckets` equal buckets by a whole-number `measure`. Nulls come last in either direction.
+
+    Two settings only save work. `few_values` says that the measure, like a date or a count, has few distinct
+    values. With `first_only`, all buckets after the first are numbered 2.
+    """
 
     measure: ColumnOrName
     buckets: int
     descending: bool = False
+    few_values: bool = False
+    first_only: bool = False
+
+    @property
+    def last_bucket(self) -> int:
+        """The highest number that a row can get."""
+        return 2 if self.first_only else self.buckets
 
     def sort_value(self) -> Column:
         """A number that is never null and ascends along the order."""
         value = column(self.measure).cast("bigint")
         return F.coalesce(-value if self.descending else value, F.lit(_AFTER_ALL_VALUES))
 
+    def band(self, sort_value: Column) -> Column:
+        """A number that never falls along the order, and that few rows share unless they tie."""
+        return sort_value if self.few_values else magnitude_band(sort_value, BANDS_PER_E_FOLD)
+
 
 def with_position(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's `position` from 1 along `order` within its group of `by`, and the `group_size`.
@@ -79,56 +93,51 @@ def with_buckets(rows: DataFrame, tilings: Mapping[str, Tiling], tie_break: str,
     A row's bucket follows from comparing it with the few keys that open a bucket, so `rows` itself is never
     sorted. It is read several times and should be a stored result.
     """
-    keys = {
-        name: F.struct(tiling.sort_value().alias("_value"), F.col(tie_break).alias("_tie_break"))
-        for name, tiling in tilings.items()
-    }
-    key = F.struct("_value", "_tie_break")
+    values = [tiling.sort_value().alias(f"_value_{n}") for n, tiling in enumerate(tilings.values())]
+    keyed = rows.select("*", F.col(tie_break).alias("_tie_break"), *values)
+    opener = F.struct("_value", "_tie_break")
+    lists = [F.sort_array(F.collect_list(F.when(F.col("_tiling") == n, opener))) for n in range(len(tilings))]
     openers = (
-        _bucket_openers(rows, list(tilings.values()), tie_break, by)
+        _bucket_openers(keyed, list(tilings.values()), by)
         .groupBy(*by)
-        .agg(*(F.collect_list(F.when(F.col("_tiling") == n, key)).alias(f"_{name}") for n, name in enumerate(tilings)))
-    )
-    buckets = (
-        (_count_reached(keys[name], F.col(f"_{name}"), tiling.buckets - 1) + 1).alias(name)
-        for name, tiling in tilings.items()
+        .agg(*(keys[part].alias(f"{part}s_{n}") for n, keys in enumerate(lists) for part in ("_value", "_tie_break")))
     )
-    return with_summary(rows, openers, by).select(*rows.columns, *buckets)
+    buckets = (_bucket(n, tiling).alias(name) for n, (name, tiling) in enumerate(tilings.items()))
+    return with_summary(keyed, openers, by).select(*rows.columns, *buckets)
 
 
-def _bucket_openers(rows: DataFrame, tilings: Sequence[Tiling], tie_break: str, by: Sequence[str]) -> DataFrame:
+def _bucket_openers(keyed: DataFrame, tilings: Sequence[Tiling], by: Sequence[str]) -> DataFrame:
     """The key of the first row of every bucket but the first, per group and `_tiling`.
 
     A count of the keys per band tells which bands hold a boundary. Only the keys in those are sorted, all
     tilings in one go.
     """
+    values = [F.col(f"_value_{n}") for n in range(len(tilings))]
     entries = (
-        F.struct(F.lit(number).alias("_tiling"), tiling.sort_value().alias("_value"))
-        for number, tiling in enumerate(tilings)
+        F.struct(F.lit(n).alias("_tiling"), values[n].alias("_value"), tiling.band(values[n]).alias("_band"))
+        for n, tiling in enumerate(tilings)
     )
-    keys = rows.select(*by, F.col(tie_break).alias("_tie_break"), F.inline(F.array(*entries))).withColumn(
-        "_band", magnitude_band("_value", BOUNDARY_BANDS_PER_E_FOLD)
-    )
-    buckets = F.get(F.lit([tiling.buckets for tiling in tilings]), F.col("_tiling"))
+    keys = keyed.select(*by, "_tie_break", F.inline(F.array(*entries)))
+    buckets = F.get(F.lit([tiling.buckets for tiling in tilings]), "_tiling")
+    last_bucket = F.get(F.lit([tiling.last_bucket for tiling in tilings]), "_tiling")
 
     def opens_bucket(after: Column, up_to: Column) -> Column:
-        return bucket_at(up_to, "_total", buckets) > bucket_at(F.greatest(after, F.lit(1)), "_total", buckets)
-
-    band, order = ["_band", "_tiling", *by], Window.partitionBy("_tiling", *by)
-    earlier, size = F.col("_earlier"), F.col("count")
-    boundaries = (
-        keys.groupBy(*band)
-        .count()
-        .withColumns({"_earlier": F.sum(size).over(order.orderBy("_band")) - size, "_total": F.sum(size).over(order)})
-        .where(opens_bucket(earlier, earlier + size))
-        .drop("count")
-    )
-    nearby = lookup(keys, boundaries, band, "inner", null_safe=True)
+        left = bucket_at(F.greatest(after, F.lit(1)), "_total", buckets)
+        return left < F.least(bucket_at(up_to, "_total", buckets), last_bucket)
+
+    band, earlier = ["_band", "_tiling", *by], F.col("_earlier")
+    boundaries = count_bands(keys, ["_tiling", *by]).where(opens_bucket(earlier, earlier + F.col("_size")))
+    nearby = lookup(keys, boundaries.drop("_size"), band, "inner", null_safe=bool(by))
     position = earlier + F.col("position")
     placed = with_position(nearby, [F.col("_value"), F.col("_tie_break")], band)
     return placed.where(opens_bucket(position - 1, position))
 
 
-def _count_reached(key: Column, openers: Column, at_most: int) -> Column:
-    reached = (F.when(F.get(openers, index) <= key, 1).otherwise(0) for index in range(at_most))
-    return sum(reached, F.lit(0).cast("bigint"))
+def _bucket(n: int, tiling: Tiling) -> Column:
+    """One more than the number of openers of the n-th tiling that the row has reached."""
+    reached = (
+        f"""if(_value_{n} > get(_values_{n}, {at})
+            or (_value_{n} = get(_values_{n}, {at}) and _tie_break >= get(_tie_breaks_{n}, {at})), 1L, 0L)"""
+        for at in range(tiling.last_bucket - 1)
+    )
+    return F.expr(" + ".join(["1L", *reached]))

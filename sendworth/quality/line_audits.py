@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sendworth.enrichment.cleaning import customer_text
 from sendworth.functions.money import is_finite
+from sendworth.operators.joins import lookup
+from sendworth.sources.scratch import materialize
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
@@ -14,7 +16,9 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     surplus = (F.col("n_copies") - 1).cast("double") * F.col("quantity") * F.col("price")
     return (
         lines.groupBy(*(name for name in lines.columns if name != "row_no"))
-        .agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count("*").alias("n_copies"))
+        .agg(
+            F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count("*").alias("n_copies")
+        )
         .where(F.col("n_copies") > 1)
         .select(
             "first_row_no",
@@ -28,14 +32,16 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 def invoice_conflicts(lines: DataFrame) -> DataFrame:
     """Invoices whose lines name several customers or countries, with the first one of each."""
-    variants = (
+    variants = materialize(
         lines.where(F.col("invoice").isNotNull())
         .groupBy("invoice", "customer_id", "country")
         .agg(F.count("*").alias("n_lines"), F.min("row_no").alias("row_no"))
-        .withColumn("customer_id", customer_text())
     )
+    mixed = variants.groupBy("invoice").count().where(F.col("count") > 1).select("invoice")
     return (
-        variants.groupBy("invoice")
+        lookup(variants, mixed, ["invoice"], "left_semi")
+        .withColumn("customer_id", customer_text())
+        .groupBy("invoice")
         .agg(
             F.sum("n_lines").alias("n_lines"),
             F.count_distinct("customer_id").alias("n_customers"),

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from sendworth.functions.money import pennies, percent
 from sendworth.models.concentration import top_tenth_share
 from sendworth.models.demand import busiest_corridors
-from sendworth.operators.distribution import quantile, value_distribution
+from sendworth.operators.distribution import value_distribution
 from sendworth.operators.joins import lookup, with_summary
+from sendworth.operators.quantiles import exact_quantiles
 from sendworth.session import concurrently
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.warehouse import Warehouse
@@ -25,18 +26,12 @@ CORRIDORS_TABLE = "profile_top_corridors"
 
 def profile_summary(transfers: DataFrame, corridors: DataFrame) -> DataFrame:
     """One exact row: how often senders return, what the top tenth holds, and the integrity counters."""
-    senders = materialize(
-        transfers.groupBy("customer_id").agg(
-            F.count("*").alias("n_transfers"), F.sum(pennies("send_amount_gbp")).alias("volume")
-        )
+    senders, fees = concurrently(
+        transfers.sparkSession,
+        lambda: _sender_figures(transfers),
+        lambda: exact_quantiles(transfers, percent("fee_gbp", "send_amount_gbp"), {"median_fee_pct": 0.5}),
     )
-    parts = [
-        _repeat_behaviour(senders),
-        value_distribution(senders, "volume", descending=True).agg(top_tenth_share().alias("top_decile_share_pct")),
-        _integrity_counters(transfers, corridors),
-        value_distribution(transfers, percent("fee_gbp", "send_amount_gbp")).agg(quantile(0.5).alias("median_fee_pct")),
-    ]
-    return reduce(with_summary, parts)
+    return reduce(with_summary, [*senders, _integrity_counters(transfers, corridors), fees.drop("n")])
 
 
 def store_profile(warehouse: Warehouse, transfers: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -53,15 +48,19 @@ def store_profile(warehouse: Warehouse, transfers: DataFrame, corridors: DataFra
     return summary
 
 
-def _repeat_behaviour(senders: DataFrame) -> DataFrame:
-    one_off = F.sum(F.when(F.col("value") == 1, F.col("n")).otherwise(0))
-    return value_distribution(senders, "n_transfers").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n_senders"),
-        quantile(0.5).alias("median_transfers"),
-        quantile(0.9).alias("p90_transfers"),
-        F.max("value").alias("max_transfers"),
-        percent(one_off, F.sum("n")).alias("single_transfer_pct"),
+def _sender_figures(transfers: DataFrame) -> list[DataFrame]:
+    senders = materialize(
+        transfers.groupBy("customer_id")
+        .agg(F.count("*").alias("n_transfers"), F.sum(pennies("send_amount_gbp")).alias("volume"))
+        .drop("customer_id")
     )
+    usual = exact_quantiles(senders, "n_transfers", {"median_transfers": 0.5, "p90_transfers": 0.9})
+    one_off = percent(F.count_if(F.col("n_transfers") == 1), F.count("*"))
+    return [
+        usual.withColumnRenamed("n", "n_senders"),
+        senders.agg(F.max("n_transfers").alias("max_transfers"), one_off.alias("single_transfer_pct")),
+        value_distribution(senders, "volume", descending=True).agg(top_tenth_share().alias("top_decile_share_pct")),
+    ]
 
 
 def _integrity_counters(transfers: DataFrame, corridors: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, pounds
-from sendworth.operators.distribution import quantile, value_distribution
 from sendworth.operators.joins import lookup
+from sendworth.operators.quantiles import exact_quantiles
 from sendworth.sources.scratch import materialize
 
 # How far a stored figure may be from its formula: a little more than rounding can explain.
@@ -112,24 +112,13 @@ def amount_outliers(
 
     Both medians are exact. They are taken in pennies, where halves and quarters are exact doubles.
     """
-    by = ["corridor"]
-    amounts = materialize(transfers.groupBy("corridor", pennies("send_amount_gbp").alias("amount")).count())
-    medians = (
-        value_distribution(amounts, "amount", by=by, weight="count")
-        .where(F.col("n_total") >= min_rows)
-        .groupBy("corridor")
-        .agg(quantile(0.5).alias("median"))
-    )
-    centred = lookup(amounts, medians, by, "inner")
-    spreads = (
-        value_distribution(centred, F.abs(F.col("amount") - F.col("median")), by=[*by, "median"], weight="count")
-        .groupBy("corridor", "median")
-        .agg(quantile(0.5).alias("mad"))
-        .where(F.col("mad") > 0)
-    )
-    shown = ["transfer_id", "customer_id", "corridor", "send_amount_gbp"]
+    by, shown = ["corridor"], ["transfer_id", "customer_id", "corridor", "send_amount_gbp"]
+    medians = exact_quantiles(transfers, pennies("send_amount_gbp"), {"median": 0.5}, by)
+    centred = lookup(transfers.select(*shown), materialize(medians.where(F.col("n") >= min_rows)), by, "inner")
+    excess = pennies("send_amount_gbp") - F.col("median")
+    spreads = exact_quantiles(centred, F.abs(excess), {"mad": 0.5}, by).where(F.col("mad") > 0).drop("n")
     return (
-        lookup(transfers.select(*shown), spreads, by, "inner")
-        .where(pennies("send_amount_gbp") - F.col("median") > F.col("mad") * deviations)
+        lookup(centred, spreads, by, "inner")
+        .where(excess > F.col("mad") * deviations)
         .select(*shown, pounds("median").alias("median_gbp"), pounds("mad").alias("mad_gbp"))
     )

@@ -27,13 +27,13 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
     """Write rows into a new folder as comma-separated files, each with a header."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -20,7 +20,7 @@ from sendworth.sources.tables import require_columns
 def read_sheets(spark: SparkSession, paths: Sequence[str], line_breaks_in_fields: bool = True) -> DataFrame:
     """Append the sheets, repeats included, with a `row_no` that rises in export order.
 
-    A sheet is one file, or a folder of files with the same header. A sheet that lacks a required column fails
+    A sheet is one file, or a folder of files of the same layout. A sheet that lacks a required column fails
     the read. A line break may lie inside quotes, so each file is read by one task; if none does, say so, and
     even a single file is split across the cluster.
     """
@@ -29,9 +29,8 @@ def read_sheets(spark: SparkSession, paths: Sequence[str], line_breaks_in_fields
 
 
 def _read_sheet(spark: SparkSession, path: str, number: int, line_breaks_in_fields: bool) -> DataFrame:
-    text = spark.read.csv(
-        path, header=True, encoding=ENCODING, escape='"', multiLine=line_breaks_in_fields, enforceSchema=False
-    )
+    records = {"multiLine": True, "lineSep": _line_ending(spark, path)} if line_breaks_in_fields else {}
+    text = spark.read.options(**records).csv(path, header=True, encoding=ENCODING, escape='"', enforceSchema=False)
     headers = {OWN_NAMES[name]: name for name in reversed(text.columns) if name in OWN_NAMES}
     require_columns(headers, REQUIRED_COLUMNS, path)
     fields = (
@@ -43,3 +42,9 @@ def _read_sheet(spark: SparkSession, path: str, number: int, line_breaks_in_fiel
     )
     row_no = F.struct(F.lit(number).alias("sheet"), "file_id", "file_block_start", "serial")
     return lookup(lines, number_files(spark, path), ["file_path"]).select(row_no.alias("row_no"), *LINE_TYPES)
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to find that out for itself, the reader also rewrites line breaks inside fields."""
+    header = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
+    return "\r\n" if header and header[0] else "\n"
