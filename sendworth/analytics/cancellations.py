@@ -17,11 +17,11 @@ from sendworth.sources.scratch import materialize
 
 def match_to_sales(lines: DataFrame) -> DataFrame:
     """Tie each cancellation to the customer's latest sale of the same product at the same price up to its time."""
-    item, time = ["customer_id", "stock_code", "price"], read_invoice_time("invoice_date").alias("invoice_ts")
+    lines = lines.withColumn("customer", customer_text())
+    item, time = ["customer", "stock_code", "price"], read_invoice_time("invoice_date").alias("invoice_ts")
     cancellations = materialize(lines.where(is_cancellation()).select("row_no", "invoice", "quantity", *item, time))
     # Few items are ever cancelled, so the other sales are left out before they are cleaned or put in order.
     sales = keep_valid_lines(lookup(lines, cancellations.select(*item).distinct(), item, "left_semi"))
-    cancellations = cancellations.withColumn("customer_id", customer_text())
     matched = asof_join(cancellations, sales, item, "invoice_ts", ["row_no", "quantity"])
     undoes_all = F.coalesce(F.abs(wide("quantity")) >= F.col("match.quantity"), F.lit(False))
     return matched.select(

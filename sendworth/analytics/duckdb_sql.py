@@ -23,7 +23,8 @@ _LINE_VOLUME = "sum(line_amount_gbp::decimal(38, 2))"
 
 def _snapshot(day: str) -> str:
     return f"""
-    select date '{day}' as as_of, customer_id, recency_days, frequency, monetary_gbp, r_score, f_score, m_score, rfm_segment
+    select date '{day}' as as_of, customer_id, recency_days, frequency, monetary_gbp, r_score, f_score, m_score,
+        rfm_segment
     from ({scored(metrics(f"(select * from {_DATED} where transfer_date <= '{day}')"))})
     """
 
@@ -113,7 +114,8 @@ select *, {SEGMENT} as rfm_segment from (
 
 _METRICS_WITH_HOME = f"""
 select * from ({CUSTOMER_METRICS}) left join (
-    select customer_id, first(source_country order by transfer_ts nulls last, transfer_id, source_country) as home_country
+    select customer_id, first(source_country order by transfer_ts nulls last, transfer_id, source_country)
+        as home_country
     from transfers where source_country is not null group by customer_id
 ) using (customer_id)
 """
@@ -193,7 +195,8 @@ with tried as (
     from (select distinct customer_id, transfer_date from {_DATED})
 ), windows as (
     select customer_id, payday, count(*) as n_active_days,
-        count(*) filter ((sent_on - payday + 31) % 31 < 3) as n_in_window, count(*) filter (sent_on = payday) as n_on_day
+        count(*) filter ((sent_on - payday + 31) % 31 < 3) as n_in_window,
+            count(*) filter (sent_on = payday) as n_on_day
     from tried group by all
 )
 select * exclude (n_on_day) from windows
@@ -208,7 +211,8 @@ with senders as (
     from (select corridor, customer_id, {VOLUME} as volume from transfers group by all) where volume > 0
     window places as (partition by corridor order by volume desc, customer_id)
 )
-select corridor, count(*) as n_senders, total::double as total_volume_gbp, arg_min(customer_id, place) as top_customer_id,
+select corridor, count(*) as n_senders, total::double as total_volume_gbp,
+    arg_min(customer_id, place) as top_customer_id,
     {percent("max(volume)", "total")} as top_sender_share_pct, sum((volume::double / total::double) ** 2) as hhi,
     min(place) filter (2 * so_far >= total) as senders_for_half
 from senders group by corridor, total
@@ -230,7 +234,8 @@ left join months earlier on earlier.corridor = m.corridor and earlier.month_star
 
 CORRIDOR_VELOCITY = f"""
 with fortnights as (
-    select d.corridor, d.transfer_date, customer_id, {AMOUNT} as amount, t.transfer_date > d.transfer_date - 7 as in_week
+    select d.corridor, d.transfer_date, customer_id, {AMOUNT} as amount,
+        t.transfer_date > d.transfer_date - 7 as in_week
     from (select distinct corridor, transfer_date from {_DATED}) d
     join {_DATED} t on t.corridor = d.corridor and t.transfer_date between d.transfer_date - 13 and d.transfer_date
 )
@@ -260,7 +265,8 @@ with days as (
     select transfer_date, count(transfer_ts) as n, coalesce({VOLUME}, 0) as volume
     from ({_span(_DATED)}) left join {_DATED} using (transfer_date) group by transfer_date
 )
-select day(transfer_date) as day_of_month, count(*) as n_days, sum(n)::bigint as n_transfers, avg(n) as transfers_per_day,
+select day(transfer_date) as day_of_month, count(*) as n_days, sum(n)::bigint as n_transfers,
+    avg(n) as transfers_per_day,
     sum(volume)::double / count(*) as volume_per_day_gbp, avg(n) / (select avg(n) from days) as demand_index
 from days group by day_of_month
 """
@@ -275,12 +281,14 @@ qualify row_number() over (partition by c.row_no order by s.invoice_ts desc, s.r
 """
 
 _CANCELLATIONS_AS_SALES = """
-(select * replace ('undone' as invoice, abs(quantity) as quantity) from invoice_lines l where left(l.invoice, 1) in ('C', 'c'))
+(select * replace ('undone' as invoice, abs(quantity) as quantity)
+    from invoice_lines l where left(l.invoice, 1) in ('C', 'c'))
 """
 
 NET_CUSTOMER_VALUE = f"""
 with customers as (
-    select customer_id, gross, coalesce(undone, 0) as cancelled, gross - cancelled as net, ceil(count(*) over () / 10) as top
+    select customer_id, gross, coalesce(undone, 0) as cancelled, gross - cancelled as net,
+        ceil(count(*) over () / 10) as top
     from (select customer_id, {_LINE_VOLUME} as gross from ({CLEAN_LINES}) group by all)
     left join (select customer_id, {_LINE_VOLUME} as undone from ({clean_lines(_CANCELLATIONS_AS_SALES)}) group by all)
         using (customer_id)
@@ -305,5 +313,6 @@ with recursive mentions as (
 )
 select customer_id, group_id, count(*) over (partition by group_id) as group_size,
     coalesce(sum(volume) over (partition by group_id), 0)::double as group_volume_gbp
-from members left join (select customer_id, {_LINE_VOLUME} as volume from ({CLEAN_LINES}) group by all) using (customer_id)
+from members left join (select customer_id, {_LINE_VOLUME} as volume from ({CLEAN_LINES}) group by all)
+    using (customer_id)
 """

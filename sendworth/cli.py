@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -100,9 +101,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job on a data folder and show the first rows of its result."""
-    job, offered = JOBS[args.job], {"warehouse_dir": args.warehouse, "must_pass": True}
+    job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    result = job(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
+    asked = {name: getattr(args, name) for name in ("cutoff", "days", "year") if getattr(args, name)}
+    if refused := sorted(set(asked) - set(accepted)):
+        raise SystemExit(f"{args.job} does not take: {', '.join(refused)}")
+    implied = {"warehouse_dir": args.warehouse, "must_pass": True}
+    result = job(spark, args.data, **asked, **{name: value for name, value in implied.items() if name in accepted})
     if args.save_as:
         result = Warehouse(spark, args.warehouse).replace(args.save_as, result)
     result.show(truncate=False)
@@ -166,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=JOBS, metavar="JOB", help="one of those below")
     options.add_argument("--data", required=True, help="the folder of the input tables")
     options.add_argument("--save-as", metavar="TABLE", help="also store the whole result in the warehouse")
+    options.add_argument("--cutoff", type=date.fromisoformat, help="for predictions: the first day to predict")
+    options.add_argument("--days", nargs="+", type=date.fromisoformat, help="for snapshots and the segment history")
+    options.add_argument("--year", type=int, help="for the segment migration")
 
     add("unused", _unused)
     return parser

@@ -87,6 +87,15 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
     return label_outcomes(lines).where(F.col("outcome") != KEPT)
 
 
+def count_lines(lines: DataFrame) -> dict[str, int]:
+    """The numbers of lines read, kept and dropped. Each distinct time is parsed once."""
+    is_send = has_customer() & ~is_cancellation() & has_positive_amount()
+    times = lines.groupBy(F.when(is_send, F.col("invoice_date")).alias("text")).count()
+    kept = F.when(read_invoice_time("text").isNotNull(), F.col("count"))
+    n_read, n_kept = (total or 0 for total in times.agg(F.sum("count"), F.sum(kept)).first())
+    return {"read": n_read, "kept": n_kept, "dropped": n_read - n_kept}
+
+
 def count_outcomes(dropped: DataFrame, n_read: int) -> DataFrame:
     """Lines per outcome, always all five, given the dropped lines and the number of lines read."""
     counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES} | {KEPT: n_read - F.count("*")}

@@ -38,7 +38,8 @@ def judged_lines(lines: str) -> str:
         try_cast(trunc(customer_id) as bigint)::varchar as customer,
         case when customer is null then 'no_customer'
              when left(invoice, 1) in ('C', 'c') then 'cancellation'
-             when (quantity > 0 and price > 0 and isfinite(quantity) and isfinite(price)) is not true then 'not_positive'
+             when (quantity > 0 and price > 0 and isfinite(quantity) and isfinite(price)) is not true
+                 then 'not_positive'
              when invoice_ts is null then 'bad_date'
              else 'kept'
         end as outcome
@@ -70,7 +71,8 @@ def destinations(transfers: str) -> str:
     return f"""
     with anchors as (
         select customer_id,
-            first(source_country order by transfer_ts, transfer_id) filter (source_country is not null) as anchor_country
+            first(source_country order by transfer_ts, transfer_id) filter (source_country is not null)
+                as anchor_country
         from {transfers} group by customer_id
     ), candidates as (
         select *, sum(weight) over (partition by source_country order by dest_country) as so_far,
@@ -78,7 +80,8 @@ def destinations(transfers: str) -> str:
         from dest_weights
     ), chosen as (
         select customer_id, anchor_country, min(dest_country) as dest_country
-        from (select *, if(anchor_country in (select source_country from dest_weights), anchor_country, '*') as source_country
+        from (select *, if(anchor_country in (select source_country from dest_weights), anchor_country, '*')
+            as source_country
               from anchors)
         join candidates using (source_country)
         where so_far * 10000 > {draw("dest", "customer_id")} * total
@@ -92,7 +95,8 @@ def routed(lines: str) -> str:
     """The transfers of the lines with destination, currency and corridor."""
     return f"""
     with invoices as materialized ({regrained(lines)})
-    select invoices.*, dest_country, dest_currency, coalesce(source_country, 'nan') || ' -> ' || dest_country as corridor
+    select invoices.*, dest_country, dest_currency,
+        coalesce(source_country, 'nan') || ' -> ' || dest_country as corridor
     from invoices join ({destinations("invoices")}) using (customer_id)
     """
 
@@ -126,7 +130,8 @@ def _number(name: str) -> str:
 _FILES_WITH_HEADER = rf"""
 select file_id, file_name,
     coalesce(array_to_string(
-        list_transform(regexp_extract_all(hex(file_bytes), '..'), lambda pair: chr(('0x' || pair)::int)), ''), '') as body,
+        list_transform(regexp_extract_all(hex(file_bytes), '..'), lambda pair: chr(('0x' || pair)::int)), ''), '')
+            as body,
     regexp_replace(regexp_extract(body, '^[^\n]*\n?'), '\r?\n', '') as first_line,
     list_transform({_fields("first_line")}, lambda name: case
         when name in ('Invoice', 'InvoiceNo') then 'invoice'
@@ -181,7 +186,8 @@ from ({routed("invoice_lines")}) group by corridor
 """
 
 _TRANSFERS_WITH_TARIFFS = """
-select transfer_id, corridor, send_amount_gbp, fee_gbp as old_fee_gbp, t.dest_currency, fee_pct, min_fee_gbp, c.fx_spread
+select transfer_id, corridor, send_amount_gbp, fee_gbp as old_fee_gbp, t.dest_currency, fee_pct, min_fee_gbp,
+    c.fx_spread
 from transfers t left join corridors c using (corridor)
 """
 

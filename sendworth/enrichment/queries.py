@@ -23,8 +23,7 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines that are valid sends; logs how many were read, kept and dropped."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    n_read, n_kept = lines.count(), regrain.count_lines(regrain.partial_transfers(lines))
-    log.info("lines read: %d, kept: %d, dropped: %d", n_read, n_kept, n_read - n_kept)
+    log.info("lines read: %(read)d, kept: %(kept)d, dropped: %(dropped)d", cleaning.count_lines(lines))
     heading = ["row_no", "invoice", "customer_id", "invoice_ts", "country"]
     return cleaning.keep_valid_lines(lines).select(*heading, "stock_code", "quantity", "price", "line_amount_gbp")
 

@@ -46,11 +46,6 @@ def combine_transfers(pieces: DataFrame) -> DataFrame:
     )
 
 
-def count_lines(transfers: DataFrame) -> int:
-    """The number of lines that went into whole or partial transfers."""
-    return transfers.agg(F.sum("n_line_items")).first()[0] or 0
-
-
 def count_transfers(transfers: DataFrame) -> dict[str, int]:
     """The numbers of lines kept, transfers and distinct senders in rolled-up transfers."""
     counts = transfers.agg(

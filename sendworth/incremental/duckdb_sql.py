@@ -8,7 +8,8 @@ VALID = "(transfer_id is not null and customer_id is not null and corridor is no
 
 _WITH_MERGED = f"""
 with winners as (
-    select * from transfer_feed where {VALID} qualify row_number() over (partition by transfer_id order by feed_id desc) = 1
+    select * from transfer_feed where {VALID}
+        qualify row_number() over (partition by transfer_id order by feed_id desc) = 1
 ), merged as (
     select *, 'kept' as outcome from transfers anti join winners using (transfer_id)
     union all by name

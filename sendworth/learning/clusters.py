@@ -79,7 +79,10 @@ class Clustering:
             .repartition(CELL_PARTITIONS, "cell")
             .sortWithinPartitions("cell")
         )
-        search = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE, weightCol="customers")
+        # The block solver fails when there are fewer distinct points than clusters.
+        search = KMeans(
+            k=clusters, weightCol="customers", solver="row", seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE
+        )
         cells.persist()
         try:
             return tuple(_rounded(centre) for centre in search.fit(cells).clusterCenters())

@@ -101,7 +101,8 @@ from transfers group by day_of_month
 """
 
 SEASONALITY_WEEKDAY = f"""
-select isodow(transfer_ts) as iso_dow, strftime(transfer_ts, '%u-%A') as day_name, isodow(transfer_ts) > 5 as is_weekend,
+select isodow(transfer_ts) as iso_dow, strftime(transfer_ts, '%u-%A') as day_name,
+    isodow(transfer_ts) > 5 as is_weekend,
     count(*) as n_transfers, {VOLUME}::double as total_volume_gbp
 from transfers group by all
 """

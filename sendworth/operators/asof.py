@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendworth.functions.times import hour_start
 from sendworth.operators.joins import lookup
 from sendworth.sources.scratch import materialize
 
@@ -16,7 +17,7 @@ def asof_join(events: DataFrame, history: DataFrame, on: Sequence[str], time: st
 
     Among history rows of one time the greatest `values` win. Null keys and times match nothing, and an event
     without a match gets null. Both sides are reduced to one row per key and time and merged into one
-    timeline. A task walks one day of one key; a second window over one row per day carries matches forward.
+    timeline. A task walks one hour of one key; a second window over one row per hour carries matches forward.
     `events` is read more than once and should be a stored result.
     """
     asked = events.select(*on, time).dropna()
@@ -26,19 +27,19 @@ def asof_join(events: DataFrame, history: DataFrame, on: Sequence[str], time: st
         .unionByName(offered, allowMissingColumns=True)
         .groupBy(*on, time)
         .agg(F.max("match").alias("match"), F.max("_asked").alias("_asked"))
-        .withColumn("_day", F.col(time).cast("date"))
+        .withColumn("_hour", hour_start(time))
     )
-    same_day = Window.partitionBy(*on, "_day").orderBy(time)
-    earlier_days = Window.partitionBy(*on).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    same_hour = Window.partitionBy(*on, "_hour").orderBy(time)
+    earlier_hours = Window.partitionBy(*on).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        timeline.groupBy(*on, "_day")
+        timeline.groupBy(*on, "_hour")
         .agg(F.max("match").alias("match"))
-        .select(*on, "_day", F.max("match").over(earlier_days).alias("_carried"))
+        .select(*on, "_hour", F.max("match").over(earlier_hours).alias("_carried"))
     )
     answers = (
-        timeline.withColumn("match", F.max("match").over(same_day))
+        timeline.withColumn("match", F.max("match").over(same_hour))
         .where("_asked")
-        .join(carried, [*on, "_day"])
+        .join(carried, [*on, "_hour"])
         .select(*on, time, F.coalesce("match", "_carried").alias("match"))
     )
     return lookup(events, answers, [*on, time])

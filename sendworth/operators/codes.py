@@ -15,6 +15,7 @@ def greatest_code(rows: DataFrame, name: str) -> Column:
 
     A single maximum of text makes Spark sort all rows at every step of an aggregation, which doubles its cost.
     For a large table the codes are therefore listed first and stand in by their rank, unless there are too many.
+    The expression holds for `rows` as they are now, not for a later read of the same table.
     """
     if is_small(rows):
         return F.max(name)

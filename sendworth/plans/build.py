@@ -98,7 +98,7 @@ def store_marts(warehouse: Warehouse, staged: DataFrame, marts: Sequence[Mart],
     """
     journal = Journal(warehouse.spark, f"{warehouse.root}/_builds")
     last, source = journal.latest(), fingerprint(staged)
-    if resume and last and source is not None and last["source"] == source:
+    if resume and last and last["source"] == source:
         this_run = {"build": last["build"], "run": last["run"] + 1}
     else:
         this_run = {"build": uuid.uuid4().hex, "run": 1}

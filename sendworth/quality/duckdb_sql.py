@@ -123,7 +123,8 @@ group by invoice having n_customers > 1 or n_countries > 1
 
 def _orphans(kind: str, used_as: str, dimension: str) -> str:
     return f"""
-    select 'unknown_{kind}' as issue, {used_as} as key_value, count(*) as n_transfers, {VOLUME}::double as total_volume_gbp
+    select 'unknown_{kind}' as issue, {used_as} as key_value, count(*) as n_transfers,
+        {VOLUME}::double as total_volume_gbp
     from transfers where {used_as} is not null and {used_as} not in (select {kind} from {dimension}) group by {used_as}
     union all
     select 'unused_{kind}', d.{kind}, 0, 0 from {dimension} d anti join transfers t on d.{kind} = t.{used_as}
@@ -182,7 +183,8 @@ with firsts as (
     from firsts group by all
 ), pairs as (
     select weight_set, dest_country, coalesce(n, 0) as n_senders, coalesce(weight, 0) as weight
-    from observed full join (select * rename (source_country as weight_set) from dest_weights) using (weight_set, dest_country)
+    from observed full join (select * rename (source_country as weight_set) from dest_weights)
+        using (weight_set, dest_country)
 )
 select weight_set, dest_country, n_senders,
     {percent("n_senders", "sum(n_senders) over (partition by weight_set)")} as observed_pct,

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same in any session and working folder."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)
@@ -60,13 +66,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another job wrote {path} first")
 
 
-def fingerprint(rows: DataFrame) -> int | None:
-    """A number that changes when a file behind `rows` is added, removed or rewritten; None without files."""
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if not paths:
-        return None
-    listing = rows.sparkSession.read.format("binaryFile").load(paths)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+def fingerprint(rows: DataFrame) -> int:
+    """A number that changes when the input behind `rows` does.
+
+    For rows straight from files it comes from the files' sizes and times, and no column is read.
+    """
+    try:
+        traits = rows.select("_metadata.file_size", "_metadata.file_modification_time")
+    except AnalysisException:
+        traits = rows
+    return traits.agg(F.sum(F.hash(*traits.columns))).first()[0] or 0
 
 
 class Journal:

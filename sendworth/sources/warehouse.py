@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendworth.operators.joins import lookup
-from sendworth.sources.files import Journal, list_names
+from sendworth.operators.joins import is_small, lookup
+from sendworth.sources.files import Journal, full_path, list_names
 from sendworth.sources.scratch import new_folder
 
 PARTS_PER_FOLD = 10
@@ -185,7 +185,9 @@ class Warehouse:
         if removed is not None:
             same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in record["key"]]
             later = F.col("old._part") < F.col("gone._part")
-            rows = rows.alias("old").join(narrow(removed).alias("gone"), [*same_key, later], "left_anti")
+            # Many removed keys make this a plain shuffle join, whose hot keys adaptive execution splits.
+            gone = F.broadcast(removed) if is_small(removed) else narrow(removed)
+            rows = rows.alias("old").join(gone.alias("gone"), [*same_key, later], "left_anti")
         return rows.drop("_part")
 
     def _part_rows(self, table: str, record: Record, part: Record) -> DataFrame:
@@ -238,7 +240,7 @@ def publish_views(warehouse: Warehouse, database: str, tables: Sequence[str]) ->
     spark = warehouse.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for table in tables:
-        view, folder = f"{_quoted(database)}.{_quoted(table)}", _quoted(warehouse.compact(table))
+        view, folder = f"{_quoted(database)}.{_quoted(table)}", _quoted(full_path(spark, warehouse.compact(table)))
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
 
 

@@ -69,12 +69,6 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    tables = {name: rows if name in odd_tables.LOOKUPS else [] for name, rows in odd_tables.TABLES.items()}
-    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), tables)
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

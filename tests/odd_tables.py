@@ -116,7 +116,7 @@ def _transfers(chance: random.Random) -> list[dict]:
     rows += [row | {"send_amount_gbp": 7.77, "transfer_ts": noon} for row in chance.sample(rows, 8)]
     rows += [row | {"customer_id": "10", "dest_currency": "LND"} for row in chance.sample(rows, 4)]
     special = [
-        *((name, SKIPPED_TIME, 10.0) for name in ("", " 9", "09", "é", "￿", "😀", 'a,"b"\r\n\\')),
+        *((name, SKIPPED_TIME, 10.0) for name in ("", " 9", "09", "é", "\uffff", "😀", 'a,"b"\r\n\\')),
         ("timeless", None, 5.0),
         ("one-off", datetime(2024, 12, 31, 23, 59, 59, 999_999), 77_000.01),
         ("next-year", datetime(2025, 1, 1), 1.0),

@@ -6,14 +6,24 @@ import pytest
 
 from sendworth.jobs import JOBS
 from tests.compare import assert_same, run_sql, sql_of
-
-SETTINGS = ("sample", "odd", "odd_at_scale", "empty")
+from tests.odd_tables import LOOKUPS, TABLES, write_tables
 
 
 @pytest.fixture(scope="module")
-def results(request, pool, spark, spark_at_scale, sample_dir, odd_dir, empty_dir):
+def results(request, pool, spark, spark_at_scale, sample_dir, odd_dir, tmp_path_factory):
     """For each selected test, a future of the job's result and of its statement's, if it has one."""
-    settings = dict(zip(SETTINGS, [(spark, sample_dir), (spark, odd_dir), (spark_at_scale, odd_dir), (spark, empty_dir)]))
+
+    def first_rows(count: int) -> str:
+        tables = {name: rows if name in LOOKUPS else rows[:count] for name, rows in TABLES.items()}
+        return write_tables(tmp_path_factory.mktemp("short"), tables)
+
+    settings = {
+        "sample": (spark, sample_dir),
+        "odd": (spark, odd_dir),
+        "odd_at_scale": (spark_at_scale, odd_dir),
+        "one_row": (spark, first_rows(1)),
+        "empty": (spark, first_rows(0)),
+    }
 
     def run(job: str, setting: str):
         session, data_dir = settings[setting]
@@ -24,13 +34,13 @@ def results(request, pool, spark, spark_at_scale, sample_dir, odd_dir, empty_dir
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if sql_of(name)])
-@pytest.mark.parametrize("setting", SETTINGS)
+@pytest.mark.parametrize("setting", ["sample", "odd", "odd_at_scale", "empty"])
 def test_job_matches_its_sql(results, job, setting):
     assert_same(*results[job, setting].result())
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if not sql_of(name)])
-@pytest.mark.parametrize("setting", ["odd_at_scale", "empty"])
+@pytest.mark.parametrize("setting", ["odd_at_scale", "one_row", "empty"])
 def test_job_without_sql_gives_finite_numbers(results, job, setting):
     result, _ = results[job, setting].result()
     assert result.num_rows > 0 or setting == "empty"

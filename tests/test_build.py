@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendworth.models import duckdb_sql, marts
-from sendworth.models.staging import read_staged
+from sendworth.models.staging import read_staged, stage
 from sendworth.plans import dashboard
 from sendworth.plans.build import VIEWS, build, preview, store_marts
 from sendworth.plans.duckdb_sql import ENRICH_TRANSFERS
@@ -14,7 +14,7 @@ from sendworth.plans.queries import enrich_transfers, finish_build
 from sendworth.quality.checks import FailedTestsError
 from sendworth.quality.reconciliation import reconcile_customer_mart
 from tests.compare import assert_same, run_sql
-from tests.helpers import Stopped, StoppingWarehouse, bag
+from tests.helpers import Stopped, StoppingWarehouse, bag, frame
 from tests.odd_tables import LOOKUPS, TABLES, transfer, write_tables
 
 CALENDAR_MARTS = [marts.DAY_OF_MONTH, marts.WEEKDAY]
@@ -51,9 +51,11 @@ def test_a_stopped_build_is_finished_without_redoing_marts(spark, warehouse, odd
         assert_same(warehouse.read(name), run_sql(odd_dir, sql))
 
 
-def test_a_build_is_not_resumed_on_changed_input(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_build_is_not_resumed_on_changed_input(spark, warehouse, tmp_path, from_files):
     for transfers in (TABLES["transfers"][:10], TABLES["transfers"][:20]):
-        staged = read_staged(spark, write_tables(tmp_path / "data", {"transfers": transfers}))
+        data_dir = write_tables(tmp_path / "data", {"transfers": transfers})
+        staged = read_staged(spark, data_dir) if from_files else stage(frame(spark, "transfers", transfers))
         store_marts(warehouse, staged, CALENDAR_MARTS, resume=True)
         assert sum(row.n_transfers for row in warehouse.read(marts.WEEKDAY.table).collect()) == len(transfers)
 

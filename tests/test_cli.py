@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -69,3 +70,10 @@ def test_any_job_runs_by_name_and_failed_tests_set_the_status(sendworth, warehou
     assert sendworth("run", "currency_demand", "--data", odd_dir, "--save-as", "demand") == 0
     assert_same(warehouse.read("demand"), run_sql(odd_dir, CURRENCY_DEMAND))
     assert sendworth("run", "source_tests", "--data", odd_dir) == 1
+
+
+def test_a_job_takes_only_its_own_options(sendworth, warehouse, odd_dir):
+    assert sendworth("run", "currency_demand_forecast", "--data", odd_dir, "--cutoff", "2024-06-01") == 0
+    assert min(bag(warehouse.read("currency_forecast").select("forecast_date"))) == (date(2024, 6, 1),)
+    with pytest.raises(SystemExit, match="does not take: cutoff"):
+        sendworth("run", "currency_demand", "--data", odd_dir, "--cutoff", "2024-06-01")

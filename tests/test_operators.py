@@ -47,8 +47,8 @@ def test_buckets_equal_ntile(tied, by):
         "top": Tiling("value", 10, descending=True, first_only=True),
     }
     up, down = (Window.partitionBy(*by).orderBy(way("value"), "id") for way in (F.asc_nulls_last, F.desc_nulls_last))
-    ntiles = {"up": F.ntile(5).over(up), "down": F.ntile(7).over(down), "top": F.least(F.ntile(10).over(down), F.lit(2))}
-    expected = tied.withColumns({name: bucket.cast("bigint") for name, bucket in ntiles.items()})
+    ntiles = F.ntile(5).over(up), F.ntile(7).over(down), F.least(F.ntile(10).over(down), F.lit(2))
+    expected = tied.withColumns({name: bucket.cast("bigint") for name, bucket in zip(tilings, ntiles)})
     assert_same(with_buckets(tied, tilings, "id", by), expected)
 
 
@@ -109,10 +109,11 @@ def test_lookup_in_a_large_table_spreads_a_hot_key(spark_at_scale):
 @pytest.mark.parametrize("max_codes", [codes.MAX_CODES, 3])
 def test_greatest_code_is_the_maximum(spark_at_scale, monkeypatch, max_codes):
     monkeypatch.setattr(codes, "MAX_CODES", max_codes)
-    texts = [None, "", "EUR", "eur", "￿", "😀"]
+    texts = [None, "", "EUR", "eur", "\uffff", "😀"]
     pairs = [(f"{first} {second}", text) for first in texts for second in texts for text in (first, second)]
     rows = literal_rows(spark_at_scale, pairs, "pair string, code string")
-    assert bag(rows.groupBy("pair").agg(codes.greatest_code(rows, "code"))) == bag(rows.groupBy("pair").agg(F.max("code")))
+    groups = rows.groupBy("pair")
+    assert bag(groups.agg(codes.greatest_code(rows, "code"))) == bag(groups.agg(F.max("code")))
 
 
 def test_asof_join_finds_the_latest_earlier_row(session):

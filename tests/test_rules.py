@@ -40,6 +40,7 @@ def test_a_line_is_dropped_by_the_first_rule_it_fails(spark):
     lines = lines_like_sale(spark, *(change for change, _ in cases))
     assert [row.outcome for row in cleaning.label_outcomes(lines).collect()] == [outcome for _, outcome in cases]
     kept = cleaning.keep_valid_lines(lines).select("invoice", "customer_id", "line_amount_gbp")
+    assert cleaning.count_lines(lines) == {"read": 8, "kept": 3, "dropped": 5}
     assert bag(kept) == [(invoice, "12346", 0.38) for invoice in (" C1", "1", "nan")]
 
 

@@ -86,7 +86,7 @@ def test_delimited_files_keep_every_value(spark, tmp_path):
     # Made up for the test: texts that delimited formats tend to mangle.
     texts = [
         None, "", " ", " a ", "007", "NULL", "nan", "\\N", '"', '""', 'a"b', '"a"', "a,b", "\\", '\\"', "#a", "\t",
-        "\n", "\r", "\r\n", "a\n\nb", "a\r", '",\n"', "\x00", "\x00a", "﻿", " ", "é😀", "x" * 20_000,
+        "\n", "\r", "\r\n", "a\n\nb", "a\r", '",\n"', "\x00", "\x00a", "\ufeff", "\u2028", "é😀", "x" * 20_000,
     ]
     numbers = [None, 0.1 + 0.2, 1e-320, -1.7976931348623157e308, 123456789012.34]
     moments = [None, SKIPPED_TIME, datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
