@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from sendworth.enrichment.lookups import Lookups
@@ -25,7 +26,7 @@ from sendworth.sources.invoice_files import read_invoice_folder
 from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.sheets import read_sheets
 from sendworth.sources.tables import MissingColumnsError
-from sendworth.sources.warehouse import Warehouse, publish_views
+from sendworth.sources.warehouse import MissingTableError, Warehouse, publish_views
 from sendworth.streaming.invoices import start_ingest
 from sendworth.streaming.runner import watch_invoice_folder
 
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.command(spark, args)
-    except (FailedTestsError, MissingColumnsError) as error:
+    except (AnalysisException, FailedTestsError, MissingColumnsError, MissingTableError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -30,7 +30,7 @@ def merge_corridors(warehouse: Warehouse, corridors: DataFrame, *usage: DataFram
 
 def history_covers(warehouse: Warehouse, as_of: date) -> bool:
     """Whether the segment history has taken in a day, or a later one."""
-    return warehouse.holds_batch(HISTORY_TABLE, as_of.toordinal())
+    return warehouse.version(HISTORY_TABLE).holds(as_of.toordinal())
 
 
 def merge_segments(warehouse: Warehouse, segments: DataFrame, as_of: date) -> None:

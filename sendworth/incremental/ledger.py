@@ -33,7 +33,7 @@ class Change:
     @classmethod
     def last(cls, warehouse: Warehouse) -> Change | None:
         """The change that was recorded last, if there is any."""
-        number = warehouse.version(CHANGE_TABLE)
+        number = warehouse.version(CHANGE_TABLE).number
         return cls(number, warehouse.read(CHANGE_TABLE, number)) if number else None
 
     def side(self, sign: int) -> DataFrame:

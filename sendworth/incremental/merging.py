@@ -31,7 +31,7 @@ def fold_in(
 
     `combine` reduces pieces and stored rows, which have the same columns, to at most one row per key.
     """
-    if warehouse.holds_batch(table, batch):
+    if warehouse.version(table).holds(batch):
         return
     if warehouse.exists(table):
         pieces = materialize(pieces)

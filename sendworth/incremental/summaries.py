@@ -22,7 +22,7 @@ def open_customer_metrics(warehouse: Warehouse) -> None:
     """Store the activity of all customers in the ledger, unless the warehouse keeps it already."""
     if not warehouse.exists(CUSTOMERS_TABLE):
         activity = customer_activity(warehouse.read(LEDGER_TABLE))
-        warehouse.append(CUSTOMERS_TABLE, activity, batch=warehouse.last_batch(LEDGER_TABLE))
+        warehouse.append(CUSTOMERS_TABLE, activity, batch=warehouse.version(LEDGER_TABLE).batch)
 
 
 def refresh_customer_metrics(warehouse: Warehouse, change: Change) -> None:
@@ -55,7 +55,7 @@ def open_daily_volume(warehouse: Warehouse) -> None:
     """Store the ledger's demand per day and corridor, partitioned by date, unless the warehouse keeps it already."""
     if not warehouse.exists(DAILY_TABLE):
         figures = _daily_figures(warehouse.read(LEDGER_TABLE), rewritten=False)
-        batch = warehouse.last_batch(LEDGER_TABLE)
+        batch = warehouse.version(LEDGER_TABLE).batch
         warehouse.replace_partitions(DAILY_TABLE, figures, "transfer_date", [], batch=batch)
 
 

@@ -38,7 +38,8 @@ def catch_up(warehouse: Warehouse) -> None:
     if change is None:
         return
     steps = {LEDGER_TABLE: apply_change, **REFRESHES}
-    behind = [table for table in steps if warehouse.exists(table) and not warehouse.holds_batch(table, change.number)]
+    kept = [table for table in steps if warehouse.exists(table)]
+    behind = [table for table in kept if not warehouse.version(table).holds(change.number)]
     if behind and not change.rows.isEmpty():
         for table in behind:
             steps[table](warehouse, change)

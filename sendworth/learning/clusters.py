@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -47,6 +48,17 @@ class Clustering:
         by_worth = sorted(worth, key=lambda cluster: (-cluster[1], model.centres[cluster[0] - 1]))
         return replace(model, centres=tuple(model.centres[number - 1] for number, _ in by_worth))
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Clustering:
+        """The model that `as_table` stored, for placing other customers in the same clusters."""
+        rows = sorted(table.collect(), key=lambda row: (row.cluster_id, MEASURES.index(row.measure)))
+        clusters = [list(cluster) for _, cluster in groupby(rows, lambda row: row.cluster_id)]
+        return cls(
+            tuple(row.log_mean for row in clusters[0]),
+            tuple(row.log_deviation for row in clusters[0]),
+            tuple(tuple(row.centre for row in cluster) for cluster in clusters),
+        )
+
     def coordinates(self) -> list[Column]:
         """A customer's point. A measure that is the same for everyone is 0."""
         scales = zip(_logarithms(), self.means, self.deviations)

@@ -102,9 +102,9 @@ def store_marts(warehouse: Warehouse, staged: DataFrame, marts: Sequence[Mart],
         this_run = {"build": last["build"], "run": last["run"] + 1}
     else:
         this_run = {"build": uuid.uuid4().hex, "run": 1}
-    journal.add({**this_run, "source": source}, last)
+    journal.add({**this_run, "source": source}, after=last["number"] if last else 0)
 
-    unfinished = [mart for mart in marts if warehouse.note(mart.table).get("build") != this_run["build"]]
+    unfinished = [mart for mart in marts if warehouse.version(mart.table).note.get("build") != this_run["build"]]
     with scratch_scope(warehouse.spark):
         stored = compute_marts(staged, unfinished, partial(warehouse.replace, note=this_run))
     log.info("run %d of the build stored: %s", this_run["run"], ", ".join(stored) or "nothing")
@@ -117,7 +117,7 @@ def mart_inventory(warehouse: Warehouse) -> DataFrame:
             F.lit(name).alias("mart"),
             F.count("*").alias("n_rows"),
             total_pounds(mart.volume_column).alias("total_volume_gbp"),
-            F.lit(warehouse.note(name).get("run")).cast("bigint").alias("stored_by_run"),
+            F.lit(warehouse.version(name).note.get("run")).cast("bigint").alias("stored_by_run"),
         )
         for name, mart in MARTS.items()
         if warehouse.exists(name)

@@ -32,15 +32,15 @@ def refresh_dashboard(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
             lambda: warehouse.replace(SEGMENTS_TABLE, segment_summary(customers)),
             lambda: warehouse.replace(SENDERS_TABLE, high_value_senders(customers)),
         )
-        versions = {table: warehouse.version(table) for table in (SEGMENTS_TABLE, SENDERS_TABLE)}
+        versions = {table: warehouse.version(table).number for table in (SEGMENTS_TABLE, SENDERS_TABLE)}
         headline = _headline(marts[VOLUME_CONCENTRATION.table], customers, segments)
         return warehouse.replace(HEADLINE_TABLE, headline, note=versions)
 
 
 def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The three tables of the last complete refresh, even while another is under way or after one has stopped."""
-    version = warehouse.version(HEADLINE_TABLE)
-    versions = {HEADLINE_TABLE: version, **warehouse.note(HEADLINE_TABLE, version)}
+    headline = warehouse.version(HEADLINE_TABLE)
+    versions = {HEADLINE_TABLE: headline.number, **headline.note}
     return {table: warehouse.read(table, number) for table, number in versions.items()}
 
 

@@ -46,12 +46,12 @@ def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def deliver(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]) -> str:
     """Write the tables as the next delivery in `output_dir` and return its folder."""
     journal = _journal(spark, output_dir)
-    previous = journal.latest()
-    names = (f"delivery-{number:08d}" for number in itertools.count(previous["number"] + 1 if previous else 1))
+    delivered = (journal.latest() or {"number": 0})["number"]
+    names = (f"delivery-{number:08d}" for number in itertools.count(delivered + 1))
     name = next(name for name in names if not exists(spark, f"{output_dir}/{name}"))
     writes = (partial(write_delimited, rows, f"{output_dir}/{name}/{table}.csv") for table, rows in tables.items())
     concurrently(spark, *writes)
-    journal.add({"folder": name, "tables": list(tables)}, previous)
+    journal.add({"folder": name, "tables": list(tables)}, after=delivered)
     return f"{output_dir}/{name}"
 
 
@@ -62,4 +62,4 @@ def latest_delivery(spark: SparkSession, output_dir: str) -> str:
 
 
 def _journal(spark: SparkSession, output_dir: str) -> Journal:
-    return Journal(spark, f"{output_dir}/_journal")
+    return Journal(spark, f"{output_dir}/_deliveries")

@@ -102,11 +102,9 @@ class Journal:
         """The record with a given number."""
         return json.loads(read_text(self._spark, self._path(number)))
 
-    def add(self, record: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
-        """Add the record that follows `after`. Fails if another writer has moved the journal on since."""
-        record = {**record, "number": after["number"] + 1 if after else 1}
-        publish_text(self._spark, self._path(record["number"]), json.dumps(record))
-        return record
+    def add(self, record: dict[str, Any], after: int) -> None:
+        """Add the record that follows number `after`. Fails if another writer has moved the journal on since."""
+        publish_text(self._spark, self._path(after + 1), json.dumps({**record, "number": after + 1}))
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"

@@ -1,0 +1,126 @@
+"""The folder of one stored table: Parquet subfolders, and a journal that says which of them are in force."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sendworth.operators.joins import is_small
+from sendworth.sources.files import Journal, list_names
+
+_PREFIX = "data-"
+
+
+@dataclass(frozen=True)
+class Part:
+    """What one write added: a subfolder of `rows`, and perhaps one of the keys that it `removes` from earlier parts.
+
+    `lost` lists the partitions that later parts have replaced. `folds` counts how often the rows were rewritten.
+    """
+
+    rows: str
+    removes: str | None = None
+    lost: Sequence[str | None] = ()
+    folds: int = 0
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table as one journal record describes it, with its oldest part first. Number 0 is no table yet."""
+
+    number: int = 0
+    parts: Sequence[Part] = ()
+    schema: StructType = field(default_factory=StructType)
+    key: Sequence[str] = ()
+    partition_by: str | None = None
+    batch: int | None = None
+    note: dict[str, Any] = field(default_factory=dict)
+
+    def holds(self, batch: int | None) -> bool:
+        """Whether the table has taken in a batch, or a later one."""
+        return batch is not None and self.batch is not None and self.batch >= batch
+
+
+class TableFolder:
+    """Reads the versions of a table and writes the parts of new ones. Nothing counts until it is published."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._journal = Journal(spark, f"{path}/_journal")
+        self.path = path
+
+    def version(self, number: int | None = None) -> Version:
+        """The version with a given number, by default the latest."""
+        record = self._journal.get(number) if number else self._journal.latest()
+        if record is None:
+            return Version()
+        parts, schema = [Part(**part) for part in record["parts"]], StructType.fromJson(record["schema"])
+        return Version(**{**record, "parts": parts, "schema": schema})
+
+    def publish(self, changed: Version) -> None:
+        """Put a changed copy of the latest version in force. Fails if another writer has published one since."""
+        self._journal.add({**asdict(changed), "schema": changed.schema.jsonValue()}, after=changed.number)
+
+    def with_part(self, version: Version, rows: DataFrame, removes: DataFrame | None = None) -> Version:
+        """Write rows, and the keys they replace, and return the version with them as its newest part."""
+        schema, name = version.schema if version.parts else rows.schema.toNullable(), f"{_PREFIX}{uuid.uuid4().hex}"
+        rows.to(schema).write.parquet(f"{self.path}/{name}", partitionBy=version.partition_by)
+        part = Part(name)
+        if removes is not None and version.parts:
+            part = Part(name, removes=f"{name}-removes")
+            removes.write.parquet(f"{self.path}/{part.removes}")
+        return replace(version, schema=schema, parts=[*version.parts, part])
+
+    def folded(self, version: Version, count: int) -> Version:
+        """The version with its newest `count` parts rewritten as one."""
+        older, newest = replace(version, parts=version.parts[:-count]), replace(version, parts=version.parts[-count:])
+        removed = self._removed_keys(newest)
+        removes = None if removed is None else removed.drop("_part").distinct()
+        part = self.with_part(older, self.rows(newest), removes).parts[-1]
+        return replace(version, parts=[*older.parts, replace(part, folds=newest.parts[0].folds + 1)])
+
+    def rows(self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of all parts less those whose key a later part removes. `narrow` applies before that join."""
+        rows = narrow(_numbered({n: self._part_rows(version, part) for n, part in enumerate(version.parts)}))
+        removed = self._removed_keys(version)
+        if removed is not None:
+            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in version.key]
+            later = F.col("old._part") < F.col("gone._part")
+            # Many removed keys make this a plain shuffle join, whose hot keys adaptive execution splits.
+            gone = F.broadcast(removed) if is_small(removed) else narrow(removed)
+            rows = rows.alias("old").join(gone.alias("gone"), [*same_key, later], "left_anti")
+        return rows.drop("_part")
+
+    def unused(self, version: Version) -> list[str]:
+        """The subfolders of rows or keys that are no part of a version."""
+        in_force = {name for part in version.parts for name in (part.rows, part.removes)}
+        names = list_names(self._spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith(_PREFIX) and name not in in_force]
+
+    def _part_rows(self, version: Version, part: Part) -> DataFrame:
+        rows = self._scan(part.rows, version.schema)
+        if not part.lost:
+            return rows
+        day = F.col(version.partition_by)
+        kept = ~day.isin([date.fromisoformat(text) for text in part.lost if text])
+        return rows.where(day.isNotNull() & kept if None in part.lost else day.isNull() | kept)
+
+    def _removed_keys(self, version: Version) -> DataFrame | None:
+        schema = StructType([version.schema[name] for name in version.key])
+        keys = {n: self._scan(part.removes, schema) for n, part in enumerate(version.parts) if part.removes}
+        return _numbered(keys) if keys else None
+
+    def _scan(self, name: str, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)
+
+
+def _numbered(parts: dict[int, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.withColumn("_part", F.lit(number)) for number, rows in parts.items()))

@@ -65,7 +65,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, required: Iterabl
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few rows held by the job as a DataFrame. They travel as Arrow, so the planner sees their size."""
+    """A few rows held by the job as one partition. They travel as Arrow, so the planner sees their size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(table, struct).coalesce(1)

@@ -4,34 +4,33 @@ Spark's overwrite mode deletes a table before it writes the new one, so a stoppe
 nothing. Here every write goes to a fresh folder, and the last step adds a record to the table's journal
 that lists the folders now in force. A stopped write is thus never seen, a table can be computed from its
 own earlier contents, and nothing that an earlier run wrote is ever deleted.
-
-A record lists the table's `parts`, oldest first. Each names its folder of `rows` and, where they apply, a
-folder of keys that it `removes` from earlier parts and the partitions that it has `lost` to later ones.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sendworth.operators.joins import is_small, lookup
-from sendworth.sources.files import Journal, full_path, list_names
+from sendworth.sources.files import full_path, list_names
 from sendworth.sources.scratch import new_folder
+from sendworth.sources.table_folder import TableFolder, Version
 
 PARTS_PER_FOLD = 10
 
-Record = dict[str, Any]
+
+class MissingTableError(LookupError):
+    """No write to a table has ever been completed."""
 
 
 class Warehouse:
-    """The stored tables under `root`. Each table has one writer at a time; a second one fails cleanly.
+    """The stored tables under `root`. Each table has one writer at a time.
 
     Changes take the rising number of a batch as `batch`. A table skips a change from a batch that it already
     holds, which makes a replay after a stop harmless.
@@ -44,77 +43,38 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [name for name in list_names(self.spark, self.root) if "parts" in self._latest(name)]
+        return [name for name in list_names(self.spark, self.root) if self.exists(name)]
 
     def exists(self, table: str) -> bool:
         """Whether a write to the table has ever been completed."""
-        return self.version(table) > 0
-
-    def version(self, table: str) -> int:
-        """The number of completed writes to the table."""
-        return self._latest(table).get("number", 0)
+        return self.version(table).number > 0
 
-    def note(self, table: str, version: int | None = None) -> dict[str, Any]:
-        """What the job that replaced the table noted about it."""
-        return (self._journal(table).get(version) if version else self._latest(table)).get("note", {})
-
-    def last_batch(self, table: str) -> int | None:
-        """The number of the last batch that the table took in."""
-        return self._latest(table).get("batch")
-
-    def holds_batch(self, table: str, batch: int) -> bool:
-        """Whether the table has already taken in a batch, or a later one."""
-        return _holds(self._latest(table), batch)
+    def version(self, table: str, number: int | None = None) -> Version:
+        """What is on record about the table, such as its last batch: now, or at an earlier version."""
+        return self._folder(table).version(number)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version. Later writes do not affect the result."""
-        return self._rows(table, self._journal(table).get(version) if version else self._required(table))
+        return self._folder(table).rows(self._required(table, version))
 
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys`, a stored result of distinct values for some of the columns.
 
         The range of the first column is pushed into the scan, so an id that rises over time skips the files
-        of older batches. The other rows are left out before replaced ones are, and so before any shuffle.
+        of older batches.
         """
-        first, kind = F.col(keys.columns[0]), keys.schema[0].dataType
-        bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-        in_range = first.between(*(F.lit(bound).cast(kind) for bound in bounds)) | first.isNull()
-
-        def matching(rows: DataFrame) -> DataFrame:
-            if not set(keys.columns) <= set(rows.columns):
-                return rows
-            return lookup(rows.where(in_range), keys, keys.columns, "left_semi", null_safe=True)
-
-        return self._rows(table, self._required(table), matching)
+        return self._folder(table).rows(self._required(table), partial(_matching, keys))
 
     def replace(self, table: str, rows: DataFrame, *, note: dict[str, Any] | None = None) -> DataFrame:
-        """Create or replace a table, and return it as stored."""
-        previous = self._latest(table)
-        record = {**_new_record(rows), "parts": [self._write_part(table, rows)], "note": note or {}}
-        return self._rows(table, self._journal(table).add(record, previous))
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, by: str, days: Iterable[date | None], *, batch: int | None = None
-    ) -> None:
-        """Replace some days of a table that is partitioned `by` a date, creating it if need be.
-
-        A listed day for which `rows` has nothing is left empty. The files of all other days stay as they are.
-        """
-        previous = self._latest(table)
-        if _holds(previous, batch):
-            return
-        record = previous or {**_new_record(rows), "partition_by": by}
-        if record.get("partition_by") != by:
-            raise ValueError(f"{table} is not partitioned by {by}")
-        lost = [day.isoformat() if day else None for day in days]
-        parts = [{**part, "lost": list(dict.fromkeys([*part.get("lost", []), *lost]))} for part in record["parts"]]
-        self._extend(table, {**record, "parts": parts}, previous, rows, batch)
+        """Create or replace a table, with a note that is published along with it, and return it as stored."""
+        folder = self._folder(table)
+        version = folder.with_part(Version(folder.version().number, note=note or {}), rows)
+        folder.publish(version)
+        return folder.rows(version)
 
     def append(self, table: str, rows: DataFrame, *, batch: int | None = None) -> None:
         """Add rows to a table, creating it if need be."""
-        previous = self._latest(table)
-        if not _holds(previous, batch):
-            self._extend(table, previous or _new_record(rows), previous, rows, batch)
+        self._extend(table, self.version(table), rows, batch)
 
     def upsert(
         self,
@@ -129,132 +89,81 @@ class Warehouse:
 
         Only these rows and keys are written, so the cost follows the change and not the size of the table.
         """
-        previous = self._latest(table)
-        if _holds(previous, batch):
-            return
-        record = {"key": replacing.columns, **(previous or {**_new_record(rows), "partition_by": partition_by})}
-        if record["key"] != replacing.columns:
-            raise ValueError(f"{table} is keyed by {record['key']}, not by {replacing.columns}")
-        self._extend(table, record, previous, rows, batch, replacing if previous else None)
+        version = self._partitioned(table, partition_by)
+        if version.key and version.key != replacing.columns:
+            raise ValueError(f"{table} is keyed by {version.key}, not by {replacing.columns}")
+        self._extend(table, replace(version, key=replacing.columns), rows, batch, replacing)
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, by: str, days: Iterable[date | None], *, batch: int | None = None
+    ) -> None:
+        """Replace some days of a table that is partitioned `by` a date, creating it if need be.
+
+        A listed day for which `rows` has nothing is left empty. The files of all other days stay as they are.
+        """
+        version, lost = self._partitioned(table, by), [day.isoformat() if day else None for day in days]
+        parts = [replace(part, lost=list(dict.fromkeys([*part.lost, *lost]))) for part in version.parts]
+        self._extend(table, replace(version, parts=parts), rows, batch)
 
     def compact(self, table: str) -> str:
         """Make sure that a table lies in one plain Parquet folder, which any tool can read, and return its path."""
-        record = self._required(table)
-        if len(record["parts"]) > 1:
-            record = self._journal(table).add(self._fold(table, record, len(record["parts"])), record)
-        return self._path(table, record["parts"][0]["rows"])
+        folder, version = self._folder(table), self._required(table)
+        if len(version.parts) > 1:
+            version = folder.folded(version, len(version.parts))
+            folder.publish(version)
+        return f"{folder.path}/{version.parts[0].rows}"
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier versions and stopped writes. They may be deleted once no job uses the table."""
-        in_force = {part.get(kind) for part in self._required(table)["parts"] for kind in ("rows", "removes")}
-        names = list_names(self.spark, f"{self.root}/{table}")
-        return [self._path(table, name) for name in names if name.startswith("data-") and name not in in_force]
+        return self._folder(table).unused(self._required(table))
 
     def _extend(
-        self,
-        table: str,
-        record: Record,
-        previous: Record,
-        rows: DataFrame,
-        batch: int | None,
-        removes: DataFrame | None = None,
+        self, table: str, version: Version, rows: DataFrame, batch: int | None, removes: DataFrame | None = None
     ) -> None:
-        part = self._write_part(table, rows.to(_schema(record)), record.get("partition_by"), removes)
-        record = {**record, "parts": [*record["parts"], part], "batch": record["batch"] if batch is None else batch}
+        if version.holds(batch):
+            return
+        folder = self._folder(table)
+        version = folder.with_part(version if batch is None else replace(version, batch=batch), rows, removes)
         # Parts of equal age are gathered, so that reading stays a short plan and a row is rewritten only rarely.
-        while len(parts := record["parts"]) > PARTS_PER_FOLD and parts[-PARTS_PER_FOLD]["folds"] == parts[-1]["folds"]:
-            record = self._fold(table, record, PARTS_PER_FOLD)
-        self._journal(table).add(record, previous)
-
-    def _fold(self, table: str, record: Record, count: int) -> Record:
-        """The record with its newest `count` parts rewritten as one."""
-        older, newest = record["parts"][:-count], {**record, "parts": record["parts"][-count:]}
-        removed = self._removed_keys(table, newest) if older else None
-        removes = None if removed is None else removed.drop("_part").distinct()
-        part = self._write_part(table, self._rows(table, newest), record.get("partition_by"), removes)
-        return {**record, "parts": [*older, {**part, "folds": newest["parts"][0]["folds"] + 1}]}
-
-    def _rows(
-        self, table: str, record: Record, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        parts = (
-            self._part_rows(table, record, part).withColumn("_part", F.lit(number))
-            for number, part in enumerate(record["parts"])
-        )
-        rows, removed = narrow(reduce(DataFrame.union, parts)), self._removed_keys(table, record)
-        if removed is not None:
-            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in record["key"]]
-            later = F.col("old._part") < F.col("gone._part")
-            # Many removed keys make this a plain shuffle join, whose hot keys adaptive execution splits.
-            gone = F.broadcast(removed) if is_small(removed) else narrow(removed)
-            rows = rows.alias("old").join(gone.alias("gone"), [*same_key, later], "left_anti")
-        return rows.drop("_part")
-
-    def _part_rows(self, table: str, record: Record, part: Record) -> DataFrame:
-        rows = self._scan(table, part["rows"], _schema(record))
-        if lost := part.get("lost"):
-            day = F.col(record["partition_by"])
-            kept = ~day.isin([date.fromisoformat(text) for text in lost if text])
-            return rows.where(day.isNotNull() & kept if None in lost else day.isNull() | kept)
-        return rows
-
-    def _removed_keys(self, table: str, record: Record) -> DataFrame | None:
-        schema = StructType([_schema(record)[name] for name in record.get("key", ())])
-        keys = [
-            self._scan(table, part["removes"], schema).withColumn("_part", F.lit(number))
-            for number, part in enumerate(record["parts"])
-            if "removes" in part
-        ]
-        return reduce(DataFrame.union, keys) if keys else None
-
-    def _scan(self, table: str, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table, folder)).select(*schema.names)
-
-    def _write_part(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, removes: DataFrame | None = None
-    ) -> Record:
-        part = {"rows": f"data-{uuid.uuid4().hex}", "folds": 0}
-        rows.write.parquet(self._path(table, part["rows"]), partitionBy=partition_by)
-        if removes is not None:
-            part["removes"] = f"{part['rows']}-removes"
-            removes.write.parquet(self._path(table, part["removes"]))
-        return part
-
-    def _latest(self, table: str) -> Record:
-        return self._journal(table).latest() or {}
+        while len(version.parts) > PARTS_PER_FOLD and version.parts[-PARTS_PER_FOLD].folds == version.parts[-1].folds:
+            version = folder.folded(version, PARTS_PER_FOLD)
+        folder.publish(version)
 
-    def _required(self, table: str) -> Record:
-        if record := self._latest(table):
-            return record
-        raise LookupError(f"there is no table {table} in {self.root}")
+    def _partitioned(self, table: str, by: str | None) -> Version:
+        version = self.version(table)
+        if version.parts and version.partition_by != by:
+            raise ValueError(f"{table} is partitioned by {version.partition_by}, not by {by}")
+        return replace(version, partition_by=by)
 
-    def _journal(self, table: str) -> Journal:
-        return Journal(self.spark, self._path(table, "_journal"))
+    def _required(self, table: str, number: int | None = None) -> Version:
+        version = self.version(table, number)
+        if not version.parts:
+            raise MissingTableError(f"there is no table {table} in {self.root}")
+        return version
 
-    def _path(self, table: str, name: str) -> str:
-        return f"{self.root}/{table}/{name}"
+    def _folder(self, table: str) -> TableFolder:
+        return TableFolder(self.spark, f"{self.root}/{table}")
 
 
 def publish_views(warehouse: Warehouse, database: str, tables: Sequence[str]) -> None:
     """Point a view in the session's catalog at the current version of each table, for SQL and dashboard tools."""
     spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for table in tables:
         view, folder = f"{_quoted(database)}.{_quoted(table)}", _quoted(full_path(spark, warehouse.compact(table)))
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
-def _new_record(rows: DataFrame) -> Record:
-    return {"schema": rows.schema.toNullable().jsonValue(), "parts": [], "batch": None}
-
-
-def _schema(record: Record) -> StructType:
-    return StructType.fromJson(record["schema"])
+def _matching(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    if not set(keys.columns) <= set(rows.columns):
+        return rows
+    if not is_small(rows):
+        first, kind = F.col(keys.columns[0]), keys.schema[0].dataType
+        # The bounds travel as text, because a time would pick up a zone on its way through Python.
+        bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
+        rows = rows.where(first.between(*(F.lit(bound).cast(kind) for bound in bounds)) | first.isNull())
+    return lookup(rows, keys, keys.columns, "left_semi", null_safe=True)
 
 
-def _holds(record: Record, batch: int | None) -> bool:
-    return batch is not None and record.get("batch") is not None and record["batch"] >= batch
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny stages, on which the optimising compiler's work is wasted.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # A join without a key, which would pair all rows, fails the test that plans it.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendworth.sources.files import Journal
+from sendworth.sources.table_folder import TableFolder
 from sendworth.sources.tables import SCHEMAS
 from sendworth.sources.warehouse import Warehouse
 from tests.odd_tables import as_arrow
@@ -33,11 +33,11 @@ class StoppingWarehouse(Warehouse):
         super().__init__(spark, root)
         self.stop_at = stop_at
 
-    def _journal(self, table: str) -> Journal:
-        journal = super()._journal(table)
+    def _folder(self, table: str) -> TableFolder:
+        folder = super()._folder(table)
         if table == self.stop_at:
-            journal.add = _stop
-        return journal
+            folder.publish = _stop
+        return folder
 
 
 def _stop(*_) -> None:

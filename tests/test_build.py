@@ -47,7 +47,7 @@ def test_a_stopped_build_is_finished_without_redoing_marts(spark, warehouse, odd
     runs = finish_build(spark, odd_dir, warehouse.root).select("mart", "stored_by_run")
     assert bag(runs) == bag([(name, 2 if name == broken else 1) for name in marts.MARTS])
     for name, sql in duckdb_sql.MARTS.items():
-        assert warehouse.version(name) == 1
+        assert warehouse.version(name).number == 1
         assert_same(warehouse.read(name), run_sql(odd_dir, sql))
 
 

@@ -77,3 +77,9 @@ def test_a_job_takes_only_its_own_options(sendworth, warehouse, odd_dir):
     assert min(bag(warehouse.read("currency_forecast").select("forecast_date"))) == (date(2024, 6, 1),)
     with pytest.raises(SystemExit, match="does not take: cutoff"):
         sendworth("run", "currency_demand", "--data", odd_dir, "--cutoff", "2024-06-01")
+
+
+def test_a_missing_table_or_input_is_reported_without_a_traceback(sendworth, tmp_path, caplog):
+    assert sendworth("preview", "nothing") == 1
+    assert sendworth("build", "--data", tmp_path) == 1
+    assert "there is no table nothing" in caplog.text and "transfers.parquet" in caplog.text

@@ -30,9 +30,9 @@ def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(spark, warehouse, od
             upkeep.merge_feed(StoppingWarehouse(spark, warehouse.root, table), batch)
     upkeep.merge_feed(warehouse, last)
 
-    versions = [warehouse.version(table) for table in KEPT_TABLES]
+    versions = [warehouse.version(table).number for table in KEPT_TABLES]
     assert_same(queries.upsert_transfers(spark, odd_dir, warehouse.root), run_sql(odd_dir, duckdb_sql.UPSERT_TRANSFERS))
-    assert [warehouse.version(table) for table in KEPT_TABLES] == versions
+    assert [warehouse.version(table).number for table in KEPT_TABLES] == versions
     metrics = summaries.current_customer_metrics(warehouse)
     assert_same(metrics, run_sql(odd_dir, duckdb_sql.INCREMENTAL_CUSTOMER_METRICS))
     days = run_sql(odd_dir, duckdb_sql.REFRESH_DAILY_CORRIDOR_VOLUME).drop_columns("rewritten")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sendworth.learning import lapse, outlook, queries, spend
-from sendworth.learning.clusters import MEASURES
+from sendworth.learning.clusters import MEASURES, Clustering
 from sendworth.models.staging import read_staged
 from sendworth.sources.tables import table_path
 from tests.compare import assert_same, run_sql
@@ -105,9 +105,9 @@ def test_predictions_depend_neither_on_later_rows_nor_on_partitioning(
     assert_same(*pool.map(job, (spark, spark_at_scale), (sample_dir, str(tmp_path))))
 
 
-def test_clusters_are_tight_repeatable_and_numbered_by_value(spark, spark_at_scale, data_dir):
-    result = queries.rfm_clusters(spark, data_dir).toArrow()
-    customers = result.to_pandas()
+def test_clusters_are_tight_repeatable_and_numbered_by_value(spark, spark_at_scale, warehouse, data_dir):
+    result = queries.rfm_clusters(spark, data_dir, warehouse.root)
+    customers = result.toPandas()
     points = np.log1p(customers[list(MEASURES)].clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     distances = ((points.to_numpy()[:, None] - points.groupby(customers.cluster_id).mean().to_numpy()) ** 2).sum(axis=2)
@@ -117,6 +117,8 @@ def test_clusters_are_tight_repeatable_and_numbered_by_value(spark, spark_at_sca
     assert (own <= distances.min(axis=1)).mean() > 0.99
     assert own.sum() < 0.3 * (points**2).to_numpy().sum()
     assert_same(queries.rfm_clusters(spark_at_scale, data_dir), result)
+    stored = Clustering.from_table(warehouse.read("rfm_cluster_model"))
+    assert_same(result.withColumn("cluster_id", stored.cluster_id()), result)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])

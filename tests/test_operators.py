@@ -61,6 +61,12 @@ def test_positions_equal_row_numbers(tied, by):
     assert_same(with_position(tied, order, by), expected)
 
 
+def test_one_huge_tie_is_sorted_by_all_tasks(spark_at_scale):
+    rows = spark_at_scale.range(30_000).select(F.lit(1).alias("value"), F.concat(F.lit("sender-"), "id").alias("id"))
+    files = with_position(rows, [F.col("value"), F.col("id")]).inputFiles()
+    assert max(spark_at_scale.read.parquet(file).count() for file in files) < 15_000
+
+
 def test_tied_values_share_their_percent_rank(tied):
     order = Window.partitionBy("market").orderBy(F.desc("value"))
     expected = tied.dropna(subset="value").select("market", "value", F.percent_rank().over(order)).distinct()

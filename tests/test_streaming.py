@@ -81,7 +81,7 @@ def finished(spark, pool, tmp_path_factory):
 def test_stream_ends_with_the_batch_result(finished, odd_dir, job):
     result, warehouse = finished[job].result()
     assert_same(result, run_sql(odd_dir, sql_of(job)))
-    assert {warehouse.version(table) for table in STREAMS[job].tables} == {4}
+    assert {warehouse.version(table).number for table in STREAMS[job].tables} == {4}
 
 
 def test_unusable_deliveries_are_set_aside_once(finished, odd_dir):

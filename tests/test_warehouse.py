@@ -30,8 +30,8 @@ def test_a_table_can_be_replaced_from_itself_and_keeps_its_past(spark, warehouse
     warehouse.replace("numbers", first.select(F.col("id") + 10).toDF("id"))
     assert bag(warehouse.read("numbers")) == [(10,), (11,), (12,)]
     assert bag(first) == bag(warehouse.read("numbers", version=1)) == [(0,), (1,), (2,)]
-    assert (warehouse.note("numbers", 1), warehouse.tables()) == ({"by": "first"}, ["numbers"])
-    with pytest.raises(LookupError, match="letters"):
+    assert (warehouse.version("numbers", 1).note, warehouse.tables()) == ({"by": "first"}, ["numbers"])
+    with pytest.raises(storage.MissingTableError, match="letters"):
         warehouse.read("letters")
 
 
@@ -47,10 +47,10 @@ def test_readers_never_see_a_failed_or_stopped_write(spark, warehouse):
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
-    seen_by_both = journal.add({}, None)
-    journal.add({"writer": 1}, seen_by_both)
+    journal.add({}, after=0)
+    journal.add({"writer": 1}, after=1)
     with pytest.raises(FileExistsError):
-        journal.add({"writer": 2}, seen_by_both)
+        journal.add({"writer": 2}, after=1)
     assert journal.latest() == {"writer": 1, "number": 2}
 
 
@@ -68,7 +68,7 @@ def test_upserts_and_replays_behave_like_a_list(spark, warehouse, early_folds):
     matching = warehouse.read_matching("rows", literal_rows(spark, zip(wanted), "key int"))
     assert bag(matching) == bag([row for row in expected if row[0] in wanted])
     assert bag(spark.read.parquet(warehouse.compact("rows"))) == bag(warehouse.read("rows")) == bag(expected)
-    assert warehouse.last_batch("rows") == 7
+    assert warehouse.version("rows").batch == 7
 
 
 def test_replacing_partitions_leaves_the_files_of_other_days(spark, warehouse, early_folds):
