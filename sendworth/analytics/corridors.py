@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import ceiling_quotient, pennies, percent, pounds
+from sendworth.functions.money import ceiling_quotient, pennies, percent, pounds, wide
 from sendworth.functions.times import days_between, month_number, month_start
 from sendworth.models.customers import customer_volumes
 from sendworth.models.staging import dated
@@ -38,7 +38,7 @@ def sender_dependence(staged: DataFrame) -> DataFrame:
             F.sum("n").alias("n_senders"),
             pounds(F.max(total)).alias("total_volume_gbp"),
             F.max(percent("value", total)).alias("top_sender_share_pct"),
-            F.sum(F.col("n") * F.pow(F.col("value") / total, 2)).alias("hhi"),
+            (F.sum(wide("sum") * F.col("value")).cast("double") / F.max(total) / F.max(total)).alias("hhi"),
             F.max(F.when(reaches_half, needed)).alias("senders_for_half"),
         )
     )

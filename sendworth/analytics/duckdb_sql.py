@@ -11,6 +11,7 @@ from sendworth.models.duckdb_sql import (
     SEGMENT,
     VOLUME,
     concentration,
+    hundredths,
     metrics,
     percent,
     scored,
@@ -156,7 +157,7 @@ with placed as (
     from ({CUSTOMER_VOLUMES}) where volume > 0 window places as (order by volume, customer_id)
 ), steps as (
     select unnest(generate_series(1, 100)) as customer_pct, count(*) as n, sum(volume) as total,
-        2 * sum(volume * place) / (n * total) - (n + 1) / n as gini
+        {hundredths("2 * sum(volume * place) - (n + 1) * total")} / n / {hundredths("total")} as gini
     from placed having count(*) > 0
 )
 select customer_pct, customer_pct * n // 100 as n_customers, coalesce(so_far, 0)::double as cumulative_volume_gbp,
@@ -213,7 +214,8 @@ with senders as (
 )
 select corridor, count(*) as n_senders, total::double as total_volume_gbp,
     arg_min(customer_id, place) as top_customer_id,
-    {percent("max(volume)", "total")} as top_sender_share_pct, sum((volume::double / total::double) ** 2) as hhi,
+    {percent("max(volume)", "total")} as top_sender_share_pct,
+    {hundredths("sum(volume * volume) * 100")} / {hundredths("total")} / {hundredths("total")} as hhi,
     min(place) filter (2 * so_far >= total) as senders_for_half
 from senders group by corridor, total
 """
@@ -242,7 +244,7 @@ with fortnights as (
 select corridor, transfer_date, count(*) filter (in_week) as transfers_7d,
     count(distinct customer_id) filter (in_week) as senders_7d, sum(if(in_week, amount, 0))::double as volume_7d_gbp,
     sum(if(in_week, 0, amount))::double as previous_7d_gbp,
-    if(previous_7d_gbp > 0, volume_7d_gbp / previous_7d_gbp, null) as velocity
+    if(previous_7d_gbp > 0, {hundredths("volume_7d_gbp")} / {hundredths("previous_7d_gbp")}, null) as velocity
 from fortnights group by corridor, transfer_date
 """
 
@@ -254,8 +256,9 @@ with paid as (
     select dest_currency, unnest((select list(transfer_date) from ({_span("paid")}))) as transfer_date
     from (select distinct dest_currency from paid)
 )
-select dest_currency, count(*) as n_days, avg(payout) as mean_payout, quantile_cont(payout, 0.95) as p95_payout,
-    max(payout) as peak_payout, first(transfer_date order by payout desc, transfer_date) as peak_date
+select dest_currency, count(*) as n_days, sum(payout::decimal(38, 2))::double / count(*) as mean_payout,
+    quantile_cont(payout, 0.95) as p95_payout, max(payout) as peak_payout,
+    first(transfer_date order by payout desc, transfer_date) as peak_date
 from (select * replace (coalesce(payout, 0) as payout) from days left join paid using (dest_currency, transfer_date))
 group by dest_currency
 """

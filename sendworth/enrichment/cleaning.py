@@ -49,8 +49,7 @@ def keep_valid_lines(lines: DataFrame) -> DataFrame:
 
     Repeated lines all stay. Each gets its `line_amount_gbp`, and `invoice_ts` in place of the time's text.
     """
-    sends = lines.where(has_customer() & ~is_cancellation() & has_positive_amount())
-    return _with_readable_heading(sends).withColumn("line_amount_gbp", line_amount())
+    return _with_readable_heading(lines.where(_is_send())).withColumn("line_amount_gbp", line_amount())
 
 
 def invoice_subtotals(lines: DataFrame) -> DataFrame:
@@ -89,8 +88,7 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
 
 def count_lines(lines: DataFrame) -> dict[str, int]:
     """The numbers of lines read, kept and dropped. Each distinct time is parsed once."""
-    is_send = has_customer() & ~is_cancellation() & has_positive_amount()
-    times = lines.groupBy(F.when(is_send, F.col("invoice_date")).alias("text")).count()
+    times = lines.groupBy(F.when(_is_send(), F.col("invoice_date")).alias("text")).count()
     kept = F.when(read_invoice_time("text").isNotNull(), F.col("count"))
     n_read, n_kept = (total or 0 for total in times.agg(F.sum("count"), F.sum(kept)).first())
     return {"read": n_read, "kept": n_kept, "dropped": n_read - n_kept}
@@ -106,7 +104,13 @@ def count_outcomes(dropped: DataFrame, n_read: int) -> DataFrame:
     )
 
 
+def _is_send() -> Column:
+    """The rules that need no parsing."""
+    return has_customer() & ~is_cancellation() & has_positive_amount()
+
+
 def _with_readable_heading(rows: DataFrame) -> DataFrame:
+    """Put invoice, customer and time into their clean form, and drop the rows whose time cannot be read."""
     # Behind a generator the time is parsed once. As a plain column it would be parsed again for the filter,
     # which would also be pushed below any aggregation.
     invoice_ts = F.explode(F.array(read_invoice_time("invoice_date")))

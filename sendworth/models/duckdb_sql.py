@@ -14,9 +14,14 @@ if(greatest(f_score, m_score) > 3,
 CUSTOMER_VOLUMES = f"select customer_id, {VOLUME} as volume from transfers group by customer_id"
 
 
+def hundredths(number: str) -> str:
+    """A count or an amount in hundredths, which a double holds exactly."""
+    return f"(({number}) * 100)::hugeint::double"
+
+
 def percent(part: str, whole: str) -> str:
-    """An unrounded percentage, null for a whole of zero."""
-    return f"(100 * ({part})::double / nullif({whole}, 0)::double)"
+    """An unrounded percentage of counts or amounts, null for a whole of zero."""
+    return f"(100 * {hundredths(part)} / nullif({hundredths(whole)}, 0))"
 
 
 def nearest(dividend: str, divisor: str) -> str:
@@ -107,9 +112,9 @@ select isodow(transfer_ts) as iso_dow, strftime(transfer_ts, '%u-%A') as day_nam
 from transfers group by all
 """
 
-TOP_CORRIDORS = """
+TOP_CORRIDORS = f"""
 select row_number() over (order by count(*) desc, corridor) as count_rank, corridor, count(*) as n_transfers,
-    median(send_amount_gbp) as median_send_gbp
+    median({hundredths(AMOUNT)}) / 100 as median_send_gbp
 from transfers group by corridor qualify count_rank <= 8
 """
 

@@ -27,7 +27,7 @@ _AFTER_ALL_VALUES = 2**63 - 1
 class Tiling:
     """`buckets` equal buckets by a whole-number `measure`. Nulls come last in either direction.
 
-    Two settings only save work. `few_values` says that the measure, like a date or a count, has few distinct
+    Two settings save work. `few_values` says that the measure, like a date or a count, has few distinct
     values. With `first_only`, all buckets after the first are numbered 2.
     """
 
@@ -122,6 +122,7 @@ def _bucket_openers(keyed: DataFrame, tilings: Sequence[Tiling], by: Sequence[st
     last_bucket = F.get(F.lit([tiling.last_bucket for tiling in tilings]), "_tiling")
 
     def opens_bucket(after: Column, up_to: Column) -> Column:
+        """Whether a bucket opens at one of the positions after `after`, up to and including `up_to`."""
         left = bucket_at(F.greatest(after, F.lit(1)), "_total", buckets)
         return left < F.least(bucket_at(up_to, "_total", buckets), last_bucket)
 
@@ -134,7 +135,10 @@ def _bucket_openers(keyed: DataFrame, tilings: Sequence[Tiling], by: Sequence[st
 
 
 def _bucket(n: int, tiling: Tiling) -> Column:
-    """One more than the number of openers of the n-th tiling that the row has reached."""
+    """One more than the number of openers of the n-th tiling that the row has reached.
+
+    Value and tie-break are compared one by one, which is several times faster than comparing them as structs.
+    """
     reached = (
         f"""if(_value_{n} > get(_values_{n}, {at})
             or (_value_{n} = get(_values_{n}, {at}) and _tie_break >= get(_tie_breaks_{n}, {at})), 1L, 0L)"""

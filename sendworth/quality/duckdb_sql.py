@@ -84,7 +84,7 @@ select * from (
     select count(*) - count(corridor) as null_corridor_rows, count(*) - count(fx_mid_rate) as null_fx_rows,
         count(*) filter (fee_gbp < min_fee_gbp) as fee_below_floor_rows,
         count(*) filter (send_amount_gbp <= 0) as non_positive_rows,
-        median({percent("fee_gbp", "send_amount_gbp")}) as median_fee_pct
+        median(100 * fee_gbp / nullif(send_amount_gbp, 0)) as median_fee_pct
     from transfers left join corridors using (corridor)
 )
 """

@@ -8,8 +8,8 @@ own earlier contents, and nothing that an earlier run wrote is ever deleted.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import Any
@@ -92,7 +92,7 @@ class Warehouse:
         version = self._partitioned(table, partition_by)
         if version.key and version.key != replacing.columns:
             raise ValueError(f"{table} is keyed by {version.key}, not by {replacing.columns}")
-        self._extend(table, replace(version, key=replacing.columns), rows, batch, replacing)
+        self._extend(table, dataclasses.replace(version, key=replacing.columns), rows, batch, replacing)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, by: str, days: Iterable[date | None], *, batch: int | None = None
@@ -102,8 +102,8 @@ class Warehouse:
         A listed day for which `rows` has nothing is left empty. The files of all other days stay as they are.
         """
         version, lost = self._partitioned(table, by), [day.isoformat() if day else None for day in days]
-        parts = [replace(part, lost=list(dict.fromkeys([*part.lost, *lost]))) for part in version.parts]
-        self._extend(table, replace(version, parts=parts), rows, batch)
+        parts = [dataclasses.replace(part, lost=list(dict.fromkeys([*part.lost, *lost]))) for part in version.parts]
+        self._extend(table, dataclasses.replace(version, parts=parts), rows, batch)
 
     def compact(self, table: str) -> str:
         """Make sure that a table lies in one plain Parquet folder, which any tool can read, and return its path."""
@@ -123,17 +123,17 @@ class Warehouse:
         if version.holds(batch):
             return
         folder = self._folder(table)
-        version = folder.with_part(version if batch is None else replace(version, batch=batch), rows, removes)
+        version = folder.with_part(version, rows, removes)
         # Parts of equal age are gathered, so that reading stays a short plan and a row is rewritten only rarely.
         while len(version.parts) > PARTS_PER_FOLD and version.parts[-PARTS_PER_FOLD].folds == version.parts[-1].folds:
             version = folder.folded(version, PARTS_PER_FOLD)
-        folder.publish(version)
+        folder.publish(version if batch is None else dataclasses.replace(version, batch=batch))
 
     def _partitioned(self, table: str, by: str | None) -> Version:
         version = self.version(table)
         if version.parts and version.partition_by != by:
             raise ValueError(f"{table} is partitioned by {version.partition_by}, not by {by}")
-        return replace(version, partition_by=by)
+        return dataclasses.replace(version, partition_by=by)
 
     def _required(self, table: str, number: int | None = None) -> Version:
         version = self.version(table, number)

@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame
 from sendworth.jobs import JOBS
 from sendworth.sources.tables import SCHEMAS, table_path
 
-# Unrounded quotients may differ in their last bits between two engines. Every other double must be equal.
-UNROUNDED = (
-    "_pct", "avg_send_gbp", "median_", "p90_", "p95_", "mean_payout", "_per_day", "demand_index", "velocity", "hhi",
-    "gini", "effect_size", "h_statistic",
-)
+# Interpolated quantiles and sums of squares may differ in their last bits. Every other double must be equal.
+INEXACT = ("median_fee_pct", "p90_transfers", "p95_payout", "effect_size", "h_statistic")
 
 
 def sql_of(job: str) -> str | None:
@@ -41,11 +38,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
-    loose = [name for name in actual.column_names if any(part in name for part in UNROUNDED)]
-    order = [(name, "ascending") for name in sorted(actual.column_names, key=loose.__contains__)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=lambda name: name in INEXACT)]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         if got != wanted:
-            assert all(_equal(got[name], wanted[name], name in loose) for name in got), f"{got} != {wanted}"
+            assert all(_equal(got[name], wanted[name], name in INEXACT) for name in got), f"{got} != {wanted}"
 
 
 def _equal(got, wanted, loose: bool) -> bool:

@@ -14,6 +14,7 @@ from tests.compare import assert_same, run_sql
 from tests.helpers import bag
 from tests.odd_tables import TABLES
 
+# Made up for the test.
 SHEET = """InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
 1,6,12/1/2023 8:26,2.55,17.0,United Kingdom
 1,2,12/1/2023 8:26,1.00,17.0,United Kingdom
