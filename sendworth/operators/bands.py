@@ -27,13 +27,13 @@ def magnitude_band(value: ColumnOrName, per_e_fold: int = BANDS_PER_E_FOLD) -> C
     return (F.signum(value) * F.floor(F.log1p(F.abs(value) * 1024) * per_e_fold)).cast("bigint")
 
 
-def count_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and `_band`, the number of its rows (`_size`), of those in `_earlier` bands and in `_total`."""
+def count_bands(rows: DataFrame, band: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and band, the number of its rows (`_size`), of those in `_earlier` bands and in `_total`."""
     group, size = Window.partitionBy(*by), F.col("_size")
     return (
-        rows.groupBy("_band", *by)
+        rows.groupBy(*band, *by)
         .agg(F.count("*").alias("_size"))
-        .withColumns({"_earlier": F.sum(size).over(group.orderBy("_band")) - size, "_total": F.sum(size).over(group)})
+        .withColumns({"_earlier": F.sum(size).over(group.orderBy(*band)) - size, "_total": F.sum(size).over(group)})
     )
 
 

@@ -27,7 +27,7 @@ def exact_quantiles(
     places = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
     earlier = F.col("_earlier")
     holds_one = ((F.ceil(place) >= earlier) & (F.floor(place) < earlier + F.col("_size")) for place in places.values())
-    wanted = count_bands(values, by).where(F.greatest(F.lit(False), *holds_one))
+    wanted = count_bands(values, ["_band"], by).where(F.greatest(F.lit(False), *holds_one))
     before = earlier + F.sum("count").over(Window.partitionBy(*band).orderBy("_value")) - F.col("count")
     return (
         lookup(values, wanted, band, "inner", null_safe=True)

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from sendworth.functions import ColumnOrName, column
 from sendworth.functions.money import whole_quotient
 from sendworth.operators.bands import count_bands, magnitude_band
-from sendworth.operators.joins import lookup, with_summary
+from sendworth.operators.joins import is_small, lookup, with_summary
 from sendworth.sources.scratch import materialize
 
 BANDS_PER_E_FOLD = 1024
+# The great ties are at small counts, such as one transfer. Each number below this has bands of its own.
+SMALL_VALUE = 64
 
 _AFTER_ALL_VALUES = 2**63 - 1
 
@@ -47,9 +49,11 @@ class Tiling:
         value = column(self.measure).cast("bigint")
         return F.coalesce(-value if self.descending else value, F.lit(_AFTER_ALL_VALUES))
 
-    def band(self, sort_value: Column) -> Column:
-        """A number that never falls along the order, and that few rows share unless they tie."""
-        return sort_value if self.few_values else magnitude_band(sort_value, BANDS_PER_E_FOLD)
+    def band(self, sort_value: Column, tie_break: str) -> list[Column]:
+        """A pair that never falls along the order and that few rows share. `_lead` cuts up the great ties."""
+        number = sort_value if self.few_values else magnitude_band(sort_value, BANDS_PER_E_FOLD)
+        lead = F.when(F.abs(sort_value) < SMALL_VALUE, F.substring(tie_break, 1, 2))
+        return [number.alias("_band"), F.coalesce(lead, F.lit("")).alias("_lead")]
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -88,13 +92,13 @@ def bucket_at(position: ColumnOrName, group_size: ColumnOrName, buckets: Column
 
 
 def with_buckets(rows: DataFrame, tilings: Mapping[str, Tiling], tie_break: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add one NTILE column per tiling, within the groups of `by`; ties go by the unique column `tie_break`.
+    """Add one NTILE column per tiling, within the groups of `by`; ties go by the unique `tie_break`, as text.
 
     A row's bucket follows from comparing it with the few keys that open a bucket, so `rows` itself is never
     sorted. It is read several times and should be a stored result.
     """
     values = [tiling.sort_value().alias(f"_value_{n}") for n, tiling in enumerate(tilings.values())]
-    keyed = rows.select("*", F.col(tie_break).alias("_tie_break"), *values)
+    keyed = rows.select("*", F.col(tie_break).cast("string").alias("_tie_break"), *values)
     opener = F.struct("_value", "_tie_break")
     lists = [F.sort_array(F.collect_list(F.when(F.col("_tiling") == n, opener))) for n in range(len(tilings))]
     openers = (
@@ -114,7 +118,7 @@ def _bucket_openers(keyed: DataFrame, tilings: Sequence[Tiling], by: Sequence[st
     """
     values = [F.col(f"_value_{n}") for n in range(len(tilings))]
     entries = (
-        F.struct(F.lit(n).alias("_tiling"), values[n].alias("_value"), tiling.band(values[n]).alias("_band"))
+        F.struct(F.lit(n).alias("_tiling"), values[n].alias("_value"), *tiling.band(values[n], "_tie_break"))
         for n, tiling in enumerate(tilings)
     )
     keys = keyed.select(*by, "_tie_break", F.inline(F.array(*entries)))
@@ -126,11 +130,14 @@ def _bucket_openers(keyed: DataFrame, tilings: Sequence[Tiling], by: Sequence[st
         left = bucket_at(F.greatest(after, F.lit(1)), "_total", buckets)
         return left < F.least(bucket_at(up_to, "_total", buckets), last_bucket)
 
-    band, earlier = ["_band", "_tiling", *by], F.col("_earlier")
-    boundaries = count_bands(keys, ["_tiling", *by]).where(opens_bucket(earlier, earlier + F.col("_size")))
-    nearby = lookup(keys, boundaries.drop("_size"), band, "inner", null_safe=bool(by))
+    band, group, earlier = ["_band", "_lead"], ["_tiling", *by], F.col("_earlier")
+    boundaries = count_bands(keys, band, group).where(opens_bucket(earlier, earlier + F.col("_size")))
+    nearby = lookup(keys, boundaries.drop("_size"), [*band, *group], "inner", null_safe=bool(by))
+    if not is_small(keyed):
+        # The sort reads its input twice, which would mean another pass over all keys.
+        nearby = materialize(nearby)
     position = earlier + F.col("position")
-    placed = with_position(nearby, [F.col("_value"), F.col("_tie_break")], band)
+    placed = with_position(nearby, [F.col("_value"), F.col("_tie_break")], [*band, *group])
     return placed.where(opens_bucket(position - 1, position))
 
 

@@ -182,7 +182,7 @@ with firsts as (
         dest_country, count(*) as n
     from firsts group by all
 ), pairs as (
-    select weight_set, dest_country, coalesce(n, 0) as n_senders, coalesce(weight, 0) as weight
+    select weight_set, dest_country, coalesce(n, 0) as n_senders, coalesce(weight, 0)::hugeint as weight
     from observed full join (select * rename (source_country as weight_set) from dest_weights)
         using (weight_set, dest_country)
 )

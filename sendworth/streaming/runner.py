@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from sendworth.sources.files import is_file
+from sendworth.sources.files import exists, is_file, publish_text
 from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.tables import SCHEMAS
 from sendworth.sources.warehouse import Warehouse
@@ -44,16 +44,23 @@ def start(
 ) -> StreamingQuery:
     """Hand each micro-batch with its number to `apply_batch`, at the interval `every` or until none is left.
 
-    The stream's checkpoint lies in the warehouse, so its batch numbers and those that the tables remember
-    belong together. Intermediate results are removed at the end of each batch.
+    The stream's checkpoint lies in the warehouse, because its batch numbers and those that the tables remember
+    belong together: with a new checkpoint, the tables would skip its first batches as replays. Intermediate
+    results are removed at the end of each batch.
     """
+    spark, checkpoint = warehouse.spark, f"{warehouse.root}/_streams/{name}"
+    has_run = f"{checkpoint}.has-run"
+    if exists(spark, has_run) and not exists(spark, f"{checkpoint}/offsets"):
+        raise RuntimeError(f"the checkpoint {checkpoint} is gone; restore it or start over in a new warehouse")
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(warehouse.spark):
+        if number == 0 and not exists(spark, has_run):
+            publish_text(spark, has_run, "")
+        with scratch_scope(spark):
             apply_batch(batch, number)
 
     return (
-        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
         .start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from datetime import datetime, timedelta
 
@@ -16,7 +17,7 @@ from sendworth.operators.components import connected_components
 from sendworth.operators.distribution import percent_rank, sum_of_first, value_distribution
 from sendworth.operators.joins import lookup
 from sendworth.operators.quantiles import exact_quantiles
-from sendworth.operators.ranking import Tiling, with_buckets, with_position
+from sendworth.operators.ranking import SMALL_VALUE, Tiling, with_buckets, with_position
 from sendworth.sources.scratch import materialize
 from sendworth.sources.tables import literal_rows
 from tests.compare import assert_same
@@ -52,6 +53,17 @@ def test_buckets_equal_ntile(tied, by):
     assert_same(with_buckets(tied, tilings, "id", by), expected)
 
 
+def test_buckets_equal_ntile_in_groups_of_every_size(spark):
+    chance = random.Random(8)
+    ids = ["".join(letters) for size in range(4) for letters in itertools.product("19é😀", repeat=size)]
+    values = [None, -SMALL_VALUE, -1, 0, 1, 1, 1, SMALL_VALUE - 1, SMALL_VALUE, 10**9, 10**9 + 1]
+    rows = [(size, name, chance.choice(values)) for size in range(len(ids)) for name in chance.sample(ids, size)]
+    groups = literal_rows(spark, rows, "size int, id string, value bigint")
+    order = Window.partitionBy("size").orderBy(F.asc_nulls_last("value"), "id")
+    expected = groups.withColumn("bucket", F.ntile(5).over(order).cast("bigint"))
+    assert_same(with_buckets(groups, {"bucket": Tiling("value", 5)}, "id", ["size"]), expected)
+
+
 @pytest.mark.parametrize("by", [[], ["market"]])
 def test_positions_equal_row_numbers(tied, by):
     order, group = [F.desc("value"), F.asc("id")], Window.partitionBy(*by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -98,3 +99,10 @@ def test_the_file_ledger_accounts_for_stored_lines_and_rejected_files(finished):
     ledger, warehouse = finished["stream_ingest_files"].result()
     assert warehouse.read(invoices.LINES_TABLE).count() == sum(ledger["n_kept"].to_pylist())
     assert warehouse.read(invoices.REJECTED_TABLE).count() == ledger["accepted"].to_pylist().count(False) == 3
+
+
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, warehouse, odd_dir, tmp_path):
+    JOBS["stream_regrain_transfers"](spark, odd_dir, warehouse.root)
+    without_checkpoint = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("regrain"))
+    with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
+        JOBS["stream_regrain_transfers"](spark, odd_dir, str(without_checkpoint))
