@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.operators.joins import lookup
-from sendworth.sources.scratch import materialize
+from sendworth.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.dropna().toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = materialize(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        before, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        release(before, halfway)
     return edges.toDF("node", "root")
 
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from sendworth.sources.files import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,19 +36,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sendworth-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
     The copy is Parquet rather than a checkpoint, so later steps read only the columns they need and the
-    planner knows its true size.
+    planner knows its true size. It lasts until `release`, the end of a `scratch_scope` or that of the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     written = _written_in_scope.get()
     if written is not None:
         written.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    try:
+        rows.write.options(**write_options).parquet(folder)
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.deleteOnExit(location)
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_copy[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that nothing will read again. A DataFrame that `materialize` did not return is left alone."""
+    for copy in copies:
+        if folder := _folder_of_copy.pop(copy, None):
+            _remove(copy.sparkSession, folder)
 
 
 @contextmanager
@@ -59,5 +74,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for folder in written:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, step_folder: str) -> None:
+    file_system, location = locate(spark, step_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
