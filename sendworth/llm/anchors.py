@@ -23,10 +23,10 @@ _RUNS = "id bigint, variant bigint, start int, windows int, lane bigint, turn in
 
 
 def shared_runs(texts: DataFrame, window: int, anchor: int, by_word: bool = False) -> DataFrame:
-    """From (id, variant, text as bytes) to (id, variant, runs), for the texts that may hold a repeated window.
+    """From (id, variant, weight, text as bytes) to (id, variant, runs), for the texts that may hold a repeat.
 
     `runs` lists in order the (start, windows, anchor) of each run of windows whose anchor recurs. Symbols are
-    bytes, or words with `by_word`.
+    bytes, or words with `by_word`. A text with a weight above 1 stands for several, so all its anchors recur.
     """
     if not 1 <= anchor <= window:
         raise ValueError("an anchor has at least one symbol and is no longer than the window")
@@ -39,11 +39,12 @@ def shared_runs(texts: DataFrame, window: int, anchor: int, by_word: bool = Fals
                 found.append((text + first, *run))
             text, start, windows, anchors, periodic = map(np.concatenate, zip(*found))
             turn, recurs = _turns(anchors)
-            run = {"start": start, "windows": windows, "lane": anchors ^ turn, "turn": turn}
-            yield pa.record_batch({key: batch[key].take(text) for key in IDENTITY} | run | {"recurs": recurs | periodic})
+            recurs |= periodic | (batch["weight"].to_numpy()[text] > 1)
+            run = {"start": start, "windows": windows, "lane": anchors ^ turn, "turn": turn, "recurs": recurs}
+            yield pa.record_batch({key: batch[key].take(text) for key in IDENTITY} | run)
 
     # The n-th occurrence of an anchor in a batch takes lane n, so a lane gets at most one row from each batch.
-    runs = texts.select(*IDENTITY, "text").mapInArrow(list_runs, _RUNS)
+    runs = texts.select(*IDENTITY, "weight", "text").mapInArrow(list_runs, _RUNS)
     shared = runs.withColumn("n", F.count("*").over(Window.partitionBy("lane"))).where("recurs or n > 1")
     run = F.struct("start", "windows", F.col("lane").bitwiseXOR(F.col("turn")).alias("anchor"))
     return shared.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(run)).alias("runs"))
