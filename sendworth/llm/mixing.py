@@ -138,17 +138,20 @@ def _round_rates(planned: DataFrame, stripe: str, cap: int) -> DataFrame:
 
     The short documents thus make up for the rounding of the long. Every source is cut into stripes of bounded size.
     """
+    *inputs, output = (planned.columns.index(name) for name in (stripe, "size", "rate", "copies"))
 
     def round_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, owed = None, 0.0
         for batch in batches:
             copies = []
-            for key, size, rate in zip(*(batch[name].to_pylist() for name in (stripe, "size", "rate"))):
+            for key, size, rate in zip(*(batch[place].to_pylist() for place in inputs)):
                 current, owed = key, (owed if key == current else 0.0) + rate * size
                 nearest = round(owed / size) if size else 0
                 copies.append(min(max(nearest, math.floor(rate)), math.ceil(rate), cap))
                 owed -= copies[-1] * size
-            yield batch.set_column(batch.column_names.index("copies"), "copies", pa.array(copies, pa.int32()))
+            yield batch.set_column(output, batch.field(output), pa.array(copies, pa.int32()))
 
     ordered = planned.repartition(stripe).sortWithinPartitions(stripe, F.desc("size"), F.xxhash64("doc_id"))
-    return ordered.mapInArrow(round_stripes, planned.schema)
+    # Columns go by position here, because `mapInArrow` cannot take every name.
+    numbered = ordered.toDF(*(f"column_{place}" for place in range(len(planned.columns))))
+    return numbered.mapInArrow(round_stripes, numbered.schema).toDF(*planned.columns)
