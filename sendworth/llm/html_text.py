@@ -62,6 +62,7 @@ _FURNITURE_WORDS = frozenset(
 # Names that open with these describe a layout or a topic, as in "has-sidebar" or "tag-social".
 _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_OPENS_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
@@ -192,7 +193,7 @@ def _declared_furniture(attributes: dict[str, str | None]) -> Set[str]:
 
 
 class _BlockReader(HTMLParser):
-    """Cuts a page into blocks. End tags may be missing or stray."""
+    """Cuts a page into blocks. End tags may be missing or stray, and a tag that is cut off is no text."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -231,7 +232,8 @@ class _BlockReader(HTMLParser):
             self._link_chars += len(" ".join(data.split())) if element.link else 0
 
     def close(self) -> None:
-        super().close()
+        if not _OPENS_MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
