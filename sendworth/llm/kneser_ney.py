@@ -41,9 +41,12 @@ def language_key() -> Column:
     return F.xxhash64(F.col("lang").cast("string"))
 
 
-def train(docs: DataFrame, order: int = MAX_ORDER) -> DataFrame:
+def train(docs: DataFrame, order: int = MAX_ORDER, leave_one_out: bool = False) -> DataFrame:
     """The stored model of `lang` and `text`: (shard, order, entries, hashes, values), ascending through the shards.
 
+    A model that will score its own training texts needs `leave_one_out`. Each n-gram then gets the probability
+    that it would have without one of its occurrences, so that gibberish does not pass by having been learnt.
+
     Null and empty texts add nothing, and every row counts, repeated or not. No rows give a model without entries.
     """
     if not 1 <= order <= MAX_ORDER:
@@ -51,7 +54,8 @@ def train(docs: DataFrame, order: int = MAX_ORDER) -> DataFrame:
     counts = stored(_count(docs.select(language_key().alias("language"), utf8().alias("text")), order))
     adjusted = stored(_with_lower_orders(counts, order))
     shares = stored(_discounted(adjusted))
-    model = stored(_as_arrays(_interpolated(shares, order), adjusted.count()).withColumn("order", F.lit(order)))
+    entries = _interpolated(shares, order, leave_one_out)
+    model = stored(_as_arrays(entries, adjusted.count()).withColumn("order", F.lit(order)))
     release(counts, adjusted, shares)
     return model
 
@@ -121,44 +125,57 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _discounted(adjusted: DataFrame) -> DataFrame:
-    """Each n-gram's own `share` of its context's probability, and the context's weight for the order below."""
+    """Each n-gram's `share` of its context and the `backoff` weight left over: as `counted`, and with one `less`."""
     seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    discounts = []
+    discounts = [F.lit(0.0)]
     for times, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
-        estimate = times - (times + 1) * ratio * F.try_divide(seen[times + 1], seen[times])
-        discounts.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(fallback))
+        amount = times - (times + 1) * ratio * F.try_divide(seen[times + 1], seen[times])
+        discounts.append(F.when((amount > 0) & (amount < times), amount).otherwise(fallback))
     by_order = stored(adjusted.groupBy("language", "n").agg(F.array(*discounts).alias("discounts")))
 
+    def discount(count: Column) -> Column:
+        return F.get("discounts", F.least(count, F.lit(3)).cast("int"))
+
+    def estimate(left_out: int) -> Column:
+        count, total = F.col("count") - left_out, F.col("total") - left_out
+        freed = F.col("freed") - discount(F.col("count")) + discount(count)
+        share = F.coalesce(F.try_divide(count - discount(count), total), F.lit(0.0))
+        return F.struct(share.alias("share"), F.coalesce(F.try_divide(freed, total), F.lit(1.0)).alias("backoff"))
+
     # A context has at most one row per byte.
-    context = Window.partitionBy("language", "n", "context")
-    band, total = F.least("count", F.lit(3)).cast("int") - 1, F.sum("count").over(context)
-    freed = sum(F.col("discounts")[index] * F.count_if(band == index).over(context) for index in range(3))
-    return (
-        lookup(adjusted, by_order, ["language", "n"])
-        .withColumn("context", F.shiftright("gram", 8))
-        .select(
-            "language",
-            "n",
-            "gram",
-            ((F.col("count") - F.get("discounts", band)) / total).alias("share"),
-            (freed / total).alias("backoff"),
-            (F.col("gram") == F.min("gram").over(context)).alias("leads_context"),
-        )
-    )
-
-
-def _interpolated(shares: DataFrame, order: int) -> DataFrame:
+    context, band = Window.partitionBy("language", "n", "context"), F.least("count", F.lit(3))
+    of_context = {
+        "total": F.sum("count").over(context),
+        "freed": sum(F.col("discounts")[times] * F.count_if(band == times).over(context) for times in (1, 2, 3)),
+        "leads": F.col("gram") == F.min("gram").over(context),
+    }
+    with_context = adjusted.withColumn("context", F.shiftright("gram", 8))
+    measured = lookup(with_context, by_order, ["language", "n"]).withColumns(of_context)
+    estimates = estimate(0).alias("counted"), estimate(1).alias("less")
+    return measured.select("language", "n", "gram", (F.col("count") == 1).alias("single"), "leads", *estimates)
+
+
+def _interpolated(shares: DataFrame, order: int, leave_one_out: bool) -> DataFrame:
     """(language, kind, gram, value) for every n-gram and every context."""
-    own = {n: shares.where(F.col("n") == n) for n in range(1, order + 1)}
-    levels = [own[1].select("language", "n", "gram", (F.col("share") + F.col("backoff") / ALPHABET).alias("p"))]
-    for n in range(2, order + 1):
-        lower = levels[-1].select("language", F.col("gram").alias("suffix"), "p")
-        joined = own[n].withColumn("suffix", _last_bytes(n - 1)).join(lower, ["language", "suffix"])
-        levels.append(joined.select("language", "n", "gram", (F.col("share") + F.col("backoff") * F.col("p")).alias("p")))
-    contexts = shares.where("leads_context").select("language", -F.col("n"), F.shiftright("gram", 8), "backoff")
-    entries = reduce(DataFrame.union, [*levels, contexts])
-    return entries.select("language", F.col("n").alias("kind"), "gram", F.log("p").cast("float").alias("value"))
+    # Leaving out an n-gram's only occurrence also takes one from the count of the order below.
+    lower_less = F.when(F.col("single"), F.col("p_less")).otherwise(F.col("p"))
+    interpolation = [
+        (F.col("counted.share") + F.col("counted.backoff") * F.col("p")).alias("p"),
+        (F.col("less.share") + F.col("less.backoff") * lower_less).alias("p_less"),
+    ]
+    entries = shares.where("leads").select("language", -F.col("n"), F.shiftright("gram", 8), "counted.backoff")
+    level = None
+    for n in range(1, order + 1):
+        own = shares.where(F.col("n") == n).withColumn("suffix", _last_bytes(n - 1))
+        if level is None:
+            joined = own.withColumns(dict.fromkeys(["p", "p_less"], F.lit(1 / ALPHABET)))
+        else:
+            joined = own.join(level.withColumnRenamed("gram", "suffix"), ["language", "suffix"])
+        level = joined.select("language", "gram", *interpolation)
+        chosen = "p_less" if leave_one_out and n == order else "p"
+        entries = entries.union(level.select("language", F.lit(n), "gram", chosen))
+    return entries.toDF("language", "kind", "gram", "p").withColumn("value", F.log("p").cast("float")).drop("p")
 
 
 def _as_arrays(entries: DataFrame, n_grams: int) -> DataFrame:

@@ -18,9 +18,12 @@ from sendworth.sources.scratch import release
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-BAND_SPREADS = 3.0
-# A band reaches at least this share of the median log perplexity to either side, however alike the documents are.
-LEAST_BAND = 0.15
+BAND_SPREADS = 2.5
+# However alike the documents are, a band reaches these shares of the median log perplexity below and above it. The
+# lower end is far out because near copies make each other easier to predict.
+LEAST_REACH = {"below": 0.15, "above": 0.05}
+# The perplexity of a shorter document varies more by chance, and its band is wider in proportion.
+STEADY_WORDS = 200
 
 _UNITS = {"byte": "n_bytes", "word": "n_words"}
 _BINS_PER_E_FOLD = 1000
@@ -30,26 +33,27 @@ def judge_quality(docs: DataFrame, model: DataFrame | None = None, band_spreads:
     """Add the columns of `text_statistics`, `base_failed`, `kept`, `byte_perplexity`, `word_perplexity` and `band`.
 
     `base_failed` marks fewer than 20 words, or over 30 percent of them in repeated windows. `band` is "low", "inside"
-    or "high": a language's band lies `band_spreads` interquartile ranges around its median log perplexity. A
-    document is `kept` if it passes the base rules and is inside. `model` comes from `kneser_ney.train`, for example
-    on trusted text; by default it is trained on `docs`, where copies of a text under different ids count once.
+    or "high": a language's band lies `band_spreads` interquartile ranges around its median log perplexity, and
+    wider for short documents. A document is `kept` if it passes the base rules and is inside. `model` comes from
+    `kneser_ney.train`, for example on trusted text. By default it is trained on all of `docs`, where copies of a text
+    under different ids count once.
 
     A text that is null or has no words fails the base rules and has null perplexities and band. Long texts are
     scored whole, and `word_perplexity` is infinite where it exceeds a double. A null `lang` is a language of its
     own. Repeated rows get the same verdict, and no rows give no rows.
     """
-    trained = [] if model is not None else [kneser_ney.train(_without_copies(docs))]
+    trained = [] if model is not None else [kneser_ney.train(_without_copies(docs), leave_one_out=True)]
     scores = log_likelihoods(docs, *trained or [model])
     bands = stored(_bands(scores.where("n_words > 0"), band_spreads))
-    beyond = {
-        "high": (_surprise("byte") > F.col("byte_high")) | (_surprise("word") > F.col("word_high")),
-        "low": (_surprise("byte") < F.col("byte_low")) | (_surprise("word") < F.col("word_low")),
-    }
+    steadiness = F.sqrt(F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0)))
+    excess = {unit: (_surprise(unit) - F.col(unit)["median"]) * steadiness for unit in _UNITS}
+    high = F.greatest(*(excess[unit] > F.col(unit)["above"] for unit in _UNITS))
+    low = F.greatest(*(-excess[unit] > F.col(unit)["below"] for unit in _UNITS))
     verdicts = stored(
         lookup(scores.where("n_words > 0"), bands, ["language"]).select(
             *IDENTITY,
             *(F.exp(_surprise(unit)).alias(f"{unit}_perplexity") for unit in _UNITS),
-            F.when(beyond["high"], "high").when(beyond["low"], "low").otherwise("inside").alias("band"),
+            F.when(high, "high").when(low, "low").otherwise("inside").alias("band"),
         )
     )
     release(scores, bands, *trained)
@@ -72,7 +76,7 @@ def _surprise(unit: str) -> Column:
 
 
 def _bands(scores: DataFrame, band_spreads: float) -> DataFrame:
-    """Per language, the ends of the band in each unit, from a fine histogram of all its distinct texts."""
+    """Per language, the median and reach of the band in each unit, from a fine histogram of all its distinct texts."""
     bins = (
         F.struct(F.lit(unit).alias("unit"), F.floor(F.log1p(_surprise(unit)) * _BINS_PER_E_FOLD).alias("bin"))
         for unit in _UNITS
@@ -89,6 +93,7 @@ def _bands(scores: DataFrame, band_spreads: float) -> DataFrame:
     ends = []
     for unit in _UNITS:
         median = quantile(unit, 0.5)
-        reach = F.greatest(band_spreads * (quantile(unit, 0.75) - quantile(unit, 0.25)), LEAST_BAND * median)
-        ends += [(median - reach).alias(f"{unit}_low"), (median + reach).alias(f"{unit}_high")]
+        spread = band_spreads * (quantile(unit, 0.75) - quantile(unit, 0.25))
+        reach = (F.greatest(spread, share * median).alias(side) for side, share in LEAST_REACH.items())
+        ends.append(F.struct(median.alias("median"), *reach).alias(unit))
     return histogram.groupBy("language").agg(*ends)
