@@ -138,12 +138,17 @@ def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     return ranges(bounds[:-1], counts), bounds_of(counts)
 
 
-def merge_spans(spans: list[dict[str, int]]) -> list[dict[str, int]]:
-    """Spans with `start` and `stop`, in order, with those that overlap or touch joined."""
-    merged: list[dict[str, int]] = []
-    for start, stop in sorted((span["start"], span["stop"]) for span in spans):
-        if merged and start <= merged[-1]["stop"]:
-            merged[-1]["stop"] = max(merged[-1]["stop"], stop)
-        else:
-            merged.append({"start": start, "stop": stop})
-    return merged
+def span_lists(starts: np.ndarray, stops: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Flat spans as a list of (start, stop) per item."""
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([starts, stops], ["start", "stop"]))
+
+
+def merge_spans(lists: pa.ListArray, lengthen: int = 0) -> pa.ListArray:
+    """Lengthen the spans of each list, order them, and join those that overlap or touch. Null is an empty list."""
+    # Moved apart by the number of their list, the spans of all lists can be merged in one sweep.
+    apart = (lists.value_parent_indices().to_numpy() if len(lists) else np.empty(0, np.int64)) << 32
+    starts, stops = (edges.to_numpy() + apart for edges in lists.flatten().flatten())
+    starts, stops = np.sort(starts), np.sort(stops) + lengthen
+    opens = np.append(True, starts[1:] > stops[:-1])[: len(starts)]
+    starts, stops = starts[opens], stops[np.roll(opens, -1)]
+    return span_lists(starts % 2**32, stops % 2**32, np.searchsorted(starts, np.arange(len(lists) + 1) << 32))

@@ -96,9 +96,9 @@ def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows, starts, blocks = [], [], []
-            for row, (text, spans) in enumerate(zip(batch["text"], batch["spans"])):
+            for row, (text, spans) in enumerate(zip(batch["text"], merge_spans(batch["spans"]))):
                 words = text.as_py().split()
-                for span in merge_spans(spans.as_py()):
+                for span in spans.as_py():
                     for start in range(span["start"], span["stop"], block_windows):
                         rows.append(row)
                         starts.append(start)
@@ -162,7 +162,7 @@ def _duplicate_spans(blocks: DataFrame, links: DataFrame, min_words: int) -> Dat
 
 def _cut_words(texts: pa.Array, found: pa.Array) -> pa.Array:
     """Cut each span out together with the white space after it, or before it if it ends the text."""
-    spans, n_words, kept = [merge_spans(factors or []) for factors in found.to_pylist()], [], []
+    spans, n_words, kept = merge_spans(found).to_pylist(), [], []
     for first, data, bounds in text_slices(texts):
         starts, stops, word_bounds = find_words(data, bounds)
         for text, (low, high) in enumerate(zip(word_bounds[:-1].tolist(), word_bounds[1:].tolist())):

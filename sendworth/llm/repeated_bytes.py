@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sendworth.llm import burrows_wheeler
 from sendworth.llm.anchors import shared_runs
-from sendworth.llm.arrays import bounds_of, merge_spans, owners, sums
+from sendworth.llm.arrays import bounds_of, merge_spans, owners, span_lists, sums
 from sendworth.llm.frames import IDENTITY, SPANS, attach, identity, stored, utf8, with_fields
 from sendworth.operators.joins import lookup
 from sendworth.session import shuffle_partitions
@@ -46,8 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_a
 
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for text, starts in zip(texts.to_pylist(), found.to_pylist()):
-            removed = merge_spans([run | {"stop": run["stop"] + min_bytes - 1} for run in starts or []])
+        for text, removed in zip(texts.to_pylist(), merge_spans(found, min_bytes - 1).to_pylist()):
             edges = [0, *(edge for span in removed for edge in span.values()), None]
             kept = [text[begin:end] for begin, end in zip(edges[::2], edges[1::2])] if removed else None
             rows.append((removed, kept and b"".join(kept), kept and "".join(_whole_characters(kept))))
@@ -138,10 +137,9 @@ def _merge_passages(distinct: DataFrame, min_bytes: int) -> DataFrame:
             anchors, digests, texts, weights = zip(*group)
             passage, starts, stops = repeated_starts(texts, weights, min_bytes)
             order = np.argsort(passage, kind="stable")
-            runs = pa.StructArray.from_arrays([starts[order], stops[order]], ["start", "stop"])
             hit, counts = np.unique(passage, return_counts=True)
             keys = {"anchor": np.array(anchors)[hit], "digest": np.array(digests)[hit]}
-            yield pa.record_batch(keys | {"spans": pa.ListArray.from_arrays(bounds_of(counts), runs)})
+            yield pa.record_batch(keys | {"spans": span_lists(starts[order], stops[order], bounds_of(counts))})
 
     # Merging costs far more than reading, so the partitions must not be coalesced by their size.
     routed = distinct.select(*_PASSAGE, "text", "weight").repartition(shuffle_partitions(distinct.sparkSession), "anchor")
