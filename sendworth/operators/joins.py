@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.session import shuffle_partitions
@@ -13,6 +13,7 @@ from sendworth.sources.scratch import materialize
 BROADCAST_BYTES_SETTING = "spark.sendworth.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 2**20
 HOT_KEY_SAMPLE = 0.01
+ROW_IDS = ("transfer_id", "feed_id", "row_no")
 
 
 def lookup(
@@ -62,13 +63,23 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     if hot.isEmpty():
         return _join(rows, table, on, how, null_safe)
     ways = F.coalesce("_ways", F.lit(1))
-    # The input partition is the salt: it separates even identical rows, and a retried task salts alike.
-    spread = _join(rows.withColumn("_salt", F.spark_partition_id()), hot, on, "left", True)
+    spread = _join(rows.withColumn("_salt", _salt(rows, on)), hot, on, "left", True)
     spread = spread.withColumn("_salt", F.pmod("_salt", ways))
     copies = _join(table, hot, on, "left", True).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(spread.drop("_ways"), copies.drop("_ways"), [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def _salt(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A number that differs between the rows of one key and that a retried task finds again.
+
+    It comes from the row's own id or, if it has none, from all its values. The input partition sets apart even
+    identical rows.
+    """
+    others = [name for name, kind in rows.dtypes if name not in on and "map<" not in kind]
+    telling = [name for name in others if name in ROW_IDS] or others
+    return F.xxhash64(F.spark_partition_id(), *telling)
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     renamed = {name: f"_key_{name}" for name in on}
     pairs = [(F.col(left), F.col(right)) for left, right in renamed.items()]
