@@ -1,6 +1,6 @@
 """What the two models of a sender's next quarter share: their examples, their features and their form.
 
-Both models learn from the four quarters before the cut-off. At the start of each, a sender is described by
+Both models learn from all quarters before the cut-off. At the start of each, a sender is described by
 what was known then and labelled with what they did next. Nothing from the cut-off on reaches a feature or a
 training label; it is used only to report how good the predictions were.
 """
@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies
@@ -20,7 +20,6 @@ from sendworth.functions.times import days_between
 from sendworth.sources.scratch import materialize
 from sendworth.sources.tables import literal_rows
 
-TRAINING_QUARTERS = 4
 # A sender's pace is tempered by this many imagined days without a transfer.
 PRIOR_TENURE_DAYS = 30
 RIDGE = 1e-4
@@ -37,36 +36,44 @@ def sender_quarters(staged: DataFrame, cutoff: date) -> DataFrame:
     """Per sender and start of a quarter, their history up to it and their activity in that quarter.
 
     `quarters_back` is 0 for the quarter that starts at `cutoff` and counts up into the past. Each sender is first
-    reduced to one row per day, and then to totals up to each start, of which all the rest are differences.
+    reduced to one row per day, and then to one per quarter since their first, silent quarters included.
     """
-    day = F.col("transfer_date")
-    starts = {back: F.add_months(F.lit(cutoff), -3 * back) for back in range(-1, TRAINING_QUARTERS + 3)}
-    active = {back: F.count_if(day < start) for back, start in starts.items()}
-    volume = {back: F.sum(F.when(day < start, F.col("volume"))) for back, start in starts.items()}
-    quarters = (
-        F.struct(
-            F.lit(back).alias("quarters_back"),
-            days_between(F.max(F.when(day < starts[back], day)), starts[back]).alias("days_silent"),
-            days_between(F.min(day), starts[back]).alias("tenure"),
-            active[back].alias("active_days"),
-            (active[back] - active[back + 1]).alias("active_last_quarter"),
-            (active[back] - active[back + 2]).alias("active_last_half_year"),
-            volume[back].alias("past_volume"),
-            (active[back - 1] - active[back]).alias("next_active_days"),
-            (volume[back - 1] - volume[back]).alias("next_volume"),
-        )
-        for back in range(TRAINING_QUARTERS + 1)
-    )
-    return (
-        staged.where(day < starts[-1])
+    day, back = F.col("transfer_date"), F.col("quarters_back")
+    by_month = F.ceil(((cutoff.year - F.year(day)) * 12 + cutoff.month - F.month(day)) / 3).cast("int")
+    quarter = by_month + (day < F.add_months(F.lit(cutoff), -3 * by_month)).cast("int")
+    totals = {"active": F.count("*"), "volume": F.sum("volume"), "first_day": F.min(day), "last_day": F.max(day)}
+    active = (
+        staged.where(day < F.add_months(F.lit(cutoff), 3))
         .groupBy("customer_id", day)
         .agg(F.sum(pennies("send_amount_gbp")).alias("volume"))
         .repartition("customer_id")
-        .groupBy("customer_id")
-        .agg(F.array(*quarters).alias("quarters"))
-        .select("customer_id", F.inline_outer("quarters"))
-        .where(F.col("active_days") > 0)
+        .groupBy("customer_id", quarter.alias("quarter"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
+    sender = Window.partitionBy("customer_id")
+    quarters = (
+        active.withColumn("until", F.lead("quarter", 1, -1).over(sender.orderBy(F.desc("quarter"))) + 1)
+        .withColumn("quarters_back", F.explode(F.sequence("until", "quarter")))
+        .withColumns({name: F.when(back == F.col("quarter"), F.col(name)) for name in totals})
+        .fillna(0, ["active", "volume"])
+    )
+
+    def before(total: Column, reach: int = Window.unboundedPreceding) -> Column:
+        return total.over(sender.orderBy(back.desc()).rowsBetween(reach, -1))
+
+    start = F.add_months(F.lit(cutoff), -3 * back)
+    return quarters.select(
+        "customer_id",
+        back,
+        days_between(before(F.max("last_day")), start).alias("days_silent"),
+        days_between(before(F.min("first_day")), start).alias("tenure"),
+        before(F.sum("active")).alias("active_days"),
+        before(F.sum("active"), -1).alias("active_last_quarter"),
+        before(F.sum("active"), -2).alias("active_last_half_year"),
+        before(F.sum("volume")).alias("past_volume"),
+        F.col("active").alias("next_active_days"),
+        F.col("volume").alias("next_volume"),
+    ).where(F.col("active_days") > 0)
 
 
 def finished(quarters: DataFrame) -> DataFrame:

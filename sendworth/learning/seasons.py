@@ -28,6 +28,8 @@ FACTORS_SCHEMA = "effect string, effect_level bigint, n_transfers bigint, factor
 
 TOLERANCE = 1e-12
 MAX_SWEEPS = 50_000
+# Data too sparse to fix the factors converge slowly. Their fit must come this close, or the job fails.
+SPARSE_TOLERANCE = 1e-3
 
 
 def counts_of_whole_months(staged: DataFrame) -> DataFrame:
@@ -85,5 +87,9 @@ def _match_totals(index: dict[str, np.ndarray], totals: dict[str, np.ndarray]) -
             factors[effect] /= mean
             factors["month"] *= mean
         if largest_step < TOLERANCE:
-            break
+            return factors
+    fitted = np.prod([factors[effect][index[effect]] for effect in factors], axis=0)
+    for effect, total in totals.items():
+        if not np.allclose(np.bincount(index[effect], fitted), total, rtol=SPARSE_TOLERANCE):
+            raise ArithmeticError(f"after {MAX_SWEEPS} sweeps the factors still miss the counts per {effect}")
     return factors
