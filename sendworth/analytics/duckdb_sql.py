@@ -319,3 +319,43 @@ select customer_id, group_id, count(*) over (partition by group_id) as group_siz
 from members left join (select customer_id, {_LINE_VOLUME} as volume from ({CLEAN_LINES}) group by all)
     using (customer_id)
 """
+
+TIME_TO_SECOND_TRANSFER = """
+with sent as (
+    select customer_id, min(transfer_ts)::date as day from transfers where transfer_ts is not null
+    group by customer_id, transfer_id
+), senders as (
+    select list(day order by day) as days from sent group by customer_id
+), waits as (
+    select date_diff('day', days[1], coalesce(days[2], (select max(transfer_ts)::date from transfers))) as wait_days,
+        count(*) as n, count(days[2]) as n_returned
+    from senders group by all
+), at_risk as (
+    select *, (sum(n) over (order by wait_days desc))::bigint as n_at_risk from waits
+)
+select wait_days, n_at_risk, n_returned, n - n_returned as n_still_waiting,
+    100 * (1 - product(1 - n_returned / n_at_risk) over (order by wait_days)) as returned_pct
+from at_risk
+"""
+
+VOLUME_BRIDGE = f"""
+with active as (
+    select customer_id, {MONTH} as month, {VOLUME} as volume from transfers where transfer_ts is not null group by all
+), months as (
+    select unnest(generate_series(min(month), max(month), interval 1 month))::date as month from active
+), moves as (
+    select month, is_first, now, was
+    from (select *, volume as now, month = min(month) over (partition by customer_id) as is_first from active)
+    full join (select customer_id, (month + interval 1 month)::date as month, volume as was from active)
+        using (customer_id, month)
+)
+select month as month_start,
+    coalesce(sum(was), 0)::double as opening_gbp,
+    coalesce(sum(now) filter (is_first), 0)::double as new_gbp,
+    coalesce(sum(now) filter (not is_first and was is null), 0)::double as returned_gbp,
+    coalesce(sum(now - was) filter (now > was), 0)::double as growth_gbp,
+    coalesce(sum(was - now) filter (now < was), 0)::double as shrinkage_gbp,
+    coalesce(sum(was) filter (now is null), 0)::double as lost_gbp,
+    coalesce(sum(now), 0)::double as closing_gbp
+from months left join moves using (month) group by month
+"""

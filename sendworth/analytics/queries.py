@@ -13,6 +13,7 @@ from sendworth.analytics import (
     corridors,
     daily_demand,
     estimates,
+    growth,
     linking,
     segments,
     senders,
@@ -127,6 +128,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return senders.cohort_retention(read_staged(spark, data_dir))
 
 
+def time_to_second_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon senders come back, allowing for those who joined too recently to have done so."""
+    return growth.time_to_second_transfer(read_staged(spark, data_dir))
+
+
+def volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in volume, by new, returning, growing, shrinking and silent senders."""
+    return growth.volume_bridge(read_staged(spark, data_dir))
+
+
 def overdue_high_value_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-decile senders who are far behind their own rhythm; the segment rule never marks them as at risk."""
     return senders.overdue_senders(read_staged(spark, data_dir))

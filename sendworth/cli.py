@@ -15,17 +15,17 @@ from sendworth.enrichment.lookups import Lookups
 from sendworth.jobs import JOBS
 from sendworth.models.marts import MARTS
 from sendworth.models.staging import stage
-from sendworth.plans.build import PREVIEW_ROWS, VIEWS, build, build_summary, offer_views, preview
+from sendworth.plans.build import PREVIEW_ROWS, VIEWS, Build, build, build_summary, offer_views, preview
 from sendworth.plans.dashboard import refresh_dashboard
 from sendworth.plans.enrich import enrich_and_deliver, enrich_files
 from sendworth.plans.landing import Landed
+from sendworth.plans.refresh import refresh
 from sendworth.quality.checks import FailedTestsError
 from sendworth.session import build_session
-from sendworth.sources.delimited import latest_delivery
 from sendworth.sources.invoice_files import read_invoice_folder
 from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.sheets import read_sheets
-from sendworth.sources.tables import MissingColumnsError
+from sendworth.sources.tables import MissingColumnsError, read_table
 from sendworth.sources.warehouse import MissingTableError, Warehouse, publish_views
 from sendworth.streaming.invoices import start_ingest
 from sendworth.streaming.runner import watch_invoice_folder
@@ -55,20 +55,29 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     lookups = Lookups.read(spark, args.lookups) if args.lookups else Lookups.illustrative(spark)
     warehouse = Warehouse(spark, args.warehouse)
     if args.sheets:
-        enrich_and_deliver(read_sheets(spark, args.sheets, not args.no_line_breaks), lookups, args.output, warehouse)
+        enrich_and_deliver(read_sheets(spark, args.sheets), lookups, args.output, warehouse)
     else:
         enrich_files(read_invoice_folder(spark, args.files), lookups, args.output, warehouse)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the latest delivery of delimited files into the warehouse."""
-    Landed.from_delivery(spark, latest_delivery(spark, args.input)).load(Warehouse(spark, args.warehouse))
+    """Load a delivery of delimited files into the warehouse."""
+    Landed.from_delivery(spark, args.input).load(Warehouse(spark, args.warehouse))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test the landed tables, store the marts, test them and reconcile their volume."""
     warehouse = Warehouse(spark, args.warehouse)
-    result = build(warehouse, _landed(warehouse, args), args.select, resume=args.resume)
+    _report(warehouse, build(warehouse, _landed(warehouse, args), args.select, resume=args.resume))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the feed into the warehouse, rebuild the marts and deliver the delimited files again."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _report(warehouse, refresh(warehouse, read_table(spark, args.data, "transfer_feed"), args.output))
+
+
+def _report(warehouse: Warehouse, result: Build) -> None:
     build_summary(warehouse).show(truncate=False)
     if not result.passed:
         raise FailedTestsError("the marts are stored, but not all tests passed")
@@ -104,7 +113,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job on a data folder and show the first rows of its result."""
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    asked = {name: getattr(args, name) for name in ("cutoff", "days", "year") if getattr(args, name)}
+    asked = {name: getattr(args, name) for name in ("cutoff", "days", "year", "model", "rows") if getattr(args, name)}
     if refused := sorted(set(asked) - set(accepted)):
         raise SystemExit(f"{args.job} does not take: {', '.join(refused)}")
     implied = {"warehouse_dir": args.warehouse, "must_pass": True}
@@ -115,11 +124,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that hold only earlier versions of tables or stopped writes. Nothing is deleted."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for table in warehouse.tables():
-        for folder in warehouse.unused_folders(table):
-            print(folder)
+    """List the folders that hold only what earlier runs replaced or left half written. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
 
 
 def _landed(warehouse: Warehouse, args: argparse.Namespace) -> Landed:
@@ -142,16 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--sheets", nargs="+", metavar="PATH", help="large exports, appended in this order")
     source.add_argument("--files", metavar="PATH", help="a folder or glob of small files, each with its own header")
-    options.add_argument("--output", required=True, help="the folder for the deliveries")
+    options.add_argument("--output", required=True, help="the folder for the delimited files")
     options.add_argument("--lookups", help="a data folder with weights, currencies and rates (default: built in)")
-    options.add_argument("--no-line-breaks", action="store_true", help="no field holds one, so sheets can be split")
 
-    add("load", _load).add_argument("--input", required=True, help="the folder of the deliveries, or of three files")
+    add("load", _load).add_argument("--input", required=True, help="the folder of the three delimited tables")
 
     options = add("build", _build)
     options.add_argument("--select", nargs="+", choices=MARTS, metavar="MART", help=f"some of: {', '.join(MARTS)}")
     options.add_argument("--resume", action="store_true", help="leave the marts that the last build finished")
 
+    options = add("refresh", _refresh)
+    options.add_argument("--data", required=True, help="the data folder that holds the feed")
+    options.add_argument("--output", required=True, help="the folder for the delimited files")
+
     add("dashboard", _dashboard)
 
     options = add("preview", _preview)
@@ -175,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--cutoff", type=date.fromisoformat, help="for predictions: the first day to predict")
     options.add_argument("--days", nargs="+", type=date.fromisoformat, help="for snapshots and the segment history")
     options.add_argument("--year", type=int, help="for the segment migration")
+    options.add_argument("--model", choices=[*VIEWS, *MARTS], metavar="MODEL", help="the view or mart to preview")
+    options.add_argument("--rows", type=int, help="for the preview of a model")
 
     add("unused", _unused)
     return parser

@@ -13,8 +13,9 @@ from sendworth.functions import ColumnOrName, column
 
 
 def pennies(amount: ColumnOrName) -> Column:
-    """An amount in pounds as a whole number of pennies."""
-    return F.rint(column(amount) * 100).cast("bigint")
+    """An amount in pounds as a whole number of pennies. The pounds are split off, so a huge amount loses none."""
+    whole = F.rint(column(amount))
+    return whole.cast("bigint") * 100 + F.rint((column(amount) - whole) * 100).cast("bigint")
 
 
 def pounds(amount: ColumnOrName) -> Column:

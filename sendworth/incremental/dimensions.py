@@ -23,14 +23,19 @@ def merge_corridors(warehouse: Warehouse, corridors: DataFrame, *usage: DataFram
     """
     if not warehouse.exists(CORRIDORS_TABLE):
         warehouse.replace(CORRIDORS_TABLE, corridors.withColumn("is_new", F.lit(False)))
+    unlisted = unlisted_corridors(warehouse.read(CORRIDORS_TABLE), *usage)
+    warehouse.append(CORRIDORS_TABLE, unlisted.withColumn("is_new", F.lit(True)))
+
+
+def unlisted_corridors(corridors: DataFrame, *usage: DataFrame) -> DataFrame:
+    """Dimension rows for the corridors that the `usage` tables name and `corridors` lacks."""
     used = reduce(DataFrame.union, (rows.select("corridor", *ROUTE_COLUMNS) for rows in usage))
-    unlisted = lookup(used, warehouse.read(CORRIDORS_TABLE).select("corridor"), ["corridor"], "left_anti")
-    warehouse.append(CORRIDORS_TABLE, corridor_dimension(unlisted).withColumn("is_new", F.lit(True)))
+    return corridor_dimension(lookup(used, corridors.select("corridor"), ["corridor"], "left_anti"))
 
 
 def history_covers(warehouse: Warehouse, as_of: date) -> bool:
     """Whether the segment history has taken in a day, or a later one."""
-    return warehouse.version(HISTORY_TABLE).holds(as_of.toordinal())
+    return warehouse.state(HISTORY_TABLE).holds(as_of.toordinal())
 
 
 def merge_segments(warehouse: Warehouse, segments: DataFrame, as_of: date) -> None:

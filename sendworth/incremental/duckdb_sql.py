@@ -6,7 +6,7 @@ from sendworth.models.duckdb_sql import DEMAND, metrics
 
 VALID = "(transfer_id is not null and customer_id is not null and corridor is not null and send_amount_gbp is not null)"
 
-_WITH_MERGED = f"""
+WITH_MERGED = f"""
 with winners as (
     select * from transfer_feed where {VALID}
         qualify row_number() over (partition by transfer_id order by feed_id desc) = 1
@@ -18,16 +18,16 @@ with winners as (
 """
 
 UPSERT_TRANSFERS = f"""
-{_WITH_MERGED}
+{WITH_MERGED}
 select transfer_id, customer_id, transfer_ts::date as transfer_date, source_country, dest_country, corridor,
     dest_currency, send_amount_gbp, fee_gbp, outcome
 from merged
 """
 
-INCREMENTAL_CUSTOMER_METRICS = f"{_WITH_MERGED} {metrics('merged')}"
+INCREMENTAL_CUSTOMER_METRICS = f"{WITH_MERGED} {metrics('merged')}"
 
 REFRESH_DAILY_CORRIDOR_VOLUME = f"""
-{_WITH_MERGED}, touched as (
+{WITH_MERGED}, touched as (
     select transfer_ts from winners union all select transfer_ts from transfers semi join winners using (transfer_id)
 ), days as (
     select transfer_ts::date as transfer_date, corridor, {DEMAND} from merged where transfer_ts is not null group by all

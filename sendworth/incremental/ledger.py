@@ -33,8 +33,8 @@ class Change:
     @classmethod
     def last(cls, warehouse: Warehouse) -> Change | None:
         """The change that was recorded last, if there is any."""
-        number = warehouse.version(CHANGE_TABLE).number
-        return cls(number, warehouse.read(CHANGE_TABLE, number)) if number else None
+        number = warehouse.state(CHANGE_TABLE).writes
+        return cls(number, warehouse.read(CHANGE_TABLE)) if number else None
 
     def side(self, sign: int) -> DataFrame:
         """The added or the removed rows."""
@@ -44,7 +44,7 @@ class Change:
 def open_ledger(warehouse: Warehouse, transfers: DataFrame) -> None:
     """Start the ledger from landed transfers, repeats included, unless the warehouse has one."""
     rows = stage(transfers).withColumns({"feed_id": F.lit(None).cast("bigint"), "outcome": F.lit(KEPT)})
-    warehouse.append(LEDGER_TABLE, rows, batch=0)
+    warehouse.append(LEDGER_TABLE, rows, partition_by="transfer_id", batch=0)
 
 
 def record_change(warehouse: Warehouse, feed: DataFrame) -> None:

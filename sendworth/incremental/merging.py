@@ -31,7 +31,7 @@ def fold_in(
 
     `combine` reduces pieces and stored rows, which have the same columns, to at most one row per key.
     """
-    if warehouse.version(table).holds(batch):
+    if warehouse.state(table).holds(batch):
         return
     if warehouse.exists(table):
         pieces = materialize(pieces)
@@ -47,4 +47,4 @@ def new_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame) -> D
 
 def append_new_deliveries(warehouse: Warehouse, table: str, deliveries: DataFrame, batch: int | None = None) -> None:
     """Add deliveries to a table that holds each feed_id once."""
-    warehouse.append(table, new_deliveries(warehouse, table, deliveries), batch=batch)
+    warehouse.append(table, new_deliveries(warehouse, table, deliveries), partition_by="feed_id", batch=batch)

@@ -1,4 +1,4 @@
-"""Summaries of the ledger that follow its changes, at a cost set by the change and not by the ledger's size."""
+"""Summaries of the ledger that follow its changes without being rebuilt."""
 
 from __future__ import annotations
 
@@ -21,8 +21,9 @@ DAILY_TABLE = "ledger_daily_corridor_volume"
 def open_customer_metrics(warehouse: Warehouse) -> None:
     """Store the activity of all customers in the ledger, unless the warehouse keeps it already."""
     if not warehouse.exists(CUSTOMERS_TABLE):
-        activity = customer_activity(warehouse.read(LEDGER_TABLE))
-        warehouse.append(CUSTOMERS_TABLE, activity, batch=warehouse.version(LEDGER_TABLE).batch)
+        activity = materialize(customer_activity(warehouse.read(LEDGER_TABLE)))
+        batch = warehouse.state(LEDGER_TABLE).batch
+        warehouse.append(CUSTOMERS_TABLE, activity, partition_by="customer_id", batch=batch)
 
 
 def refresh_customer_metrics(warehouse: Warehouse, change: Change) -> None:
@@ -55,7 +56,7 @@ def open_daily_volume(warehouse: Warehouse) -> None:
     """Store the ledger's demand per day and corridor, partitioned by date, unless the warehouse keeps it already."""
     if not warehouse.exists(DAILY_TABLE):
         figures = _daily_figures(warehouse.read(LEDGER_TABLE), rewritten=False)
-        batch = warehouse.version(LEDGER_TABLE).batch
+        batch = warehouse.state(LEDGER_TABLE).batch
         warehouse.replace_partitions(DAILY_TABLE, figures, "transfer_date", [], batch=batch)
 
 

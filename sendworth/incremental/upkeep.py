@@ -39,7 +39,7 @@ def catch_up(warehouse: Warehouse) -> None:
         return
     steps = {LEDGER_TABLE: apply_change, **REFRESHES}
     kept = [table for table in steps if warehouse.exists(table)]
-    behind = [table for table in kept if not warehouse.version(table).holds(change.number)]
+    behind = [table for table in kept if not warehouse.state(table).holds(change.number)]
     if behind and not change.rows.isEmpty():
         for table in behind:
             steps[table](warehouse, change)

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import pennies, total_pounds
+from sendworth.functions.money import pennies, pounds, total_pounds
 from sendworth.functions.times import days_between
-from sendworth.operators.codes import greatest_code
 from sendworth.operators.joins import with_summary
 from sendworth.sources.scratch import materialize
 
 METRICS_VIEW = "int_customer_metrics"
+# Stored beside `monetary_gbp`, because a double stops holding single pennies at tens of trillions of pounds.
+EXACT_MONEY = "monetary_pennies"
 
 # The columns of customer activity that hold an extreme value, and how two such values combine.
 EXTREMES = {"first_transfer_date": F.min, "last_transfer_date": F.max, "dest_currency": F.max}
@@ -43,7 +44,8 @@ def customer_activity(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min("transfer_date").alias("first_transfer_date"),
         *activity_measures(),
         F.count("send_amount_gbp").alias("n_amounts"),
-        greatest_code(staged, "dest_currency").alias("dest_currency"),
+        F.max("dest_currency").alias("dest_currency"),
+        F.sum(pennies("send_amount_gbp")).alias(EXACT_MONEY),
     )
 
 
@@ -52,7 +54,8 @@ def combined_activity(sign: Column | int = 1) -> list[Column]:
     return [
         *(pick(name).alias(name) for name, pick in EXTREMES.items()),
         F.sum(F.col("frequency") * sign).alias("frequency"),
-        total_pounds(F.col("monetary_gbp") * sign).alias("monetary_gbp"),
+        pounds(F.sum(F.col(EXACT_MONEY) * sign)).alias("monetary_gbp"),
+        F.sum(F.col(EXACT_MONEY) * sign).alias(EXACT_MONEY),
         F.sum(F.col("n_amounts") * sign).alias("n_amounts"),
     ]
 
@@ -62,12 +65,12 @@ def customer_metrics(staged: DataFrame) -> DataFrame:
     return _as_metrics(_count_days_to(staged.agg(F.max("transfer_date").alias("_latest")), customer_activity(staged)))
 
 
-def metrics_of(activity: DataFrame) -> DataFrame:
-    """The metrics that follow from stored `customer_activity`.
+def metrics_of(activity: DataFrame, *also: str) -> DataFrame:
+    """The metrics that follow from stored `customer_activity`, and its columns named in `also`.
 
     Recency moves for everyone with each new day, so it is added on reading and never stored.
     """
-    return _as_metrics(with_recency(activity))
+    return _as_metrics(with_recency(activity), *also)
 
 
 def with_recency(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +89,7 @@ def _count_days_to(latest: DataFrame, activity: DataFrame, by: Sequence[str] = (
     return with_summary(activity, latest, by).withColumn("recency_days", recency).drop("_latest")
 
 
-def _as_metrics(activity: DataFrame) -> DataFrame:
+def _as_metrics(activity: DataFrame, *also: str) -> DataFrame:
     return activity.select(
         "customer_id",
         "first_transfer_date",
@@ -96,4 +99,5 @@ def _as_metrics(activity: DataFrame) -> DataFrame:
         F.try_divide("monetary_gbp", "n_amounts").alias("avg_send_gbp"),
         "dest_currency",
         "recency_days",
+        *also,
     )

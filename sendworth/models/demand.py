@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, percent, pounds, total_pounds
+from sendworth.operators.joins import lookup
 from sendworth.operators.quantiles import exact_quantiles
+from sendworth.sources.scratch import materialize
 
 BUSIEST_CORRIDORS = 8
 
@@ -41,13 +43,19 @@ def currency_demand(staged: DataFrame) -> DataFrame:
     return per_currency.withColumns({"total_volume_gbp": pounds("volume"), "volume_share_pct": share}).drop("volume")
 
 
-def busiest_corridors(staged: DataFrame, count: int = BUSIEST_CORRIDORS) -> DataFrame:
-    """The corridors with the most transfers, ranked, each with its exact median amount."""
-    by_count = [F.desc("n_transfers"), F.asc("corridor")]
-    return (
-        exact_quantiles(staged, pennies("send_amount_gbp"), {"median": 0.5}, by=["corridor"])
-        .select("corridor", F.col("n").alias("n_transfers"), pounds("median").alias("median_send_gbp"))
-        .orderBy(*by_count)
-        .limit(count)
-        .select(F.row_number().over(Window.orderBy(*by_count)).cast("bigint").alias("count_rank"), "*")
+def amount_counts(staged: DataFrame, *also: str) -> DataFrame:
+    """The stored `count` of transfers per corridor and amount: one pass, after which medians need no other."""
+    return materialize(staged.groupBy("corridor", "send_amount_gbp", *also).count())
+
+
+def busiest_corridors(counts: DataFrame, count: int = BUSIEST_CORRIDORS) -> DataFrame:
+    """From `amount_counts`, the corridors with the most transfers, ranked, each with its exact median amount."""
+    by_count = [F.desc("n"), F.asc("corridor")]
+    busiest = counts.groupBy("corridor").agg(F.sum("count").alias("n")).orderBy(*by_count).limit(count)
+    theirs = lookup(counts, materialize(busiest), ["corridor"], "left_semi", null_safe=True)
+    return exact_quantiles(theirs, pennies("send_amount_gbp"), {"median": 0.5}, ["corridor"], weight="count").select(
+        F.row_number().over(Window.orderBy(*by_count)).cast("bigint").alias("count_rank"),
+        "corridor",
+        F.col("n").alias("n_transfers"),
+        pounds("median").alias("median_send_gbp"),
     )

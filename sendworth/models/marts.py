@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies
 from sendworth.models.concentration import volume_concentration
-from sendworth.models.customers import customer_activity
+from sendworth.models.customers import EXACT_MONEY, customer_activity
 from sendworth.models.demand import corridor_summary
 from sendworth.models.rfm import customer_rfm
 from sendworth.models.seasonality import by_day_of_month, by_weekday, daily_totals
@@ -34,16 +34,19 @@ class Mart:
 
     def present(self, rows: DataFrame) -> DataFrame:
         """The mart in reading order. A stored table has no order, so this is applied when it is read."""
-        return rows.orderBy(F.desc_nulls_last(self.shown_by) if self.falling else F.asc_nulls_last(self.shown_by))
+        order = F.desc_nulls_last(self.shown_by) if self.falling else F.asc_nulls_last(self.shown_by)
+        return rows.drop(EXACT_MONEY).orderBy(order)
+
+
+def _customers(activity: DataFrame) -> DataFrame:
+    return customer_rfm(activity, EXACT_MONEY)
 
 
 def _concentration(activity: DataFrame) -> DataFrame:
     return volume_concentration(activity, pennies("monetary_gbp"))
 
 
-CUSTOMER_RFM = Mart(
-    "dim_customer_rfm", customer_activity, customer_rfm, "monetary_gbp", falling=True, volume_column="monetary_gbp"
-)
+CUSTOMER_RFM = Mart("dim_customer_rfm", customer_activity, _customers, "customer_id", volume_column="monetary_gbp")
 VOLUME_CONCENTRATION = Mart("fct_volume_concentration", customer_activity, _concentration, "n_customers")
 CORRIDOR_SUMMARY = Mart("fct_corridor_summary", None, corridor_summary, "total_volume_gbp", falling=True)
 DAY_OF_MONTH = Mart("fct_seasonality_day_of_month", daily_totals, by_day_of_month, "day_of_month")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendworth.models import concentration, customers, demand, marts, rfm, seasonality
+from sendworth.models import concentration, customers, demand, marts, seasonality
 from sendworth.models.staging import STAGING_VIEW, read_staged
-from sendworth.sources.scratch import materialize, scratch_scope
+from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.warehouse import Warehouse
 
 
@@ -27,8 +27,9 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every customer's scores, segment and top-decile flag as `dim_customer_rfm`."""
     with scratch_scope(spark):
-        activity = materialize(customers.customer_activity(read_staged(spark, data_dir)))
-        return Warehouse(spark, warehouse_dir).replace(marts.CUSTOMER_RFM.table, rfm.customer_rfm(activity))
+        staged, store = read_staged(spark, data_dir), Warehouse(spark, warehouse_dir).replace
+        (stored,) = marts.compute_marts(staged, [marts.CUSTOMER_RFM], store).values()
+    return stored.drop(customers.EXACT_MONEY)
 
 
 def volume_concentration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def seasonality_weekday(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight busiest corridors with their median amounts."""
-    return demand.busiest_corridors(read_staged(spark, data_dir))
+    return demand.busiest_corridors(demand.amount_counts(read_staged(spark, data_dir)))
 
 
 def currency_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,9 @@ def with_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def customer_rfm(activity: DataFrame) -> DataFrame:
-    """The customer mart, from stored `customer_activity`."""
-    return with_scores(metrics_of(activity)).select(
+def customer_rfm(activity: DataFrame, *also: str) -> DataFrame:
+    """The customer mart, from stored `customer_activity`. Its columns named in `also` are passed through."""
+    return with_scores(metrics_of(activity, *also)).select(
         "customer_id",
         "first_transfer_date",
         "last_transfer_date",
@@ -68,4 +68,5 @@ def customer_rfm(activity: DataFrame) -> DataFrame:
         *SCORES,
         "is_high_value_top_decile",
         "rfm_segment",
+        *also,
     )

@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendworth.functions import ColumnOrName, column
-from sendworth.operators.bands import count_bands, magnitude_band
+from sendworth.operators.bands import magnitude_band
 from sendworth.operators.joins import lookup
+from sendworth.sources.scratch import materialize
 
 BANDS_PER_E_FOLD = 64
+SORTED_PER_TASK = 100_000
+FINER_BANDS = 1024
 
 
 def exact_quantiles(
-    rows: DataFrame, value: ColumnOrName, fractions: Mapping[str, float], by: Sequence[str] = ()
+    rows: DataFrame,
+    value: ColumnOrName,
+    fractions: Mapping[str, float],
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the count `n` of non-null values and each named quantile of them, interpolated linearly.
 
-    The first scan counts the values per band, which shows the bands that hold a quantile. The second puts
-    the distinct values of just those bands in order.
+    A row counts as often as its `weight` says. The first scan counts the values per band, which shows the bands that
+    hold a quantile, and the second collects the distinct values of just those. A band with too many for one task to
+    sort is cut into finer bands, again and again.
     """
-    values = rows.select(*by, column(value).alias("_value")).where(F.col("_value").isNotNull())
-    values, band = values.withColumn("_band", magnitude_band("_value", BANDS_PER_E_FOLD)), ["_band", *by]
     places = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
-    earlier = F.col("_earlier")
-    holds_one = ((F.ceil(place) >= earlier) & (F.floor(place) < earlier + F.col("_size")) for place in places.values())
-    wanted = count_bands(values, ["_band"], by).where(F.greatest(F.lit(False), *holds_one))
-    before = earlier + F.sum("count").over(Window.partitionBy(*band).orderBy("_value")) - F.col("count")
+    values = rows.select(*by, column(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_n"))
+    whole_group = {"_earlier": F.lit(0), "_total": F.lit(None).cast("bigint")}
+    banded = values.dropna(subset="_value").withColumns(whole_group | {"_band": magnitude_band("_value", BANDS_PER_E_FOLD)})
+    near, largest = _near_places(banded, places.values(), by)
+    while largest > SORTED_PER_TASK:
+        near, largest = _near_places(_finer_bands(materialize(near), by), places.values(), by)
+    before = F.col("_earlier") + F.sum("_n").over(Window.partitionBy(*by, "_earlier").orderBy("_value")) - F.col("_n")
     return (
-        lookup(values, wanted, band, "inner", null_safe=True)
-        .groupBy(*band, "_earlier", "_total", "_value")
-        .count()
-        .withColumn("_before", before)
+        near.withColumn("_before", before)
         .groupBy(*by)
         .agg(
             F.coalesce(F.max("_total"), F.lit(0)).alias("n"),
@@ -42,6 +48,34 @@ def exact_quantiles(
     )
 
 
+def _near_places(banded: DataFrame, places: Iterable[Column], by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The distinct values of the bands that hold one of the places, and the rows of the largest such band.
+
+    `_earlier` counts the group's values before a stretch of the order, and so also names that stretch.
+    """
+    band, stretch = [*by, "_earlier", "_band"], Window.partitionBy(*by, "_earlier")
+    start, size = F.col("_start"), F.col("_size")
+    wanted = materialize(
+        banded.groupBy(*band, "_total")
+        .agg(F.sum("_n").alias("_size"), F.count("*").alias("_rows"))
+        .withColumn("_start", F.col("_earlier") + F.sum(size).over(stretch.orderBy("_band")) - size)
+        .withColumn("_total", F.coalesce("_total", F.sum(size).over(stretch)))
+        .where(F.greatest(F.lit(False), *((F.ceil(at) >= start) & (F.floor(at) < start + size) for at in places)))
+    )
+    inside = lookup(banded.drop("_total"), wanted, band, "inner", null_safe=True)
+    near = inside.groupBy(*by, start.alias("_earlier"), "_total", "_value").agg(F.sum("_n").alias("_n"))
+    return near, wanted.agg(F.max("_rows")).first()[0] or 0
+
+
+def _finer_bands(near: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut each stretch evenly between its least and its greatest value."""
+    stretch = [*by, "_earlier"]
+    ends = near.groupBy(*stretch).agg(F.min("_value").alias("_least"), F.max("_value").alias("_greatest"))
+    share = F.try_divide(F.col("_value") - F.col("_least"), F.col("_greatest") - F.col("_least"))
+    band = F.coalesce(F.floor(share * FINER_BANDS), F.lit(0))
+    return lookup(near, ends, stretch, null_safe=True).select(*near.columns, band.alias("_band"))
+
+
 def _value_at(place: Column) -> Column:
     lower, upper = (
         F.max(F.when(F.col("_before") <= nearest(place), F.col("_value"))).cast("double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,7 +21,7 @@ from sendworth.quality.checks import CheckReport
 from sendworth.quality.reconciliation import reconcile_customer_mart
 from sendworth.quality.suites import MART_RESULTS_TABLE, check_marts, check_sources
 from sendworth.session import concurrently
-from sendworth.sources.files import Journal, fingerprint
+from sendworth.sources.files import fingerprint, read_record, write_text
 from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.warehouse import Warehouse
 
@@ -60,7 +61,19 @@ def build(
     marts = select_marts(models)
     source_tests = check_sources(warehouse, landed.tables())
     source_tests.require("transfers")
+    return build_models(warehouse, landed, source_tests, marts, resume=resume, upstream=upstream)
 
+
+def build_models(
+    warehouse: Warehouse,
+    landed: Landed,
+    source_tests: CheckReport,
+    marts: Sequence[Mart] = tuple(MARTS.values()),
+    *,
+    resume: bool = False,
+    upstream: Mapping[str, DataFrame] | None = None,
+) -> Build:
+    """All of `build` that follows the source tests."""
     staged = stage(landed.transfers)
     concurrently(
         warehouse.spark, partial(store_marts, warehouse, staged, marts, resume=resume), partial(offer_views, staged)
@@ -96,15 +109,15 @@ def store_marts(warehouse: Warehouse, staged: DataFrame, marts: Sequence[Mart],
     cannot disagree with the tables. If the input files have changed since the stop, a new build starts: marts
     of two different inputs must never stand side by side.
     """
-    journal = Journal(warehouse.spark, f"{warehouse.root}/_builds")
-    last, source = journal.latest(), fingerprint(staged)
+    record = f"{warehouse.root}/_last_build.json"
+    last, source = read_record(warehouse.spark, record), fingerprint(staged)
     if resume and last and last["source"] == source:
         this_run = {"build": last["build"], "run": last["run"] + 1}
     else:
         this_run = {"build": uuid.uuid4().hex, "run": 1}
-    journal.add({**this_run, "source": source}, after=last["number"] if last else 0)
+    write_text(warehouse.spark, record, json.dumps({**this_run, "source": source}))
 
-    unfinished = [mart for mart in marts if warehouse.version(mart.table).note.get("build") != this_run["build"]]
+    unfinished = [mart for mart in marts if warehouse.state(mart.table).note.get("build") != this_run["build"]]
     with scratch_scope(warehouse.spark):
         stored = compute_marts(staged, unfinished, partial(warehouse.replace, note=this_run))
     log.info("run %d of the build stored: %s", this_run["run"], ", ".join(stored) or "nothing")
@@ -117,7 +130,7 @@ def mart_inventory(warehouse: Warehouse) -> DataFrame:
             F.lit(name).alias("mart"),
             F.count("*").alias("n_rows"),
             total_pounds(mart.volume_column).alias("total_volume_gbp"),
-            F.lit(warehouse.version(name).note.get("run")).cast("bigint").alias("stored_by_run"),
+            F.lit(warehouse.state(name).note.get("run")).cast("bigint").alias("stored_by_run"),
         )
         for name, mart in MARTS.items()
         if warehouse.exists(name)
@@ -141,3 +154,13 @@ def preview(warehouse: Warehouse, model: str, rows: int = PREVIEW_ROWS) -> DataF
         return warehouse.spark.table(model).limit(rows)
     table = warehouse.read(model)
     return (MARTS[model].present(table) if model in MARTS else table).limit(rows)
+
+
+def preview_unbuilt(staged: DataFrame, model: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows that a view or mart would have. All transfers count, and no table is stored."""
+    if model == STAGING_VIEW:
+        return staged.orderBy(*staged.columns).limit(rows)
+    if model == METRICS_VIEW:
+        return customer_metrics(staged).orderBy("customer_id").limit(rows)
+    (mart,) = select_marts([model])
+    return compute_marts(staged, [mart], lambda _, table: mart.present(table).limit(rows))[model]

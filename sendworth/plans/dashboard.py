@@ -21,27 +21,27 @@ SENDERS_TABLE = "dashboard_high_value_senders"
 def refresh_dashboard(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Replace the segment chart, the top-decile list and the headline row, and return the headline.
 
-    All three come from one summary of the transfers. The headline is published last and notes the versions
-    of the other two that belong to it.
+    All three come from one summary of the transfers, and none changes until all are written.
     """
     with scratch_scope(warehouse.spark):
-        marts = compute_marts(staged, [CUSTOMER_RFM, VOLUME_CONCENTRATION], lambda _, rows: materialize(rows))
+        marts = compute_marts(staged, [CUSTOMER_RFM, VOLUME_CONCENTRATION], lambda _, rows: rows)
         customers = marts[CUSTOMER_RFM.table]
-        segments, _ = concurrently(
+        segments, top_decile = concurrently(
             warehouse.spark,
-            lambda: warehouse.replace(SEGMENTS_TABLE, segment_summary(customers)),
-            lambda: warehouse.replace(SENDERS_TABLE, high_value_senders(customers)),
+            lambda: materialize(segment_summary(customers)),
+            lambda: materialize(customers.where("is_high_value_top_decile")),
         )
-        versions = {table: warehouse.version(table).number for table in (SEGMENTS_TABLE, SENDERS_TABLE)}
-        headline = _headline(marts[VOLUME_CONCENTRATION.table], customers, segments)
-        return warehouse.replace(HEADLINE_TABLE, headline, note=versions)
+        tables = {
+            HEADLINE_TABLE: _headline(marts[VOLUME_CONCENTRATION.table], top_decile, segments),
+            SEGMENTS_TABLE: segments,
+            SENDERS_TABLE: high_value_senders(top_decile),
+        }
+        return warehouse.replace_all(tables)[HEADLINE_TABLE]
 
 
 def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The three tables of the last complete refresh, even while another is under way or after one has stopped."""
-    headline = warehouse.version(HEADLINE_TABLE)
-    versions = {HEADLINE_TABLE: headline.number, **headline.note}
-    return {table: warehouse.read(table, number) for table, number in versions.items()}
+    """The three tables by name."""
+    return {table: warehouse.read(table) for table in (HEADLINE_TABLE, SEGMENTS_TABLE, SENDERS_TABLE)}
 
 
 def _headline(concentration: DataFrame, customers: DataFrame, segments: DataFrame) -> DataFrame:

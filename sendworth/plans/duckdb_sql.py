@@ -1,7 +1,8 @@
 """What the whole jobs return, stated plainly in DuckDB SQL. The tests compare the two."""
 
 from sendworth.enrichment.duckdb_sql import FILE_LINES_IN_ORDER, PARSED_FILE_LINES, TARIFFS, priced, routed
-from sendworth.models.duckdb_sql import MARTS, WITH_MARTS, customer_mart, percent
+from sendworth.incremental.duckdb_sql import MERGE_NEW_CORRIDORS, WITH_MERGED
+from sendworth.models.duckdb_sql import CUSTOMER_RFM, MARTS, VOLUME, WITH_MARTS, customer_mart, percent
 from sendworth.quality.duckdb_sql import MART_TESTS
 from sendworth.sources.tables import column_names
 
@@ -16,6 +17,21 @@ def _mart_size(mart: str) -> str:
     return f"select '{mart}' as mart, count(*) as n_rows, sum({volume}::decimal(38, 2))::double as volume from {mart}"
 
 
+def _publication(number: int, corridors: str) -> str:
+    landed = f"""
+    select 'fct_transfers' as name, count(*) as n_rows, {VOLUME}::double as volume from transfers
+    union all select 'dim_corridor', count(*), null from {corridors}
+    union all select 'dim_fx', count(*), null from fx_rates
+    """
+    return f"""
+    {WITH_MARTS}
+    select {number}::bigint as publication, name as output_name, unnest(['table', 'files']) as form, n_rows,
+        volume as total_volume_gbp
+    from ({landed})
+    union all select {number}, mart, 'table', n_rows, volume from ({" union all ".join(map(_mart_size, MARTS))})
+    """
+
+
 INGEST_INVOICE_FILES = PARSED_FILE_LINES
 
 ENRICH_INVOICE_FILES = _enriched(FILE_LINES_IN_ORDER)
@@ -33,6 +49,15 @@ select mart, n_rows, volume as total_volume_gbp, count(*) filter (not passed) as
 from ({" union all ".join(map(_mart_size, MARTS))}) join ({MART_TESTS}) using (mart) group by all
 """
 
+PREVIEW_MODEL = f"select * from ({CUSTOMER_RFM}) order by customer_id limit 5"
+
+REFRESH_WAREHOUSE = f"""
+{WITH_MERGED}, all_corridors as ({MERGE_NEW_CORRIDORS})
+from ({_publication(1, "corridors")})
+union all
+from (with transfers as (from merged) from ({_publication(2, "all_corridors")}))
+"""
+
 SEGMENT_CUSTOMERS_END_TO_END = customer_mart(f"({ENRICH_TRANSFERS})")
 
 DASHBOARD_REFRESH = f"""

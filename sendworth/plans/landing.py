@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendworth.session import concurrently
-from sendworth.sources.delimited import deliver, read_delimited
+from sendworth.sources.delimited import deliver, read_delivered
 from sendworth.sources.tables import SCHEMAS, column_names, read_table
 from sendworth.sources.warehouse import Warehouse
 
@@ -40,27 +38,20 @@ class Landed:
     @classmethod
     def from_delivery(cls, spark: SparkSession, folder: str) -> Landed:
         """The delimited files of one delivery, read with the declared schemas."""
-        paths = {name: f"{folder}/{stored}.csv" for name, stored in STORED_NAMES.items()}
-        return cls(**{name: read_delimited(spark, path, SCHEMAS[name]) for name, path in paths.items()})
+        return cls(*(read_delivered(spark, folder, stored, SCHEMAS[name]) for name, stored in STORED_NAMES.items()))
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their data-folder names."""
         return {name: getattr(self, name) for name in STORED_NAMES}
 
-    def export(self, output_dir: str) -> str:
-        """Write the tables as the next delivery of delimited files, and return its folder."""
-        folder = deliver(self.transfers.sparkSession, output_dir, self._as_stored())
-        log.info("delivered %s to %s", ", ".join(STORED_NAMES.values()), folder)
-        return folder
+    def export(self, output_dir: str) -> None:
+        """Create or replace the three tables as delimited files."""
+        deliver(self.transfers.sparkSession, output_dir, self._as_stored())
+        log.info("delivered %s to %s", ", ".join(STORED_NAMES.values()), output_dir)
 
     def load(self, warehouse: Warehouse) -> dict[str, int]:
         """Create or replace the three warehouse tables, and return the row count of each."""
-
-        def load_table(name: str, rows: DataFrame) -> tuple[str, int]:
-            return name, warehouse.replace(name, rows).count()
-
-        loads = (partial(load_table, name, rows) for name, rows in self._as_stored().items())
-        counts = dict(concurrently(warehouse.spark, *loads))
+        counts = {name: rows.count() for name, rows in warehouse.replace_all(self._as_stored()).items()}
         log.info("rows loaded: %s", counts)
         return counts
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,17 @@ from sendworth.enrichment.regrain import partial_transfers
 from sendworth.models.marts import CUSTOMER_RFM
 from sendworth.models.staging import read_staged
 from sendworth.operators.joins import lookup
-from sendworth.plans.build import build, build_summary, mart_inventory, select_marts, store_marts
+from sendworth.plans.build import PREVIEW_ROWS, build, build_summary, mart_inventory, preview, preview_unbuilt
 from sendworth.plans.dashboard import refresh_dashboard
 from sendworth.plans.enrich import enrich_files, enrich_lines, ingest_files
 from sendworth.plans.landing import Landed
+from sendworth.plans.refresh import publish, read_back, refresh
 from sendworth.sources.invoice_files import REQUIRED_COLUMNS
 from sendworth.sources.tables import read_table
 from sendworth.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EXPORTS_FOLDER = "exports"
 
 
@@ -44,7 +48,8 @@ def enrich_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def export_and_load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Deliver the landed tables as delimited files, load those into a warehouse and read the facts back."""
     warehouse = Warehouse(spark, warehouse_dir)
-    delivery = Landed.from_folder(spark, data_dir).export(f"{warehouse.root}/{EXPORTS_FOLDER}")
+    delivery = f"{warehouse.root}/{EXPORTS_FOLDER}"
+    Landed.from_folder(spark, data_dir).export(delivery)
     Landed.from_delivery(spark, delivery).load(warehouse)
     loaded = Landed.from_warehouse(warehouse)
     tariffs = loaded.corridors.select("corridor", "fee_pct", "min_fee_gbp")
@@ -53,21 +58,51 @@ def export_and_load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def build_marts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, models: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    model: str | None = None,
 ) -> DataFrame:
-    """Run the whole model build and list each mart's rows, volume and failed tests."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Run the whole model build and list each mart's rows, volume and failed tests.
+
+    The first five rows of `model` are logged; by default those of the first mart built.
+    """
+    warehouse, model = Warehouse(spark, warehouse_dir), model or (models[0] if models else CUSTOMER_RFM.table)
     build(warehouse, Landed.from_folder(spark, data_dir), models)
+    for row in preview(warehouse, model).collect():
+        log.info("preview of %s: %s", model, row.asDict())
     return build_summary(warehouse)
 
 
 def finish_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the marts that a stopped build left unfinished, and list which run stored each mart."""
+    """Finish a stopped build, tests and reconciliation included, and list which run stored each mart."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_marts(warehouse, read_staged(spark, data_dir), select_marts(), resume=True)
+    build(warehouse, Landed.from_folder(spark, data_dir), resume=True)
     return mart_inventory(warehouse)
 
 
+def preview_model(
+    spark: SparkSession, data_dir: str, model: str = CUSTOMER_RFM.table, rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """The first rows of a view or mart before it is built. No warehouse is touched."""
+    return preview_unbuilt(read_staged(spark, data_dir), model, rows)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish tables, files and marts, publish them again with the feed, and list what a reader found each time."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    exports = f"{warehouse.root}/{EXPORTS_FOLDER}"
+
+    def found(publication: int) -> DataFrame:
+        return read_back(spark, warehouse.root, exports).select(F.lit(publication).cast("bigint").alias("publication"), "*")
+
+    publish(warehouse, Landed.from_folder(spark, data_dir), exports)
+    first = found(1)
+    refresh(warehouse, read_table(spark, data_dir, "transfer_feed"), exports)
+    return first.union(found(2))
+
+
 def segment_customers_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run enrichment and the model build in one go, from invoice lines to stored customer segments."""
     warehouse, lines = Warehouse(spark, warehouse_dir), _checked_lines(spark, data_dir)

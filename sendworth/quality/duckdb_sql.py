@@ -206,3 +206,24 @@ select coalesce(sum(n), 0)::bigint as n_transfers, count(*) as n_corridors,
     sum(explained) / nullif(sum(total), 0) as effect_size, (n_transfers - 1) * effect_size as h_statistic
 from corridor_ranks
 """
+
+FEED_DRIFT = """
+with sides as (
+    select corridor, send_amount_gbp as amount, 1 as landed, 0 as incoming from transfers
+    union all
+    select corridor, send_amount_gbp, 0, 1 from transfer_feed
+    where transfer_id is not null and customer_id is not null and corridor is not null and send_amount_gbp is not null
+    qualify row_number() over (partition by transfer_id order by feed_id desc) = 1
+), reached as (
+    select corridor, sum(landed) over whole as n_landed, sum(incoming) over whole as n_incoming,
+        sum(landed) over so_far as landed_so_far, sum(incoming) over so_far as incoming_so_far
+    from (from sides union all select null, amount, landed, incoming from sides)
+    window whole as (partition by corridor), so_far as (partition by corridor order by amount)
+)
+select corridor, n_landed::bigint as n_landed, n_incoming::bigint as n_incoming,
+    100 * n_landed / nullif((select sum(landed) from sides), 0) as landed_pct,
+    100 * n_incoming / nullif((select sum(incoming) from sides), 0) as incoming_pct,
+    max(abs(landed_so_far * n_incoming - incoming_so_far * n_landed)) / nullif(n_landed * n_incoming, 0)
+        as amount_distance
+from reached group by corridor, n_landed, n_incoming
+"""

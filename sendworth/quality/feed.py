@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sendworth.quality.suites import REQUIRED_IN_TRANSFER
 from sendworth.session import concurrently
+from sendworth.sources.scratch import materialize, release
 from sendworth.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,11 +55,12 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, feed: DataFrame) -> dict[str, int]:
     """Store every delivery once, as accepted or in quarantine, and return how many passed and failed."""
-    deliveries = feed.groupBy(*feed.columns).agg(F.count("*").alias("n_copies"))
+    deliveries = materialize(feed.groupBy(*feed.columns).agg(F.count("*").alias("n_copies")))
     passed, failed = concurrently(
         warehouse.spark,
         lambda: warehouse.replace(ACCEPTED_TABLE, deliveries.where(is_valid())).count(),
         lambda: warehouse.replace(QUARANTINE_TABLE, invalid_deliveries(deliveries)).count(),
     )
+    release(deliveries)
     log.info("deliveries passed: %d, failed: %d", passed, failed)
     return {"passed": passed, "failed": failed}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, percent
 from sendworth.models.concentration import top_tenth_share
-from sendworth.models.demand import busiest_corridors
+from sendworth.models.demand import amount_counts, busiest_corridors
 from sendworth.operators.distribution import value_distribution
 from sendworth.operators.joins import lookup, with_summary
 from sendworth.operators.quantiles import exact_quantiles
@@ -24,34 +24,42 @@ SUMMARY_TABLE = "profile_summary"
 CORRIDORS_TABLE = "profile_top_corridors"
 
 
-def profile_summary(transfers: DataFrame, corridors: DataFrame) -> DataFrame:
-    """One exact row: how often senders return, what the top tenth holds, and the integrity counters."""
-    senders, fees = concurrently(
-        transfers.sparkSession,
-        lambda: _sender_figures(transfers),
-        lambda: exact_quantiles(transfers, percent("fee_gbp", "send_amount_gbp"), {"median_fee_pct": 0.5}),
-    )
-    return reduce(with_summary, [*senders, _integrity_counters(transfers, corridors), fees.drop("n")])
+def store_profile(warehouse: Warehouse, transfers: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Store and log the eight busiest corridors and one exact summary row, and return the summary.
 
+    It tells how often senders return and what the top tenth holds, and has the integrity counters. The transfers
+    are read twice: once by sender, and once by amount.
+    """
 
-def store_profile(warehouse: Warehouse, transfers: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Store and log the whole report, the summary row and the eight busiest corridors, and return the summary."""
-    with scratch_scope(warehouse.spark):
-        summary, busiest = concurrently(
+    def by_amount() -> list[DataFrame]:
+        counts, fee_share = amount_counts(transfers, "fee_gbp"), percent("fee_gbp", "send_amount_gbp")
+        return concurrently(
             warehouse.spark,
-            lambda: warehouse.replace(SUMMARY_TABLE, profile_summary(transfers, corridors)),
-            lambda: warehouse.replace(CORRIDORS_TABLE, busiest_corridors(transfers)),
+            lambda: exact_quantiles(counts, fee_share, {"median_fee_pct": 0.5}, weight="count").drop("n"),
+            lambda: warehouse.replace(CORRIDORS_TABLE, busiest_corridors(counts)),
         )
+
+    with scratch_scope(warehouse.spark):
+        senders, (fees, busiest) = concurrently(warehouse.spark, lambda: _sender_figures(transfers, corridors), by_amount)
+        summary = warehouse.replace(SUMMARY_TABLE, reduce(with_summary, [*senders, fees]))
     if log.isEnabledFor(logging.INFO):
         for row in (summary.first(), *sorted(busiest.collect())):
             log.info("profile: %s", row.asDict())
     return summary
 
 
-def _sender_figures(transfers: DataFrame) -> list[DataFrame]:
+def _sender_figures(transfers: DataFrame, corridors: DataFrame) -> list[DataFrame]:
+    faults = {
+        "null_corridor_rows": F.col("corridor").isNull(),
+        "null_fx_rows": F.col("fx_mid_rate").isNull(),
+        "fee_below_floor_rows": F.col("fee_gbp") < F.col("min_fee_gbp"),
+        "non_positive_rows": F.col("send_amount_gbp") <= 0,
+    }
+    counters = (F.count_if(fault).alias(name) for name, fault in faults.items())
     senders = materialize(
-        transfers.groupBy("customer_id")
-        .agg(F.count("*").alias("n_transfers"), F.sum(pennies("send_amount_gbp")).alias("volume"))
+        lookup(transfers, corridors.select("corridor", "min_fee_gbp"), ["corridor"])
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("n_transfers"), F.sum(pennies("send_amount_gbp")).alias("volume"), *counters)
         .drop("customer_id")
     )
     usual = exact_quantiles(senders, "n_transfers", {"median_transfers": 0.5, "p90_transfers": 0.9})
@@ -60,13 +68,5 @@ def _sender_figures(transfers: DataFrame) -> list[DataFrame]:
         usual.withColumnRenamed("n", "n_senders"),
         senders.agg(F.max("n_transfers").alias("max_transfers"), one_off.alias("single_transfer_pct")),
         value_distribution(senders, "volume", descending=True).agg(top_tenth_share().alias("top_decile_share_pct")),
+        senders.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in faults)),
     ]
-
-
-def _integrity_counters(transfers: DataFrame, corridors: DataFrame) -> DataFrame:
-    return lookup(transfers, corridors.select("corridor", "min_fee_gbp"), ["corridor"]).agg(
-        F.count_if(F.col("corridor").isNull()).alias("null_corridor_rows"),
-        F.count_if(F.col("fx_mid_rate").isNull()).alias("null_fx_rows"),
-        F.count_if(F.col("fee_gbp") < F.col("min_fee_gbp")).alias("fee_below_floor_rows"),
-        F.count_if(F.col("send_amount_gbp") <= 0).alias("non_positive_rows"),
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sendworth.models.marts import MARTS, compute_marts
 from sendworth.models.queries import customer_rfm
 from sendworth.models.staging import read_staged
-from sendworth.quality import assignment, feed, line_audits, profile, reconciliation, suites, transfer_audits
+from sendworth.quality import assignment, drift, feed, line_audits, profile, reconciliation, suites, transfer_audits
 from sendworth.sources.scratch import materialize, scratch_scope
 from sendworth.sources.tables import read_table
 from sendworth.sources.warehouse import Warehouse
@@ -66,6 +66,11 @@ def quarantine_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed differs from the landed transfers in its mix of corridors and in their amounts."""
+    return drift.feed_drift(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "transfer_feed"))
+
+
 def duplicate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer ids landed more than once, and the volume by which they inflate the marts."""
     return transfer_audits.duplicate_transfers(read_table(spark, data_dir, "transfers"))

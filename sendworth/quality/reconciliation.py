@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.functions.money import pennies, pounds
+from sendworth.functions.money import pennies, pounds, wide
+from sendworth.models.customers import EXACT_MONEY
 from sendworth.models.marts import CUSTOMER_RFM
 from sendworth.sources.warehouse import Warehouse
 
@@ -18,22 +19,20 @@ log = logging.getLogger(__name__)
 RECONCILIATION_TABLE = "reconciliation"
 
 TOLERANCE_PENNIES = 1
-# Stored totals are doubles, which stop holding single pennies at tens of trillions of pounds.
-RELATIVE_TOLERANCE = 2**-51
 
 
 def reconcile(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row: the exact total of each layer under its name, and `passed` if all are within a penny.
+    """One row: the total of each layer in pounds under its name, and `passed` if all are within a penny.
 
-    Each layer is a DataFrame of one amount column. An empty layer has a null total, and counts as no money.
+    Each layer is a DataFrame of one column of whole pennies. The verdict rests on the exact totals, however large.
+    An empty layer has a null total, and counts as no money.
     """
-    labelled = (rows.select(F.lit(name), pennies(rows.columns[0])) for name, rows in layers.items())
+    labelled = (rows.select(F.lit(name), F.sum(wide(rows.columns[0]))) for name, rows in layers.items())
     amounts = reduce(DataFrame.union, labelled).toDF("layer", "amount")
     totals = amounts.agg(*(F.sum(F.when(F.col("layer") == name, F.col("amount"))).alias(name) for name in layers))
     money = [F.coalesce(name, F.lit(0)) for name in layers]
-    tolerance = F.greatest(F.lit(TOLERANCE_PENNIES), F.abs(money[0]) * RELATIVE_TOLERANCE)
-    passed = F.greatest(*money) - F.least(*money) <= tolerance
-    return totals.select(*(pounds(name).alias(name) for name in layers), passed.alias("passed"))
+    passed = F.greatest(*money) - F.least(*money) <= TOLERANCE_PENNIES
+    return totals.select(*(pounds(name).cast("double").alias(name) for name in layers), passed.alias("passed"))
 
 
 def reconcile_customer_mart(
@@ -43,11 +42,9 @@ def reconcile_customer_mart(
 
     The totals are stored as `reconciliation`, and logged if they differ.
     """
-    layers = {
-        **(upstream or {}),
-        "staging_v": staged.select("send_amount_gbp"),
-        "mart_v": warehouse.read(CUSTOMER_RFM.table).select(CUSTOMER_RFM.volume_column),
-    }
+    in_pounds = {**(upstream or {}), "staging_v": staged.select("send_amount_gbp")}
+    layers = {name: rows.select(pennies(rows.columns[0]).alias("amount")) for name, rows in in_pounds.items()}
+    layers["mart_v"] = warehouse.read(CUSTOMER_RFM.table).select(EXACT_MONEY)
     totals = warehouse.replace(RECONCILIATION_TABLE, reconcile(layers)).first().asDict()
     passed = totals.pop("passed")
     if passed:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.functions.money import pennies, pounds
+from sendworth.models.demand import amount_counts
 from sendworth.operators.joins import lookup
 from sendworth.operators.quantiles import exact_quantiles
 from sendworth.sources.scratch import materialize
@@ -113,12 +114,12 @@ def amount_outliers(
     Both medians are exact. They are taken in pennies, where halves and quarters are exact doubles.
     """
     by, shown = ["corridor"], ["transfer_id", "customer_id", "corridor", "send_amount_gbp"]
-    medians = exact_quantiles(transfers, pennies("send_amount_gbp"), {"median": 0.5}, by)
-    centred = lookup(transfers.select(*shown), materialize(medians.where(F.col("n") >= min_rows)), by, "inner")
-    excess = pennies("send_amount_gbp") - F.col("median")
-    spreads = exact_quantiles(centred, F.abs(excess), {"mad": 0.5}, by).where(F.col("mad") > 0).drop("n")
+    counts, amount = amount_counts(transfers), pennies("send_amount_gbp")
+    medians = materialize(exact_quantiles(counts, amount, {"median": 0.5}, by, "count").where(F.col("n") >= min_rows))
+    excess = amount - F.col("median")
+    spreads = exact_quantiles(lookup(counts, medians, by, "inner"), F.abs(excess), {"mad": 0.5}, [*by, "median"], "count")
     return (
-        lookup(centred, spreads, by, "inner")
+        lookup(transfers.select(*shown), materialize(spreads.where(F.col("mad") > 0)), by, "inner")
         .where(excess > F.col("mad") * deviations)
         .select(*shown, pounds("median").alias("median_gbp"), pounds("mad").alias("mad_gbp"))
     )

@@ -1,12 +1,11 @@
 """Hand tables over as comma-separated files, and take them back without changing a value.
 
-Each hand-over is a new numbered folder, `delivery-00000001` and so on, with a subfolder of files, `<table>.csv`,
-per table. The journal beside them names the latest complete one, so a reader always gets tables of one run.
+Each table is a folder of files, `<table>.csv`, at a fixed path. All tables of a delivery are written in full before
+any of them replaces its predecessor.
 """
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -14,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sendworth.session import concurrently
-from sendworth.sources.files import Journal, exists
+from sendworth.sources.published import PublishedFolder
 
 # A file with line breaks inside quotes is read by one task, so the writer keeps the files small.
 RECORDS_PER_FILE = 1_000_000
@@ -43,23 +42,17 @@ def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
 
 
-def deliver(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]) -> str:
-    """Write the tables as the next delivery in `output_dir` and return its folder."""
-    journal = _journal(spark, output_dir)
-    delivered = (journal.latest() or {"number": 0})["number"]
-    names = (f"delivery-{number:08d}" for number in itertools.count(delivered + 1))
-    name = next(name for name in names if not exists(spark, f"{output_dir}/{name}"))
-    writes = (partial(write_delimited, rows, f"{output_dir}/{name}/{table}.csv") for table, rows in tables.items())
-    concurrently(spark, *writes)
-    journal.add({"folder": name, "tables": list(tables)}, after=delivered)
-    return f"{output_dir}/{name}"
+def deliver(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Create or replace `<output_dir>/<table>.csv` for each table. Nothing else in the folder is touched."""
 
+    def write_all(staging: str) -> None:
+        concurrently(spark, *(partial(write_delimited, rows, f"{staging}/{name}.csv") for name, rows in tables.items()))
 
-def latest_delivery(spark: SparkSession, output_dir: str) -> str:
-    """The folder of the newest complete delivery. A folder without a journal is taken to be a delivery itself."""
-    record = _journal(spark, output_dir).latest()
-    return f"{output_dir}/{record['folder']}" if record else output_dir
+    folder = PublishedFolder(spark, output_dir)
+    folder.publish(folder.stage(write_all), [f"{name}.csv" for name in tables], {})
 
 
-def _journal(spark: SparkSession, output_dir: str) -> Journal:
-    return Journal(spark, f"{output_dir}/_deliveries")
+def read_delivered(spark: SparkSession, output_dir: str, table: str, schema: str) -> DataFrame:
+    """Read one table of a delivery, first completing one that was stopped while its files moved into place."""
+    PublishedFolder(spark, output_dir).record()
+    return read_delimited(spark, f"{output_dir}/{table}.csv", schema)

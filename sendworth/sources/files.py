@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path in Hadoop's form."""
@@ -43,68 +46,59 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The contents of a small text file."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken yet. A move that has already been made is no error."""
+    (file_system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        if file_system.exists(origin) or not file_system.exists(destination):
+            raise OSError(f"cannot move {source} to {target}")
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The contents of a small JSON file; None if it is not there."""
     file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. An existing file is an error."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file, which changes whole or not at all."""
     file_system, location = locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # A checksum file beside it could not be replaced in the same step.
+        file_system = file_system.getLocal(file_system.getConf()).getRawFileSystem()
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another job wrote {path} first")
+    if not file_system.rename(draft, location):
+        _rename_over(spark, file_system, draft, location)
 
 
 def fingerprint(rows: DataFrame) -> int:
     """A number that changes when the input behind `rows` does.
 
-    For rows straight from files it comes from the files' sizes and times, and no column is read.
+    For rows from files it comes from the files' paths, sizes and times, and no file is opened.
     """
-    try:
-        traits = rows.select("_metadata.file_size", "_metadata.file_modification_time")
-    except AnalysisException:
-        traits = rows
-    return traits.agg(F.sum(F.hash(*traits.columns))).first()[0] or 0
-
-
-class Journal:
-    """A folder of JSON records numbered from 1 without gaps, of which the latest counts."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-
-    def latest(self) -> dict[str, Any] | None:
-        """The newest record, with its `number`. Found by bisection, so a long journal is never listed."""
-        present, absent = 0, 1
-        while exists(self._spark, self._path(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if exists(self._spark, self._path(middle)):
-                present = middle
-            else:
-                absent = middle
-        return self.get(present) if present else None
-
-    def get(self, number: int) -> dict[str, Any]:
-        """The record with a given number."""
-        return json.loads(read_text(self._spark, self._path(number)))
-
-    def add(self, record: dict[str, Any], after: int) -> None:
-        """Add the record that follows number `after`. Fails if another writer has moved the journal on since."""
-        publish_text(self._spark, self._path(after + 1), json.dumps({**record, "number": after + 1}))
-
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+    traits = rows
+    if files := rows.inputFiles():
+        paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files]
+        traits = rows.sparkSession.read.format("binaryFile").load(paths).drop("content")
+    return int(traits.agg(F.sum(F.xxhash64(*traits.columns).cast("decimal(38, 0)"))).first()[0] or 0)
+
+
+def _rename_over(spark: SparkSession, file_system: Any, source: Any, target: Any) -> None:
+    """HDFS replaces a file atomically, but only through this newer interface."""
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)

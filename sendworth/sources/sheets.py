@@ -16,35 +16,60 @@ from sendworth.operators.joins import lookup
 from sendworth.sources.invoice_files import ENCODING, LINE_TYPES, OWN_NAMES, REQUIRED_COLUMNS, number_files, typed_field
 from sendworth.sources.tables import require_columns
 
+_DIALECT = {"header": True, "encoding": ENCODING, "escape": '"'}
+_ORIGIN = ("file_path", "file_block_start", "serial")
 
-def read_sheets(spark: SparkSession, paths: Sequence[str], line_breaks_in_fields: bool = True) -> DataFrame:
+
+def read_sheets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Append the sheets, repeats included, with a `row_no` that rises in export order.
 
-    A sheet is one file, or a folder of files of the same layout. A sheet that lacks a required column fails
-    the read. A line break may lie inside quotes, so each file is read by one task; if none does, say so, and
-    even a single file is split across the cluster.
+    A sheet is one file, or a folder of files of the same layout. Each record may end in LF or CRLF. A sheet that
+    lacks a required column fails the read. Files are split across the cluster, unless a quoted field of the sheet
+    holds a line break: then one task streams each file.
     """
-    sheets = (_read_sheet(spark, path, number, line_breaks_in_fields) for number, path in enumerate(paths))
-    return reduce(DataFrame.unionByName, sheets)
+    return reduce(DataFrame.unionByName, (_read_sheet(spark, path, number) for number, path in enumerate(paths)))
 
 
-def _read_sheet(spark: SparkSession, path: str, number: int, line_breaks_in_fields: bool) -> DataFrame:
-    records = {"multiLine": True, "lineSep": _line_ending(spark, path)} if line_breaks_in_fields else {}
-    text = spark.read.options(**records).csv(path, header=True, encoding=ENCODING, escape='"', enforceSchema=False)
-    headers = {OWN_NAMES[name]: name for name in reversed(text.columns) if name in OWN_NAMES}
-    require_columns(headers, REQUIRED_COLUMNS, path)
+def _read_sheet(spark: SparkSession, path: str, number: int) -> DataFrame:
+    by_line = spark.read.options(**_DIALECT).csv(path, enforceSchema=False)
+    places = {OWN_NAMES[name]: place for place, name in reversed(list(enumerate(by_line.columns))) if name in OWN_NAMES}
+    require_columns(places, REQUIRED_COLUMNS, path)
+    names = [f"field_{place}" for place in range(len(by_line.columns))]
+    if _quotes_span_lines(spark, path):
+        records = _read_whole_files(spark, path, names)
+    else:
+        records = _with_origin(by_line).toDF(*names, *_ORIGIN)
     fields = (
-        (typed_field(F.col(headers[name]), kind) if name in headers else F.lit(None).cast(kind)).alias(name)
+        (typed_field(F.col(names[places[name]]), kind) if name in places else F.lit(None).cast(kind)).alias(name)
         for name, kind in LINE_TYPES.items()
     )
-    lines = text.select(
-        *fields, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial")
-    )
     row_no = F.struct(F.lit(number).alias("sheet"), "file_id", "file_block_start", "serial")
-    return lookup(lines, number_files(spark, path), ["file_path"]).select(row_no.alias("row_no"), *LINE_TYPES)
+    lines = lookup(records.select(*fields, *_ORIGIN), number_files(spark, path), ["file_path"])
+    return lines.select(row_no.alias("row_no"), *LINE_TYPES)
+
+
+def _with_origin(records: DataFrame) -> DataFrame:
+    serial = F.monotonically_increasing_id().alias("serial")
+    return records.select("*", "_metadata.file_path", "_metadata.file_block_start", serial)
 
 
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """How the header ends. Left to find that out for itself, the reader also rewrites line breaks inside fields."""
-    header = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
-    return "\r\n" if header and header[0] else "\n"
+def _quotes_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line has an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _read_whole_files(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Read records that end at LF, and take the CR of a CRLF off the last field of each.
+
+    Left to detect line endings, the reader would expect the first it meets throughout, and rewrite those inside
+    fields. A last field whose own text ends in CR loses it too.
+    """
+    schema = ", ".join(f"{name} string" for name in names)
+    records = spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, lineSep="\n")
+    trimmed = {}
+    for place, name in enumerate(names):
+        ends_record = F.endswith(name, F.lit("\r")) & F.coalesce(*names[place + 1 :], F.lit(None)).isNull()
+        trimmed[name] = F.when(ends_record, F.left(name, F.length(name) - 1)).otherwise(F.col(name))
+    blank = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
+    return _with_origin(records).where(~blank).withColumns(trimmed)

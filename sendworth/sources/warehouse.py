@@ -1,36 +1,46 @@
-"""Named Parquet tables under one folder, changed by publishing a new folder instead of overwriting the old.
-
-Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves readers with
-nothing. Here every write goes to a fresh folder, and the last step adds a record to the table's journal
-that lists the folders now in force. A stopped write is thus never seen, a table can be computed from its
-own earlier contents, and nothing that an earlier run wrote is ever deleted.
-"""
+"""Named tables under one folder. Each is plain Parquet at `<root>/<table>`, which any tool can read."""
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sendworth.operators.joins import is_small, lookup
-from sendworth.sources.files import full_path, list_names
-from sendworth.sources.scratch import new_folder
-from sendworth.sources.table_folder import TableFolder, Version
-
-PARTS_PER_FOLD = 10
+from sendworth.operators.joins import lookup
+from sendworth.session import concurrently
+from sendworth.sources.files import list_names
+from sendworth.sources.partitions import Partitioning, by_day, by_range
+from sendworth.sources.published import EVERYTHING, WORK_FOLDER, PublishedFolder
+from sendworth.sources.scratch import materialize, new_folder
 
 
 class MissingTableError(LookupError):
     """No write to a table has ever been completed."""
 
 
+@dataclass(frozen=True)
+class TableState:
+    """What is on record about a table: how often it has been written, and the last `batch` that it took in."""
+
+    writes: int = 0
+    schema: StructType = field(default_factory=StructType)
+    partitioning: Partitioning | None = None
+    batch: int | None = None
+    note: dict[str, Any] = field(default_factory=dict)
+
+    def holds(self, batch: int | None) -> bool:
+        """Whether the table has taken in a batch, or a later one."""
+        return batch is not None and self.batch is not None and self.batch >= batch
+
+
 class Warehouse:
-    """The stored tables under `root`. Each table has one writer at a time.
+    """The stored tables under `root`. Each table has one writer at a time, and a write counts whole or not at all.
 
     Changes take the rising number of a batch as `batch`. A table skips a change from a batch that it already
     holds, which makes a replay after a stop harmless.
@@ -43,56 +53,77 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [name for name in list_names(self.spark, self.root) if self.exists(name)]
+        return [name for name in self._published() if self.exists(name)]
 
     def exists(self, table: str) -> bool:
         """Whether a write to the table has ever been completed."""
-        return self.version(table).number > 0
-
-    def version(self, table: str, number: int | None = None) -> Version:
-        """What is on record about the table, such as its last batch: now, or at an earlier version."""
-        return self._folder(table).version(number)
-
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version. Later writes do not affect the result."""
-        return self._folder(table).rows(self._required(table, version))
+        return self.state(table).writes > 0
+
+    def state(self, table: str) -> TableState:
+        """What is on record about the table."""
+        record = self._folder(table).record()
+        if not record:
+            return TableState()
+        partitioning = record["partitioning"] and Partitioning(*record["partitioning"])
+        return TableState(**record | {"schema": StructType.fromJson(record["schema"]), "partitioning": partitioning})
+
+    def path(self, table: str) -> str:
+        """The folder of a table, which never changes."""
+        return self._folder(table).path
+
+    def read(self, table: str, partitions: Column | None = None) -> DataFrame:
+        """The table, or the `partitions` that a filter picks. Use the result before the table is rewritten."""
+        state = self.state(table)
+        if not state.writes:
+            raise MissingTableError(f"there is no table {table} in {self.root}")
+        rows = self.spark.read.schema(state.schema).parquet(self.path(table))
+        layout = state.partitioning
+        derived = layout.name if layout and layout.name != layout.source else None
+        picked = rows if partitions is None else rows.where(partitions)
+        return picked.select(*(name for name in state.schema.names if name != derived))
 
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys`, a stored result of distinct values for some of the columns.
 
-        The range of the first column is pushed into the scan, so an id that rises over time skips the files
-        of older batches.
+        If these include the column that the table is partitioned by, only their partitions are read.
         """
-        return self._folder(table).rows(self._required(table), partial(_matching, keys))
+        layout = self.state(table).partitioning
+        touched = layout.among(layout.values_in(keys)) if layout and layout.source in keys.columns else None
+        return lookup(self.read(table, touched), keys, keys.columns, "left_semi", null_safe=True)
 
     def replace(self, table: str, rows: DataFrame, *, note: dict[str, Any] | None = None) -> DataFrame:
         """Create or replace a table, with a note that is published along with it, and return it as stored."""
-        folder = self._folder(table)
-        version = folder.with_part(Version(folder.version().number, note=note or {}), rows)
-        folder.publish(version)
-        return folder.rows(version)
-
-    def append(self, table: str, rows: DataFrame, *, batch: int | None = None) -> None:
-        """Add rows to a table, creating it if need be."""
-        self._extend(table, self.version(table), rows, batch)
-
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        replacing: DataFrame,
-        *,
-        partition_by: str | None = None,
-        batch: int | None = None,
-    ) -> None:
+        return self.replace_all({table: rows}, note=note)[table]
+
+    def replace_all(self, tables: Mapping[str, DataFrame], *, note: dict[str, Any] | None = None) -> dict[str, DataFrame]:
+        """Like `replace`, but no table changes until all are written. They may be computed from their old contents."""
+        staged = concurrently(self.spark, *(partial(self._stage, table, rows) for table, rows in tables.items()))
+        for (table, rows), files in zip(tables.items(), staged):
+            state = TableState(self.state(table).writes, rows.schema.toNullable(), note=note or {})
+            self._publish(table, files, [EVERYTHING], state)
+        return {table: self.read(table) for table in tables}
+
+    def append(self, table: str, rows: DataFrame, *, partition_by: str | None = None, batch: int | None = None) -> None:
+        """Add rows to a table. A new table is partitioned by ranges of `partition_by`, if that is given."""
+        state = self.state(table)
+        if partition_by and not state.writes:
+            state = TableState(partitioning=by_range(rows, partition_by))
+        self._change(table, state, rows, [], batch)
+
+    def upsert(self, table: str, rows: DataFrame, replacing: DataFrame, *, batch: int | None = None) -> None:
         """In one step, remove the stored rows with a key that `replacing` lists, and add `rows`.
 
-        Only these rows and keys are written, so the cost follows the change and not the size of the table.
+        The table is partitioned by ranges of the first key column. Only partitions that lose a row are read and
+        rewritten; the others that gain rows get a further file.
         """
-        version = self._partitioned(table, partition_by)
-        if version.key and version.key != replacing.columns:
-            raise ValueError(f"{table} is keyed by {version.key}, not by {replacing.columns}")
-        self._extend(table, dataclasses.replace(version, key=replacing.columns), rows, batch, replacing)
+        state = self.state(table)
+        if not state.writes:
+            self.append(table, materialize(rows), partition_by=replacing.columns[0], batch=batch)
+        elif not state.holds(batch):
+            layout = _layout(table, state, replacing.columns[0])
+            touched = layout.values_in(replacing)
+            kept = lookup(self.read(table, layout.among(touched)), replacing, replacing.columns, "left_anti", True)
+            self._change(table, state, kept.unionByName(rows), touched, batch)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, by: str, days: Iterable[date | None], *, batch: int | None = None
@@ -101,68 +132,55 @@ class Warehouse:
 
         A listed day for which `rows` has nothing is left empty. The files of all other days stay as they are.
         """
-        version, lost = self._partitioned(table, by), [day.isoformat() if day else None for day in days]
-        parts = [dataclasses.replace(part, lost=list(dict.fromkeys([*part.lost, *lost]))) for part in version.parts]
-        self._extend(table, dataclasses.replace(version, parts=parts), rows, batch)
-
-    def compact(self, table: str) -> str:
-        """Make sure that a table lies in one plain Parquet folder, which any tool can read, and return its path."""
-        folder, version = self._folder(table), self._required(table)
-        if len(version.parts) > 1:
-            version = folder.folded(version, len(version.parts))
-            folder.publish(version)
-        return f"{folder.path}/{version.parts[0].rows}"
-
-    def unused_folders(self, table: str) -> list[str]:
-        """The folders of earlier versions and stopped writes. They may be deleted once no job uses the table."""
-        return self._folder(table).unused(self._required(table))
-
-    def _extend(
-        self, table: str, version: Version, rows: DataFrame, batch: int | None, removes: DataFrame | None = None
-    ) -> None:
-        if version.holds(batch):
+        state = self.state(table)
+        layout = _layout(table, state, by) if state.writes else by_day(by)
+        self._change(table, replace(state, partitioning=layout), rows, list(days), batch)
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs wrote and nothing needs now: replaced files and stopped writes. They may be deleted."""
+        return [folder for name in self._published() for folder in self._folder(name).leftovers()]
+
+    def _change(self, table: str, state: TableState, rows: DataFrame, replaced: list, batch: int | None) -> None:
+        if state.holds(batch):
             return
-        folder = self._folder(table)
-        version = folder.with_part(version, rows, removes)
-        # Parts of equal age are gathered, so that reading stays a short plan and a row is rewritten only rarely.
-        while len(version.parts) > PARTS_PER_FOLD and version.parts[-PARTS_PER_FOLD].folds == version.parts[-1].folds:
-            version = folder.folded(version, PARTS_PER_FOLD)
-        folder.publish(version if batch is None else dataclasses.replace(version, batch=batch))
-
-    def _partitioned(self, table: str, by: str | None) -> Version:
-        version = self.version(table)
-        if version.parts and version.partition_by != by:
-            raise ValueError(f"{table} is partitioned by {version.partition_by}, not by {by}")
-        return dataclasses.replace(version, partition_by=by)
-
-    def _required(self, table: str, number: int | None = None) -> Version:
-        version = self.version(table, number)
-        if not version.parts:
-            raise MissingTableError(f"there is no table {table} in {self.root}")
-        return version
+        layout = state.partitioning
+        if layout:
+            rows = rows.withColumn(layout.name, F.expr(layout.expression))
+        schema = state.schema if state.writes else rows.schema.toNullable()
+        changed = replace(state, schema=schema, batch=state.batch if batch is None else batch)
+        staged = self._stage(table, rows.to(schema), layout)
+        self._publish(table, staged, [layout.folder(value) for value in replaced], changed)
+
+    def _stage(self, table: str, rows: DataFrame, layout: Partitioning | None = None) -> str:
+        if layout:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", layout.name).sortWithinPartitions(layout.name, layout.source)
+        return self._folder(table).stage(partial(rows.write.parquet, partitionBy=layout and layout.name))
 
-    def _folder(self, table: str) -> TableFolder:
-        return TableFolder(self.spark, f"{self.root}/{table}")
+    def _publish(self, table: str, staged: str, replacing: Sequence[str], state: TableState) -> None:
+        record = vars(state) | {"writes": state.writes + 1, "schema": state.schema.jsonValue()}
+        self._folder(table).publish(staged, replacing, record)
+
+    def _published(self) -> list[str]:
+        return list_names(self.spark, f"{self.root}/{WORK_FOLDER}")
+
+    def _folder(self, table: str) -> PublishedFolder:
+        return PublishedFolder(self.spark, f"{self.root}/{table}")
 
 
 def publish_views(warehouse: Warehouse, database: str, tables: Sequence[str]) -> None:
-    """Point a view in the session's catalog at the current version of each table, for SQL and dashboard tools."""
+    """Give each table a view in the session's catalog, for SQL and dashboard tools. It shows every later rebuild."""
     spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for table in tables:
-        view, folder = f"{_quoted(database)}.{_quoted(table)}", _quoted(full_path(spark, warehouse.compact(table)))
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
-
-
-def _matching(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    if not set(keys.columns) <= set(rows.columns):
-        return rows
-    if not is_small(rows):
-        first, kind = F.col(keys.columns[0]), keys.schema[0].dataType
-        # The bounds travel as text, because a time would pick up a zone on its way through Python.
-        bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-        rows = rows.where(first.between(*(F.lit(bound).cast(kind) for bound in bounds)) | first.isNull())
-    return lookup(rows, keys, keys.columns, "left_semi", null_safe=True)
+        view, columns = f"{_quoted(database)}.{_quoted(table)}", ", ".join(map(_quoted, warehouse.read(table).columns))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{_quoted(warehouse.path(table))}")
+
+
+def _layout(table: str, state: TableState, by: str) -> Partitioning:
+    if not state.partitioning or state.partitioning.source != by:
+        raise ValueError(f"{table} is not partitioned by {by}")
+    return state.partitioning
 
 
 def _quoted(name: str) -> str:

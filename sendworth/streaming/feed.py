@@ -45,7 +45,7 @@ def start_pricing(
         priced = price(unpriced, *dimensions()).select(*shown, *PRICE_COLUMNS)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.append(PRICED_TABLE, priced, batch=number),
+            lambda: warehouse.append(PRICED_TABLE, priced, partition_by="feed_id", batch=number),
             lambda: append_new_deliveries(warehouse, UNPRICED_TABLE, invalid_deliveries(batch), number),
         )
 
@@ -88,7 +88,8 @@ def start_quality_monitor(
         )
         # The hours go first: once the ids are stored, a replay would no longer see them as new.
         fold_in(warehouse, QUALITY_TABLE, hours, ["arrival_hour"], _combine_hours, number)
-        warehouse.append(MONITORED_TABLE, deliveries.where(is_new).select("feed_id"), batch=number)
+        new_ids = deliveries.where(is_new).select("feed_id")
+        warehouse.append(MONITORED_TABLE, new_ids, partition_by="feed_id", batch=number)
 
     return start("quality_monitor", feed, warehouse, apply_batch, every)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from sendworth.sources.files import exists, is_file, publish_text
+from sendworth.sources.files import exists, is_file, write_text
 from sendworth.sources.scratch import scratch_scope
 from sendworth.sources.tables import SCHEMAS
 from sendworth.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def start(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number == 0 and not exists(spark, has_run):
-            publish_text(spark, has_run, "")
+            write_text(spark, has_run, "")
         with scratch_scope(spark):
             apply_batch(batch, number)
 

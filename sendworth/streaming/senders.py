@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendworth.functions.money import pennies, pounds, total_pounds
-from sendworth.functions.times import minute_number
+from sendworth.functions.times import minute_number, month_start
 from sendworth.incremental.merging import fold_in, stored_for
 from sendworth.models.customers import combined_activity, customer_activity, metrics_of
 from sendworth.models.staging import stage
@@ -23,6 +23,7 @@ ACTIVITY_TABLE = "live_customer_activity"
 SEEN_TRANSFERS_TABLE = "live_customer_transfers"
 RUNS_TABLE = "live_sender_runs"
 TIMELINE_TABLE = "live_sender_timeline"
+TOTALS_TABLE = "live_sender_totals"
 ALERTS_TABLE = "live_high_value_alerts"
 
 BURST_GAP_MINUTES = 30
@@ -48,7 +49,7 @@ def start_customer_metrics(transfers: DataFrame, warehouse: Warehouse, every: st
         pieces = customer_activity(batch).unionByName(counted_twice, allowMissingColumns=True)
         # The activity goes first: once the ids are stored, a replay would take them all for returned ones.
         fold_in(warehouse, ACTIVITY_TABLE, pieces, _SENDER, combine, number)
-        warehouse.append(SEEN_TRANSFERS_TABLE, batch.select(*ids), batch=number)
+        warehouse.append(SEEN_TRANSFERS_TABLE, batch.select(*ids), partition_by="transfer_id", batch=number)
 
     staged = stage(transfers).select(*ids, "transfer_date", "send_amount_gbp", "dest_currency")
     return start("customer_metrics", staged, warehouse, apply_batch, every)
@@ -92,8 +93,7 @@ def start_bursts(
             .withColumn("opens_run", F.col("burst_start") > reached + F.lit(gap))
             .withColumn("run", F.count_if("opens_run").over(in_order))
         ).withColumn("is_burst", F.col("n_transfers") >= min_transfers)
-        replaced = nearby.select("customer_id", "burst_start")
-        warehouse.upsert(RUNS_TABLE, runs, replaced, partition_by="is_burst", batch=number)
+        warehouse.upsert(RUNS_TABLE, runs, nearby.select("burst_end", "customer_id"), batch=number)
 
     return start("bursts", _timed_amounts(transfers), warehouse, apply_batch, every)
 
@@ -109,21 +109,25 @@ def start_alerts(
     """Keep one alert per sender for the moment their lifetime volume first reached `volume_gbp`.
 
     A late row with an earlier time can move or withdraw an alert. Senders whose alert lies before all their
-    new rows are settled and not looked at again, which soon takes the heaviest senders out of the work.
+    new rows are settled and not looked at again, which soon takes the heaviest senders out of the work. For the
+    others, only the months from their earliest new row on are read; stored totals stand in for the rest.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        warehouse.append(TIMELINE_TABLE, batch, batch=number)
+        sends = batch.select(*_SENDER, "transfer_ts", F.lit(1).alias("n"), pennies("send_amount_gbp").alias("net"))
+        warehouse.append(TIMELINE_TABLE, sends, partition_by="transfer_ts", batch=number)
+        fold_in(warehouse, TOTALS_TABLE, _sender_totals(sends), _SENDER, _sender_totals, number)
         if not warehouse.exists(ALERTS_TABLE):
-            warehouse.append(ALERTS_TABLE, first_crossings(warehouse.read(TIMELINE_TABLE), volume_gbp), batch=number)
+            alerts = materialize(first_crossings(warehouse.read(TIMELINE_TABLE), volume_gbp))
+            warehouse.append(ALERTS_TABLE, alerts, partition_by="customer_id", batch=number)
             return
         senders = materialize(batch.groupBy(*_SENDER).agg(F.min("transfer_ts").alias("earliest")))
         unsettled = materialize(
             senders.join(warehouse.read_matching(ALERTS_TABLE, senders.select(*_SENDER)), _SENDER, "left")
             .where(F.col("reached_at").isNull() | (F.col("reached_at") >= F.col("earliest")))
-            .select(*_SENDER, "reached_at")
+            .select(*_SENDER, "earliest", "reached_at")
         )
-        alerts = first_crossings(warehouse.read_matching(TIMELINE_TABLE, unsettled.select(*_SENDER)), volume_gbp)
+        alerts = first_crossings(_history(warehouse, unsettled), volume_gbp)
         warehouse.upsert(ALERTS_TABLE, alerts, unsettled.dropna(subset="reached_at").select(*_SENDER), batch=number)
 
     return start("alerts", _timed_amounts(transfers), warehouse, apply_batch, every)
@@ -132,15 +136,15 @@ def start_alerts(
 def first_crossings(sends: DataFrame, volume_gbp: int) -> DataFrame:
     """Per sender, the earliest time at which their running volume is at least `volume_gbp`.
 
-    Daily totals show on which days that can have happened, usually just one. Only the transfers of those days
-    are put in order.
+    Each row of `sends` stands for `n` transfers of `net` pennies. Daily totals show on which days that can have
+    happened, usually just one. Only the transfers of those days are put in order.
     """
-    threshold, amount, time = volume_gbp * 100, pennies("send_amount_gbp"), F.col("transfer_ts")
+    threshold, amount, time = volume_gbp * 100, F.col("net"), F.col("transfer_ts")
     sends, day = sends.withColumn("day", time.cast("date")), [*_SENDER, "day"]
     up_to_day = Window.partitionBy(*_SENDER).orderBy("day")
     days = (
         sends.groupBy(*day)
-        .agg(F.count("*").alias("n"), F.sum(amount).alias("net"), F.sum(F.greatest(amount, F.lit(0))).alias("gain"))
+        .agg(F.sum("n").alias("n"), F.sum(amount).alias("net"), F.sum(F.greatest(amount, F.lit(0))).alias("gain"))
         .withColumns({f"{name}_at_dawn": F.sum(name).over(up_to_day) - F.col(name) for name in ("n", "net")})
         .withColumn("still_below", F.max("net_at_dawn").over(up_to_day) < threshold)
         .where(F.col("still_below") & (F.col("net_at_dawn") + F.col("gain") >= threshold))
@@ -149,7 +153,7 @@ def first_crossings(sends: DataFrame, volume_gbp: int) -> DataFrame:
     moments = materialize(
         lookup(sends, days, day, "inner")
         .groupBy(*days.columns, time)
-        .agg(F.count("*").alias("n"), F.sum(amount).alias("net"))
+        .agg(F.sum("n").alias("n"), F.sum(amount).alias("net"))
     )
     n, volume = (F.col(f"{name}_at_dawn") + F.col(f"{name}_before") + F.col(name) for name in ("n", "net"))
     return (
@@ -164,6 +168,24 @@ def first_crossings(sends: DataFrame, volume_gbp: int) -> DataFrame:
     )
 
 
+def _sender_totals(sends: DataFrame) -> DataFrame:
+    return sends.groupBy(*_SENDER).agg(F.sum("n").alias("n"), F.sum("net").alias("net"))
+
+
+def _history(warehouse: Warehouse, unsettled: DataFrame) -> DataFrame:
+    """The senders' rows from the month of the `earliest` on, and one row each for all that came before."""
+    since, senders = _first_month(unsettled), unsettled.select(*_SENDER)
+    recent = materialize(lookup(warehouse.read(TIMELINE_TABLE, F.col("month") >= since), senders, _SENDER, "left_semi"))
+    taken_off = recent.select(*_SENDER, -F.col("n"), -F.col("net"))
+    before = _sender_totals(warehouse.read_matching(TOTALS_TABLE, senders).union(taken_off)).where(F.col("n") > 0)
+    return recent.unionByName(materialize(before.withColumn("transfer_ts", F.date_sub(since, 1).cast("timestamp_ntz"))))
+
+
+def _first_month(senders: DataFrame) -> Column:
+    """The month of the `earliest` time, as a constant by which a scan can skip partitions."""
+    return F.lit(senders.agg(F.min(month_start("earliest"))).first()[0]).cast("date")
+
+
 def _timed_amounts(transfers: DataFrame) -> DataFrame:
     return transfers.where(F.col("transfer_ts").isNotNull()).select("customer_id", "transfer_ts", "send_amount_gbp")
 
@@ -172,8 +194,9 @@ def _runs_within_reach(warehouse: Warehouse, sends: DataFrame, gap: timedelta) -
     """The stored runs that overlap the span of a sender's new transfers, widened by the gap."""
     earliest, latest = F.min("transfer_ts") - F.lit(gap), F.max("transfer_ts") + F.lit(gap)
     reach = materialize(sends.groupBy(*_SENDER).agg(earliest.alias("earliest"), latest.alias("latest")))
+    recent = warehouse.read(RUNS_TABLE, F.col("month") >= _first_month(reach))
     return materialize(
-        lookup(warehouse.read_matching(RUNS_TABLE, reach.select(*_SENDER)), reach, _SENDER, null_safe=True)
+        lookup(recent, reach, _SENDER, "inner", null_safe=True)
         .where((F.col("burst_end") >= F.col("earliest")) & (F.col("burst_start") <= F.col("latest")))
         .drop("earliest", "latest", "is_burst")
     )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from sendworth.jobs import JOBS
 from sendworth.sources.tables import SCHEMAS, table_path
 
-# Interpolated quantiles and sums of squares may differ in their last bits. Every other double must be equal.
-INEXACT = ("median_fee_pct", "p90_transfers", "p95_payout", "effect_size", "h_statistic")
+# Interpolated quantiles, products and sums of squares may differ in their last bits. Every other double must be equal.
+INEXACT = ("median_fee_pct", "p90_transfers", "p95_payout", "effect_size", "h_statistic", "returned_pct")
 
 
 def sql_of(job: str) -> str | None:

@@ -8,6 +8,7 @@ import pytest
 
 from sendworth.operators.joins import BROADCAST_BYTES_SETTING
 from sendworth.session import build_session
+from sendworth.sources.partitions import PARTITION_ROWS_SETTING
 from sendworth.sources.warehouse import Warehouse
 from tests import odd_tables
 
@@ -37,12 +38,18 @@ def spark_at_scale(spark):
     """A session in which no table counts as small, so that jobs take the paths that they take on large data."""
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set(PARTITION_ROWS_SETTING, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
 
 
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def pool():
     """Jobs on small tables spend their time planning, so the tests start several at once."""

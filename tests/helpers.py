@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendworth.sources.table_folder import TableFolder
+from sendworth.sources.published import PublishedFolder
 from sendworth.sources.tables import SCHEMAS
 from sendworth.sources.warehouse import Warehouse
 from tests.odd_tables import as_arrow
@@ -33,7 +33,7 @@ class StoppingWarehouse(Warehouse):
         super().__init__(spark, root)
         self.stop_at = stop_at
 
-    def _folder(self, table: str) -> TableFolder:
+    def _folder(self, table: str) -> PublishedFolder:
         folder = super()._folder(table)
         if table == self.stop_at:
             folder.publish = _stop

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from sendworth.models import duckdb_sql, marts
+from sendworth.models.customers import EXACT_MONEY
+from sendworth.models.queries import customer_metrics
 from sendworth.models.staging import read_staged, stage
 from sendworth.plans import dashboard
 from sendworth.plans.build import VIEWS, build, preview, store_marts
-from sendworth.plans.duckdb_sql import ENRICH_TRANSFERS
+from sendworth.plans.duckdb_sql import ENRICH_TRANSFERS, REFRESH_WAREHOUSE
 from sendworth.plans.landing import Landed
-from sendworth.plans.queries import enrich_transfers, finish_build
+from sendworth.plans.queries import enrich_transfers, finish_build, preview_model, refresh_warehouse
 from sendworth.quality.checks import FailedTestsError
+from sendworth.quality.queries import reconcile_volume
 from sendworth.quality.reconciliation import reconcile_customer_mart
 from tests.compare import assert_same, run_sql
 from tests.helpers import Stopped, StoppingWarehouse, bag, frame
@@ -47,8 +52,9 @@ def test_a_stopped_build_is_finished_without_redoing_marts(spark, warehouse, odd
     runs = finish_build(spark, odd_dir, warehouse.root).select("mart", "stored_by_run")
     assert bag(runs) == bag([(name, 2 if name == broken else 1) for name in marts.MARTS])
     for name, sql in duckdb_sql.MARTS.items():
-        assert warehouse.version(name).number == 1
-        assert_same(warehouse.read(name), run_sql(odd_dir, sql))
+        assert warehouse.state(name).writes == 1
+        assert_same(warehouse.read(name).drop(EXACT_MONEY), run_sql(odd_dir, sql))
+    assert warehouse.read("reconciliation").first().passed and warehouse.read("mart_test_results").count() == 21
 
 
 @pytest.mark.parametrize("from_files", [True, False])
@@ -61,11 +67,43 @@ def test_a_build_is_not_resumed_on_changed_input(spark, warehouse, tmp_path, fro
 
 
 def test_a_mart_that_lost_money_is_reported_with_both_totals(spark, warehouse, odd_dir, caplog):
-    warehouse.replace(marts.CUSTOMER_RFM.table, spark.sql("select 12.5d as monetary_gbp"))
+    warehouse.replace(marts.CUSTOMER_RFM.table, spark.sql(f"select 1250L as {EXACT_MONEY}"))
     assert not reconcile_customer_mart(warehouse, read_staged(spark, odd_dir))
     assert "staging_v" in caplog.text and "'mart_v': 12.5" in caplog.text
 
 
+def test_a_mart_reconciles_where_a_double_cannot_hold_a_customers_pennies(spark, tmp_path):
+    rows = [transfer(str(n), name, None, amount) for name in "ab" for n, amount in enumerate([1e15, 0.03, 0.02])]
+    assert bag(reconcile_volume(spark, write_tables(tmp_path, {"transfers": rows}))) == [(2e15, 2e15, True)]
+
+
+def test_a_refreshed_view_shows_a_new_currency(spark_at_scale, tmp_path):
+    def land(customer: str, currency: str) -> None:
+        rows = frame(spark_at_scale, "transfers", [transfer("1", customer, None, 1.0, dest_currency=currency)])
+        rows.write.mode("append").parquet(str(tmp_path / "transfers.parquet"))
+
+    land("a", "KSH")
+    customer_metrics(spark_at_scale, str(tmp_path))
+    land("b", "QQQ")
+    spark_at_scale.sql("refresh table int_customer_metrics")
+    currencies = spark_at_scale.table("int_customer_metrics").select("customer_id", "dest_currency")
+    assert bag(currencies) == [("a", "KSH"), ("b", "QQQ")]
+
+
+@pytest.mark.parametrize("model", [*VIEWS, marts.CORRIDOR_SUMMARY.table])
+def test_any_model_can_be_previewed_unbuilt(spark, odd_dir, model):
+    assert preview_model(spark, odd_dir, model, rows=3).count() == 3
+
+
+def test_a_stopped_recurring_load_ends_with_one_copy_of_each_output(spark, warehouse, odd_dir):
+    with pytest.raises(Stopped):
+        Landed.from_folder(spark, odd_dir).load(StoppingWarehouse(spark, warehouse.root, "dim_corridor"))
+    assert_same(refresh_warehouse(spark, odd_dir, warehouse.root), run_sql(odd_dir, REFRESH_WAREHOUSE))
+    delivered = sorted(path.name for path in Path(warehouse.root, "exports").iterdir())
+    assert delivered == ["dim_corridor.csv", "dim_fx.csv", "fct_transfers.csv"]
+    assert warehouse.unused_folders() == []
+
+
 def test_a_stopped_refresh_leaves_the_previous_dashboard_whole(spark, warehouse, odd_dir):
     def shown():
         return {table: bag(rows) for table, rows in dashboard.read_dashboard(warehouse).items()}

@@ -9,6 +9,7 @@ from sendworth.cli import main
 from sendworth.models.duckdb_sql import CURRENCY_DEMAND
 from sendworth.plans.duckdb_sql import ENRICH_INVOICE_FILES
 from sendworth.plans.landing import Landed
+from sendworth.sources import published
 from sendworth.streaming.invoices import FILE_LEDGER_TABLE
 from tests.compare import assert_same, run_sql
 from tests.helpers import bag
@@ -49,9 +50,10 @@ def test_from_a_sheet_to_published_marts(spark, sendworth, tmp_path, capsys):
     assert bag(customers) == [("17", 17.3, 4), ("18", 400.0, 0)]
 
 
-def test_a_folder_of_files_is_delivered_and_loaded(sendworth, warehouse, inbox, odd_dir, tmp_path, capsys):
+def test_a_folder_of_files_is_delivered_and_loaded(sendworth, warehouse, inbox, odd_dir, tmp_path, capsys, monkeypatch):
     assert main(["enrich", "--files", str(inbox), "--lookups", odd_dir, "--output", str(tmp_path / "out")]) == 0
     for _ in range(2):
+        monkeypatch.setattr(published, "_own_paths", set())
         assert sendworth("load", "--input", tmp_path / "out") == 0
     assert_same(Landed.from_warehouse(warehouse).transfers, run_sql(odd_dir, ENRICH_INVOICE_FILES))
     assert sendworth("unused") == 0

@@ -11,6 +11,7 @@ from sendworth.analytics.queries import rfm_snapshots
 from sendworth.analytics.snapshots import REPORTED_QUARTERS
 from sendworth.incremental import dimensions, duckdb_sql, ledger, queries, summaries, upkeep
 from sendworth.sources.tables import read_table
+from sendworth.sources.warehouse import Warehouse
 from tests.compare import assert_same, run_sql
 from tests.helpers import Stopped, StoppingWarehouse, bag, frame
 from tests.odd_tables import SKIPPED_TIME, TABLES, transfer
@@ -18,7 +19,8 @@ from tests.odd_tables import SKIPPED_TIME, TABLES, transfer
 KEPT_TABLES = (ledger.LEDGER_TABLE, summaries.CUSTOMERS_TABLE, summaries.DAILY_TABLE)
 
 
-def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(spark, warehouse, odd_dir):
+def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(session, tmp_path, odd_dir):
+    spark, warehouse = session, Warehouse(session, str(tmp_path))
     ledger.open_ledger(warehouse, read_table(spark, odd_dir, "transfers"))
     summaries.open_customer_metrics(warehouse)
     summaries.open_daily_volume(warehouse)
@@ -30,9 +32,9 @@ def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(spark, warehouse, od
             upkeep.merge_feed(StoppingWarehouse(spark, warehouse.root, table), batch)
     upkeep.merge_feed(warehouse, last)
 
-    versions = [warehouse.version(table).number for table in KEPT_TABLES]
+    versions = [warehouse.state(table).writes for table in KEPT_TABLES]
     assert_same(queries.upsert_transfers(spark, odd_dir, warehouse.root), run_sql(odd_dir, duckdb_sql.UPSERT_TRANSFERS))
-    assert [warehouse.version(table).number for table in KEPT_TABLES] == versions
+    assert [warehouse.state(table).writes for table in KEPT_TABLES] == versions
     metrics = summaries.current_customer_metrics(warehouse)
     assert_same(metrics, run_sql(odd_dir, duckdb_sql.INCREMENTAL_CUSTOMER_METRICS))
     days = run_sql(odd_dir, duckdb_sql.REFRESH_DAILY_CORRIDOR_VOLUME).drop_columns("rewritten")
@@ -51,7 +53,7 @@ def test_a_batch_rewrites_only_the_customers_it_touches(spark, warehouse):
     customers = warehouse.read(summaries.CUSTOMERS_TABLE)
     assert bag(customers.select("customer_id", "frequency", "monetary_gbp")) == [("idle", 1, 1.0), ("taker", 2, 3.0)]
     written = spark.read.schema("customer_id string").parquet(*set(customers.inputFiles()) - before)
-    assert bag(written.distinct()) == [("giver",), ("taker",)]
+    assert bag(written.distinct()) == [("taker",)]
 
 
 def test_a_second_merge_of_corridors_adds_nothing(spark, warehouse, odd_dir):

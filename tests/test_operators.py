@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sendworth.operators import codes
+from sendworth.operators import quantiles
 from sendworth.operators.asof import asof_join
 from sendworth.operators.components import connected_components
 from sendworth.operators.distribution import percent_rank, sum_of_first, value_distribution
@@ -26,11 +26,6 @@ from tests.helpers import bag
 GROUP_SIZES = {"one": 1, "three": 3, "five": 5, "seven": 7, "twelve": 12, None: 30, "large": 2_003}
 
 
-@pytest.fixture(params=["spark", "spark_at_scale"])
-def session(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def tied(session):
     chance = random.Random(1)
@@ -105,6 +100,14 @@ def test_quantiles_are_exact(tied):
     }
 
 
+def test_a_million_ratios_in_one_band_are_not_sorted_by_one_task(spark, monkeypatch):
+    narrowed, near_places = [], quantiles._near_places
+    monkeypatch.setattr(quantiles, "_near_places", lambda *args: narrowed.append(near_places(*args)) or narrowed[-1])
+    ratios = spark.range(1_000_001).select((1 + F.col("id") / 2**40).alias("ratio"))
+    assert bag(exact_quantiles(ratios, "ratio", {"median": 0.5})) == [(1_000_001, 1 + 500_000 / 2**40)]
+    assert narrowed[0][1] == 1_000_001 and narrowed[-1][0].count() < 1_000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_lookup_equals_a_plain_join(session, how, null_safe):
@@ -124,14 +127,15 @@ def test_lookup_in_a_large_table_spreads_a_hot_key(spark_at_scale):
     assert max(n for _, n in tasks) < 0.7 * 24_300
 
 
-@pytest.mark.parametrize("max_codes", [codes.MAX_CODES, 3])
-def test_greatest_code_is_the_maximum(spark_at_scale, monkeypatch, max_codes):
-    monkeypatch.setattr(codes, "MAX_CODES", max_codes)
-    texts = [None, "", "EUR", "eur", "\uffff", "😀"]
-    pairs = [(f"{first} {second}", text) for first in texts for second in texts for text in (first, second)]
-    rows = literal_rows(spark_at_scale, pairs, "pair string, code string")
-    groups = rows.groupBy("pair")
-    assert bag(groups.agg(codes.greatest_code(rows, "code"))) == bag(groups.agg(F.max("code")))
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark_at_scale):
+    wider = spark_at_scale.newSession()
+    for name, value in {**spark_at_scale.conf.getAll, "spark.sql.shuffle.partitions": "16"}.items():
+        if name.startswith(("spark.sendworth", "spark.sql.adaptive.coalesce", "spark.sql.auto", "spark.sql.shuffle")):
+            wider.conf.set(name, value)
+    rows = wider.range(40_000, numPartitions=2).toDF("transfer_id").withColumn("key", F.greatest("transfer_id", F.lit(19_999)))
+    joined = lookup(rows, wider.range(40_000).toDF("key"), ["key"], "inner")
+    tasks = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 40_000 and max(tasks) < 8_000
 
 
 def test_asof_join_finds_the_latest_earlier_row(session):

@@ -35,10 +35,9 @@ def test_the_roll_up_filters_in_the_scan_and_skips_the_product_columns(spark, pl
     assert plan.index("RLIKE") > plan.index("partial_sum")
 
 
-def test_customer_activity_of_a_large_table_needs_no_sort(spark_at_scale, plan_of, sample_dir):
+def test_customer_activity_spreads_a_dominant_sender(spark_at_scale, plan_of, sample_dir):
     plan = plan_of(customer_activity(read_staged(spark_at_scale, sample_dir)))
     assert columns_read(plan) == {"transfer_id", "customer_id", "transfer_ts", "dest_currency", "send_amount_gbp"}
-    assert "Sort" not in plan
     assert re.search(r"hashpartitioning\(customer_id#\d+, transfer_id#\d+", plan)
 
 

@@ -132,9 +132,9 @@ def test_each_kind_of_data_test_counts_its_own_failures(spark):
         report.require("t")
 
 
-@pytest.mark.parametrize(
-    ("staged", "mart", "passed"), [([1.0], 1.01, True), ([1.0], 1.02, False), ([1e13] * 50 + [0.03], 5e14, True)]
-)
-def test_reconciliation_allows_a_penny_or_what_a_double_cannot_hold(spark, staged, mart, passed):
-    layers = {name: literal_rows(spark, zip(amounts), "x double") for name, amounts in (("a", staged), ("b", [mart]))}
-    assert reconcile(layers).first().passed is passed
+@pytest.mark.parametrize("base", [[100], [10**17], [9 * 10**18] * 3])
+@pytest.mark.parametrize(("gap", "passed"), [(1, True), (2, False)])
+def test_reconciliation_allows_one_penny_at_any_size(spark, base, gap, passed):
+    amounts = {"a": base, "b": [*base, gap]}
+    layers = {name: literal_rows(spark, zip(pennies), "x bigint") for name, pennies in amounts.items()}
+    assert tuple(reconcile(layers).first()) == (sum(base) / 100, (sum(base) + gap) / 100, passed)

@@ -6,10 +6,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sendworth.enrichment.regrain import roll_up_invoices
 from sendworth.sources import invoice_files
-from sendworth.sources.delimited import deliver, latest_delivery, read_delimited, write_delimited
+from sendworth.sources.delimited import deliver, read_delimited, read_delivered, write_delimited
+from sendworth.sources.files import fingerprint
 from sendworth.sources.invoice_files import HEADER_NAMES, LINE_TYPES, OWN_NAMES, REQUIRED_COLUMNS
 from sendworth.sources.sheets import read_sheets
 from sendworth.sources.tables import MissingColumnsError, literal_rows, read_table
@@ -63,12 +66,25 @@ def test_sheets_of_both_editions_are_appended_in_order(spark, tmp_path):
     assert [tuple(row) for row in read.orderBy("row_no").drop("row_no").collect()] == expected
 
 
+@pytest.mark.parametrize("description", ["plain", '"two\r\nlines\nor three"'])
+def test_line_endings_may_mix_within_a_file_and_across_a_folder(spark, tmp_path, description):
+    header = "Invoice,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+    records = [f"{n},{description},1,1/2/2024 3:04,2.5,7,{country}" for n, country in enumerate(["UK", '"É, É"', ""] * 2)]
+    lines, expected = [header, *records, "", "", "8,short", "9,short"], []
+    for number, endings in enumerate([["\n"], ["\r\n"], ["\r\n", "\n"], ["\n", "\r\n"]]):
+        content = "".join(line + endings[n % len(endings)] for n, line in enumerate(lines)).encode("latin-1")
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        expected += parse_in_python(content)
+    assert [tuple(row) for row in read_sheets(spark, [str(tmp_path)]).orderBy("row_no").drop("row_no").collect()] == expected
+
+
 def test_a_sheet_split_across_tasks_gives_the_same_transfers(spark, tmp_path):
     path = tmp_path / "sheet.csv"
-    path.write_bytes(as_file([line | {"description": "½"} for line in TABLES["invoice_lines"]], FIRST_EDITION))
+    unbroken = [line for line in TABLES["invoice_lines"] if not re.search("[\r\n]", "".join(map(str, line.values())))]
+    path.write_bytes(as_file([line | {"description": '½, "quoted"'} for line in unbroken], FIRST_EDITION))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    split = read_sheets(splitting, [str(path)], line_breaks_in_fields=False)
+    split = read_sheets(splitting, [str(path)])
     assert split.rdd.getNumPartitions() > 5
     assert_same(roll_up_invoices(split), roll_up_invoices(read_sheets(spark, [str(path)])))
 
@@ -96,9 +112,24 @@ def test_delimited_files_keep_every_value(spark, tmp_path):
     assert_same(read_delimited(spark, str(tmp_path / "table"), schema), literal_rows(spark, rows * 2, schema))
 
 
-def test_a_delivery_that_stopped_is_passed_over(spark, tmp_path):
-    first = deliver(spark, str(tmp_path), {"numbers": spark.range(1)})
-    (tmp_path / "delivery-00000002" / "numbers.csv").mkdir(parents=True)
-    assert latest_delivery(spark, str(tmp_path)) == first
-    deliver(spark, str(tmp_path), {"numbers": spark.range(3)})
-    assert read_delimited(spark, f"{latest_delivery(spark, str(tmp_path))}/numbers.csv", "id bigint").count() == 3
+def test_a_delivery_after_a_stopped_one_leaves_just_its_tables(spark, tmp_path):
+    output = tmp_path / "out"
+    deliver(spark, str(output), {"numbers": spark.range(1)})
+    (output / "notes.txt").write_text("mine")
+    with pytest.raises(PySparkException):
+        deliver(spark, str(output), {"numbers": spark.range(2), "broken": spark.range(1).where(F.col("id") / 0 > 1)})
+    assert read_delivered(spark, str(output), "numbers", "id bigint").count() == 1
+    deliver(spark, str(output), {"numbers": spark.range(3)})
+    assert read_delivered(spark, str(output), "numbers", "id bigint").count() == 3
+    assert sorted(path.name for path in output.iterdir()) == ["notes.txt", "numbers.csv"]
+    assert {file.parent for file in tmp_path.rglob("part-*")} == {output / "numbers.csv"}
+
+
+def test_the_fingerprint_follows_the_files_and_opens_none(spark, tmp_path):
+    def with_files(**contents: str) -> int:
+        for name, text in contents.items():
+            (tmp_path / f"{name} [1]%20.parquet").write_text(text)
+        return fingerprint(spark.read.schema("id bigint").parquet(str(tmp_path)))
+
+    # Made up for the test: none of these is a Parquet file.
+    assert with_files(a="x") == with_files() != with_files(a="xy") != with_files(b="x")

@@ -48,7 +48,7 @@ STREAMS = {
     ),
     "stream_sender_bursts": Stream("transfers", senders.start_bursts, (senders.RUNS_TABLE,)),
     "stream_high_value_alerts": Stream(
-        "transfers", senders.start_alerts, (senders.TIMELINE_TABLE, senders.ALERTS_TABLE)
+        "transfers", senders.start_alerts, (senders.TIMELINE_TABLE, senders.TOTALS_TABLE, senders.ALERTS_TABLE)
     ),
 }
 
@@ -73,16 +73,17 @@ def run_with_stops(spark, folder: Path, job: str):
     return result.toArrow(), Warehouse(spark, root)
 
 
-@pytest.fixture(scope="module")
-def finished(spark, pool, tmp_path_factory):
-    return {job: pool.submit(run_with_stops, spark, tmp_path_factory.mktemp(job), job) for job in STREAMS}
+@pytest.fixture(scope="module", params=["spark", "spark_at_scale"])
+def finished(request, pool, tmp_path_factory):
+    session = request.getfixturevalue(request.param)
+    return {job: pool.submit(run_with_stops, session, tmp_path_factory.mktemp(job), job) for job in STREAMS}
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_ends_with_the_batch_result(finished, odd_dir, job):
     result, warehouse = finished[job].result()
     assert_same(result, run_sql(odd_dir, sql_of(job)))
-    assert {warehouse.version(table).number for table in STREAMS[job].tables} == {4}
+    assert {warehouse.state(table).writes for table in STREAMS[job].tables} == {4}
 
 
 def test_unusable_deliveries_are_set_aside_once(finished, odd_dir):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,67 +12,107 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sendworth.session import concurrently
-from sendworth.sources import warehouse as storage
-from sendworth.sources.files import Journal
-from sendworth.sources.scratch import materialize, scratch_scope, shared_folder
+from sendworth.sources import published
+from sendworth.sources.scratch import materialize, release, scratch_scope, shared_folder
 from sendworth.sources.tables import literal_rows
+from sendworth.sources.warehouse import MissingTableError, Warehouse, publish_views
 from tests.helpers import Stopped, StoppingWarehouse, bag
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
 
-@pytest.fixture
-def early_folds(monkeypatch):
-    monkeypatch.setattr(storage, "PARTS_PER_FOLD", 2)
+def data_files(warehouse: Warehouse) -> set[Path]:
+    return set(Path(warehouse.root).rglob("part-*"))
 
 
-def test_a_table_can_be_replaced_from_itself_and_keeps_its_past(spark, warehouse):
-    first = warehouse.replace("numbers", spark.range(3), note={"by": "first"})
-    warehouse.replace("numbers", first.select(F.col("id") + 10).toDF("id"))
-    assert bag(warehouse.read("numbers")) == [(10,), (11,), (12,)]
-    assert bag(first) == bag(warehouse.read("numbers", version=1)) == [(0,), (1,), (2,)]
-    assert (warehouse.version("numbers", 1).note, warehouse.tables()) == ({"by": "first"}, ["numbers"])
-    with pytest.raises(storage.MissingTableError, match="letters"):
+def test_a_table_is_plain_parquet_at_a_fixed_path_and_can_be_replaced_from_itself(spark, warehouse):
+    first = warehouse.replace("numbers", spark.range(3))
+    warehouse.replace("numbers", first.select(F.col("id") + 10).toDF("id"), note={"by": "second"})
+    assert bag(warehouse.read("numbers")) == bag(spark.read.parquet(f"{warehouse.root}/numbers")) == [(10,), (11,), (12,)]
+    assert (warehouse.state("numbers").note, warehouse.tables()) == ({"by": "second"}, ["numbers"])
+    assert {file.parent.name for file in data_files(warehouse)} == {"numbers"}
+    with pytest.raises(MissingTableError, match="letters"):
         warehouse.read("letters")
 
 
+def test_only_what_this_run_wrote_is_removed(spark, warehouse, monkeypatch):
+    warehouse.replace("numbers", spark.range(3))
+    earlier, notes = {file.name for file in data_files(warehouse)}, Path(warehouse.root, "numbers", "_notes.txt")
+    notes.write_text("mine")
+    monkeypatch.setattr(published, "_own_paths", set())
+    warehouse.append("numbers", spark.range(2))
+    warehouse.replace("numbers", spark.range(1))
+    [aside] = warehouse.unused_folders()
+    assert {file.name for file in Path(urlparse(aside).path).rglob("part-*")} == earlier
+    assert (bag(warehouse.read("numbers")), notes.read_text()) == ([(0,)], "mine")
+
+
 def test_readers_never_see_a_failed_or_stopped_write(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     with pytest.raises(PySparkException):
-        warehouse.replace("numbers", spark.range(100).where(F.assert_true(F.col("id") < 90).isNull()))
+        warehouse.replace("numbers", spark.range(100, numPartitions=1).where(F.assert_true(F.col("id") < 90).isNull()))
     with pytest.raises(Stopped):
         StoppingWarehouse(spark, warehouse.root, "numbers").append("numbers", spark.range(50))
-    assert bag(warehouse.read("numbers")) == [(0,), (1,)]
-    assert len(warehouse.unused_folders("numbers")) == 2
-
-
-def test_the_second_of_two_writers_fails(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
-    journal.add({}, after=0)
-    journal.add({"writer": 1}, after=1)
-    with pytest.raises(FileExistsError):
-        journal.add({"writer": 2}, after=1)
-    assert journal.latest() == {"writer": 1, "number": 2}
-
-
-def test_upserts_and_replays_behave_like_a_list(spark, warehouse, early_folds):
-    chance, keys, expected = random.Random(4), [None, *range(8)], []
-    for batch in range(8):
-        replaced, added = chance.sample(keys, 3), [(chance.choice(keys), batch) for _ in range(4)]
+    assert bag(spark.read.parquet(f"{warehouse.root}/numbers")) == [(0,), (1,)]
+    assert len(warehouse.unused_folders()) == 2
+    warehouse.replace("numbers", spark.range(1))
+    assert warehouse.unused_folders() == []
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_write_stopped_between_its_renames_is_finished_by_the_next_use(spark, warehouse, monkeypatch, moves):
+    def replace(n: int) -> None:
+        rows = literal_rows(spark, [(MONDAY, n), (TUESDAY, n)], "day date, n int")
+        warehouse.replace_partitions("days", rows, "day", [MONDAY, TUESDAY], batch=n)
+
+    def stop(*_) -> None:
+        raise Stopped
+
+    replace(1)
+    steps = iter([published.move] * moves + [stop])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(published, "move", lambda *paths: next(steps)(*paths))
+        replace(2)
+    assert (bag(warehouse.read("days")), warehouse.state("days").batch) == ([(MONDAY, 2), (TUESDAY, 2)], 2)
+
+
+def test_upserts_and_replays_behave_like_a_list(session, tmp_path):
+    warehouse, chance, expected = Warehouse(session, str(tmp_path)), random.Random(4), []
+    keys = [None, "", "nan", "A7", "9" * 30, *(str(3**n) for n in range(8))]
+    for batch in range(6):
+        replaced, added = chance.sample(keys, 5), [(chance.choice(keys), batch) for _ in range(6)]
         expected = [row for row in expected if row[0] not in replaced] + added
-        change = literal_rows(spark, added, "key int, batch int"), literal_rows(spark, zip(replaced), "key int")
+        change = literal_rows(session, added, "key string, batch int"), literal_rows(session, zip(replaced), "key string")
         for _ in range(2):
             warehouse.upsert("rows", *change, batch=batch)
         assert bag(warehouse.read("rows")) == bag(expected)
 
-    wanted = [None, 2, 5]
-    matching = warehouse.read_matching("rows", literal_rows(spark, zip(wanted), "key int"))
-    assert bag(matching) == bag([row for row in expected if row[0] in wanted])
-    assert bag(spark.read.parquet(warehouse.compact("rows"))) == bag(warehouse.read("rows")) == bag(expected)
-    assert warehouse.version("rows").batch == 7
+    matching = warehouse.read_matching("rows", literal_rows(session, zip(keys[::2]), "key string"))
+    assert bag(matching) == bag([row for row in expected if row[0] in keys[::2]])
+
+
+def test_a_batch_reads_and_rewrites_only_the_partitions_it_touches(spark_at_scale, tmp_path, capsys):
+    warehouse = Warehouse(spark_at_scale, str(tmp_path))
+    warehouse.append("rows", spark_at_scale.range(400).withColumn("version", F.lit(1)), partition_by="id")
+    (home,) = warehouse.read("rows").where("id = 200").select(F.input_file_name()).first()
+    others = {file: file.read_bytes() for file in data_files(warehouse) if file.parent.name != Path(home).parent.name}
+    assert len(others) >= 8
+    for file in others:
+        # Damage made up for the test: opening this file would fail the job.
+        file.write_bytes(b"not parquet")
+
+    changed = literal_rows(spark_at_scale, [(200, 2)], "id bigint, version int")
+    assert bag(warehouse.read_matching("rows", changed.select("id"))) == [(200, 1)]
+    warehouse.upsert("rows", changed, changed.select("id"))
+    assert others.keys() < data_files(warehouse)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert bag(warehouse.read("rows")) == bag([(n, 2 if n == 200 else 1) for n in range(400)])
+    warehouse.read("rows").explain()
+    assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
 
 
-def test_replacing_partitions_leaves_the_files_of_other_days(spark, warehouse, early_folds):
+def test_replacing_partitions_leaves_the_files_of_other_days(spark, warehouse):
     def replace(days, *rows):
         warehouse.replace_partitions("days", literal_rows(spark, rows, "day date, n int"), "day", days)
         return bag(warehouse.read("days"))
@@ -87,14 +128,15 @@ def test_replacing_partitions_leaves_the_files_of_other_days(spark, warehouse, e
     assert monday_files() == before
 
 
-def test_published_views_follow_the_tables(spark, warehouse):
-    for expected in (2, 4):
-        warehouse.append("numbers", spark.range(2))
-        storage.publish_views(warehouse, "published", ["numbers"])
-        assert spark.newSession().table("published.numbers").count() == expected
+def test_a_published_view_shows_a_rebuild_at_once(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    publish_views(warehouse, "published", ["numbers"])
+    assert spark.table("published.numbers").count() == 3
+    warehouse.replace("numbers", spark.range(7))
+    assert spark.table("published.numbers").count() == 7
 
 
-def test_a_scope_removes_only_what_was_written_inside_it(spark):
+def test_scratch_goes_with_its_scope_or_when_released(spark):
     def is_there(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).exists()
 
@@ -103,6 +145,10 @@ def test_a_scope_removes_only_what_was_written_inside_it(spark):
         inside = [materialize(spark.range(1)), *concurrently(spark, lambda: materialize(spark.range(1)))]
         assert all(map(is_there, inside))
     assert is_there(outside) and not any(map(is_there, inside))
+    release(outside.select("id"))
+    assert is_there(outside)
+    release(outside)
+    assert not is_there(outside)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
