@@ -29,11 +29,13 @@ MAX_LINK_DENSITY_IN_ARTICLE = 0.75
 LOW_STOP_DENSITY = 0.10
 HIGH_STOP_DENSITY = 0.20
 
-# The most frequent function words of English, French, German and Spanish, one language to a line.
+# The most frequent function words of English, French, German and Spanish, in that order.
 STOP_WORDS = frozenset(
     """
-    the of and to a in is that it for was on with as by at be this are from or an not but have has had they we you he she
-    le la les de des du un une et en est que qui dans pour par sur au aux avec pas ne se ce il elle nous vous sont ou mais
+    the of and to a in is that it for was on with as by at be this are from or an not but have has had they we
+        you he she
+    le la les de des du un une et en est que qui dans pour par sur au aux avec pas ne se ce il elle nous vous
+        sont ou mais
     der die das und in den von zu mit ist des sich nicht ein eine auf für im dem auch es an als aus er sie wir wird bei
     el la los las de del un una y en es que por para con no se su al lo como más pero sus le ya o este son
     """.split()
@@ -56,8 +58,8 @@ _SELF_ENDING_TAGS = frozenset("li dt dd tr td th option".split())
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar banner footer
     contentinfo copyright sidebar aside complementary widget related recommended share sharing social ad ads advert
-    adverts advertisement advertising sponsor sponsored promo notice cookie cookies consent gdpr alert popup modal dialog
-    newsletter subscribe signup login search comment comments replies disqus""".split()
+    adverts advertisement advertising sponsor sponsored promo notice cookie cookies consent gdpr alert popup modal
+    dialog newsletter subscribe signup login search comment comments replies disqus""".split()
 )
 # Names that open with these describe a layout or a topic, as in "has-sidebar" or "tag-social".
 _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
@@ -146,8 +148,9 @@ def settle(blocks: Sequence[Block], labels: Sequence[str], in_article: bool = Fa
         after = _nearest_decided(labels, reversed(range(len(labels))))
         for at in (at for at, label in enumerate(labels) if label == kind):
             good = [near for near in (before[at], after[at]) if (in_article if near is None else labels[near] == GOOD)]
-            follows = len(good) == 2 or good and (in_article or _belongs_with(blocks[at], blocks[good[0]], at < good[0]))
-            labels[at] = GOOD if follows else BAD
+            if len(good) == 1 and not in_article:
+                good = [near for near in good if _belongs_with(blocks[at], blocks[near], precedes=at < near)]
+            labels[at] = GOOD if good else BAD
     return [label == GOOD for label in labels]
 
 
@@ -162,7 +165,8 @@ def _nearest_decided(labels: Sequence[str], places: Iterable[int]) -> dict[int,
 
 def _belongs_with(block: Block, neighbour: Block, precedes: bool) -> bool:
     own, other = block.element, neighbour.element
-    return own.parent_box in (other.parent_box, other.box) or own.box == other.parent_box or precedes and bool(own.heading)
+    side_by_side = own.parent_box in (other.parent_box, other.box) or own.box == other.parent_box
+    return side_by_side or (precedes and bool(own.heading))
 
 
 def _competing(blocks: Sequence[Block]) -> tuple[list[Block], bool]:

@@ -109,7 +109,8 @@ def _shingled(texts: DataFrame, shingle_words: int, prefix_for: Fraction | None
                     kept = np.minimum(sizes, sizes - _share_of(sizes, prefix_for) + _share_of(sizes, _PREFIX_MARGIN))
                     flat = np.concatenate([shingles[:count] for shingles, count in zip(sets, kept)])
                 rest = batch.slice(first, len(sets)).drop_columns(["text"])
-                columns = [*rest.columns, sizes, *digests, pa.ListArray.from_arrays(bounds_of(kept), flat.view(np.int64))]
+                lists = pa.ListArray.from_arrays(bounds_of(kept), flat.view(np.int64))
+                columns = [*rest.columns, sizes, *digests, lists]
                 yield pa.record_batch(columns, [*rest.column_names, "size", *_DIGEST, "shingles"])
 
     added = "size bigint, digest bigint, check bigint, shingles array<bigint>"

@@ -56,7 +56,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, block_win
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
-def long_factors(words: Sequence[bytes], references: Sequence[Sequence[bytes]], min_words: int) -> list[tuple[int, int]]:
+def long_factors(words: list[bytes], references: Sequence[list[bytes]], min_words: int) -> list[tuple[int, int]]:
     """The (start, stop) of the factors of at least `min_words` words in a greedy parse of `words`.
 
     A factor is the longest match in a reference, or one that starts earlier in `words`. A repeated window can
@@ -100,9 +100,10 @@ def _blocks(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
                 words = text.as_py().split()
                 for span in spans.as_py():
                     for start in range(span["start"], span["stop"], block_windows):
+                        stop = min(start + block_windows, span["stop"]) + min_words - 1
                         rows.append(row)
                         starts.append(start)
-                        blocks.append(b" ".join(words[start : min(start + block_windows, span["stop"]) + min_words - 1]))
+                        blocks.append(b" ".join(words[start:stop]))
             yield pa.record_batch({key: batch[key].take(rows) for key in IDENTITY} | {"start": starts, "words": blocks})
 
     runs = stored(shared_runs(texts, min_words, anchor=max(1, min_words * 2 // 5), by_word=True))
@@ -155,7 +156,8 @@ def _duplicate_spans(blocks: DataFrame, links: DataFrame, min_words: int) -> Dat
     fetched = links.join(blocks.select(F.col("block").alias("reference"), "words"), "reference")
     other = F.when(F.col("reference") != F.col("block"), F.col("words"))
     targets = blocks.join(fetched.groupBy("block").agg(F.collect_list(other).alias("references")), "block")
-    factors = targets.select(*IDENTITY, "start", F.explode(F.arrow_udf(parse, SPANS)("words", "references")).alias("at"))
+    parsed = F.arrow_udf(parse, SPANS)("words", "references")
+    factors = targets.select(*IDENTITY, "start", F.explode(parsed).alias("at"))
     span = F.struct(*((F.col("start") + F.col("at")[end]).alias(end) for end in ("start", "stop")))
     return factors.groupBy(*IDENTITY).agg(F.collect_list(span).alias("spans"))
 

@@ -57,7 +57,8 @@ def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
     """
 
     def nodes(of: Column) -> Column:
-        leaves = F.transform(F.flatten(of["sections"]["paragraphs"]), lambda leaf: F.concat_ws(":", leaf.chars, leaf.hash))
+        paragraphs = F.flatten(of["sections"]["paragraphs"])
+        leaves = F.transform(paragraphs, lambda leaf: F.concat_ws(":", leaf.chars, leaf.hash))
         return F.array_append(leaves, F.concat(F.lit("1:"), of["root"]))
 
     def chars(of: Column) -> Column:
@@ -91,7 +92,10 @@ def locate_edits(versions: DataFrame, old: str, new: str) -> DataFrame:
     whether its id is null, repeated or unique. Equal trees, and no rows, give no rows.
     """
     changed = versions.where(F.col(old)["root"] != F.col(new)["root"])
-    sides = [F.struct(F.lit(side).alias("side"), F.col(tree)["sections"].alias("nodes")) for side, tree in enumerate((old, new))]
+    sides = (
+        F.struct(F.lit(side).alias("side"), F.col(tree)["sections"].alias("nodes"))
+        for side, tree in enumerate((old, new))
+    )
     sections = _unmatched(F.array(*sides))
     opened = F.transform(sections, lambda each: F.struct(each.side.alias("side"), each.node.paragraphs.alias("nodes")))
     return changed.select("doc_id", F.inline(_unmatched(opened))).select(
@@ -116,10 +120,12 @@ def _unmatched(groups: Column) -> Column:
     def one_sided(nodes: Column) -> Column:
         def run(starts: Column, start: Column, n: Column) -> Column:
             stop = F.coalesce(F.get(starts, n + 1), F.size(nodes))
-            return F.slice(nodes, start + 1, F.when(nodes[start].side == nodes[stop - 1].side, stop - start).otherwise(0))
+            length = F.when(nodes[start].side == nodes[stop - 1].side, stop - start).otherwise(0)
+            return F.slice(nodes, start + 1, length)
 
         opens = F.transform(nodes, lambda node, n: F.when(~node.hash.eqNullSafe(F.get(nodes, n - 1).hash), n))
-        return _let(F.array_compact(opens), lambda starts: F.flatten(F.transform(starts, lambda at, n: run(starts, at, n))))
+        runs = _let(F.array_compact(opens), lambda starts: F.transform(starts, lambda at, n: run(starts, at, n)))
+        return F.flatten(runs)
 
     return _let(F.sort_array(F.flatten(F.transform(groups, tag))), one_sided)
 

@@ -68,7 +68,8 @@ def log_probabilities(model: SortedHashes, language: np.ndarray, grams: np.ndarr
     unknown = np.flatnonzero(np.isnan(values))
     language, grams = language[unknown], grams[unknown]
     backoff = np.nan_to_num(model.get(entry_hashes(language, grams >> np.uint64(8), -order)))
-    values[unknown] = backoff + log_probabilities(model, language, grams % np.uint64(ALPHABET ** (order - 1)), order - 1)
+    shorter = grams % np.uint64(ALPHABET ** (order - 1))
+    values[unknown] = backoff + log_probabilities(model, language, shorter, order - 1)
     return values
 
 

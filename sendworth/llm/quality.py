@@ -57,8 +57,8 @@ def judge_quality(docs: DataFrame, model: DataFrame | None = None, band_spreads:
         )
     )
     release(scores, bands, *trained)
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = with_fields(docs, text_statistics()).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    measured = with_fields(docs, text_statistics()).withColumn("base_failed", failed)
     return attach(measured, verdicts, "lang").withColumn("kept", ~F.col("base_failed") & (F.col("band") == "inside"))
 
 

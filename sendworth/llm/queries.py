@@ -33,7 +33,11 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def standard_mix(sized: DataFrame) -> DataFrame:
     """Balance to one and a half times the corpus, with sources weighing 3, 1, 2 in turn and at most two copies."""
-    return balance_sources(sized, lambda sources: list(islice(cycle(MIX_WEIGHTS), len(sources))), MIX_BUDGET, MIX_MAX_COPIES)
+
+    def in_turn(sources: list[str | None]) -> list[int]:
+        return list(islice(cycle(MIX_WEIGHTS), len(sources)))
+
+    return balance_sources(sized, in_turn, MIX_BUDGET, MIX_MAX_COPIES)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def _passages(texts: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
 
     runs = stored(shared_runs(texts, min_bytes, anchor))
     schema = "id bigint, variant bigint, weight int, offset int, anchor bigint, text binary"
-    passages = stored(texts.join(runs, IDENTITY).mapInArrow(cut_passages, schema).withColumn("digest", F.xxhash64("text")))
+    cut_out = texts.join(runs, IDENTITY).mapInArrow(cut_passages, schema)
+    passages = stored(cut_out.withColumn("digest", F.xxhash64("text")))
     release(runs)
     return passages
 
@@ -142,8 +143,9 @@ def _merge_passages(distinct: DataFrame, min_bytes: int) -> DataFrame:
             yield pa.record_batch(keys | {"spans": span_lists(starts[order], stops[order], bounds_of(counts))})
 
     # Merging costs far more than reading, so the partitions must not be coalesced by their size.
-    routed = distinct.select(*_PASSAGE, "text", "weight").repartition(shuffle_partitions(distinct.sparkSession), "anchor")
-    return routed.sortWithinPartitions("anchor").mapInArrow(merge_groups, f"anchor bigint, digest bigint, spans {SPANS}")
+    tasks = shuffle_partitions(distinct.sparkSession)
+    routed = distinct.select(*_PASSAGE, "text", "weight").repartition(tasks, "anchor").sortWithinPartitions("anchor")
+    return routed.mapInArrow(merge_groups, f"anchor bigint, digest bigint, spans {SPANS}")
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes, int]]]:

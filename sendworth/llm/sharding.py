@@ -79,7 +79,11 @@ def range_number(key: Column, splitters: Sequence, kind: str = "bigint") -> Colu
     """How many of the ascending splitters are at most the key, by binary search."""
     table = constant_array(splitters, kind)
     steps = constant_array([2**power for power in reversed(range(len(splitters).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _cut_ranges(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[int], list[Row]]:
@@ -101,8 +105,9 @@ def _cut_ranges(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[in
 
 
 def _measure(keys: DataFrame, splitters: list[int]) -> list[Row]:
-    measures = F.sum("bytes").alias("bytes"), F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high")
-    return sorted(keys.groupBy(range_number(F.col("key"), splitters).alias("range")).agg(*measures).collect())
+    measures = {"bytes": F.sum("bytes"), "rows": F.count("*"), "low": F.min("key"), "high": F.max("key")}
+    ranges = keys.groupBy(range_number(F.col("key"), splitters).alias("range"))
+    return sorted(ranges.agg(*(measure.alias(name) for name, measure in measures.items())).collect())
 
 
 def _sample_splitters(keys: DataFrame, ignored: int, aim: float, seed: int) -> list[int]:

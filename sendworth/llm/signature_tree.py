@@ -31,9 +31,9 @@ def token_bitmaps(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row of bits per set. Each token that two sets hold has a bit of its own, so common bits are exact overlaps."""
     _, kinds, holders = np.unique(tokens, return_inverse=True, return_counts=True)
     shared = holders > 1
-    bits = (np.cumsum(shared) - 1)[kinds][shared[kinds]]
+    word, bit = np.divmod((np.cumsum(shared) - 1)[kinds][shared[kinds]], 64)
     bitmaps = np.zeros((len(bounds) - 1, np.count_nonzero(shared) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bitmaps, (owners(bounds)[shared[kinds]], bits // 64), np.uint64(1) << (bits % 64).astype(np.uint64))
+    np.bitwise_or.at(bitmaps, (owners(bounds)[shared[kinds]], word), np.uint64(1) << bit.astype(np.uint64))
     return bitmaps
 
 
@@ -47,7 +47,7 @@ def build_tree(bitmaps: np.ndarray, sizes: np.ndarray) -> list[Level]:
     return levels
 
 
-def similar_leaves(left: list[Level], right: list[Level], threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def similar_leaves(left: list[Level], right: list[Level], threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
     """Batches of the (left leaf, right leaf) pairs whose Jaccard similarity reaches the threshold.
 
     Given one tree twice, it yields each pair of different leaves once. The walk is depth first over batches of

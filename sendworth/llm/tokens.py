@@ -93,7 +93,8 @@ class Encoder:
             cuts[spaces] = self._opens_word[data[spaces + 1]]
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = coded.dictionary[len(self._words) :]
         asked = (self._ask(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL))
@@ -117,8 +118,9 @@ class Encoder:
         ids = pa.array(found, pa.large_list(pa.uint32()))
         if not self._by_word:
             return ids
-        ends = bounds_of(self._token_bytes[ids.values.to_numpy()])
-        return pa.LargeListArray.from_arrays(np.searchsorted(ends, bounds_of([len(word) for word in words])), ids.values)
+        token_bounds = bounds_of(self._token_bytes[ids.values.to_numpy()])
+        word_bounds = bounds_of([len(word) for word in words])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, word_bounds), ids.values)
 
 
 def _splits_before_words(definition: dict) -> bool:

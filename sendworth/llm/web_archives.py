@@ -56,7 +56,7 @@ _ROWS_AT_ONCE = 2**8
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, member_records: int = MEMBER_RECORDS
 ) -> DataFrame:
-    """Write a record for each row of (page_id, url, html) into an empty folder. Returns each package's path and records.
+    """Write a record per row of (page_id, url, html) into an empty folder. Returns (path, records) per package.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the least id and then URL is a response,
     and the others revisit it. Each task writes one package under a hidden name and renames it when it is whole, so a
@@ -88,8 +88,9 @@ def write_archives(
     payloads = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html").alias("payload"))
     keyed = payloads.toDF("page_id", "url", "payload").withColumn("content", F.unhex(F.sha2("payload", 256)))
     page = F.struct(F.coalesce("page_id", F.lit(LAST_ID)).alias("rank"), "page_id", "url")
-    groups = keyed.where(F.length("payload") >= min_revisit_bytes).select("content", page.alias("page")).groupBy("content")
-    originals = stored(groups.agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    eligible = keyed.where(F.length("payload") >= min_revisit_bytes).select("content", page.alias("page"))
+    groups = eligible.groupBy("content").agg(F.min("page").alias("original"), F.count("*").alias("n"))
+    originals = stored(groups.where("n > 1").drop("n"))
     original = F.when(F.col("original") != page, F.col("original")).alias("original")
     records = lookup(keyed, originals, ["content"]).select("page_id", "url", "payload", original)
     packages = stored(records.mapInArrow(write, "path string, records bigint"))
@@ -135,7 +136,8 @@ def read_archives(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     paths = packages.select("path").dropna().repartition(tasks, "path").distinct()
     located = paths.mapInArrow(locate_records, "path string, offset bigint, size bigint")
     ranged = located.withColumn("range", F.floor(F.col("offset") / range_bytes)).repartition(tasks, "path", "range")
-    ranges = ranged.groupBy("path", "range").agg(F.sort_array(F.collect_set(F.struct("offset", "size"))).alias("places"))
+    in_order = F.sort_array(F.collect_set(F.struct("offset", "size")))
+    ranges = ranged.groupBy("path", "range").agg(in_order.alias("places"))
     return ranges.sortWithinPartitions("path", "range").mapInArrow(fetch_records, RECORDS)
 
 

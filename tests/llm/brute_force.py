@@ -47,7 +47,8 @@ def without_repeated_bytes(texts: Sequence[str | None], width: int) -> list[tupl
         for start, window in enumerate(windows(data, width)):
             if seen[window] > 1:
                 removed[start : start + width] = b"\x01" * width
-        results.append((bytes(byte for byte, gone in zip(data, removed) if not gone), (b"\x00" + removed).count(b"\x00\x01")))
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        results.append((kept, (b"\x00" + removed).count(b"\x00\x01")))
     return results
 
 

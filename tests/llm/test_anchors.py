@@ -36,8 +36,8 @@ def test_spans_are_merged_within_their_lists():
 def test_runs_cover_all_windows_and_mark_every_repeated_one(texts, anchor, extra, tile):
     with patch.object(anchors, "_TILE", tile):
         runs = anchors.anchor_runs(*flatten(pa.array(texts, pa.string())), anchor + extra, anchor)
-    all_windows, met, uses = [windows(text, anchor + extra) for text in texts], defaultdict(list), Counter(runs[3].tolist())
-    places = []
+    all_windows = [windows(text, anchor + extra) for text in texts]
+    places, met, uses = [], defaultdict(list), Counter(runs[3].tolist())
     for text, start, count, key, periodic in zip(*map(np.ndarray.tolist, runs)):
         for place in range(start, start + count):
             places.append((text, place))

@@ -7,7 +7,18 @@ import re
 
 import pytest
 
-from sendworth.llm.html_text import BAD, GOOD, NEAR_GOOD, SHORT, STOP_WORDS, Block, Element, classify, extract_text, main_text
+from sendworth.llm.html_text import (
+    BAD,
+    GOOD,
+    NEAR_GOOD,
+    SHORT,
+    STOP_WORDS,
+    Block,
+    Element,
+    classify,
+    extract_text,
+    main_text,
+)
 from sendworth.llm.queries import page_texts, read_corpus
 from sendworth.sources.tables import literal_rows
 from tests.helpers import bag
@@ -20,24 +31,27 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News",
 
 PAGES = {
     "short blocks follow their neighbours": (
-        f"<div><ul>{LINKS}</ul><div>Log in</div></div><div><h2>Ferries</h2><p>{PROSE}<p>Really.<p>{OTHER_PROSE}<p>The end."
-        f"</div><div><ul>{LINKS}</ul><p>All rights reserved<p>{KEYWORDS}</div>",
+        f"<div><ul>{LINKS}</ul><div>Log in</div></div><div><h2>Ferries</h2><p>{PROSE}<p>Really."
+        f"<p>{OTHER_PROSE}<p>The end.</div><div><ul>{LINKS}</ul><p>All rights reserved<p>{KEYWORDS}</div>",
         f"Ferries {PROSE} Really. {OTHER_PROSE} The end.",
     ),
     "declared furniture goes even if it is prose": (
-        f'<header><h1>Site</h1></header><div class="cookie-notice">{OTHER_PROSE}</div><div class="has-sidebar"><p>{PROSE}</p>'
-        f'</div><aside>{OTHER_PROSE}</aside><section id="readerComments"><article><p>{OTHER_PROSE}</article></section>'
+        f'<header><h1>Site</h1></header><div class="cookie-notice">{OTHER_PROSE}</div>'
+        f'<div class="has-sidebar"><p>{PROSE}</p></div><aside>{OTHER_PROSE}</aside>'
+        f'<section id="readerComments"><article><p>{OTHER_PROSE}</article></section>'
         f"<form><label>Your name</label><button>Send</button></form><footer>{OTHER_PROSE}",
         PROSE,
     ),
     "an article keeps its lists and loses its adverts": (
         f"<p>{OTHER_PROSE}</p><article><header><h1><a href='/'>Title</a></h1><p>By somebody</header><p>Yes.</p>"
-        f'<div class="ad">Buy now</div><ul><li>{KEYWORDS}<li>1 | 2</ul><p>See <a href="/">this</a> page.<ul>{LINKS}</ul></article>',
+        f'<div class="ad">Buy now</div><ul><li>{KEYWORDS}<li>1 | 2</ul>'
+        f'<p>See <a href="/">this</a> page.<ul>{LINKS}</ul></article>',
         f"Title Yes. {KEYWORDS} 1 | 2 See this page.",
     ),
     "markup, references and white space": (
         '<head><title>No</title><style>p{}</style><body><script>var t="</p><p>no";</script><!-- <p>no --><main>'
-        "<p><b>Fi</b>sh &amp;\n\t chips&#33; &lt;p&gt; &amp;amp;<br>caf&eacute;<span hidden>no</span></p></b></div><![x]><p>1 < 2",
+        "<p><b>Fi</b>sh &amp;\n\t chips&#33; &lt;p&gt; &amp;amp;<br>caf&eacute;<span hidden>no</span>"
+        "</p></b></div><![x]><p>1 < 2",
         "Fish & chips! <p> &amp; café 1 < 2",
     ),
     "plain text": ("just words", "just words"),

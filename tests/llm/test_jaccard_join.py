@@ -36,7 +36,8 @@ def check(docs, texts, percent: int, **options) -> list:
         expected.append((doc_id, text, len(brute_force.shingles(text)), least, len(neighbours[number])))
         groups.add(frozenset(texts[other] for other in group))
     result = link_near_duplicates(docs, percent / 100, **options).collect()
-    assert bag([(row.doc_id, row.text, row.n_shingles, row.component_id, row.n_links) for row in result]) == bag(expected)
+    found = [(row.doc_id, row.text, row.n_shingles, row.component_id, row.n_links) for row in result]
+    assert bag(found) == bag(expected)
     firsts = {(row.doc_id, row.text) for row in result if row.is_first}
     assert all(len(group & firsts) == 1 for group in groups)
     assert all(row.doc_id == row.component_id for row in result if row.is_first)
@@ -73,7 +74,8 @@ def test_chains_large_groups_and_pairs_at_the_threshold(spark_at_scale, percent,
     for step in range(25):
         chain.append(edited(chain[-1], step, 2))
     crowd = [edited(prose(2, 120), seed, 1 + seed % 4) for seed in range(80)]
-    stretches = [" ".join(numbers[start : start + length]) for start in (0, 1, 100) for length in (5, 8, 9, 12, 14, 43, 44, 54)]
+    lengths = (5, 8, 9, 12, 14, 43, 44, 54)
+    stretches = [" ".join(numbers[start : start + length]) for start in (0, 1, 100) for length in lengths]
     texts = list(enumerate([*reversed(chain), *crowd, *stretches]))
     check(documents(spark_at_scale, texts), texts, percent, tree_sets=tree_sets)
 

@@ -56,7 +56,8 @@ def test_texts_of_few_different_words(spark_at_scale, min_words, block_windows):
 
 def test_white_space_between_kept_words_is_unchanged(spark):
     docs = documents(spark, [(1, "a b c"), (2, "x\n\ny a  b c\tz"), (3, "w\na b\nc ")])
-    assert bag(remove_repeated_words(docs, 3).select("doc_id", "kept_text")) == [(1, "a b c"), (2, "x\n\ny z"), (3, "w")]
+    kept = remove_repeated_words(docs, 3).select("doc_id", "kept_text")
+    assert bag(kept) == [(1, "a b c"), (2, "x\n\ny z"), (3, "w")]
 
 
 def test_no_rows(spark):

@@ -36,7 +36,8 @@ def test_rates_are_tilted_to_the_targets_and_copies_come_near_them(spark):
 
     in_order = ["B", "b", "empty", "hot", "é", "😀", None]
     sizes = np.array([sum(row.size for row in mixed if row.source == source) for source in in_order])
-    for source, target in zip(in_order, capped_targets(np.array([3.0, 1, 2, 3, 1, 2, 3]), 2.0 * sizes, 1.5 * sizes.sum())):
+    targets = capped_targets(np.array([3.0, 1, 2, 3, 1, 2, 3]), 2.0 * sizes, 1.5 * sizes.sum())
+    for source, target in zip(in_order, targets):
         own = [row for row in mixed if row.source == source]
         assert [row.target for row in own] == pytest.approx([target] * len(own))
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-6)

@@ -21,7 +21,8 @@ from sendworth.sources.tables import literal_rows
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, with_clashing_columns
 
-FRAGMENTS = [" ", " ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "the", "é", "'s", "'", "12", "<", "<|endoftext|>", "😀", "語"]
+SPACES = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c"]
+FRAGMENTS = [*SPACES, "the", "é", "'s", "'", "12", "<", "<|endoftext|>", "😀", "語"]
 
 
 @cache
@@ -89,7 +90,8 @@ def test_odd_documents_are_cut_packed_and_assembled_without_loss(spark):
 
 def test_exchanges_save_sequences_and_certify_partitions(spark_at_scale):
     chance = random.Random(1)
-    pieces = with_clashing_columns(literal_rows(spark_at_scale, [(chance.randint(15, 70),) for _ in range(2_000)], "length int"))
+    lengths = [(chance.randint(15, 70),) for _ in range(2_000)]
+    pieces = with_clashing_columns(literal_rows(spark_at_scale, lengths, "length int"))
     before, after = (pack(pieces, 100, partition_pieces=100, rounds=rounds).collect() for rounds in (0, 3))
     assert sorted(row.length for row in after) == sorted(row.length for row in before) and len(after) == 2_000
     assert len(sequences_of(after, 100)) < len(sequences_of(before, 100))

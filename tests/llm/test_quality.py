@@ -68,9 +68,12 @@ def model(spark):
 def test_scores_equal_the_textbook_model_by_broadcast_and_by_join(spark, model, monkeypatch):
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", 1_000)
     docs = documents(spark, TRAINING + UNSEEN)
-    broadcast, joined = (bag(log_likelihoods(docs, model, limit).select("id", "log_likelihood")) for limit in (10**6, 0))
-    textbooks = {lang: TextbookModel([row[1] for row in TRAINING if row[2] == lang], 5) for lang in ("en", "de", "fr", None)}
-    expected = {doc_id: textbooks[lang].log_likelihood(text) for doc_id, text, lang in TRAINING + UNSEEN}
+    scores = (log_likelihoods(docs, model, limit) for limit in (10**6, 0))
+    broadcast, joined = (bag(rows.select("id", "log_likelihood")) for rows in scores)
+    expected = {
+        doc_id: TextbookModel([row[1] for row in TRAINING if row[2] == lang], 5).log_likelihood(text)
+        for doc_id, text, lang in TRAINING + UNSEEN
+    }
     assert dict(broadcast) == pytest.approx(expected, rel=1e-5)
     assert joined == broadcast
 

@@ -32,7 +32,8 @@ def test_merged_shards_equal_the_transform_of_all_strings(shards):
     suffixes = sorted((string[at:], n, at) for n, string in enumerate(strings) for at in range(len(string) + 1))
     transforms = [burrows_wheeler.transform(shard)[0] for shard in shards]
     interleave, common = burrows_wheeler.merge(transforms, depth=25)
-    assert np.concatenate(transforms)[interleave].tolist() == [strings[n][at - 1] + 1 if at else 0 for _, n, at in suffixes]
+    merged = np.concatenate(transforms)[interleave].tolist()
+    assert merged == [strings[n][at - 1] + 1 if at else 0 for _, n, at in suffixes]
     assert common[1:].tolist() == [len(commonprefix([one[0], other[0]])) for one, other in zip(suffixes, suffixes[1:])]
 
 
@@ -40,7 +41,7 @@ def test_merged_shards_equal_the_transform_of_all_strings(shards):
 @given(STRINGS, st.integers(1, 6), st.randoms())
 def test_repeated_starts_respect_weights(passages, width, chance):
     weights = [chance.choice([1, 1, 2]) for _ in passages]
-    places = [(n, *item) for n, passage in enumerate(passages) for item in enumerate(brute_force.windows(passage, width))]
+    places = [(n, *item) for n, text in enumerate(passages) for item in enumerate(brute_force.windows(text, width))]
     seen = Counter(window for n, _, window in places for _ in range(weights[n]))
     found = [(n, at) for n, start, stop in zip(*repeated_starts(passages, weights, width)) for at in range(start, stop)]
     assert sorted(found) == [(n, at) for n, at, window in places if seen[window] > 1]

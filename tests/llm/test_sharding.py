@@ -61,7 +61,8 @@ def test_odd_rows_are_written_in_the_order_of_their_slots(spark, tmp_path):
 
     write_shards(sharded, str(tmp_path / "shards"))
     for folder in (tmp_path / "shards").glob("shard=*"):
-        slots = [slot for file in sorted(folder.glob("*.parquet")) for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        files = sorted(folder.glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
         assert slots == list(range(sum(f"shard={row.shard}" == folder.name for row in rows)))
 
 

@@ -41,8 +41,10 @@ def package(members: dict[str, bytes], deflated: tuple[str, ...] = (), comment:
 
 
 def one_record() -> tuple[bytes, bytes]:
-    record, fields = warc.encode_page({"page_id": 1, "url": "http://x.example/a b", "payload": b"hi", "original": None}, DATE)
-    return record, warc.index_line(fields | {"offset": "0", "length": len(record), "filename": "a.warc.gz"}, DATE).encode()
+    page = {"page_id": 1, "url": "http://x.example/a b", "payload": b"hi", "original": None}
+    record, fields = warc.encode_page(page, DATE)
+    place = {"offset": "0", "length": len(record), "filename": "a.warc.gz"}
+    return record, warc.index_line(fields | place, DATE).encode()
 
 
 @pytest.mark.parametrize(("least", "revisits"), [(0, {5: 3, None: 3, 9: 8}), (1, {5: 3, None: 3})])
@@ -60,7 +62,8 @@ def test_pages_come_back_unchanged(spark_at_scale, tmp_path, least, revisits):
     )
     assert {row.page_id: row.refers_to for row in records if row.record_type == "revisit" or row.refers_to} == revisits
     for row in records:
-        assert (row.payload_bytes, base64.b32decode(row.payload_digest)) == (len(row.payload), hashlib.sha1(row.payload).digest())
+        assert row.payload_bytes == len(row.payload)
+        assert base64.b32decode(row.payload_digest) == hashlib.sha1(row.payload).digest()
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder))
 
