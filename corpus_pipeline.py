@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words belong to no group and stay.
     """
     firsts = link_near_duplicates(docs.select(COLUMNS)).where("is_first")
-    return firsts.groupBy("doc_id", "text").agg(F.min(F.struct(COLUMNS[2:])).alias("rest")).select("doc_id", "text", "rest.*")
+    once = firsts.groupBy("doc_id", "text").agg(F.min(F.struct("lang", "source", "n_chars")).alias("rest"))
+    return once.select("doc_id", "text", "rest.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
