@@ -11,3 +11,8 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A name in the form that Spark takes literally, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendworth.functions import quoted
 from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def _salt(rows: DataFrame, on: Sequence[str]) -> Column:
     """
     others = [name for name, kind in rows.dtypes if name not in on and "map<" not in kind]
     telling = [name for name in others if name in ROW_IDS] or others
-    return F.xxhash64(F.spark_partition_id(), *telling)
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, telling))
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:

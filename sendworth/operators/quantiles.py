@@ -32,8 +32,9 @@ def exact_quantiles(
     """
     places = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
     values = rows.select(*by, column(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_n"))
-    whole_group = {"_earlier": F.lit(0), "_total": F.lit(None).cast("bigint")}
-    banded = values.dropna(subset="_value").withColumns(whole_group | {"_band": magnitude_band("_value", BANDS_PER_E_FOLD)})
+    banded = values.dropna(subset="_value").withColumns(
+        {"_earlier": F.lit(0), "_total": F.lit(None).cast("long"), "_band": magnitude_band("_value", BANDS_PER_E_FOLD)}
+    )
     near, largest = _near_places(banded, places.values(), by)
     while largest > SORTED_PER_TASK:
         near, largest = _near_places(_finer_bands(materialize(near), by), places.values(), by)

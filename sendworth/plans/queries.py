@@ -95,7 +95,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     exports = f"{warehouse.root}/{EXPORTS_FOLDER}"
 
     def found(publication: int) -> DataFrame:
-        return read_back(spark, warehouse.root, exports).select(F.lit(publication).cast("bigint").alias("publication"), "*")
+        number = F.lit(publication).cast("bigint").alias("publication")
+        return read_back(spark, warehouse.root, exports).select(number, "*")
 
     publish(warehouse, Landed.from_folder(spark, data_dir), exports)
     first = found(1)

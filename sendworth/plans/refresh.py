@@ -40,7 +40,7 @@ def publish(warehouse: Warehouse, landed: Landed, output_dir: str) -> Build:
 
 
 def refresh(warehouse: Warehouse, feed: DataFrame, output_dir: str) -> Build:
-    """Publish the warehouse again with the feed merged in, and set invalid deliveries aside. Repeating it is harmless."""
+    """Publish again with the feed merged in, and set invalid deliveries aside. Repeating it changes nothing."""
     with scratch_scope(warehouse.spark):
         append_new_deliveries(warehouse, INVALID_TABLE, invalid_deliveries(feed))
         return publish(warehouse, with_feed(Landed.from_warehouse(warehouse), feed), output_dir)
@@ -60,8 +60,10 @@ def with_feed(landed: Landed, feed: DataFrame) -> Landed:
 
 def read_back(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
     """The rows and volume of every output, as a reader finds them who knows only their paths."""
-    volumes = {STORED_NAMES["transfers"]: "send_amount_gbp"} | {name: mart.volume_column for name, mart in MARTS.items()}
-    outputs = [(name, "table", spark.read.parquet(f"{warehouse_dir}/{name}")) for name in [*STORED_NAMES.values(), *MARTS]]
+    volumes = {name: mart.volume_column for name, mart in MARTS.items()}
+    volumes[STORED_NAMES["transfers"]] = "send_amount_gbp"
+    tables = [*STORED_NAMES.values(), *MARTS]
+    outputs = [(name, "table", spark.read.parquet(f"{warehouse_dir}/{name}")) for name in tables]
     delivered = Landed.from_delivery(spark, output_dir).tables()
     outputs += [(STORED_NAMES[name], "files", rows) for name, rows in delivered.items()]
     totals = (

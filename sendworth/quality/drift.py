@@ -40,6 +40,7 @@ def feed_drift(transfers: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy(*by)
         .agg(*(F.sum(side).alias(f"n_{side}") for side in SIDES), F.max(scaled_gap).cast("double").alias("gap"))
     )
-    shares = (percent(f"n_{side}", F.max(f"n_{side}").over(Window.partitionBy())).alias(f"{side}_pct") for side in SIDES)
+    everything = Window.partitionBy()
+    shares = (percent(f"n_{side}", F.max(f"n_{side}").over(everything)).alias(f"{side}_pct") for side in SIDES)
     distance = F.try_divide("gap", (wide("n_landed") * F.col("n_incoming")).cast("double"))
     return corridors.select("corridor", "n_landed", "n_incoming", *shares, distance.alias("amount_distance"))

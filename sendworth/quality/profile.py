@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def store_profile(warehouse: Warehouse, transfers: DataFrame, corridors: DataFra
         )
 
     with scratch_scope(warehouse.spark):
-        senders, (fees, busiest) = concurrently(warehouse.spark, lambda: _sender_figures(transfers, corridors), by_amount)
+        by_sender = partial(_sender_figures, transfers, corridors)
+        senders, (fees, busiest) = concurrently(warehouse.spark, by_sender, by_amount)
         summary = warehouse.replace(SUMMARY_TABLE, reduce(with_summary, [*senders, fees]))
     if log.isEnabledFor(logging.INFO):
         for row in (summary.first(), *sorted(busiest.collect())):

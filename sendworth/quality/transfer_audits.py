@@ -116,8 +116,8 @@ def amount_outliers(
     by, shown = ["corridor"], ["transfer_id", "customer_id", "corridor", "send_amount_gbp"]
     counts, amount = amount_counts(transfers), pennies("send_amount_gbp")
     medians = materialize(exact_quantiles(counts, amount, {"median": 0.5}, by, "count").where(F.col("n") >= min_rows))
-    excess = amount - F.col("median")
-    spreads = exact_quantiles(lookup(counts, medians, by, "inner"), F.abs(excess), {"mad": 0.5}, [*by, "median"], "count")
+    centred, excess = lookup(counts, medians, by, "inner"), amount - F.col("median")
+    spreads = exact_quantiles(centred, F.abs(excess), {"mad": 0.5}, [*by, "median"], "count")
     return (
         lookup(transfers.select(*shown), materialize(spreads.where(F.col("mad") > 0)), by, "inner")
         .where(excess > F.col("mad") * deviations)

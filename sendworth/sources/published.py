@@ -27,7 +27,7 @@ _own_paths: set[str] = set()
 
 
 class PublishedFolder:
-    """The folder at `path`, with its record and work files under `_sendworth` beside it. It has one writer at a time."""
+    """The folder at `path`, with its record and work files under `_sendworth` beside it. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark

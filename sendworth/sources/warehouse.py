@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sendworth.functions import quoted
 from sendworth.operators.joins import lookup
 from sendworth.session import concurrently
 from sendworth.sources.files import list_names
@@ -95,7 +96,7 @@ class Warehouse:
         """Create or replace a table, with a note that is published along with it, and return it as stored."""
         return self.replace_all({table: rows}, note=note)[table]
 
-    def replace_all(self, tables: Mapping[str, DataFrame], *, note: dict[str, Any] | None = None) -> dict[str, DataFrame]:
+    def replace_all(self, tables: Mapping[str, DataFrame], *, note: dict | None = None) -> dict[str, DataFrame]:
         """Like `replace`, but no table changes until all are written. They may be computed from their old contents."""
         staged = concurrently(self.spark, *(partial(self._stage, table, rows) for table, rows in tables.items()))
         for (table, rows), files in zip(tables.items(), staged):
@@ -171,17 +172,13 @@ class Warehouse:
 def publish_views(warehouse: Warehouse, database: str, tables: Sequence[str]) -> None:
     """Give each table a view in the session's catalog, for SQL and dashboard tools. It shows every later rebuild."""
     spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for table in tables:
-        view, columns = f"{_quoted(database)}.{_quoted(table)}", ", ".join(map(_quoted, warehouse.read(table).columns))
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{_quoted(warehouse.path(table))}")
+        view, columns = f"{quoted(database)}.{quoted(table)}", ", ".join(map(quoted, warehouse.read(table).columns))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{quoted(warehouse.path(table))}")
 
 
 def _layout(table: str, state: TableState, by: str) -> Partitioning:
     if not state.partitioning or state.partitioning.source != by:
         raise ValueError(f"{table} is not partitioned by {by}")
     return state.partitioning
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"

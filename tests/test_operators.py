@@ -15,7 +15,7 @@ from sendworth.operators import quantiles
 from sendworth.operators.asof import asof_join
 from sendworth.operators.components import connected_components
 from sendworth.operators.distribution import percent_rank, sum_of_first, value_distribution
-from sendworth.operators.joins import lookup
+from sendworth.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from sendworth.operators.quantiles import exact_quantiles
 from sendworth.operators.ranking import SMALL_VALUE, Tiling, with_buckets, with_position
 from sendworth.sources.scratch import materialize
@@ -127,12 +127,14 @@ def test_lookup_in_a_large_table_spreads_a_hot_key(spark_at_scale):
     assert max(n for _, n in tasks) < 0.7 * 24_300
 
 
-def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark_at_scale):
-    wider = spark_at_scale.newSession()
-    for name, value in {**spark_at_scale.conf.getAll, "spark.sql.shuffle.partitions": "16"}.items():
-        if name.startswith(("spark.sendworth", "spark.sql.adaptive.coalesce", "spark.sql.auto", "spark.sql.shuffle")):
-            wider.conf.set(name, value)
-    rows = wider.range(40_000, numPartitions=2).toDF("transfer_id").withColumn("key", F.greatest("transfer_id", F.lit(19_999)))
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark):
+    wider = spark.newSession()
+    wider.conf.set(BROADCAST_BYTES_SETTING, "0")
+    wider.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wider.conf.set("spark.sql.adaptive.enabled", "false")
+    wider.conf.set("spark.sql.shuffle.partitions", "16")
+    ids = wider.range(40_000, numPartitions=2).toDF("transfer_id")
+    rows = ids.withColumn("key", F.greatest("transfer_id", F.lit(19_999)))
     joined = lookup(rows, wider.range(40_000).toDF("key"), ["key"], "inner")
     tasks = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 40_000 and max(tasks) < 8_000

@@ -69,13 +69,15 @@ def test_sheets_of_both_editions_are_appended_in_order(spark, tmp_path):
 @pytest.mark.parametrize("description", ["plain", '"two\r\nlines\nor three"'])
 def test_line_endings_may_mix_within_a_file_and_across_a_folder(spark, tmp_path, description):
     header = "Invoice,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
-    records = [f"{n},{description},1,1/2/2024 3:04,2.5,7,{country}" for n, country in enumerate(["UK", '"É, É"', ""] * 2)]
+    countries = ["UK", '"É, É"', ""] * 2
+    records = [f"{n},{description},1,1/2/2024 3:04,2.5,7,{country}" for n, country in enumerate(countries)]
     lines, expected = [header, *records, "", "", "8,short", "9,short"], []
     for number, endings in enumerate([["\n"], ["\r\n"], ["\r\n", "\n"], ["\n", "\r\n"]]):
         content = "".join(line + endings[n % len(endings)] for n, line in enumerate(lines)).encode("latin-1")
         (tmp_path / f"{number}.csv").write_bytes(content)
         expected += parse_in_python(content)
-    assert [tuple(row) for row in read_sheets(spark, [str(tmp_path)]).orderBy("row_no").drop("row_no").collect()] == expected
+    read = read_sheets(spark, [str(tmp_path)])
+    assert [tuple(row) for row in read.orderBy("row_no").drop("row_no").collect()] == expected
 
 
 def test_a_sheet_split_across_tasks_gives_the_same_transfers(spark, tmp_path):

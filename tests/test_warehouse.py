@@ -28,7 +28,8 @@ def data_files(warehouse: Warehouse) -> set[Path]:
 def test_a_table_is_plain_parquet_at_a_fixed_path_and_can_be_replaced_from_itself(spark, warehouse):
     first = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", first.select(F.col("id") + 10).toDF("id"), note={"by": "second"})
-    assert bag(warehouse.read("numbers")) == bag(spark.read.parquet(f"{warehouse.root}/numbers")) == [(10,), (11,), (12,)]
+    by_path = spark.read.parquet(f"{warehouse.root}/numbers")
+    assert bag(warehouse.read("numbers")) == bag(by_path) == [(10,), (11,), (12,)]
     assert (warehouse.state("numbers").note, warehouse.tables()) == ({"by": "second"}, ["numbers"])
     assert {file.parent.name for file in data_files(warehouse)} == {"numbers"}
     with pytest.raises(MissingTableError, match="letters"):
@@ -82,9 +83,9 @@ def test_upserts_and_replays_behave_like_a_list(session, tmp_path):
     for batch in range(6):
         replaced, added = chance.sample(keys, 5), [(chance.choice(keys), batch) for _ in range(6)]
         expected = [row for row in expected if row[0] not in replaced] + added
-        change = literal_rows(session, added, "key string, batch int"), literal_rows(session, zip(replaced), "key string")
+        rows = literal_rows(session, added, "key string, batch int")
         for _ in range(2):
-            warehouse.upsert("rows", *change, batch=batch)
+            warehouse.upsert("rows", rows, literal_rows(session, zip(replaced), "key string"), batch=batch)
         assert bag(warehouse.read("rows")) == bag(expected)
 
     matching = warehouse.read_matching("rows", literal_rows(session, zip(keys[::2]), "key string"))

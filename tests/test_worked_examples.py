@@ -29,8 +29,8 @@ def sent(number: int, sender: str | None, day: date, amount: float, fee: float |
     return transfer(str(number), sender, datetime(day.year, day.month, day.day, 12), amount, **usual | more)
 
 
-def line(row_no: int, invoice: str, customer: float, quantity: int, minute: int, price: float, country="Arden") -> tuple:
-    return row_no, invoice, "S1", None, quantity, f"2024-01-05 10:{minute:02d}:00", price, customer, country
+def line(row_no: int, invoice: str, sender: float, quantity: int, minute: int, price: float, country="Arden") -> tuple:
+    return row_no, invoice, "S1", None, quantity, f"2024-01-05 10:{minute:02d}:00", price, sender, country
 
 
 FIVE_SENDERS = {
@@ -56,7 +56,7 @@ FIVE_SENDERS = {
         line(4, "C101", 7.0, -2, 2, 5.0),
         line(5, "C102", 9.0, -1, 3, 5.0),
     ],
-    "corridors": [(KESH, "Arden", "Kesh", "KSH", 0.01, 1.0, 0.0), ("Brey -> Kesh", "Brey", "Kesh", "KSH", 0.01, 1.0, 0.0)],
+    "corridors": [(f"{source} -> Kesh", source, "Kesh", "KSH", 0.01, 1.0, 0.0) for source in ("Arden", "Brey")],
     "fx_rates": [("KSH", 2.0, "today"), ("XXX", 1.0, "today")],
     "dest_weights": [("Arden", "Kesh", 3), ("Arden", "Lund", 1), ("*", "Kesh", 1)],
 }
@@ -99,7 +99,9 @@ EXAMPLES = {
         + [("*", "Kesh", 0, 0.0, 100.0), ("*", "Lund", 1, 100.0, 0.0)],
     ),
     # Lund holds the ranks 2.5 and 9, 1.5 more than its due, and two ties take 1 from the total spread of 60.
-    "corridor_amount_independence": Example("n_transfers n_corridors effect_size", [(9, 2, (2.25 / 2 + 2.25 / 7) / 59)]),
+    "corridor_amount_independence": Example(
+        "n_transfers n_corridors effect_size", [(9, 2, (2.25 / 2 + 2.25 / 7) / 59)]
+    ),
     "quarantine_feed": Example("feed_id failed_columns n_copies", [(3, "corridor,customer_id", 2)]),
     "feed_drift": Example(
         "*", [(KESH, 7, 1, 700 / 9, 100.0, 4 / 7), (LUND, 2, 0, 200 / 9, 0.0, None), (None, 9, 1, 100.0, 100.0, 5 / 9)]
@@ -121,9 +123,12 @@ EXAMPLES = {
     "split_score_ties": Example(
         "*", [("recency_days", 1.0, score, 1, 2) for score in (3, 4)] + [("frequency", 1.0, n, 1, 3) for n in (1, 2, 3)]
     ),
-    "transfers_per_sender": Example("frequency n_senders total_volume_gbp", [(1, 3, 200.0), (2, 1, 200.0), (3, 1, 600.0)]),
+    "transfers_per_sender": Example(
+        "frequency n_senders total_volume_gbp", [(1, 3, 200.0), (2, 1, 200.0), (3, 1, 600.0)]
+    ),
     "repricing_by_segment": Example(
-        "*", [("Champions", 1, 0, 3.0, 3.0, 0.0), ("Loyal", 1, 1, 2.0, 2.5, 25.0), ("At Risk", 2, 0, 3.5, 3.0, -100 / 7)]
+        "*",
+        [("Champions", 1, 0, 3.0, 3.0, 0.0), ("Loyal", 1, 1, 2.0, 2.5, 25.0), ("At Risk", 2, 0, 3.5, 3.0, -100 / 7)],
     ),
     "least_fee_effect": Example("*", [(KESH, 100.0, 7, 4, 2.0, 2.0)]),
     "segment_currency_cube": Example(
@@ -138,11 +143,14 @@ EXAMPLES = {
         + [("d", 3, 1, 2, "Regular"), ("e", 2, 1, 1, "Hibernating")],
     ),
     "rfm_by_source_country": Example(
-        "*", [("a", "Arden", 4, 4, 4, True, "Champions"), ("d", "Brey", 1, 1, 1, True, "Hibernating")], "is_high_value_top_decile"
+        "*",
+        [("a", "Arden", 4, 4, 4, True, "Champions"), ("d", "Brey", 1, 1, 1, True, "Hibernating")],
+        "is_high_value_top_decile",
     ),
     "rfm_snapshots": Example(
         "customer_id recency_days monetary_gbp r_score f_score m_score rfm_segment",
-        [("a", 30, 100.0, 1, 1, 2, "Hibernating"), ("c", 30, 120.0, 2, 2, 3, "At Risk"), ("e", 0, 30.0, 3, 3, 1, "Regular")],
+        [("a", 30, 100.0, 1, 1, 2, "Hibernating"), ("c", 30, 120.0, 2, 2, 3, "At Risk")]
+        + [("e", 0, 30.0, 3, 3, 1, "Regular")],
         where="year(as_of) = 2023",
     ),
     "segment_migration": Example(
@@ -150,15 +158,21 @@ EXAMPLES = {
         [("Hibernating", "Champions", 1, 100.0, 500.0), ("At Risk", "At Risk", 1, 100.0, 0.0)]
         + [("Regular", "At Risk", 1, 100.0, 0.0), ("New", "Loyal", 1, 50.0, 200.0), ("New", "Regular", 1, 50.0, 50.0)],
     ),
-    "customer_volume_rank": Example("*", [("a", 600.0, 1, 1, 0.0, 60.0), ("b", 200.0, 2, 2, 0.25, 80.0)], "volume_rank < 3"),
+    "customer_volume_rank": Example(
+        "*", [("a", 600.0, 1, 1, 0.0, 60.0), ("b", 200.0, 2, 2, 0.25, 80.0)], "volume_rank < 3"
+    ),
     "lorenz_curve": Example(
-        "*", [(19, 0, 0.0, 0.0, 0.516), (40, 2, 80.0, 8.0, 0.516), (99, 4, 400.0, 40.0, 0.516)], "customer_pct in (19, 40, 99)"
+        "*",
+        [(19, 0, 0.0, 0.0, 0.516), (40, 2, 80.0, 8.0, 0.516), (99, 4, 400.0, 40.0, 0.516)],
+        "customer_pct in (19, 40, 99)",
     ),
     "monthly_concentration": Example("*", [(DEC_1, 3, 250.0, *[48.0] * 3), (JAN_1, 3, 750.0, *[66.7] * 3)]),
     "cohort_retention": Example(
         "*", [(DEC_1, 0, 3, 3, 100.0, 250.0), (DEC_1, 1, 3, 1, 100 / 3, 500.0), (JAN_1, 0, 2, 2, 100.0, 250.0)]
     ),
-    "time_to_second_transfer": Example("*", [(1, 5, 1, 1, 20.0), (3, 3, 0, 1, 20.0), (31, 2, 1, 0, 60.0), (33, 1, 0, 1, 60.0)]),
+    "time_to_second_transfer": Example(
+        "*", [(1, 5, 1, 1, 20.0), (3, 3, 0, 1, 20.0), (31, 2, 1, 0, 60.0), (33, 1, 0, 1, 60.0)]
+    ),
     "volume_bridge": Example(
         "*", [(DEC_1, 0.0, 250.0, 0.0, 0.0, 0.0, 0.0, 250.0), (JAN_1, 250.0, 250.0, 0.0, 400.0, 0.0, 150.0, 750.0)]
     ),
