@@ -6,8 +6,8 @@ bounded size by filters that lose no link:
 1. Equal sets become one.
 2. Sets that share too few of their first shingles with any other set are put aside (the extended prefix filter of
    Wang et al., "Can We Beat the Prefix Filtering?", SIGMOD 2012).
-3. The rarest shingles of each remaining set are its keys; linked sets have a key in common. Sets are planted in
-   trees by their keys, and two trees are traversed together if they share one.
+3. The rarest shingles of each remaining set are its keys; linked sets have a key in common. Sets are gathered in
+   groves by their keys, and the trees of two groves are traversed together if the groves share a key.
 
 Every link is found in exactly one traversal, which returns link counts and a spanning forest instead of pairs.
 Shingles are compared by their 64-bit hashes.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,11 @@ _DIGEST = ["digest", "check"]
 
 
 def link_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, tree_sets: int = TREE_SETS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = True,
+    tree_sets: int = TREE_SETS,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least `threshold`.
 
@@ -51,6 +56,9 @@ def link_near_duplicates(
     `n_shingles`, `component_id` (the least `doc_id` that links reach), `n_links` (the other rows linked directly)
     and `is_first`, true for the document that names its component. `tree_sets` does not change the result.
 
+    Counting must compare all different texts of a group with each other. Without `count_links` there is no `n_links`,
+    and sets of a large group that are already known to be connected are not compared. The components are the same.
+
     A text that is null or has no words links with nothing. Long texts are shingled whole. Repeated rows link with
     each other and get the same values; between different texts with the least id, the hash decides which is first.
     `component_id` is null where a component has only null ids. No rows give no rows.
@@ -68,10 +76,10 @@ def link_near_duplicates(
     )
     candidates = stored(_candidates(prefixes, sets, ratio))
     whole = stored(_shingled(texts.join(candidates, IDENTITY), shingle_words).dropDuplicates(["set_id"]))
-    found = _traverse(whole, ratio, tree_sets)
-    findings = stored(_findings(prefixes, sets, found))
-    release(prefixes, sets, candidates, whole, found)
-    return attach(docs, findings)
+    found = _find_links(whole, ratio, tree_sets, count_links)
+    findings = stored(_findings(prefixes, sets, reduce(DataFrame.union, found)))
+    release(prefixes, sets, candidates, whole, *found)
+    return attach(docs, findings if count_links else findings.drop("n_links"))
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, shingle_words: int) -> list[np.ndarray]:
@@ -138,44 +146,74 @@ def _keys(whole: DataFrame, threshold: Fraction) -> DataFrame:
     return rarest.select("set_id", "size", "key")
 
 
-def _meetings(keys: DataFrame, tree_sets: int) -> DataFrame:
-    """(set_id, tree, other): the tree of each set with keys, and every tree in which one of its keys occurs.
-
-    Sets whose keys lead to the same least set are planted together, in as many trees as they need.
-    """
+def _find_links(whole: DataFrame, threshold: Fraction, tree_sets: int, count_links: bool) -> list[DataFrame]:
+    """The stored results of `_traverse` that together connect all linked sets."""
+    keys = stored(_keys(whole, threshold))
     led = keys.join(keys.groupBy("key").agg(F.min("set_id").alias("leader")), "key")
     room = F.greatest(F.max("size"), F.lit(_SET_ROOM))
     members = stored(led.groupBy("set_id").agg(F.min("leader").alias("leader"), room.alias("room")))
-    groves = members.groupBy("leader").agg(F.ceil(F.sum("room") / (tree_sets * _SET_ROOM)).alias("trees"))
-    tree = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "trees"))
-    planted = keys.join(lookup(members, groves, ["leader"]).select("set_id", tree.alias("tree")), "set_id")
-    holders = planted.select("key", F.col("tree").alias("other")).distinct()
-    return planted.join(holders, "key").select("set_id", "tree", "other").distinct()
+    planted, found = _plant(members.withColumn("joined", F.lit(None).cast("bigint")), tree_sets), []
+
+    crowded = planted.where("trees > 2")
+    if not count_links and not crowded.isEmpty():
+        # Two independent deals overlap so much that the links inside their trees connect nearly all of a group.
+        dealt = crowded.select("set_id", F.explode(F.array(_tree(deal=1), _tree(deal=2))).alias("tree"))
+        found.append(_traverse(whole, dealt.withColumn("other", F.col("tree")), threshold))
+        roots = connected_components(found[0].select("set_id", "root")).toDF("set_id", "joined")
+        large = roots.groupBy("joined").count().where(F.col("count") >= tree_sets)
+        planted = _plant(stored(members.join(lookup(roots, large, ["joined"], "semi"), "set_id", "left")), tree_sets)
+
+    found.append(_traverse(whole, _meetings(keys, planted), threshold))
+    release(keys, members)
+    return found
+
 
+def _plant(members: DataFrame, tree_sets: int) -> DataFrame:
+    """Add each set's `grove` and the number of `trees` that this needs.
+
+    A grove holds the sets whose keys lead to the same least set. Those `joined` in a large component stand apart.
+    """
+    gathered = members.withColumn("grove", F.xxhash64("leader", "joined"))
+    needs = gathered.groupBy("grove").agg(F.ceil(F.sum("room") / (tree_sets * _SET_ROOM)).alias("trees"))
+    return lookup(gathered, needs, ["grove"])
 
-def _traverse(whole: DataFrame, threshold: Fraction, tree_sets: int) -> DataFrame:
-    """Stored (set_id, root, links) from every pair of trees that share a key, a tree and itself included."""
+
+def _tree(deal: int = 0, number: Column | None = None) -> Column:
+    """The id of a numbered tree of the grove; by default the one to which a deal gives the set."""
+    own = F.pmod(F.xxhash64("set_id", F.lit(deal)), "trees")
+    return F.xxhash64("grove", F.lit(deal), own if number is None else number)
+
+
+def _meetings(keys: DataFrame, planted: DataFrame) -> DataFrame:
+    """(set_id, tree, other): each set's tree, with every tree of the groves that hold one of its keys."""
+    held = keys.join(planted, "set_id")
+    seekers = held.select("key", "set_id", _tree().alias("tree"), F.col("joined").alias("own"))
+    met = seekers.join(held.select("key", "grove", "trees", "joined").distinct(), "key")
+    groves = met.where("(own = joined) is not true").select("set_id", "tree", "grove", "trees").distinct()
+    numbered = groves.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+    return numbered.select("set_id", "tree", _tree(number=F.col("number")).alias("other"))
+
+
+def _traverse(whole: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Stored (set_id, root, links) from every pair of trees that meet, a tree and itself included."""
 
     def traverse(sets: pa.Table) -> pa.Table:
         return _link_trees(sets, threshold)
 
-    keys = stored(_keys(whole, threshold))
     pair = {"left": F.least("tree", "other"), "right": F.greatest("tree", "other")}
-    dealt = whole.select("set_id", "copies", "size", "shingles").join(_meetings(keys, tree_sets), "set_id")
+    dealt = whole.select("set_id", "copies", "size", "shingles").join(meetings, "set_id")
     pairs = dealt.withColumns(pair).repartition(shuffle_partitions(whole.sparkSession), *pair).groupBy(*pair)
-    found = stored(pairs.applyInArrow(traverse, "set_id bigint, root bigint, links bigint"))
-    release(keys)
-    return found
+    return stored(pairs.applyInArrow(traverse, "set_id bigint, root bigint, links bigint"))
 
 
 def _link_trees(sets: pa.Table, threshold: Fraction) -> pa.Table:
     """For each linked set of one pair of trees: the rows it links with, and a set that stands for all it reaches."""
     sets = sets.sort_by([("tree", "ascending"), ("size", "ascending"), ("set_id", "ascending")])
-    ids, copies, sizes = (sets[name].to_numpy() for name in ("set_id", "copies", "size"))
-    n_left = np.count_nonzero(sets["tree"].to_numpy() == sets["left"].to_numpy())
+    ids, copies, sizes, trees = (sets[name].to_numpy() for name in ("set_id", "copies", "size", "tree"))
     bitmaps = token_bitmaps(sets["shingles"].combine_chunks().flatten().to_numpy(), bounds_of(sizes))
-    left = build_tree(bitmaps[:n_left], sizes[:n_left])
-    right, offset = (left, 0) if n_left == len(ids) else (build_tree(bitmaps[n_left:], sizes[n_left:]), n_left)
+    one, other = (sets[side][0].as_py() for side in ("left", "right"))
+    built = {tree: build_tree(bitmaps[trees == tree], sizes[trees == tree]) for tree in {one, other}}
+    left, right, offset = built[one], built[other], np.count_nonzero(trees < other)
 
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for ones, others in similar_leaves(left, right, threshold):

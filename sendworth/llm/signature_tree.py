@@ -54,7 +54,7 @@ def similar_leaves(left: list[Level], right: list[Level], threshold: Fraction) -
     node pairs, so its memory does not grow with the number of similar pairs.
     """
     step = max(1, _WORDS_AT_ONCE // (left[0].bitmaps.shape[1] + FAN_OUT**2))
-    root = np.zeros(1, np.int64)
+    root = np.zeros(min(len(left[-1].bitmaps), len(right[-1].bitmaps)), np.int64)
     pending = [(max(len(left), len(right)) - 1, root, root)]
     while pending:
         height, ones, others = pending.pop()

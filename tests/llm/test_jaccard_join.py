@@ -33,10 +33,11 @@ def check(docs, texts, percent: int, **options) -> list:
     for number, (doc_id, text) in enumerate(texts):
         group = brute_force.reachable(neighbours, number)
         least = min((texts[other][0] for other in group if texts[other][0] is not None), default=None)
-        expected.append((doc_id, text, len(brute_force.shingles(text)), least, len(neighbours[number])))
+        n_links = len(neighbours[number]) if options.get("count_links", True) else None
+        expected.append((doc_id, text, len(brute_force.shingles(text)), least, n_links))
         groups.add(frozenset(texts[other] for other in group))
     result = link_near_duplicates(docs, percent / 100, **options).collect()
-    found = [(row.doc_id, row.text, row.n_shingles, row.component_id, row.n_links) for row in result]
+    found = [(row.doc_id, row.text, row.n_shingles, row.component_id, row.asDict().get("n_links")) for row in result]
     assert bag(found) == bag(expected)
     firsts = {(row.doc_id, row.text) for row in result if row.is_first}
     assert all(len(group & firsts) == 1 for group in groups)
@@ -68,8 +69,8 @@ def test_odd_rows(spark):
     assert_extras_survive(check(with_clashing_columns(documents(spark, ODD_TEXTS)), ODD_TEXTS, 80), [])
 
 
-@pytest.mark.parametrize(("percent", "tree_sets"), [(80, 4), (55, 1_024)])
-def test_chains_large_groups_and_pairs_at_the_threshold(spark_at_scale, percent, tree_sets):
+@pytest.mark.parametrize(("percent", "tree_sets", "count_links"), [(80, 4, True), (80, 6, False), (55, 1_024, True)])
+def test_chains_large_groups_and_pairs_at_the_threshold(spark_at_scale, percent, tree_sets, count_links):
     chain, numbers = [prose(1, 150)], [str(n) for n in range(200)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 2))
@@ -77,7 +78,7 @@ def test_chains_large_groups_and_pairs_at_the_threshold(spark_at_scale, percent,
     lengths = (5, 8, 9, 12, 14, 43, 44, 54)
     stretches = [" ".join(numbers[start : start + length]) for start in (0, 1, 100) for length in lengths]
     texts = list(enumerate([*reversed(chain), *crowd, *stretches]))
-    check(documents(spark_at_scale, texts), texts, percent, tree_sets=tree_sets)
+    check(documents(spark_at_scale, texts), texts, percent, tree_sets=tree_sets, count_links=count_links)
 
 
 def test_no_rows(spark):
