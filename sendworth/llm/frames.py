@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendworth.functions import ColumnOrName, column
@@ -59,10 +62,18 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the executors' disks of the shuffles that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows, **_WRITE_OPTIONS)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Of steps that run side by side, the one that turns the setting on is the one that turns it off again."""
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES).lower() != "true"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
