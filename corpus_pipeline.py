@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from sendworth.llm.frames import stored
 from sendworth.llm.jaccard_join import link_near_duplicates
 from sendworth.llm.mixing import take_copies
+from sendworth.llm.packing import pack
 from sendworth.llm.quality import judge_quality
-from sendworth.llm.queries import packing_plan, read_corpus, standard_mix
+from sendworth.llm.queries import read_corpus, standard_mix
 from sendworth.llm.repeated_bytes import remove_repeated_bytes
 from sendworth.llm.text_stats import word_count
+from sendworth.llm.tokens import token_pieces
 from sendworth.sources.scratch import release
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -31,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words belong to no group and stay.
     """
-    firsts = link_near_duplicates(docs.select(COLUMNS)).where("is_first")
+    firsts = link_near_duplicates(docs.select(COLUMNS), count_links=False).where("is_first")
     once = firsts.groupBy("doc_id", "text").agg(F.min(F.struct("lang", "source", "n_chars")).alias("rest"))
     return once.select("doc_id", "text", "rest.*")
 
@@ -49,8 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, copies included, in a sequence of 2048 tokens. A null text is an empty one."""
-    return packing_plan(docs)
+    """Tokenise every row, copies included, and place its pieces in sequences of 2048. A null text is an empty one."""
+    return pack(token_pieces(docs)).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
