@@ -71,7 +71,7 @@ def pack(
 
     sequence = (F.shiftleft("partition", 32) + F.col("bin")).alias("sequence_id")
     places = placed.select("serial", F.struct(sequence, "offset", "gap")).toDF(serial, place)
-    return with_fields(numbered.join(places, serial), F.col(place)).drop(serial, place)
+    return with_fields(lookup(numbered, places, [serial]), F.col(place)).drop(serial, place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -40,12 +40,6 @@ def standard_mix(sized: DataFrame) -> DataFrame:
     return balance_sources(sized, in_turn, MIX_BUDGET, MIX_MAX_COPIES)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece of every document, with a checksum in place of its token ids."""
-    pieces = token_pieces(docs)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-
-
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and perplexity, and whether it is kept."""
     judged = judge_quality(read_corpus(spark, data_dir))
@@ -84,8 +78,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packing_plan(read_corpus(spark, data_dir))
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = token_pieces(read_corpus(spark, data_dir))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
