@@ -13,6 +13,8 @@ PARTITION_ROWS_SETTING = "spark.sendworth.partitionRows"
 DEFAULT_PARTITION_ROWS = 5_000_000
 # Keys that do not end in a number are spread over this many partitions by their hash.
 HASHED_PARTITIONS = 16
+# Range numbers wrap around here, which bounds the partitions of a table whatever its ids are.
+MAX_RANGES = 2**18
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,4 +60,4 @@ def by_range(rows: DataFrame, column: str) -> Partitioning:
     wanted = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
     width = min(math.ceil(wanted * (spacing or 1)), 10**18)
     hashed = f"-1 - pmod(hash({column}), {HASHED_PARTITIONS})"
-    return Partitioning("key_range", column, f"coalesce({number} div {width}, {hashed})")
+    return Partitioning("key_range", column, f"coalesce({number} div {width} % {MAX_RANGES}, {hashed})")

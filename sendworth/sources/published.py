@@ -22,7 +22,7 @@ WORK_FOLDER = "_sendworth"
 EVERYTHING = ""
 
 _DATA_FILE, _MARKER = "part-", "_SUCCESS"
-# The staging folders and data files that this run has made.
+# The folders and files that this run has made. Nothing else is ever removed.
 _own_paths: set[str] = set()
 
 
@@ -53,14 +53,15 @@ class PublishedFolder:
     def publish(self, staged: str, replacing: Sequence[str], record: dict[str, Any]) -> None:
         """Add the staged files, in place of the subfolders named in `replacing` or of `EVERYTHING`."""
         self.record()
-        present = list_names(self._spark, self.path)
-        displaced = sorted(set(replacing) & {EVERYTHING, *present}) if present else []
-        arriving = _files_under(self._spark, f"{self._work}/{staged}/new")
-        _own_paths.update(f"{self.path}/{file}" for file in arriving)
+        present = {EVERYTHING, *list_names(self._spark, self.path)} if exists(self._spark, self.path) else set()
+        displaced, new = sorted(present.intersection(replacing)), f"{self._work}/{staged}/new"
+        staying = set() if EVERYTHING in displaced else present.difference(displaced)
+        arriving = {EVERYTHING, *list_names(self._spark, new), *_files_under(self._spark, new)} - staying
         write_text(self._spark, self._pointer, json.dumps({"record": record, "staged": staged, "displaced": displaced}))
         self._swap(staged, displaced)
         write_text(self._spark, self._pointer, json.dumps({"record": record}))
         self._free(staged, displaced)
+        _own_paths.update(f"{self.path}/{name}" for name in arriving)
 
     def leftovers(self) -> list[str]:
         """The work folders that hold only displaced files or stopped writes."""
@@ -85,16 +86,16 @@ class PublishedFolder:
     def _free(self, staged: str, displaced: Sequence[str]) -> None:
         """Remove what this run wrote and no longer needs. A file that somebody else put there goes back."""
         old = f"{self._work}/{staged}/old"
-        files = _files_under(self._spark, old) if displaced else []
-        own = {file for file in files if f"{self.path}/{file}" in _own_paths}
-        earlier = {file for file in files if file.rpartition("/")[2].startswith((_DATA_FILE, _MARKER))} - own
-        for file in set(files) - own - earlier:
+        files = set(_files_under(self._spark, old) if displaced else ())
+        own = {name for name in files.union(displaced) if f"{self.path}/{name}" in _own_paths}
+        foreign = {file for file in files - own if not file.rpartition("/")[2].startswith((_DATA_FILE, _MARKER))}
+        for file in foreign:
             move(self._spark, f"{old}/{file}", f"{self.path}/{file}")
-        _own_paths.difference_update(f"{self.path}/{file}" for file in own if not file.endswith(_MARKER))
-        if earlier:
+        _own_paths.difference_update(f"{self.path}/{name}" for name in own)
+        if of_earlier_runs := files.union(displaced) - own - foreign:
             _own_paths.discard(f"{self._work}/{staged}")
         folders = _own_paths.intersection(self.leftovers())
-        for path in [*folders, *(f"{old}/{file}" for file in own if earlier)]:
+        for path in [*folders, *(f"{old}/{file}" for file in own & files if of_earlier_runs)]:
             file_system, location = locate(self._spark, path)
             file_system.delete(location, True)
         _own_paths.difference_update(folders)

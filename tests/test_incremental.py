@@ -19,8 +19,9 @@ from tests.odd_tables import SKIPPED_TIME, TABLES, transfer
 KEPT_TABLES = (ledger.LEDGER_TABLE, summaries.CUSTOMERS_TABLE, summaries.DAILY_TABLE)
 
 
-def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(session, tmp_path, odd_dir):
-    spark, warehouse = session, Warehouse(session, str(tmp_path))
+def merge_with_stops(warehouse: Warehouse, odd_dir: str) -> Warehouse:
+    """Merge the shuffled feed as four batches, and stop the merge once at each table."""
+    spark = warehouse.spark
     ledger.open_ledger(warehouse, read_table(spark, odd_dir, "transfers"))
     summaries.open_customer_metrics(warehouse)
     summaries.open_daily_volume(warehouse)
@@ -31,7 +32,17 @@ def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(session, tmp_path, o
         with pytest.raises(Stopped):
             upkeep.merge_feed(StoppingWarehouse(spark, warehouse.root, table), batch)
     upkeep.merge_feed(warehouse, last)
+    return warehouse
 
+
+@pytest.fixture(scope="module")
+def merged(spark, spark_at_scale, pool, tmp_path_factory, odd_dir):
+    warehouses = (Warehouse(session, str(tmp_path_factory.mktemp("merged"))) for session in (spark, spark_at_scale))
+    return {warehouse.spark: pool.submit(merge_with_stops, warehouse, odd_dir) for warehouse in warehouses}
+
+
+def test_shuffled_and_stopped_batches_end_as_a_full_rebuild(merged, session, odd_dir):
+    spark, warehouse = session, merged[session].result()
     versions = [warehouse.state(table).writes for table in KEPT_TABLES]
     assert_same(queries.upsert_transfers(spark, odd_dir, warehouse.root), run_sql(odd_dir, duckdb_sql.UPSERT_TRANSFERS))
     assert [warehouse.state(table).writes for table in KEPT_TABLES] == versions
