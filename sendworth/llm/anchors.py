@@ -43,8 +43,9 @@ def shared_runs(texts: DataFrame, window: int, anchor: int, by_word: bool = Fals
             run = {"start": start, "windows": windows, "lane": anchors ^ turn, "turn": turn, "recurs": recurs}
             yield pa.record_batch({key: batch[key].take(text) for key in IDENTITY} | run)
 
-    # The n-th occurrence of an anchor in a batch takes lane n, so a lane gets at most one row from each batch.
-    runs = texts.select(*IDENTITY, "weight", "text").mapInArrow(list_runs, _RUNS)
+    # The n-th occurrence of an anchor in a batch takes lane n, so a lane gets at most one row from each batch. The
+    # local sort makes a retried task form the same batches, and so choose the same lanes.
+    runs = texts.select(*IDENTITY, "weight", "text").sortWithinPartitions(*IDENTITY).mapInArrow(list_runs, _RUNS)
     shared = runs.withColumn("n", F.count("*").over(Window.partitionBy("lane"))).where("recurs or n > 1")
     run = F.struct("start", "windows", F.col("lane").bitwiseXOR(F.col("turn")).alias("anchor"))
     return shared.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(run)).alias("runs"))
