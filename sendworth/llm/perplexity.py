@@ -87,9 +87,7 @@ def _score(texts: pa.RecordBatch, model: SortedHashes, order: int) -> pa.RecordB
 
 
 def _score_by_broadcast(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
-    shards = sorted(model.select("shard", "hashes", "values").collect())
-    arrays = [b"".join(shard[name] for shard in shards) for name in ("hashes", "values")]
-    shared = texts.sparkSession.sparkContext.broadcast(arrays)
+    shared = texts.sparkSession.sparkContext.broadcast(_whole_arrays(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = SortedHashes(*map(np.frombuffer, shared.value, (np.uint64, np.float32)))
@@ -100,6 +98,11 @@ def _score_by_broadcast(texts: DataFrame, model: DataFrame, order: int) -> DataF
     return scores
 
 
+def _whole_arrays(model: DataFrame) -> list[bytes]:
+    shards = sorted(model.select("shard", "hashes", "values").collect())
+    return [b"".join(shard[name] for shard in shards) for name in ("hashes", "values")]
+
+
 def _score_by_join(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
