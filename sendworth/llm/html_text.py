@@ -72,14 +72,19 @@ _PAGE, _MAIN, _ARTICLE = range(3)
 
 
 class Element(NamedTuple):
-    """An open element, with what it and its ancestors declare. `box` numbers the nearest block element."""
+    """An open element, with what it and its ancestors declare.
+
+    `box` numbers the nearest block element. `furniture` counts the nested declarations of furniture, and
+    `outer_furniture` numbers the outermost.
+    """
 
     tag: str = ""
     box: int = 0
     parent_box: int = 0
     zone: int = _PAGE
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
+    outer_furniture: int = 0
     title_area: bool = False
     heading: str = ""
     link: bool = False
@@ -174,7 +179,8 @@ def _competing(blocks: Sequence[Block]) -> tuple[list[Block], bool]:
 
     A mark is trusted if it holds the top heading or a fifth of the text, since teasers are marked as articles too.
     """
-    blocks = [block for block in blocks if not block.element.furniture]
+    wrappers = _wrappers([block.element for block in blocks])
+    blocks = [block for block in blocks if block.element.furniture <= wrappers]
     blocks = [block for block in blocks if block.element.heading or not block.element.title_area]
 
     def chars(some: Sequence[Block]) -> float:
@@ -187,6 +193,13 @@ def _competing(blocks: Sequence[Block]) -> tuple[list[Block], bool]:
     return blocks, False
 
 
+def _wrappers(elements: Sequence[Element]) -> int:
+    """The levels of furniture that are none: those around the titled article, or a form around a whole titled page."""
+    titles = [element for element in elements if element.heading == "h1"]
+    around_all = bool(titles) and len({element.outer_furniture for element in elements}) == 1
+    return min((title.furniture for title in titles if title.zone == _ARTICLE), default=int(around_all))
+
+
 def _declared_furniture(attributes: dict[str, str | None]) -> Set[str]:
     words = set()
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
@@ -252,6 +265,7 @@ class _BlockReader(HTMLParser):
         # The header of an article holds its title, beside a byline and dates.
         title_area = declared == {"header"} and parent.zone != _PAGE
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        furniture = 0 if is_main else parent.furniture + (bool(declared) and not title_area and not inline)
         self._boxes += 1
         return Element(
             tag=tag,
@@ -259,7 +273,8 @@ class _BlockReader(HTMLParser):
             parent_box=parent.parent_box if inline else parent.box,
             zone=max(parent.zone, _ARTICLE if tag == "article" else _MAIN if is_main else _PAGE),
             unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS or inline and bool(declared) and not parent.heading,
-            furniture=not is_main and (parent.furniture or bool(declared) and not title_area and not inline),
+            furniture=furniture,
+            outer_furniture=(parent.outer_furniture or self._boxes) if furniture else 0,
             title_area=parent.title_area or title_area,
             heading=tag if tag in _HEADINGS else parent.heading if inline else "",
             link=parent.link or tag == "a" and "href" in attributes,

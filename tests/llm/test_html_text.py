@@ -54,6 +54,11 @@ PAGES = {
         "</p></b></div><![x]><p>1 < 2",
         "Fish & chips! <p> &amp; café 1 < 2",
     ),
+    "a wrapper is not furniture": (
+        f'<div class="sidebar-layout"><article><h1>Title</h1><p>{PROSE}<aside>Also</aside></article><p>Weather</div>',
+        f"Title {PROSE}",
+    ),
+    "nor is a form around everything": (f"<form><nav>Menu</nav><h1>Title</h1><p>{PROSE}</form>", f"Title {PROSE}"),
     "plain text": ("just words", "just words"),
     "nothing but links": (f"<ul>{LINKS}</ul>", ""),
 }
