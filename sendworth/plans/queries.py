@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sendworth.enrichment.lookups import Lookups
 from sendworth.enrichment.regrain import partial_transfers
+from sendworth.models.customers import EXACT_MONEY
 from sendworth.models.marts import CUSTOMER_RFM
 from sendworth.models.staging import read_staged
 from sendworth.operators.joins import lookup
@@ -109,7 +110,7 @@ def segment_customers_end_to_end(spark: SparkSession, data_dir: str, warehouse_d
     warehouse, lines = Warehouse(spark, warehouse_dir), _checked_lines(spark, data_dir)
     landed = enrich_lines(warehouse, lines, Lookups.read(spark, data_dir)).landed
     build(warehouse, landed, upstream={"lines_v": partial_transfers(lines).select("send_amount_gbp")})
-    return warehouse.read(CUSTOMER_RFM.table)
+    return warehouse.read(CUSTOMER_RFM.table).drop(EXACT_MONEY)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
