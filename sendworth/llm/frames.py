@@ -16,7 +16,11 @@ IDENTITY = ["id", "variant"]
 LAST_ID = 2**63 - 1
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored, Python gets its texts in small batches, and shuffle files go as soon as the step is done.
+_STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 # Hashes and passages gain nothing from dictionaries, and small row groups let many tasks share a file.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**23)}
 
@@ -62,18 +66,18 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the executors' disks of the shuffles that led to it."""
-    with _freeing_shuffle_files(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, **_WRITE_OPTIONS)
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Of steps that run side by side, the one that turns the setting on is the one that turns it off again."""
-    was_off = spark.conf.get(_FREE_SHUFFLE_FILES).lower() != "true"
-    if was_off:
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Of steps that run side by side, the one that changes a setting is the one that restores it."""
+    before = {name: old for name, value in _STEP_SETTINGS.items() if (old := spark.conf.get(name)) != value}
+    for name in before:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
+        for name, old in before.items():
+            spark.conf.set(name, old)
