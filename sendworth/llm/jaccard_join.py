@@ -75,10 +75,12 @@ def link_near_duplicates(
         .select(*_DIGEST, "size", "copies", "first.*")
     )
     candidates = stored(_candidates(prefixes, sets, ratio))
-    whole = stored(_shingled(texts.join(candidates, IDENTITY), shingle_words).dropDuplicates(["set_id"]))
+    members = stored(prefixes.select(*IDENTITY, *_DIGEST, "size"))
+    release(prefixes)
+    whole = stored(_shingled(texts.join(candidates, IDENTITY).dropDuplicates(IDENTITY), shingle_words))
     found = _find_links(whole, ratio, tree_sets, count_links)
-    findings = stored(_findings(prefixes, sets, reduce(DataFrame.union, found)))
-    release(prefixes, sets, candidates, whole, *found)
+    findings = stored(_findings(members, sets, reduce(DataFrame.union, found)))
+    release(members, sets, candidates, whole, *found)
     return attach(docs, findings if count_links else findings.drop("n_links"))
 
 
@@ -128,27 +130,34 @@ def _shingled(texts: DataFrame, shingle_words: int, prefix_for: Fraction | None
 def _candidates(prefixes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets whose prefix shares enough shingles with other prefixes for a link to be possible.
 
-    The first common shingles of two linked sets lie in both prefixes: as many as the smaller set's margin.
+    The first common shingles of two linked sets lie in both prefixes: as many as the smaller set's margin. What is
+    counted are the shingles that only one set has, because these name their set without a join.
     """
-    entries = prefixes.join(sets, "set_id", "semi").select("set_id", F.explode("shingles").alias("shingle"))
-    shared = stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
-    hits = entries.join(shared, "shingle", "semi").groupBy("set_id").count()
-    needed = _share_of(_share_of(F.col("size"), threshold), _PREFIX_MARGIN)
-    return sets.join(hits, "set_id").where(F.col("count") >= needed).select(*IDENTITY, "set_id", "copies")
+    repeats = stored(prefixes.select("set_id").join(sets, "set_id", "anti"))
+    entries = lookup(prefixes.select("set_id", "shingles"), repeats, ["set_id"], "anti")
+    by_shingle = entries.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = by_shingle.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n"))
+    private = holders.where("n = 1").groupBy("set_id").count()
+    size, overlap = F.col("size"), _share_of(F.col("size"), threshold)
+    shared = F.least(size, size - overlap + _share_of(size, _PREFIX_MARGIN)) - F.coalesce("count", F.lit(0))
+    promising = sets.join(private, "set_id", "left").where(shared >= _share_of(overlap, _PREFIX_MARGIN))
+    return promising.select(*IDENTITY, "set_id", "copies")
 
 
 def _keys(whole: DataFrame, threshold: Fraction) -> DataFrame:
-    """(set_id, size, key): the shared shingles of a set but its most common, of which a link needs one more."""
-    entries = whole.select("set_id", "size", F.explode("shingles").alias("key"))
-    shared = entries.join(entries.groupBy("key").count().where("count > 1"), "key")
+    """Stored (set_id, size, key): a set's shared shingles but the most common, which alone cannot link it."""
+    entries = whole.select("set_id", F.explode("shingles").alias("key"))
+    counts = stored(entries.groupBy("key").count().where("count > 1"))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "key"))
-    rarest = shared.withColumn("place", place).where(F.col("place") >= _share_of(F.col("size"), threshold))
-    return rarest.select("set_id", "size", "key")
+    ranked = entries.join(counts, "key").withColumn("place", place).join(whole.select("set_id", "size"), "set_id")
+    keys = stored(ranked.where(F.col("place") >= _share_of(F.col("size"), threshold)).select("set_id", "size", "key"))
+    release(counts)
+    return keys
 
 
 def _find_links(whole: DataFrame, threshold: Fraction, tree_sets: int, count_links: bool) -> list[DataFrame]:
     """The stored results of `_traverse` that together connect all linked sets."""
-    keys = stored(_keys(whole, threshold))
+    keys = _keys(whole, threshold)
     led = keys.join(keys.groupBy("key").agg(F.min("set_id").alias("leader")), "key")
     room = F.greatest(F.max("size"), F.lit(_SET_ROOM))
     members = stored(led.groupBy("set_id").agg(F.min("leader").alias("leader"), room.alias("room")))
