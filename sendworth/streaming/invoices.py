@@ -40,7 +40,7 @@ def start_ingest(files: DataFrame, warehouse: Warehouse, every: str | None = Non
 
 
 def start_regrain(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep one stored transfer per invoice current. A batch rewrites only the invoices that it has lines for."""
+    """Keep one stored transfer per invoice current. A batch rewrites only partitions whose invoices it extends."""
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         fold_in(warehouse, TRANSFERS_TABLE, partial_transfers(batch), ["transfer_id"], combine_transfers, number)
