@@ -42,6 +42,12 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. On hashes, sorting is several times faster than `np.unique`."""
+    ascending = np.sort(values)
+    return ascending[opens_run(ascending)]
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal values."""
     return np.append(np.flatnonzero(opens_run(values)), len(values))

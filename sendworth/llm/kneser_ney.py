@@ -24,12 +24,12 @@ from sendworth.operators.joins import lookup
 from sendworth.sources.scratch import release
 
 MAX_ORDER = 5
+GRAM_BITS = 8 * MAX_ORDER
 ALPHABET = 256
 SHARD_ENTRIES = 2**15
 # The discounts of counts 1, 2 and more, where an order has too few rare n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_GRAM_BITS = 8 * MAX_ORDER
 # Stands before the start of a text. UTF-8 never uses this byte.
 _START = 0xFF
 _COUNTED_AT_ONCE = 2**21
@@ -76,7 +76,7 @@ def gram_tiles(data: np.ndarray, bounds: np.ndarray, order: int, size: int) -> I
 
 def entry_hashes(language: np.ndarray, grams: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
     """Where the model keeps an entry. `kind` is n for an n-gram, and -n for the context of n-grams."""
-    tags = (np.asarray(kind, np.int64) << _GRAM_BITS).view(np.uint64)
+    tags = (np.asarray(kind, np.int64) << GRAM_BITS).view(np.uint64)
     return mix(grams.view(np.uint64) ^ tags ^ language.view(np.uint64))
 
 
@@ -88,13 +88,13 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
         keys, totals = np.empty(0, np.uint64), np.empty(0, np.int64)
 
         def held() -> Iterator[pa.RecordBatch]:
-            number, grams = np.divmod(keys.view(np.int64), 2**_GRAM_BITS)
+            number, grams = np.divmod(keys.view(np.int64), 2**GRAM_BITS)
             table = pa.table({"language": np.array(list(numbers), np.int64)[number], "gram": grams, "count": totals})
             return table.to_batches(2**16)
 
         for batch in batches:
             languages = [numbers.setdefault(language, len(numbers)) for language in batch["language"].to_pylist()]
-            tags = np.array(languages, np.uint64) << np.uint64(_GRAM_BITS)
+            tags = np.array(languages, np.uint64) << np.uint64(GRAM_BITS)
             for grams, bounds in gram_tiles(*flatten(batch["text"]), order, _COUNTED_AT_ONCE):
                 grams |= np.repeat(tags, np.diff(bounds))
                 grams.sort()

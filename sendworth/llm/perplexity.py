@@ -10,18 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendworth.llm.arrays import find_words, opens_run, sums, text_slices
+from sendworth.llm.arrays import distinct, find_words, flatten, sums, text_slices
 from sendworth.llm.frames import IDENTITY, identity, stored, utf8
-from sendworth.llm.kneser_ney import ALPHABET, entry_hashes, gram_tiles, language_key
+from sendworth.llm.kneser_ney import ALPHABET, GRAM_BITS, entry_hashes, gram_tiles, language_key
 from sendworth.operators.joins import lookup
 from sendworth.sources.scratch import release
 
 # At twelve bytes an entry, 72 MB.
 BROADCAST_ENTRIES = 6_000_000
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**25
 
 _SCORES = "id bigint, variant bigint, language bigint, n_bytes bigint, n_words bigint, log_likelihood double"
 _SCORED_AT_ONCE = 2**16
+_LISTED_AT_ONCE = 2**21
 # Log probabilities are added as whole multiples of this, so that no sum depends on how texts are batched.
 _RESOLUTION = 2.0**-24
 
@@ -131,14 +132,13 @@ def _score_by_join(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
 
 
 def _needed_hashes(languages: np.ndarray, texts: pa.Array, order: int) -> np.ndarray:
-    """Every entry that scoring these texts could ask for."""
-    needed = np.empty(0, np.uint64)
-    for first, data, bounds in text_slices(texts):
-        for grams, tile in gram_tiles(data, bounds, order, 2**19):
-            language, asked = np.repeat(languages[first : first + len(tile) - 1], np.diff(tile)), [needed]
-            for n in range(order, 0, -1):
-                grams = grams & np.uint64(ALPHABET**n - 1)
-                asked += [entry_hashes(language, grams, n), entry_hashes(language, grams >> np.uint64(8), -n)]
-            needed = np.sort(np.concatenate(asked))
-            needed = needed[opens_run(needed)]
-    return needed
+    """Every entry that scoring these texts could ask for: their distinct n-grams, with all suffixes and contexts."""
+    known, numbers = np.unique(languages, return_inverse=True)
+    tags, seen = numbers.astype(np.uint64) << np.uint64(GRAM_BITS), np.empty(0, np.uint64)
+    for grams, tile in gram_tiles(*flatten(texts), order, _LISTED_AT_ONCE):
+        seen = distinct(np.concatenate([seen, grams | np.repeat(tags, np.diff(tile))]))
+    language, asked = known[seen >> np.uint64(GRAM_BITS)], []
+    for n in range(1, order + 1):
+        grams = seen & np.uint64(ALPHABET**n - 1)
+        asked += map(distinct, (entry_hashes(language, grams, n), entry_hashes(language, grams >> np.uint64(8), -n)))
+    return np.concatenate(asked)

@@ -42,8 +42,7 @@ def judge_quality(docs: DataFrame, model: DataFrame | None = None, band_spreads:
     scored whole, and `word_perplexity` is infinite where it exceeds a double. A null `lang` is a language of its
     own. Repeated rows get the same verdict, and no rows give no rows.
     """
-    trained = [] if model is not None else [kneser_ney.train(_without_copies(docs), leave_one_out=True)]
-    scores = log_likelihoods(docs, *trained or [model])
+    scores = _own_scores(docs) if model is None else log_likelihoods(docs, model)
     bands = stored(_bands(scores.where("n_words > 0"), band_spreads))
     steadiness = F.sqrt(F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0)))
     excess = {unit: (_surprise(unit) - F.col(unit)["median"]) * steadiness for unit in _UNITS}
@@ -56,18 +55,22 @@ def judge_quality(docs: DataFrame, model: DataFrame | None = None, band_spreads:
             F.when(high, "high").when(low, "low").otherwise("inside").alias("band"),
         )
     )
-    release(scores, bands, *trained)
+    release(scores, bands)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = with_fields(docs, text_statistics()).withColumn("base_failed", failed)
     return attach(measured, verdicts, "lang").withColumn("kept", ~F.col("base_failed") & (F.col("band") == "inside"))
 
 
-def _without_copies(docs: DataFrame) -> DataFrame:
-    """Each text under its least id only. A much copied text would otherwise teach the model to find it too easy."""
+def _own_scores(docs: DataFrame) -> DataFrame:
+    """Score with a model of each text under its least id. A much copied text would otherwise come out too easy."""
     texts = docs.select(*identity("lang"), "lang", "text")
-    copied = texts.groupBy("variant").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    firsts = lookup(texts, stored(copied.drop("last")), ["variant"])
-    return firsts.where(F.col("id") == F.coalesce("first", "id"))
+    ids = texts.groupBy("variant").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    copied = stored(ids.where("first < last").drop("last"))
+    firsts = lookup(texts, copied, ["variant"]).where(F.col("id") == F.coalesce("first", "id"))
+    model = kneser_ney.train(firsts, leave_one_out=True)
+    scores = log_likelihoods(docs, model)
+    release(copied, model)
+    return scores
 
 
 def _surprise(unit: str) -> Column:
