@@ -104,7 +104,8 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], crowded_a
     found = parts[0].union(parts[1]) if parts[1:] else parts[0]
     placed = passages.drop("text").join(found, _PASSAGE).select(*IDENTITY, "offset", F.inline("spans"))
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
-    spans = stored(placed.groupBy(*IDENTITY).agg(F.collect_set(span).alias("spans")))
+    gathered = placed.groupBy(*IDENTITY).agg(F.collect_set(span).alias("spans"))
+    spans = stored(gathered.withColumn("spans", F.arrow_udf(_joined, SPANS)("spans")))
     release(passages, distinct, crowded, *parts)
     return spans
 
@@ -162,5 +163,9 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int
         yield group
 
 
+def _joined(spans: pa.Array) -> pa.Array:
+    return merge_spans(spans)
+
+
 def _whole_characters(pieces: Sequence[bytes]) -> Iterator[str]:
     return (piece.decode(errors="ignore") for piece in pieces)
