@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sendworth.llm.arrays import bounds_of, text_slices
+from sendworth.llm.arrays import bounds_of, flatten, text_slices
 from sendworth.llm.frames import utf8
 
 SEQUENCE_LENGTH = 2048
@@ -22,6 +24,7 @@ REMEMBERED_WORDS = 2**19
 
 _ENCODED_AT_ONCE = 2**22
 _WORDS_PER_CALL = 2**12
+_WORDS_PER_STRING = 2**5
 # The first bytes of characters that cannot be white space: visible ASCII, and lead bytes but those of Unicode spaces.
 _OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
@@ -45,6 +48,8 @@ def token_pieces(
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition)
         for batch in batches:
             for first, data, bounds in text_slices(batch["text"], _ENCODED_AT_ONCE):
@@ -60,7 +65,7 @@ def token_pieces(
                 content = {"token_ids": pa.Array.from_buffers(pa.binary(), len(row), buffers)}
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(first + row)} | places | content)
 
-    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), utf8().alias("text"))
+    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
 
 
@@ -76,6 +81,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_words(json.loads(definition))
+        if self._by_word:
+            # The library's own cache of words would outlive the task in every thread that has used it.
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -87,39 +95,40 @@ class Encoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of flat texts, and the bounds of each text among them."""
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            cuts[spaces] = self._opens_word[data[spaces + 1]]
+        cuts = self._word_starts(data)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = coded.dictionary[len(self._words) :]
-        asked = (self._ask(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL))
+        asked = (self._ask(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
         known = pa.concat_arrays([self._ids, *asked])
         ids = known.take(coded.indices[len(self._words) :])
         if self._by_word:
             self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], known[:REMEMBERED_WORDS]
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, bounds)]
 
-    def _ask(self, words: list[bytes]) -> pa.Array:
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """True at each space before which the text can be cut without changing its ids."""
+        starts = np.zeros(len(data) + 1, bool)
+        if self._by_word:
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            starts[spaces] = self._opens_word[data[spaces + 1]]
+        return starts
+
+    def _ask(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that may follow any text are sent as one string, which is much faster."""
-        words = [word if word.isascii() else word.decode(errors="replace").encode() for word in words]
-        strings: list[list[bytes]] = []
-        for word in words:
-            if self._by_word and strings and len(word) > 1 and word[0] == ord(" ") and self._opens_word[word[1]]:
-                strings[-1].append(word)
-            else:
-                strings.append([word])
-        texts = [b"".join(parts).decode() for parts in strings]
+        data, word_bounds = flatten(words)
+        joinable = self._word_starts(data)[word_bounds[:-1]] & (np.diff(word_bounds) > 1)
+        joinable[::_WORDS_PER_STRING] = False
+        edges = [*word_bounds[:-1][~joinable], len(data)]
+        texts = [data[start:stop].tobytes().decode() for start, stop in pairwise(edges)]
         found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = pa.array(found, pa.large_list(pa.uint32()))
         if not self._by_word:
             return ids
         token_bounds = bounds_of(self._token_bytes[ids.values.to_numpy()])
-        word_bounds = bounds_of([len(word) for word in words])
         return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, word_bounds), ids.values)
 
 
@@ -132,7 +141,7 @@ def _splits_before_words(definition: dict) -> bool:
         for token in definition.get("added_tokens", [])
     )
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
