@@ -37,8 +37,9 @@ THRESHOLD = 0.8
 TREE_SETS = 1024
 # A set takes the room of at least this many shingles in its tree, which bounds both the sets and the shingles.
 _SET_ROOM = 256
-# The share of a set by which its prefix is longer than the plain prefix filter needs.
-_PREFIX_MARGIN = Fraction(1, 16)
+# The share of a set by which its prefix is longer than the plain prefix filter needs. Any share gives the same links;
+# with this one, a set stays a candidate if about a third of its shingles occur elsewhere.
+_PREFIX_MARGIN = Fraction(1, 8)
 
 _DIGEST = ["digest", "check"]
 
