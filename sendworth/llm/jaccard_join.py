@@ -78,7 +78,7 @@ def link_near_duplicates(
     candidates = stored(_candidates(prefixes, sets, ratio))
     members = stored(prefixes.select(*IDENTITY, *_DIGEST, "size"))
     release(prefixes)
-    whole = stored(_shingled(texts.join(candidates, IDENTITY).dropDuplicates(IDENTITY), shingle_words))
+    whole = stored(_shingled(lookup(texts, candidates, IDENTITY, "inner").dropDuplicates(IDENTITY), shingle_words))
     found = _find_links(whole, ratio, tree_sets, count_links)
     findings = stored(_findings(members, sets, reduce(DataFrame.union, found)))
     release(members, sets, candidates, whole, *found)
