@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sendworth.functions import quoted
 from sendworth.session import shuffle_partitions
-from sendworth.sources.scratch import materialize
+from sendworth.sources.scratch import is_copy, materialize
 
 BROADCAST_BYTES_SETTING = "spark.sendworth.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 2**20
@@ -20,16 +20,16 @@ ROW_IDS = ("transfer_id", "feed_id", "row_no")
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per key, as a left, inner, semi or anti join.
+    """Join `rows` to a `table` with one row or a few per key, as a left, inner, semi or anti join.
 
     The table is broadcast only if its size is within `spark.sendworth.broadcastBytes`. If the planner cannot
     show that, it is written out and measured. If it really is large, the join is a shuffle in which every hot
     key of `rows` is spread over several tasks. With `null_safe`, null is a key like any other.
     """
-    if not is_small(table):
+    if not (is_copy(table) or is_small(table)):
         table = materialize(table)
-        if not is_small(table):
-            return _salted_join(rows, table, on, how, null_safe)
+    if not is_small(table):
+        return _salted_join(rows, table, on, how, null_safe)
     return _join(rows, F.broadcast(table), on, how, null_safe)
 
 

@@ -57,6 +57,11 @@ def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     return copy
 
 
+def is_copy(rows: DataFrame) -> bool:
+    """Whether `materialize` returned this DataFrame, so that the planner already knows its true size."""
+    return rows in _folder_of_copy
+
+
 def release(*copies: DataFrame) -> None:
     """Remove copies that nothing will read again. A DataFrame that `materialize` did not return is left alone."""
     for copy in copies:

@@ -140,6 +140,13 @@ def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark):
     assert sum(tasks) == 40_000 and max(tasks) < 8_000
 
 
+def test_lookup_does_not_write_a_stored_table_again(spark_at_scale):
+    table = materialize(spark_at_scale.range(20).select((F.col("id") % 10).alias("key"), "id"))
+    joined = lookup(spark_at_scale.range(3_000).select(F.least("id", F.lit(9)).alias("key")), table, ["key"])
+    assert set(table.inputFiles()) <= set(joined.inputFiles())
+    assert joined.count() == 6_000
+
+
 def test_asof_join_finds_the_latest_earlier_row(session):
     chance, schema = random.Random(2), "key string, time timestamp_ntz, id bigint"
     moments = [None, *(datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in range(60))]
