@@ -102,7 +102,7 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], crowded_a
             _repeats(again, min_bytes, anchors[1:], crowded_above),
         ]
     found = parts[0].union(parts[1]) if parts[1:] else parts[0]
-    placed = passages.drop("text").join(found, _PASSAGE).select(*IDENTITY, "offset", F.inline("spans"))
+    placed = lookup(passages.drop("text"), found, _PASSAGE, "inner").select(*IDENTITY, "offset", F.inline("spans"))
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
     gathered = placed.groupBy(*IDENTITY).agg(F.collect_set(span).alias("spans"))
     spans = stored(gathered.withColumn("spans", F.arrow_udf(_joined, SPANS)("spans")))

@@ -12,7 +12,7 @@ from sendworth.llm import burrows_wheeler
 from sendworth.llm.repeated_bytes import remove_repeated_bytes, repeated_starts
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose, with_clashing_columns
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 97, 255]), max_size=20).map(bytes), min_size=1, max_size=5)
 
@@ -58,6 +58,12 @@ def test_crowded_anchors_are_routed_again(spark_at_scale):
     check(documents(spark_at_scale, texts), texts, 15, crowded_above=2)
 
 
+def test_a_passage_that_half_the_rows_hold(spark_at_scale):
+    passage = prose(0, 40)
+    texts = [(n, f"{prose(n, 5)} {passage if n % 2 else ''} {n}") for n in range(1, 1_001)]
+    check(documents(spark_at_scale, texts), texts, 200)
+
+
 def test_a_character_that_a_cut_goes_through_is_left_out_of_the_text(spark):
     cut = remove_repeated_bytes(documents(spark, [(1, "x12345é!"), (2, "y12345è?")]), 5)
     assert bag(cut.select("kept_bytes", "kept_text")) == [(b"x\xa9!", "x!"), (b"y\xa8?", "y?")]
