@@ -80,7 +80,7 @@ def link_near_duplicates(
     release(prefixes)
     whole = stored(_shingled(lookup(texts, candidates, IDENTITY, "inner").dropDuplicates(IDENTITY), shingle_words))
     found = _find_links(whole, ratio, tree_sets, count_links)
-    findings = stored(_findings(members, sets, reduce(DataFrame.union, found)))
+    findings = _findings(members, sets, reduce(DataFrame.union, found))
     release(members, sets, candidates, whole, *found)
     return attach(docs, findings if count_links else findings.drop("n_links"))
 
@@ -150,7 +150,8 @@ def _keys(whole: DataFrame, threshold: Fraction) -> DataFrame:
     entries = whole.select("set_id", F.explode("shingles").alias("key"))
     counts = stored(entries.groupBy("key").count().where("count > 1"))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "key"))
-    ranked = entries.join(counts, "key").withColumn("place", place).join(whole.select("set_id", "size"), "set_id")
+    shared = lookup(entries, counts, ["key"], "inner")
+    ranked = shared.withColumn("place", place).join(whole.select("set_id", "size"), "set_id")
     keys = stored(ranked.where(F.col("place") >= _share_of(F.col("size"), threshold)).select("set_id", "size", "key"))
     release(counts)
     return keys
@@ -159,7 +160,8 @@ def _keys(whole: DataFrame, threshold: Fraction) -> DataFrame:
 def _find_links(whole: DataFrame, threshold: Fraction, tree_sets: int, count_links: bool) -> list[DataFrame]:
     """The stored results of `_traverse` that together connect all linked sets."""
     keys = _keys(whole, threshold)
-    led = keys.join(keys.groupBy("key").agg(F.min("set_id").alias("leader")), "key")
+    leaders = stored(keys.groupBy("key").agg(F.min("set_id").alias("leader")))
+    led = lookup(keys, leaders, ["key"], "inner")
     room = F.greatest(F.max("size"), F.lit(_SET_ROOM))
     members = stored(led.groupBy("set_id").agg(F.min("leader").alias("leader"), room.alias("room")))
     planted, found = _plant(members.withColumn("joined", F.lit(None).cast("bigint")), tree_sets), []
@@ -174,7 +176,7 @@ def _find_links(whole: DataFrame, threshold: Fraction, tree_sets: int, count_lin
         planted = _plant(stored(members.join(lookup(roots, large, ["joined"], "semi"), "set_id", "left")), tree_sets)
 
     found.append(_traverse(whole, _meetings(keys, planted), threshold))
-    release(keys, members)
+    release(keys, leaders, members)
     return found
 
 
@@ -198,7 +200,7 @@ def _meetings(keys: DataFrame, planted: DataFrame) -> DataFrame:
     """(set_id, tree, other): each set's tree, with every tree of the groves that hold one of its keys."""
     held = keys.join(planted, "set_id")
     seekers = held.select("key", "set_id", _tree().alias("tree"), F.col("joined").alias("own"))
-    met = seekers.join(held.select("key", "grove", "trees", "joined").distinct(), "key")
+    met = lookup(seekers, held.select("key", "grove", "trees", "joined").distinct(), ["key"], "inner")
     groves = met.where("(own = joined) is not true").select("set_id", "tree", "grove", "trees").distinct()
     numbered = groves.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
     return numbered.select("set_id", "tree", _tree(number=F.col("number")).alias("other"))
@@ -237,18 +239,21 @@ def _link_trees(sets: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
-def _findings(prefixes: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    """The result for each identity."""
+def _findings(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """The stored result for each identity. Only sets with a copy or a link need a component; the rest are their own."""
     components = connected_components(found.select("set_id", "root")).toDF("set_id", "root")
     linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
-    rooted = sets.join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    firsts = rooted.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    by_set = rooted.join(firsts, "root").select(*_DIGEST, "first", n_links.alias("n_links"))
+    rooted = stored(
+        sets.join(linked, "set_id", "left")
+        .select(*_DIGEST, *IDENTITY, F.coalesce("root", "set_id").alias("root"), n_links.alias("n_links"))
+        .where("n_links > 0")
+    )
+    firsts = stored(rooted.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first")))
+    by_set = stored(lookup(rooted, firsts, ["root"]).select(*_DIGEST, "first", "n_links"))
     first = F.coalesce("first", F.struct(*IDENTITY))
-    return (
-        prefixes.select(*IDENTITY, *_DIGEST, "size")
-        .join(by_set, _DIGEST, "left")
+    findings = stored(
+        lookup(members, by_set, _DIGEST)
         .select(
             *IDENTITY,
             F.col("size").alias("n_shingles"),
@@ -258,3 +263,5 @@ def _findings(prefixes: DataFrame, sets: DataFrame, found: DataFrame) -> DataFra
         )
         .distinct()
     )
+    release(rooted, firsts, by_set)
+    return findings

@@ -81,5 +81,12 @@ def test_chains_large_groups_and_pairs_at_the_threshold(spark_at_scale, percent,
     check(documents(spark_at_scale, texts), texts, percent, tree_sets=tree_sets, count_links=count_links)
 
 
+def test_a_group_of_copies_that_holds_half_the_rows(spark_at_scale):
+    story = prose(0, 100)
+    texts = [(n, story if n % 2 else prose(n, 30)) for n in range(2, 2_002)] + [(1, edited(story, 1, 1))]
+    found = link_near_duplicates(documents(spark_at_scale, texts)).select("doc_id", "component_id", "n_links")
+    assert bag(found) == bag([(n, 1, 1_000) if n % 2 else (n, n, 0) for n, _ in texts])
+
+
 def test_no_rows(spark):
     assert link_near_duplicates(documents(spark, [])).count() == 0
