@@ -20,7 +20,10 @@ from sendworth.sources.scratch import release
 BROADCAST_ENTRIES = 6_000_000
 BLOCK_BYTES = 2**25
 
-_SCORES = "id bigint, variant bigint, language bigint, n_bytes bigint, n_words bigint, log_likelihood double"
+_SCORES = """id bigint, variant bigint, language bigint, n_bytes bigint, n_words bigint, n_terms bigint,
+    log_likelihood double"""
+# The bytes of ASCII letters and digits, and those of all characters beyond ASCII.
+_MAKES_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(ALPHABET)])
 _SCORED_AT_ONCE = 2**16
 _LISTED_AT_ONCE = 2**21
 # Log probabilities are added as whole multiples of this, so that no sum depends on how texts are batched.
@@ -50,10 +53,12 @@ class SortedHashes:
 
 
 def log_likelihoods(docs: DataFrame, model: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
-    """Stored (id, variant, language, n_bytes, n_words, log_likelihood): one row per id, text and language.
+    """Stored (id, variant, language, n_bytes, n_words, n_terms, log_likelihood): one row per id, text and language.
+
+    Terms are the words that hold more than ASCII punctuation. A language that the model lacks has uniform bytes.
 
     A model of up to `broadcast_entries` is broadcast. From a larger one, each block of texts fetches the entries
-    that it needs with a join. Both ways give the same numbers. A language that the model lacks has uniform bytes.
+    that it needs with a join. Both ways give the same numbers.
     """
     entries, order = model.agg(F.sum("entries"), F.max("order")).first()
     texts = docs.select(*identity("lang"), language_key().alias("language"), utf8().alias("text"))
@@ -76,14 +81,16 @@ def log_probabilities(model: SortedHashes, language: np.ndarray, grams: np.ndarr
 
 def _score(texts: pa.RecordBatch, model: SortedHashes, order: int) -> pa.RecordBatch:
     languages = texts["language"].to_numpy()
-    n_bytes, n_words, likelihood = np.zeros((3, len(texts)), np.int64)
+    n_bytes, n_words, n_terms, likelihood = np.zeros((4, len(texts)), np.int64)
     for first, data, bounds in text_slices(texts["text"]):
         rows = slice(first, first + len(bounds) - 1)
-        n_bytes[rows], n_words[rows] = np.diff(bounds), np.diff(find_words(data, bounds)[2])
+        starts, _, word_bounds = find_words(data, bounds)
+        n_bytes[rows], n_words[rows] = np.diff(bounds), np.diff(word_bounds)
+        n_terms[rows] = sums(np.logical_or.reduceat(_MAKES_TERM.take(data), starts), word_bounds)
         for grams, tile in gram_tiles(data, bounds, order, _SCORED_AT_ONCE):
             values = log_probabilities(model, np.repeat(languages[rows], np.diff(tile)), grams, order)
             likelihood[rows] += sums((values / _RESOLUTION).astype(np.int64), tile)
-    measures = {"n_bytes": n_bytes, "n_words": n_words, "log_likelihood": likelihood * _RESOLUTION}
+    measures = {"n_bytes": n_bytes, "n_words": n_words, "n_terms": n_terms, "log_likelihood": likelihood * _RESOLUTION}
     return pa.record_batch({name: texts[name] for name in [*IDENTITY, "language"]} | measures)
 
 

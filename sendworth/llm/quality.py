@@ -2,6 +2,7 @@
 
 Gibberish and markup surprise a language model, while filler and templates are too easy for it, so a band has two
 ends. Perplexity is taken per byte and per word, because padding words with symbols lowers the one and raises the other.
+Separators such as "|" are predicted like all else but are not counted as words, so they cannot thin out the surprise.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from sendworth.sources.scratch import release
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 BAND_SPREADS = 2.5
-# However alike the documents are, a band reaches these shares of the median log perplexity below and above it. The
-# lower end is far out because near copies make each other easier to predict.
-LEAST_REACH = {"below": 0.15, "above": 0.05}
+# However alike the documents are, a band reaches this share of the median log perplexity to either side. Near copies
+# make clean prose that much easier to predict, and a few numbers or a foreign quotation that much harder.
+LEAST_REACH = 0.15
 # The perplexity of a shorter document varies more by chance, and its band is wider in proportion.
 STEADY_WORDS = 200
 
-_UNITS = {"byte": "n_bytes", "word": "n_words"}
+_UNITS = {"byte": "n_bytes", "word": "n_terms"}
 _BINS_PER_E_FOLD = 1000
 
 
@@ -46,8 +47,8 @@ def judge_quality(docs: DataFrame, model: DataFrame | None = None, band_spreads:
     bands = stored(_bands(scores.where("n_words > 0"), band_spreads))
     steadiness = F.sqrt(F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0)))
     excess = {unit: (_surprise(unit) - F.col(unit)["median"]) * steadiness for unit in _UNITS}
-    high = F.greatest(*(excess[unit] > F.col(unit)["above"] for unit in _UNITS))
-    low = F.greatest(*(-excess[unit] > F.col(unit)["below"] for unit in _UNITS))
+    high = F.greatest(*(excess[unit] > F.col(unit)["reach"] for unit in _UNITS))
+    low = F.greatest(*(-excess[unit] > F.col(unit)["reach"] for unit in _UNITS))
     verdicts = stored(
         lookup(scores.where("n_words > 0"), bands, ["language"]).select(
             *IDENTITY,
@@ -74,8 +75,8 @@ def _own_scores(docs: DataFrame) -> DataFrame:
 
 
 def _surprise(unit: str) -> Column:
-    """The log perplexity per byte or per word."""
-    return -F.col("log_likelihood") / F.col(_UNITS[unit])
+    """The log perplexity per byte or per word. A text of nothing but separators counts as one word."""
+    return -F.col("log_likelihood") / F.greatest(_UNITS[unit], F.lit(1))
 
 
 def _bands(scores: DataFrame, band_spreads: float) -> DataFrame:
@@ -97,6 +98,6 @@ def _bands(scores: DataFrame, band_spreads: float) -> DataFrame:
     for unit in _UNITS:
         median = quantile(unit, 0.5)
         spread = band_spreads * (quantile(unit, 0.75) - quantile(unit, 0.25))
-        reach = (F.greatest(spread, share * median).alias(side) for side, share in LEAST_REACH.items())
-        ends.append(F.struct(median.alias("median"), *reach).alias(unit))
+        reach = F.greatest(spread, LEAST_REACH * median)
+        ends.append(F.struct(median.alias("median"), reach.alias("reach")).alias(unit))
     return histogram.groupBy("language").agg(*ends)

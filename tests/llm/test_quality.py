@@ -124,10 +124,17 @@ def test_each_language_has_its_own_band_and_copies_stay_inside(spark):
     ]
 
 
+def test_separators_do_not_hide_a_word_list_even_if_the_model_has_learnt_them(spark):
+    lists = [(n, " | ".join(prose(n, 100).split()), "en") for n in range(100, 110)]
+    rows = [*((n, prose(n, 200), "en") for n in range(100)), *lists, (110, "| - |", "en")]
+    rejected = judge_quality(documents(spark, rows)).where(~F.col("kept"))
+    assert bag(rejected.select("doc_id", "band")) == [(n, "high") for n in range(100, 111)]
+
+
 def test_labelled_documents_are_judged_as_their_labels_say(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
     kept = dict(judged.where("n_words >= 20").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.97 and kept[0] < 0.4
+    assert kept[1] > 0.97 and kept[0] < 0.1
 
 
 def test_no_rows(spark):
