@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from sendworth.sources.scratch import release
 # At twelve bytes an entry, 72 MB.
 BROADCAST_ENTRIES = 6_000_000
 BLOCK_BYTES = 2**25
+# Blocks are scored in this many turns, so that only that share of the texts is on the executors' disks at a time.
+WAVES = 4
 
 _SCORES = """id bigint, variant bigint, language bigint, n_bytes bigint, n_words bigint, n_terms bigint,
     log_likelihood double"""
@@ -129,12 +132,16 @@ def _score_by_join(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
         return pa.Table.from_batches([_score(batch, part, order) for batch in block.to_batches()])
 
     n_blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    blocks = stored(texts.distinct().withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks))))
-    requests = stored(blocks.groupBy("block").applyInArrow(request, "block bigint, hash bigint"))
-    entries = stored(model.mapInArrow(unpack, "hash bigint, value float"))
-    fetched = lookup(requests, entries, ["hash"], "inner")
-    scores = stored(blocks.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(score, _SCORES))
-    release(blocks, requests, entries)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks)))
+    entries, parts = stored(model.mapInArrow(unpack, "hash bigint, value float")), []
+    for wave in range(min(WAVES, n_blocks)):
+        blocks = stored(dealt.where(F.col("block") % WAVES == wave).distinct())
+        requests = stored(blocks.groupBy("block").applyInArrow(request, "block bigint, hash bigint"))
+        fetched = lookup(requests, entries, ["hash"], "inner")
+        parts.append(stored(blocks.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(score, _SCORES)))
+        release(blocks, requests)
+    scores = stored(reduce(DataFrame.union, parts))
+    release(entries, *parts)
     return scores
 
 
