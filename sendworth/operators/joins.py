@@ -29,7 +29,7 @@ def lookup(
     if not (is_copy(table) or is_small(table)):
         table = materialize(table)
     if not is_small(table):
-        return _salted_join(rows, table, on, how, null_safe)
+        return salted_join(rows, table, on, how, null_safe)
     return _join(rows, F.broadcast(table), on, how, null_safe)
 
 
@@ -59,7 +59,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return materialize(counts.select(*on, ways.alias("_ways")).where(F.col("_ways") > 1))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """A `lookup` in a table that is known to grow with the rows: it is not measured, and hot keys are always spread."""
     hot = F.broadcast(hot_keys(rows, on))
     if hot.isEmpty():
         return _join(rows, table, on, how, null_safe)
