@@ -18,7 +18,7 @@ from sendworth.llm import burrows_wheeler
 from sendworth.llm.anchors import shared_runs
 from sendworth.llm.arrays import bounds_of, merge_spans, owners, span_lists, sums
 from sendworth.llm.frames import IDENTITY, SPANS, attach, identity, stored, utf8, with_fields
-from sendworth.operators.joins import lookup
+from sendworth.operators.joins import lookup, salted_join
 from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import release
 
@@ -102,7 +102,8 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], crowded_a
             _repeats(again, min_bytes, anchors[1:], crowded_above),
         ]
     found = parts[0].union(parts[1]) if parts[1:] else parts[0]
-    placed = lookup(passages.drop("text"), found, _PASSAGE, "inner").select(*IDENTITY, "offset", F.inline("spans"))
+    copies = salted_join(passages.drop("text"), found, _PASSAGE, "inner")
+    placed = copies.select(*IDENTITY, "offset", F.inline("spans"))
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
     gathered = placed.groupBy(*IDENTITY).agg(F.collect_set(span).alias("spans"))
     spans = stored(gathered.withColumn("spans", F.arrow_udf(_joined, SPANS)("spans")))
