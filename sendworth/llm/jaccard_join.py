@@ -28,7 +28,7 @@ from sendworth.llm.arrays import bounds_of, hash_windows, hash_words, mix, opens
 from sendworth.llm.frames import IDENTITY, LAST_ID, attach, identity, stored, utf8
 from sendworth.llm.signature_tree import build_tree, similar_leaves, token_bitmaps
 from sendworth.operators.components import connected_components
-from sendworth.operators.joins import lookup
+from sendworth.operators.joins import lookup, salted_join
 from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import release
 
@@ -150,7 +150,7 @@ def _keys(whole: DataFrame, threshold: Fraction) -> DataFrame:
     entries = whole.select("set_id", F.explode("shingles").alias("key"))
     counts = stored(entries.groupBy("key").count().where("count > 1"))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "key"))
-    shared = lookup(entries, counts, ["key"], "inner")
+    shared = salted_join(entries, counts, ["key"], "inner")
     ranked = shared.withColumn("place", place).join(whole.select("set_id", "size"), "set_id")
     keys = stored(ranked.where(F.col("place") >= _share_of(F.col("size"), threshold)).select("set_id", "size", "key"))
     release(counts)
@@ -161,7 +161,7 @@ def _find_links(whole: DataFrame, threshold: Fraction, tree_sets: int, count_lin
     """The stored results of `_traverse` that together connect all linked sets."""
     keys = _keys(whole, threshold)
     leaders = stored(keys.groupBy("key").agg(F.min("set_id").alias("leader")))
-    led = lookup(keys, leaders, ["key"], "inner")
+    led = salted_join(keys, leaders, ["key"], "inner")
     room = F.greatest(F.max("size"), F.lit(_SET_ROOM))
     members = stored(led.groupBy("set_id").agg(F.min("leader").alias("leader"), room.alias("room")))
     planted, found = _plant(members.withColumn("joined", F.lit(None).cast("bigint")), tree_sets), []
@@ -200,7 +200,7 @@ def _meetings(keys: DataFrame, planted: DataFrame) -> DataFrame:
     """(set_id, tree, other): each set's tree, with every tree of the groves that hold one of its keys."""
     held = keys.join(planted, "set_id")
     seekers = held.select("key", "set_id", _tree().alias("tree"), F.col("joined").alias("own"))
-    met = lookup(seekers, held.select("key", "grove", "trees", "joined").distinct(), ["key"], "inner")
+    met = salted_join(seekers, held.select("key", "grove", "trees", "joined").distinct(), ["key"], "inner")
     groves = met.where("(own = joined) is not true").select("set_id", "tree", "grove", "trees").distinct()
     numbered = groves.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
     return numbered.select("set_id", "tree", _tree(number=F.col("number")).alias("other"))
@@ -250,10 +250,10 @@ def _findings(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFram
         .where("n_links > 0")
     )
     firsts = stored(rooted.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first")))
-    by_set = stored(lookup(rooted, firsts, ["root"]).select(*_DIGEST, "first", "n_links"))
+    by_set = stored(salted_join(rooted, firsts, ["root"]).select(*_DIGEST, "first", "n_links"))
     first = F.coalesce("first", F.struct(*IDENTITY))
     findings = stored(
-        lookup(members, by_set, _DIGEST)
+        salted_join(members, by_set, _DIGEST)
         .select(
             *IDENTITY,
             F.col("size").alias("n_shingles"),
