@@ -38,7 +38,7 @@ def shared_runs(texts: DataFrame, window: int, anchor: int, by_word: bool = Fals
                 text, *run = anchor_runs(*(hash_words(data, bounds) if by_word else (data, bounds)), window, anchor)
                 found.append((text + first, *run))
             text, start, windows, anchors, periodic = map(np.concatenate, zip(*found))
-            turn, recurs = _turns(anchors)
+            turn, recurs = turns(anchors)
             recurs |= periodic | (batch["weight"].to_numpy()[text] > 1)
             run = {"start": start, "windows": windows, "lane": anchors ^ turn, "turn": turn, "recurs": recurs}
             yield pa.record_batch({key: batch[key].take(text) for key in IDENTITY} | run)
@@ -90,10 +90,10 @@ def _anchor_changes(symbols: np.ndarray, window: int, anchor: int) -> tuple[np.n
     return changes[moved], hashes[moved]
 
 
-def _turns(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the occurrences of each anchor from 0, and tell whether it has several."""
-    order = np.argsort(anchors)
-    edges = run_bounds(anchors[order])
+def turns(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the occurrences of each key from 0, and tell whether it has several."""
+    order = np.argsort(keys)
+    edges = run_bounds(keys[order])
     sizes = np.diff(edges)
     turn, recurs = np.empty(len(order), np.int32), np.empty(len(order), bool)
     turn[order] = np.arange(len(order)) - np.repeat(edges[:-1], sizes)

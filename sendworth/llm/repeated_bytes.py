@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.llm import burrows_wheeler
-from sendworth.llm.anchors import shared_runs
+from sendworth.llm.anchors import shared_runs, turns
 from sendworth.llm.arrays import bounds_of, merge_spans, owners, span_lists, sums
 from sendworth.llm.frames import IDENTITY, SPANS, attach, identity, stored, utf8, with_fields
-from sendworth.operators.joins import lookup, salted_join
+from sendworth.operators.joins import lookup
 from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import release
 
@@ -90,8 +90,8 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], crowded_a
     routed again by longer anchors. The longest is the string itself, which only one distinct passage can have.
     """
     passages = _passages(texts, min_bytes, anchors[0])
-    at_least_twice = F.least(F.sum("weight"), F.lit(2)).cast("int")
-    distinct = stored(passages.groupBy(*_PASSAGE, "text").agg(at_least_twice.alias("weight")))
+    at_least_twice = F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight")
+    distinct = stored(passages.groupBy(*_PASSAGE, "text").agg(at_least_twice, F.max("turn").alias("last_turn")))
     crowded = stored(distinct.groupBy("anchor").count().where(F.col("count") > crowded_above).select("anchor"))
     if len(anchors) == 1 or crowded.isEmpty():
         parts = [stored(_merge_passages(distinct, min_bytes))]
@@ -102,8 +102,7 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], crowded_a
             _repeats(again, min_bytes, anchors[1:], crowded_above),
         ]
     found = parts[0].union(parts[1]) if parts[1:] else parts[0]
-    copies = salted_join(passages.drop("text"), found, _PASSAGE, "inner")
-    placed = copies.select(*IDENTITY, "offset", F.inline("spans"))
+    placed = _hand_back(found, distinct, passages).select(*IDENTITY, "offset", F.inline("spans"))
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
     gathered = placed.groupBy(*IDENTITY).agg(F.collect_set(span).alias("spans"))
     spans = stored(gathered.withColumn("spans", F.arrow_udf(_joined, SPANS)("spans")))
@@ -111,8 +110,22 @@ def _repeats(texts: DataFrame, min_bytes: int, anchors: Sequence[int], crowded_a
     return spans
 
 
+def _hand_back(found: DataFrame, distinct: DataFrame, passages: DataFrame) -> DataFrame:
+    """Give every copy of a passage the spans that were found in it.
+
+    The spans are offered once per turn. A turn has at most one copy from each batch, so a much copied passage is
+    spread over many tasks, and no passage has more turns than copies.
+    """
+    offered = found.join(distinct.select(*_PASSAGE, "last_turn"), _PASSAGE)
+    by_turn = offered.select(*_PASSAGE, "spans", F.explode(F.sequence(F.lit(0), "last_turn")).alias("turn"))
+    return passages.drop("text").join(by_turn, [*_PASSAGE, "turn"])
+
+
 def _passages(texts: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
-    """The bytes under each run of strings that share a recurring anchor, stored with their place and `digest`."""
+    """The bytes under each run of strings that share a recurring anchor, stored with their place and `digest`.
+
+    `turn` numbers the equal passages of one batch from 0.
+    """
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,11 +134,13 @@ def _passages(texts: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
                 row, (start, windows, anchors) = rows.slice(first, 2**14), runs.slice(first, 2**14).flatten()
                 places = zip(row.to_pylist(), start.to_pylist(), windows.to_pylist())
                 cut = [whole[text][begin : begin + count + min_bytes - 1] for text, begin, count in places]
+                cut = pa.array(cut, pa.binary())
+                turn, _ = turns(cut.dictionary_encode().indices.to_numpy())
                 origin = {name: batch[name].take(row) for name in [*IDENTITY, "weight"]}
-                yield pa.record_batch(origin | {"offset": start, "anchor": anchors, "text": cut})
+                yield pa.record_batch(origin | {"offset": start, "anchor": anchors, "text": cut, "turn": turn})
 
     runs = stored(shared_runs(texts, min_bytes, anchor))
-    schema = "id bigint, variant bigint, weight int, offset int, anchor bigint, text binary"
+    schema = "id bigint, variant bigint, weight int, offset int, anchor bigint, text binary, turn int"
     cut_out = texts.join(runs, IDENTITY).mapInArrow(cut_passages, schema)
     passages = stored(cut_out.withColumn("digest", F.xxhash64("text")))
     release(runs)

@@ -8,7 +8,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sendworth.llm import burrows_wheeler
+from sendworth.llm import burrows_wheeler, repeated_bytes
+from sendworth.llm.frames import stored
 from sendworth.llm.repeated_bytes import remove_repeated_bytes, repeated_starts
 from tests.helpers import bag
 from tests.llm import brute_force
@@ -64,6 +65,20 @@ def test_a_passage_that_half_the_rows_hold(spark_at_scale):
     check(documents(spark_at_scale, texts), texts, 200)
 
 
+def test_a_large_group_of_copies_takes_no_more_joins_than_a_pair(spark_at_scale, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return stored(rows)
+
+    def joins(copies: int) -> int:
+        texts = [(n, prose(0, 50)) for n in range(copies)]
+        check(documents(spark_at_scale, texts), texts, 200)
+        return capsys.readouterr().out.count("Join")
+
+    monkeypatch.setattr(repeated_bytes, "stored", explained)
+    assert joins(1_000) == joins(2) > 0
+
+
 def test_a_character_that_a_cut_goes_through_is_left_out_of_the_text(spark):
     cut = remove_repeated_bytes(documents(spark, [(1, "x12345é!"), (2, "y12345è?")]), 5)
     assert bag(cut.select("kept_bytes", "kept_text")) == [(b"x\xa9!", "x!"), (b"y\xa8?", "y?")]
