@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendworth.enrichment.cleaning import customer_text
 from sendworth.functions.money import is_finite
-from sendworth.operators.joins import lookup
+from sendworth.operators.joins import hot_keys, lookup
+from sendworth.session import shuffle_partitions
 from sendworth.sources.scratch import materialize
 
+LINES_PER_TASK = 500_000
+
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in everything but row_no, with the value that the extra copies add."""
+    """Groups of lines equal in everything but row_no, with the value that the extra copies add.
+
+    Most lines have no copy, so a task that grouped them before the shuffle would hold all that it reads. They are
+    first dealt to tasks of about `LINES_PER_TASK`. Only the few lines that are common enough to swamp such a task
+    are counted where they are read.
+    """
+    content = [name for name in lines.columns if name != "row_no"]
+    tasks = max(shuffle_partitions(lines.sparkSession), math.ceil(lines.count() / LINES_PER_TASK))
+    hot = hot_keys(lines, content).select(*content)
+    common, others = (lookup(lines, hot, content, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    return _groups_of_copies(others.repartition(tasks, *content), content).union(_groups_of_copies(common, content))
+
+
+def _groups_of_copies(lines: DataFrame, content: Sequence[str]) -> DataFrame:
     surplus = (F.col("n_copies") - 1).cast("double") * F.col("quantity") * F.col("price")
     return (
-        lines.groupBy(*(name for name in lines.columns if name != "row_no"))
+        lines.groupBy(*content)
         .agg(
             F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count("*").alias("n_copies")
         )
