@@ -49,10 +49,13 @@ def refresh(warehouse: Warehouse, feed: DataFrame, output_dir: str) -> Build:
 def with_feed(landed: Landed, feed: DataFrame) -> Landed:
     """The newest valid delivery of a transfer replaces its rows, and corridors new to the dimension get a tariff.
 
-    The feed carries no rates or payouts, so these are null in its rows.
+    The feed carries no rates or payouts, so these are null in its rows. Which transfers it corrects is worked out
+    from the ids alone, so however many new ones it brings, they cause no shuffle of whole landed rows.
     """
+    key = ["transfer_id"]
     newest = materialize(latest_versions(feed.where(is_valid())).drop("feed_id", "arrived_at"))
-    kept = lookup(landed.transfers, newest.select("transfer_id"), ["transfer_id"], "left_anti")
+    corrected = materialize(lookup(landed.transfers.select(*key), newest.select(*key), key, "left_semi").distinct())
+    kept = lookup(landed.transfers, corrected, key, "left_anti")
     transfers = kept.unionByName(newest.withColumn("send_currency", F.lit(SEND_CURRENCY)), allowMissingColumns=True)
     corridors = landed.corridors.unionByName(unlisted_corridors(landed.corridors, landed.transfers, feed))
     return Landed(transfers, corridors, landed.fx_rates)
